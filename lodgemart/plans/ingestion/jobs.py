@@ -1,9 +1,11 @@
 """Jobs that load delivered export files.
 
-``ingest_folder`` and ``build_warehouse`` work on a folder of deliveries. The other jobs start from
-the archive table ``export_files``, which they first lay out as such a folder.
+Jobs with a ``source`` work on delivered files. Those with a ``folder`` start from its archive table
+``export_files``, which they first lay out as delivery folders.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ from lodgemart.plans.profiling.jobs import write_profile_report
 from lodgemart.plans.quality.jobs import write_quality_reports
 from lodgemart.schemas import LINEAGE, RAW_TABLES
 from lodgemart.session import run_each
-from lodgemart.sources.deliveries import find_files, fingerprint, route, unpack_archive
+from lodgemart.sources.deliveries import (
+    files_of_delivery,
+    find_files,
+    fingerprint,
+    route,
+    unpack_archive,
+)
 from lodgemart.sources.loader import load_files, store_rows
 from lodgemart.sources.raw import SUCCESS, RawLayer
 from lodgemart.sources.scratch import scratch_folder
@@ -27,6 +35,19 @@ def ingest_folder(spark: SparkSession, source: str, output: str | None = None) -
     return _ingest(spark, source, output).ledger()
 
 
+def ingest_delivery(
+    spark: SparkSession,
+    source: str,
+    city: str,
+    output: str | None = None,
+    delivered_at: datetime | None = None,
+) -> DataFrame:
+    """Load one city's files from a plain folder, by default as of now, and return the ledger."""
+    raw = _raw_layer(spark, output)
+    load_files(files_of_delivery(spark, source, city, delivered_at or datetime.now(UTC)), raw)
+    return raw.ledger()
+
+
 def build_warehouse(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Run the whole chain from a folder of deliveries to the star schema, and count each table.
 
@@ -139,14 +160,18 @@ def _unpacked(spark: SparkSession, folder: str) -> str:
     return source
 
 
+def _raw_layer(spark: SparkSession, output: str | None) -> RawLayer:
+    return RawLayer(spark, output or scratch_folder(spark, "warehouse"))
+
+
 def _ingest(spark: SparkSession, source: str, output: str | None) -> RawLayer:
-    raw = RawLayer(spark, output or scratch_folder(spark, "warehouse"))
+    raw = _raw_layer(spark, output)
     load_files(find_files(spark, source), raw)
     return raw
 
 
 def _load_one_table(spark: SparkSession, folder: str, output: str | None, table: str) -> RawLayer:
-    raw = RawLayer(spark, output or scratch_folder(spark, "warehouse"))
+    raw = _raw_layer(spark, output)
     files = route(find_files(spark, _unpacked(spark, folder)))
     load_files(files.where(F.col("target_table") == table), raw)
     return raw

@@ -31,6 +31,9 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 _LONGEST_FIELD = 1 << 28
 _RECORDS_PER_BATCH = 4_096
 
+# Its fields are JSON texts, in which ``null`` is a value and not a missing mark.
+_BOUNDARIES = "neighbourhoods_geo"
+
 
 class BrokenExport(ValueError):
     """The content of a file is not a complete export."""
@@ -71,6 +74,8 @@ def read_files(files: DataFrame, table: str, extra_columns: Sequence[str] = ())
 
     stamped = files.withColumnRenamed("delivered_at", "ingested_at").select("path", *LINEAGE)
     fields = spread_paths(stamped).mapInArrow(read_all, ddl(columns))
+    if table == _BOUNDARIES:
+        return fields
     return fields.select(*[_typed(name, kind) for name, kind in kinds.items()], *LINEAGE)
 
 
@@ -151,7 +156,7 @@ def _csv_records(text: io.TextIOBase) -> Iterator[list[str | None]]:
 
 
 def _features(text: io.TextIOBase) -> Iterator[list[str]]:
-    members = list(EXPORTS["neighbourhoods_geo"])
+    members = list(EXPORTS[_BOUNDARIES])
     document = json.load(text)
     features = document.get("features") if isinstance(document, dict) else None
     yield members

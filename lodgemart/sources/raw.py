@@ -47,7 +47,9 @@ class RawLayer:
         return self._finished(self.spark.read.parquet(self._store.path(name), mergeSchema=True))
 
     def lineage(self) -> DataFrame:
-        """Read the ``target_table`` and the lineage columns of every stored row."""
+        """Read the ``target_table`` and the lineage columns of every row that a batch brought."""
+        if self._last_batch() == 0:
+            return small_table(self.spark, [], {"target_table": "string", **LINEAGE})
         return union_all(
             self.declared(name).select(F.lit(name).alias("target_table"), *LINEAGE)
             for name in RAW_TABLES

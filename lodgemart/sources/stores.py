@@ -71,7 +71,9 @@ class FolderStore:
         """Replace a CSV report, whose files each have a header, and return it as stored."""
         path = self.report_path(name)
         committing_writer(frame).options(**CSV_DIALECT).csv(path)
-        return self.spark.read.schema(frame.schema).options(**CSV_DIALECT).csv(path)
+        # Under the default null mark, a quoted empty text would read back as null too.
+        reader = self.spark.read.schema(frame.schema).options(**CSV_DIALECT, nullValue="\0")
+        return reader.csv(path)
 
 
 @dataclass(frozen=True)

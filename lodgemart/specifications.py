@@ -14,7 +14,12 @@ _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 def specifications() -> dict[str, str]:
     """Return the statement of every query that has one, by query name."""
     names = sorted(name for name in _FILES if not name.startswith("_"))
-    return {name: with_views(_FILES[name].read_text(encoding="utf-8")) for name in names}
+    return {name: with_views(statement(name)) for name in names}
+
+
+def statement(name: str) -> str:
+    """Return the text of one file, without the views that it uses."""
+    return _FILES[name].read_text(encoding="utf-8")
 
 
 def with_views(sql: str) -> str:
@@ -24,7 +29,7 @@ def with_views(sql: str) -> str:
     def add_views_of(text: str) -> None:
         for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
             if name not in views and f"_{name}" in _FILES:
-                definition = _FILES[f"_{name}"].read_text(encoding="utf-8")
+                definition = statement(f"_{name}")
                 add_views_of(definition)
                 views[name] = definition
 

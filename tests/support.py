@@ -51,11 +51,14 @@ def read_rows(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def sql_result(folder: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables of a folder."""
+def sql_result(folder: str, sql: str, **further: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the input tables of a folder and any ``further`` ones."""
     with duckdb.connect() as connection:
         for name in TABLES:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+            if name in sql:
+                connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for name, table in further.items():
+            connection.register(name, table)
         return pa.table(connection.sql(sql))
 
 
@@ -71,7 +74,7 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_table(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, slack: Mapping[str, float] = {}
+    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, **slack: float
 ) -> None:
     """Check that two tables have the same columns and rows; ``slack`` loosens named columns."""
     assert list(actual.schema.names) == list(expected.schema.names)
@@ -98,9 +101,10 @@ def _close(one, other, slack: float) -> bool:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [_sortable(value) for value in row if not isinstance(value, float) and value is not None]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else str(value is None) for value in row]
+    """Order rows by their exact values first, so that a last digit cannot reorder them."""
+    exact = ["" if isinstance(value, float) else _sortable(value) for value in row]
+    return exact, [float(f"{value:.6e}") for value in row if isinstance(value, float)]
 
 
 def _sortable(value) -> str:
-    return str(value.timestamp() if isinstance(value, datetime) else value)
+    return repr(value.timestamp() if isinstance(value, datetime) else value)

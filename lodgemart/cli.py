@@ -26,7 +26,7 @@ _PYTHON_ONLY_ARGUMENTS = ("spark", "model")
 
 def build_parser() -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job, whose options are the job's arguments."""
-    parser = argparse.ArgumentParser(prog="lodgemart", description="Run one job and show its result.")
+    parser = argparse.ArgumentParser(prog="lodgemart", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
         description = inspect.getdoc(job)

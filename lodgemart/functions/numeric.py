@@ -16,6 +16,16 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * scale) / scale
 
 
+def steady_mean(name: str) -> Column:
+    """Aggregate a column to a mean that is fit for rounding.
+
+    The mean of a few prices or ratings often lies exactly on a half, where the order of a plain
+    sum would decide the result. Whole billionths add up exactly, up to sums in the millions.
+    """
+    billionths = F.rint(F.col(name) * 1e9)
+    return F.try_divide(F.sum(billionths) / 1e9, F.count(name))
+
+
 def without_nan(value: Column) -> Column:
     """Turn NaN into null, so that null is the only mark for a missing number."""
     return F.nanvl(value, F.lit(None))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.functions.numeric import is_finite
 
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
+_USUAL_PRICE = r"\A\$[\d,]{1,20}\.\d++\z"
 _WHOLE_NUMBER = r"\A\s*+[+-]?\d++(?:\.0*+)?\s*+\z"
 _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -27,7 +28,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_price(text: Column) -> Column:
     """Parse an amount such as ``$1,250.00`` or ``-$5``, keeping its sign."""
-    return parse_number(F.replace(F.replace(text, F.lit("$")), F.lit(",")))
+    number = F.replace(F.replace(text, F.lit("$")), F.lit(","))
+    # Nearly all prices have one shape, which needs none of the general parser's further checks.
+    usual = F.when(text.rlike(_USUAL_PRICE), number.try_cast("double"))
+    return usual.otherwise(parse_number(number))
 
 
 def parse_day(text: Column) -> Column:

@@ -1,6 +1,7 @@
 """Text clean-up for categories, place names and review comments."""
 
 import html
+import re
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -48,9 +49,11 @@ def plain_text(markup: Column) -> Column:
     Spark has no HTML5 entity decoder, so texts that may hold an entity, and only those, are
     handed to Python.
     """
-    with_entities = F.when(markup.rlike("&[#A-Za-z]"), _shorten_numeric_entities(markup))
+    with_entities = F.when(markup.rlike("&[#A-Za-z]"), markup)
     decoded = F.coalesce(_decode_entities(with_entities), markup)
-    return F.trim(F.regexp_replace(decoded, f"(?:{_SPACE}|<[^>]++>)++", " "))
+    untagged = F.regexp_replace(decoded, "<[^>]++>", " ")
+    # A lone plain space needs no replacing, and not matching it halves the cost.
+    return F.trim(F.regexp_replace(untagged, f"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
 
 
 def words(text: Column) -> Column:
@@ -64,14 +67,17 @@ def json_text(document: Column, member: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def _shorten_numeric_entities(markup: Column) -> Column:
-    # Python refuses integers with thousands of digits; eight are already past the last code point.
-    return F.regexp_replace(markup, r"&#0*(\d{1,8})\d*", "&#$1")
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses numbers with thousands of digits; eight are already past any code point.
+        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-def _unescape(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+def _unescape_all(texts: pa.Array) -> pa.Array:
+    return pa.array([text and _unescape(text) for text in texts.to_pylist()], pa.string())
 
 
 # Declared nondeterministic only so that a filter on the result does not run the decoder twice.
-_decode_entities = F.arrow_udf(_unescape, StringType()).asNondeterministic()
+_decode_entities = F.arrow_udf(_unescape_all, StringType()).asNondeterministic()

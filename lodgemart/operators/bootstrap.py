@@ -6,9 +6,11 @@ blocks. The draws of a resample are first shared out among the blocks, then with
 which is exact and lets the blocks run in different tasks.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -20,6 +22,9 @@ from lodgemart.settings import task_count
 MIN_BLOCK_VALUES = 512
 RESAMPLES_PER_STEP = 500
 
+# Drawing one value's count costs about as much as picking this many single rows.
+_PICKS_PER_COUNT = 8
+
 
 def bootstrap_means(
     frame: DataFrame,
@@ -44,19 +49,30 @@ def bootstrap_means(
         .repartition(task_count(frame.sparkSession), "stream", "block", "first")
     )
     step = F.struct("stream", "first", "length", "block", "block_sizes", "values", "counts")
-    means = (
-        steps.select(group, "n", "mean", "first", _draw_sums(step).alias("sums"))
-        .select(group, "n", "mean", "first", F.posexplode_outer("sums").alias("offset", "part"))
-        .groupBy(group, "n", "mean", F.col("first") + F.col("offset"))
-        .agg((F.sum("part") / F.col("n")).alias("resampled"))
-    )
-    tail = (1 - confidence) / 2
-    # A group has exactly ``resamples`` means here, so the built-in percentile is bounded.
-    ends = F.percentile("resampled", [tail, 1 - tail])
-    return means.groupBy(group, "n", "mean").agg(
-        ends[0].alias("ci_lower"), ends[1].alias("ci_upper"), (ends[1] - ends[0]).alias("ci_width")
+    keys = [group, "n", "mean"]
+    zeros = F.array_repeat(F.lit(0.0), F.col("length"))
+    totals = F.aggregate(F.collect_list("sums"), zeros, lambda a, b: F.zip_with(a, b, _add))
+    resampled = (
+        steps.select(*keys, "first", "length", _draw_sums(step).alias("sums"))
+        .groupBy(*keys, "first", "length")
+        .agg(totals.alias("sums"))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.flatten(F.collect_list("sums"))).alias("sums"))
     )
 
+    def percentile(level: float) -> Column:
+        position = (resamples - 1) * level
+        below, above = F.col("sums")[math.floor(position)], F.col("sums")[math.ceil(position)]
+        return (below + (above - below) * (position % 1)) / F.col("n")
+
+    lower, upper = percentile((1 - confidence) / 2), percentile((1 + confidence) / 2)
+    interval = {"ci_lower": lower, "ci_upper": upper, "ci_width": upper - lower}
+    return resampled.withColumns(interval).drop("sums")
+
+
+def _add(left: Column, right: Column) -> Column:
+    return left + right
+
 
 def _blocks(counts: DataFrame, group: str, min_size: int) -> DataFrame:
     """Pack value counts into numbered blocks that know their group's size, mean and blocks."""
@@ -84,12 +100,19 @@ def _blocks(counts: DataFrame, group: str, min_size: int) -> DataFrame:
 def _block_sums(step: dict) -> np.ndarray:
     """Sum the values that one block contributes to each of a step's resamples."""
     sizes, counts = np.array(step["block_sizes"]), np.array(step["counts"])
+    values = np.array(step["values"], dtype=float)
     # Every block of the group replays the same sharing-out and takes its own column of it.
     shared = np.random.default_rng([step["stream"], step["first"], 0])
-    shares = shared.multinomial(sizes.sum(), sizes / sizes.sum(), size=step["length"])
+    draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), step["length"])[:, step["block"]]
+
     own = np.random.default_rng([step["stream"], step["first"], 1 + step["block"]])
-    draws = own.multinomial(shares[:, step["block"]], counts / counts.sum())
-    return (draws * np.array(step["values"], dtype=float)).sum(axis=1)
+    if counts.mean() > _PICKS_PER_COUNT:
+        return (own.multinomial(draws, counts / counts.sum()) * values).sum(axis=1)
+    rows = values.repeat(counts)
+    picked = rows[own.integers(len(rows), size=draws.sum())]
+    sums = np.zeros(len(draws))
+    sums[draws > 0] = np.add.reduceat(picked, (draws.cumsum() - draws)[draws > 0])
+    return sums
 
 
 @F.arrow_udf(ArrayType(DoubleType()))

@@ -138,10 +138,13 @@ def _clean_listings(
 
     if kinds["price"] == "string":
         price = parse_price(F.col("price"))
+        # Most readers only filter on the flag, and looking for the sign spares them the parsing.
+        negative = F.col("price").contains("-") & (price < 0)
     else:
         price = F.when(is_finite(F.col("price")), F.col("price").cast("double"))
+        negative = price < 0
     invalid = (
-        (price < 0)
+        negative
         | ~clean["latitude"].between(*bounds.latitude)
         | ~clean["longitude"].between(*bounds.longitude)
     )

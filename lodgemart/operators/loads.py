@@ -1,6 +1,7 @@
 """Telling the newest loads from the history. Each distinct ``ingested_at`` is one load."""
 
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +11,31 @@ from lodgemart.frames import union_all
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def load_period(*tables: DataFrame) -> tuple[datetime, datetime]:
-    """Return the times of the first and the last load, both the epoch if there is none."""
-    times = union_all(table.select(F.unix_micros("ingested_at").alias("at")) for table in tables)
-    first, last = times.agg(F.min("at"), F.max("at")).first()
-    return EPOCH + timedelta(microseconds=first or 0), EPOCH + timedelta(microseconds=last or 0)
+class TimeSpan(NamedTuple):
+    """The first and the last of some times."""
+
+    first: datetime
+    last: datetime
+
+    def periods(self, count: int) -> list[tuple[datetime, datetime]]:
+        """Cover the span with at most ``count`` equal periods, each without its end."""
+        length = (self.last - self.first) // count + timedelta(microseconds=1)
+        starts = (self.first + length * number for number in range(count))
+        return [(start, start + length) for start in starts if start <= self.last]
+
+
+def time_span(table: DataFrame, column: str) -> TimeSpan | None:
+    """Return the span of a time column in UTC, or ``None`` if it has no values."""
+    ends = table.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
+    if ends[0] is None:
+        return None
+    return TimeSpan(*(EPOCH + timedelta(microseconds=end) for end in ends))
 
 
 def newest_day(*tables: DataFrame) -> datetime:
     """Return the start of the latest UTC day on which any of the tables was loaded."""
-    return load_period(*tables)[1].replace(hour=0, minute=0, second=0, microsecond=0)
+    span = time_span(union_all(table.select("ingested_at") for table in tables), "ingested_at")
+    return EPOCH if span is None else span.last.replace(hour=0, minute=0, second=0, microsecond=0)
 
 
 def loaded_before(table: DataFrame, moment: datetime) -> DataFrame:

@@ -7,7 +7,7 @@ a listing with a large share of the facts costs no more in the join than any oth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.numeric import round_half_even
+from lodgemart.functions.numeric import round_half_even, steady_mean
 from lodgemart.operators.joins import equi_join, lookup_join
 from lodgemart.operators.quantiles import medians
 
@@ -68,7 +68,8 @@ def neighbourhood_figures(listings: DataFrame) -> DataFrame:
     key = ["neighbourhood_name"]
     named = listings.withColumnRenamed("neighbourhood_cleansed", "neighbourhood_name")
     totals = named.groupBy(*key).agg(
-        F.count("*").alias("listing_density"), F.avg("review_scores_rating").alias("avg_rating")
+        F.count("*").alias("listing_density"),
+        steady_mean("review_scores_rating").alias("avg_rating"),
     )
     prices = medians(named, key, "price_clean", "median_price")
     return equi_join(totals, prices, key, "left").select(

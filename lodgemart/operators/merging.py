@@ -5,10 +5,11 @@ for any order and any repetition of its input. Loads can therefore be merged int
 one by one, out of order or twice.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.operators.ordering import greatest_row
+from lodgemart.schemas import quoted
 
 # What decides between several rows of one listing in one load: the least wins, nulls last.
 LISTING_TIE_BREAK = (
@@ -31,19 +32,14 @@ def listing_versions(listings: DataFrame) -> DataFrame:
 
 def current_listings(versions: DataFrame) -> DataFrame:
     """Keep one row of each listing's latest load, with the time the listing first appeared."""
-    order = [-F.unix_micros("last_seen")]
-    for name in LISTING_TIE_BREAK:
-        order += [F.col(name).isNull(), F.col(name)]
-    row = F.struct(*[name for name in versions.columns if name not in ("id", "first_seen")])
-    return (
-        versions.groupBy("id")
-        .agg(
-            F.min(F.struct(*order, row.alias("row")))["row"].alias("row"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        .select("id", "row.*", "first_seen")
-        .select(*versions.columns)
-    )
+    # The hash settles what the tie-break leaves open, the same way in every merge.
+    content = F.xxhash64(*[quoted(name) for name in versions.columns if name != "first_seen"])
+    order = [F.desc("last_seen"), *map(F.asc_nulls_last, LISTING_TIE_BREAK), content]
+    # Spark applies a limit of one row per window before the shuffle too, so copies cannot pile up.
+    place = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+    latest = versions.withColumn("_place", place).where(F.col("_place") == 1).drop("first_seen")
+    earliest = versions.groupBy("id").agg(F.min("first_seen").alias("first_seen"))
+    return latest.join(earliest, "id").select(*map(quoted, versions.columns))
 
 
 def calendar_versions(calendar: DataFrame) -> DataFrame:

@@ -21,18 +21,15 @@ def running_total(
     only the slice totals of a group meet in one place.
     """
     weight = F.lit(1) if weight is None else weight
-    measured = measure(frame)
+    keys = [*groups, "_slice"]
+    measured = measure(frame.withColumn("_slice", F.lit(0)))
     slices = math.ceil(measured.rows / setting(frame.sparkSession, ROWS_PER_TASK))
     if slices <= 1:
-        return _windowed_total(measured.frame, groups, order, weight)
+        return _windowed_total(measured.frame, keys, order, weight).drop("_slice")
 
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
-    sliced = materialize(
-        measured.frame.repartitionByRange(slices, *groups, *order).withColumn(
-            "_slice", F.spark_partition_id()
-        )
-    )
-    keys = [*groups, "_slice"]
+    ranges = measured.frame.repartitionByRange(slices, *groups, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
     sizes = sliced.groupBy(*keys).agg(F.sum(weight).alias("_size"))
     offsets = _windowed_total(sizes, groups, ["_slice"], F.col("_size")).select(
         *keys, F.col("preceding").alias("_offset"), "total"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions import dates
-from lodgemart.functions.numeric import round_half_even, share_of_rows
+from lodgemart.functions.numeric import round_half_even, share_of_rows, steady_mean
 from lodgemart.functions.text import excerpt
 from lodgemart.operators.ordering import first_rows
 from lodgemart.operators.quantiles import box_statistics, histogram
@@ -68,8 +68,8 @@ def neighbourhood_detail(cohort: Cohort) -> DataFrame:
         cohort.listings.groupBy(*cohort.keys, _neighbourhood(), _region())
         .agg(
             F.count("*").alias("listings"),
-            round_half_even(F.avg("price_clean"), 0).alias("avg_price"),
-            round_half_even(F.avg("review_scores_rating"), 2).alias("avg_rating"),
+            round_half_even(steady_mean("price_clean"), 0).alias("avg_price"),
+            round_half_even(steady_mean("review_scores_rating"), 2).alias("avg_rating"),
             round_half_even(_superhost_share() * 100, 0).alias("superhost_pct"),
         )
         .orderBy(*cohort.keys, F.desc("listings"), "neighbourhood", "region")
@@ -176,7 +176,7 @@ def superhost_comparison(cohort: Cohort) -> DataFrame:
         "avg_reviews": "number_of_reviews",
         "avg_tenure": "host_tenure_years",
     }
-    means = [round_half_even(F.avg(column), 2).alias(name) for name, column in measures.items()]
+    means = [round_half_even(steady_mean(of), 2).alias(name) for name, of in measures.items()]
     known = cohort.listings.where(flag.isin("t", "f"))
     return known.groupBy(*cohort.keys, host_type).agg(F.count("*").alias("listings"), *means)
 
@@ -222,7 +222,8 @@ def _recent_enough(cohort: Cohort, reviews_text: DataFrame, count: int) -> DataF
     """Drop reviews that are older than ``count`` others in every set, before text is shuffled."""
     newest = reviews_text.groupBy("listing_key").agg(F.max("date_id").alias("date_id"))
     members = cohort.listings.select(*cohort.keys, _listing_key()).distinct()
-    leading = first_rows(members.join(newest, "listing_key"), cohort.keys, [F.desc("date_id")], count)
+    reviewed = members.join(newest, "listing_key")
+    leading = first_rows(reviewed, cohort.keys, [F.desc("date_id")], count)
     cutoff = F.when(F.count("date_id") == count, F.min("date_id")).otherwise(0)
     cutoffs = leading.groupBy(*cohort.keys).agg(cutoff.alias("date_id"))
     oldest_needed = cutoffs.agg(F.min("date_id")).first()[0]

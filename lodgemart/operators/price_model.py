@@ -14,7 +14,7 @@ from lodgemart.operators.ordering import number_rows
 from lodgemart.sources.scratch import materialize
 
 # The system is solved in memory, and grows with the square of the number of room types.
-MAX_ROOM_TYPES = 2_000
+MAX_ROOM_TYPES = 1_000
 
 # Positions in the system. Room types follow from 2.
 _RESPONSE, _SUPERHOST = 0, 1

@@ -1,4 +1,4 @@
-"""Checks on raw listings: repeated ids, outliers and domain rules. They report and change nothing."""
+"""Checks on raw listings: repeated ids, outliers and domain rules."""
 
 from collections.abc import Sequence
 

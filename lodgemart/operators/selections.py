@@ -151,7 +151,8 @@ def match_selections(listings: DataFrame, selections: DataFrame) -> DataFrame:
         return F.transform(facet.choice, lambda value: _entry(facet.name, value=value))
 
     narrowest_first = (NEIGHBOURHOOD, REGION, PROPERTY_TYPE, ROOM_TYPE)
-    filed = effective.select("*", F.inline(F.coalesce(*map(filed_under, narrowest_first), unlisted)))
+    headings = F.coalesce(*map(filed_under, narrowest_first), unlisted)
+    filed = effective.select("*", F.inline(headings))
     own = F.array(*[_entry(facet.name, value=F.col(facet.column)) for facet in FACETS])
     asking = listings.select("*", F.inline(F.concat(own, unlisted)))
     matched = lookup_join(asking, filed, ["facet", "value"]).where(_keeps(F.col))

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.distributions import p_value, variance_ratio_tail
 from lodgemart.functions.numeric import sample_size, share_of_rows
 from lodgemart.functions.text import plain_text
 from lodgemart.operators.star_models import NEUTRAL_STARS, TEXT, StarModel
+from lodgemart.sources.scratch import materialize
 
 
 def dated_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,22 +58,19 @@ def sentiment_distribution(scores: DataFrame) -> DataFrame:
 
 def monthly_sentiment(scores: DataFrame) -> DataFrame:
     """Give the mean score of every month from the first review to the last, empty ones too."""
-    months = scores.groupBy(F.last_day("review_date").alias("month_end")).agg(
-        F.count("*").alias("review_count"), F.avg("sentiment_score").alias("avg_sentiment")
-    )
-    # Each month brings along the empty ones after it. The window sees one row per month.
-    next_month = F.lead("month_end").over(Window.orderBy("month_end"))
-    span = F.coalesce(F.months_between(next_month, "month_end").cast("int"), F.lit(1))
-    own = F.col("step") == 0
-    return (
-        months.withColumn("span", span)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
-        .select(
-            F.last_day(F.add_months("month_end", F.col("step"))).alias("month_end"),
-            F.when(own, F.col("review_count")).otherwise(0).alias("review_count"),
-            F.when(own, F.col("avg_sentiment")).alias("avg_sentiment"),
+    months = materialize(
+        scores.groupBy(F.last_day("review_date").alias("month_end")).agg(
+            F.count("*").alias("review_count"), F.avg("sentiment_score").alias("avg_sentiment")
         )
     )
+    span = F.months_between(F.max("month_end"), F.min("month_end")).cast("int")
+    every_month = (
+        months.agg(F.min("month_end").alias("first"), span.alias("span"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), "span")))
+        .select(F.last_day(F.add_months("first", F.col("step"))).alias("month_end"))
+    )
+    filled = every_month.join(months, "month_end", "left").fillna({"review_count": 0})
+    return filled.orderBy("month_end")
 
 
 def sentiment_rating_correlation(scores: DataFrame, listings: DataFrame) -> DataFrame:
@@ -93,13 +91,14 @@ def sentiment_rating_correlation(scores: DataFrame, listings: DataFrame) -> Data
         return F.min(f"{axis}_min") < F.max(f"{axis}_max")
 
     size = total(0, 0)
+    covariation = total(1, 1) - total(1, 0) * total(0, 1) / size
     moments = joined.agg(
         sample_size(F.col("x0") * F.col("y0")).alias("n"),
         (total(1, 0) / size).alias("x_mean"),
         (total(0, 1) / size).alias("y_mean"),
         F.when(varies("x"), total(2, 0) - total(1, 0) ** 2 / size).alias("xx"),
         F.when(varies("y"), total(0, 2) - total(0, 1) ** 2 / size).alias("yy"),
-        F.when(varies("y"), total(1, 1) - total(1, 0) * total(0, 1) / size).otherwise(0).alias("xy"),
+        F.when(varies("y"), covariation).otherwise(0).alias("xy"),
     )
     n = F.col("n")
     ratio = F.when(n >= 3, F.try_divide("xy", F.sqrt(F.col("xx") * F.col("yy"))))

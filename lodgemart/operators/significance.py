@@ -1,8 +1,9 @@
 """Rank tests with their assumption checks, as aggregations over value counts.
 
-The input has one row per ``hypothesis``, ``sample`` and ``value``, with its count ``n``. Any
-number of hypotheses is tested in one plan, and no sample is ever gathered in one place. A result
-that is undefined, for an empty sample or one without variance, is null.
+``sample_counts`` reduces the data to one row per ``hypothesis``, ``sample`` and ``value``, with
+its count ``n`` and its rank in the sample. Any number of hypotheses is tested in one plan, and no
+sample is ever gathered in one place. A result that is undefined, for an empty sample or one
+without variance, is null.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from lodgemart.functions.distributions import (
 from lodgemart.functions.numeric import sample_size
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.quantiles import mean_value, quantile, rank_counts
+from lodgemart.session import run_together
 from lodgemart.sources.scratch import materialize
 
 HYPOTHESIS = ["hypothesis"]
@@ -57,27 +59,37 @@ def sample_counts(rows: DataFrame, comparisons: Sequence[Comparison]) -> DataFra
     ]
     counted = F.count_if(F.col("sample").isNotNull() & F.col("value").isNotNull())
     counts = rows.select(F.inline(F.array(*entries))).groupBy(*SAMPLE, "value")
-    return materialize(counts.agg(counted.alias("n")).where(F.col("n") > 0))
+    return rank_counts(counts.agg(counted.alias("n")).where(F.col("n") > 0), SAMPLE)
 
 
 def two_sample_report(counts: DataFrame, two_sided: bool) -> DataFrame:
     """Report one two-sample hypothesis in one row: both samples, the checks and the test."""
-    samples = materialize(describe_samples(counts))
+    samples, sums = run_together(
+        counts.sparkSession,
+        lambda: materialize(describe_samples(counts)),
+        lambda: rank_sums(counts, pooled(counts)),
+    )
     figures = [
         F.max(F.when(F.col("sample") == sample, F.col(name))).alias(f"{name}_{sample}")
         for sample in (FIRST, SECOND)
         for name in ("n", "mean", "median", "k2", "k2_p")
     ]
     described = with_normality(samples).groupBy(*HYPOTHESIS).agg(*figures)
-    test = mann_whitney(rank_sums(counts), F.lit(two_sided)).drop("n")
+    test = mann_whitney(sums, F.lit(two_sided)).drop("n")
     return single_result(described.join(levene(samples), HYPOTHESIS).join(test, HYPOTHESIS))
 
 
 def many_sample_report(counts: DataFrame) -> DataFrame:
     """Report one hypothesis about many samples in one row, with normality checked on the pool."""
-    normality = with_normality(describe_samples(pooled(counts))).select(*HYPOTHESIS, "k2", "k2_p")
-    checks = normality.join(levene(describe_samples(counts)), HYPOTHESIS)
-    report = checks.join(kruskal_wallis(rank_sums(counts)), HYPOTHESIS)
+    pool = pooled(counts)
+    everything, samples, sums = run_together(
+        counts.sparkSession,
+        lambda: describe_samples(pool),
+        lambda: describe_samples(counts),
+        lambda: rank_sums(counts, pool),
+    )
+    normality = with_normality(everything).select(*HYPOTHESIS, "k2", "k2_p")
+    report = normality.join(levene(samples), HYPOTHESIS).join(kruskal_wallis(sums), HYPOTHESIS)
     return single_result(report.select("k", "n", *report.drop("k", "n").columns))
 
 
@@ -97,11 +109,7 @@ def describe_samples(counts: DataFrame) -> DataFrame:
     Those are the population ``skewness`` and ``kurtosis``, and the mean absolute and mean squared
     distance from the median. They are taken in a second pass, around the known centres.
     """
-    centres = (
-        rank_counts(counts, SAMPLE)
-        .groupBy(*SAMPLE)
-        .agg(mean_value().alias("mean"), quantile(0.5).alias("median"))
-    )
+    centres = counts.groupBy(*SAMPLE).agg(mean_value().alias("mean"), quantile(0.5).alias("median"))
 
     def average(term: Column) -> Column:
         return F.sum(term * F.col("n")) / F.sum("n")
@@ -123,9 +131,9 @@ def describe_samples(counts: DataFrame) -> DataFrame:
 
 
 def pooled(counts: DataFrame) -> DataFrame:
-    """Merge all samples of each hypothesis into one."""
+    """Merge all samples of each hypothesis into one, and rank its values."""
     merged = counts.groupBy(*HYPOTHESIS, "value").agg(F.sum("n").alias("n"))
-    return merged.withColumn("sample", F.col("hypothesis"))
+    return rank_counts(merged, HYPOTHESIS).withColumn("sample", F.col("hypothesis"))
 
 
 def with_normality(samples: DataFrame) -> DataFrame:
@@ -183,16 +191,14 @@ def levene(samples: DataFrame) -> DataFrame:
     )
 
 
-def rank_sums(counts: DataFrame) -> DataFrame:
-    """Sum each sample's ranks among all values of its hypothesis, and their squares.
+def rank_sums(counts: DataFrame, pool: DataFrame) -> DataFrame:
+    """Sum each sample's ranks in the ``pooled`` values of its hypothesis, and their squares.
 
     Ties share their mean rank. Ranks are centred on zero, which keeps the sums precise for huge
     samples and makes the tie correction part of their variance.
     """
     centred = F.col("preceding") + (F.col("n") - F.col("total")) / 2
-    ranks = rank_counts(pooled(counts).drop("sample"), HYPOTHESIS).select(
-        *HYPOTHESIS, "value", centred.alias("rank")
-    )
+    ranks = pool.select(*HYPOTHESIS, "value", centred.alias("rank"))
     return (
         lookup_join(counts, ranks, [*HYPOTHESIS, "value"])
         .groupBy(*SAMPLE)

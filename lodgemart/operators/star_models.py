@@ -16,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from lodgemart.functions.text import words
 from lodgemart.operators.joins import lookup_join
-from lodgemart.sources.scratch import materialize
+from lodgemart.settings import task_count
+from lodgemart.sources.scratch import materialize, stage
 
 TEXT = "comments_clean"
 STARS = (1, 2, 3, 4, 5)
@@ -51,7 +52,7 @@ class WordWeights:
     input_limit: int | None = MODEL_INPUT_TOKENS
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        """Score texts inside the JVM. Only one narrow row per review is shuffled, never its words."""
+        """Score texts inside the JVM. One narrow row per review is shuffled, never its words."""
         carried = [name for name in texts.columns if name != TEXT]
         tokens = words(F.col(TEXT))
         if self.input_limit is not None:
@@ -94,7 +95,24 @@ class BatchModel:
     batch_size: int = 64
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        """Score texts where they lie, ``batch_size`` at a time, without a shuffle."""
+        """Score each distinct text once, ``batch_size`` texts at a time.
+
+        Such models cost far more than a shuffle. So texts are spread evenly over the cluster, and
+        sorted by length, which leaves little padding in a batch.
+        """
+        keyed = stage(texts.withColumn("_digest", F.unhex(F.sha2(TEXT, 256))), "texts")
+        predictions = (
+            keyed.select("_digest", TEXT)
+            .distinct()
+            .repartition(task_count(texts.sparkSession), "_digest")
+            .sortWithinPartitions(F.length(TEXT), "_digest")
+            .select("_digest", self._predictor()(TEXT).alias("_prediction"))
+            .select("_digest", "_prediction.*")
+        )
+        return lookup_join(keyed.drop(TEXT), predictions, ["_digest"]).drop("_digest")
+
+    def _predictor(self) -> Callable[[str], Column]:
+        # Only the loader travels to the executors, not this object.
         load = self.load
 
         def start() -> Callable[[np.ndarray], dict[str, np.ndarray]]:
@@ -110,11 +128,7 @@ class BatchModel:
             return predict_batch
 
         result = StructType.fromDDL("sentiment_stars int, sentiment_confidence double")
-        predict = predict_batch_udf(start, return_type=result, batch_size=self.batch_size)
-        carried = [name for name in texts.columns if name != TEXT]
-        # Declared nondeterministic only so that a filter on the result cannot run the model twice.
-        scored = texts.withColumn("_prediction", predict.asNondeterministic()(TEXT))
-        return scored.select(*carried, "_prediction.*")
+        return predict_batch_udf(start, return_type=result, batch_size=self.batch_size)
 
 
 def fit_word_weights(examples: DataFrame, label: str, smoothing: float = 1.0) -> DataFrame:

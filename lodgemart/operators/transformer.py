@@ -30,7 +30,8 @@ def pretrained_model(
         if not exists(spark, f"{folder}/{name}"):
             raise FileNotFoundError(f"The model folder {folder} has no {name}.")
     threads = int(spark.conf.get("spark.task.cpus", "1"))
-    return BatchModel(partial(load_scorer, qualified(spark, folder), input_limit, threads), batch_size)
+    load = partial(load_scorer, qualified(spark, folder), input_limit, threads)
+    return BatchModel(load, batch_size)
 
 
 def load_scorer(folder: str, input_limit: int, threads: int = 1) -> Scorer:

@@ -2,7 +2,8 @@
 SELECT text,
        lower(stripped) AS category,
        coalesce(array_to_string(
-           [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(stripped, '\pL+|\PL+')], ''
+           [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all(stripped, '\pL+|\PL+')],
+           ''
        ), '') AS place
 FROM (
     SELECT text, regexp_replace(text, '^[\pZ\s\v\x85]+|[\pZ\s\v\x85]+$', '', 'g') AS stripped

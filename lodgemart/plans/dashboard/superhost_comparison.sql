@@ -1,9 +1,11 @@
-SELECT if(host_is_superhost = 't', 'Superhost', 'Regular host') AS host_type,
-       count(*) AS listings,
-       round_even(avg(price_clean) * 100, 0) / 100 AS avg_price,
-       round_even(avg(review_scores_rating) * 100, 0) / 100 AS avg_rating,
-       round_even(avg(number_of_reviews) * 100, 0) / 100 AS avg_reviews,
-       round_even(avg(host_tenure_years) * 100, 0) / 100 AS avg_tenure
-FROM valid_listings
-WHERE host_is_superhost IN ('t', 'f')
-GROUP BY ALL
+-- Sums are decimal, so that a mean on a half does not depend on the order of the rows.
+SELECT host_type, count(*) AS listings,
+       round_even(sum(COLUMNS('avg_')::DECIMAL(38, 9)) / count(COLUMNS('avg_')) * 100, 0) / 100
+FROM (
+    SELECT if(host_is_superhost = 't', 'Superhost', 'Regular host') AS host_type,
+           price_clean AS avg_price, review_scores_rating AS avg_rating,
+           number_of_reviews AS avg_reviews, host_tenure_years AS avg_tenure
+    FROM valid_listings
+    WHERE host_is_superhost IN ('t', 'f')
+)
+GROUP BY host_type

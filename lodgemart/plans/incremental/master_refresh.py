@@ -71,7 +71,8 @@ class MasterState:
         """Return the calendar and review loads that the running figures include."""
         if (version := self.version()) is None:
             return small_table(self._spark, [], LOAD_COLUMNS)
-        return self._spark.read.schema(ddl(LOAD_COLUMNS)).parquet(self._path(APPLIED_LOADS, version))
+        reader = self._spark.read.schema(ddl(LOAD_COLUMNS))
+        return reader.parquet(self._path(APPLIED_LOADS, version))
 
     def apply(
         self,
@@ -84,9 +85,10 @@ class MasterState:
         version, applied = self.version(), self.applied_loads()
         facts = _past_last_load({REVIEWS: reviews, CALENDAR: calendar}, applied, since)
         offered = union_all(fact.select(*LOAD_COLUMNS) for fact in facts.values()).distinct()
-        new = measure(lookup_join(offered, applied, list(LOAD_COLUMNS), "anti"))
+        load = list(LOAD_COLUMNS)
+        new = measure(offered.join(applied, load, "anti"))
         if new.rows or version is None:
-            fresh = [lookup_join(fact, new.frame, list(LOAD_COLUMNS), "semi") for fact in facts.values()]
+            fresh = [lookup_join(fact, new.frame, load, "semi") for fact in facts.values()]
             activity = master.listing_activity(*fresh)
             if version is not None:
                 activity = master.add_up_activity(activity.unionByName(self._activity(version)))
@@ -108,7 +110,8 @@ def _past_last_load(
     facts: dict[str, DataFrame], applied: DataFrame, since: datetime | None
 ) -> dict[str, DataFrame]:
     """Narrow each fact, in its scan, to the rows that may be new, and label them with its name."""
-    latest = dict(applied.groupBy("source_table").agg(F.max(F.unix_micros("ingested_at"))).collect())
+    last_load = F.unix_micros(F.max("ingested_at"))
+    latest = dict(applied.groupBy("source_table").agg(last_load).collect())
     narrowed = {}
     for name, fact in facts.items():
         if since is not None:

@@ -7,7 +7,6 @@ never stop a job.
 import logging
 from collections.abc import Iterable
 from functools import partial
-from operator import call
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from lodgemart.frames import union_all
 from lodgemart.operators import master, star
 from lodgemart.plans.cleaning.jobs import store_clean_table
-from lodgemart.session import run_each
+from lodgemart.session import run_together
 from lodgemart.warehouse import CALENDAR, LISTINGS, NEIGHBOURHOODS, REVIEWS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -121,7 +120,7 @@ def store_marts(warehouse: Warehouse) -> None:
 
     builds = [partial(warehouse.store, name) for name in (*FACTS, "dim_date")]
     builds += [partial(_store_master, warehouse), store_listing_dimensions]
-    run_each(warehouse.spark, call, builds)
+    run_together(warehouse.spark, *builds)
 
 
 def audit_star(warehouse: Warehouse, facts: Iterable[str] = FACTS) -> None:

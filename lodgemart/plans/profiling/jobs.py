@@ -66,7 +66,7 @@ def most_incomplete_columns(spark: SparkSession, folder: str, count: int = 20) -
     Counting distinct values is the costly part of a profile, so it is done for these alone.
     """
     warehouse = Warehouse(spark, folder)
-    columns = {name: PROFILE_COLUMNS[name] for name in ("table_name", "column_name", "null_rate_pct")}
+    columns = {"table_name": "string", "column_name": "string", "null_rate_pct": "double"}
     profile = _for_tables(warehouse, RAW_TABLES, profiling.null_profile)
     worst = profiling.most_incomplete(profile, count).select(*columns).collect()
     if not worst:

@@ -1,14 +1,29 @@
-"""Estimates of what listings cost: bootstrap intervals and a price model."""
+"""Estimates of what listings cost: summaries, bootstrap intervals and a price model."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators.bootstrap import bootstrap_means
 from lodgemart.operators.price_model import fit_segment_prices
+from lodgemart.operators.significance import (
+    Comparison,
+    describe_samples,
+    sample_counts,
+    with_normality,
+)
 from lodgemart.plans.statistics.hypotheses import MIN_NEIGHBOURHOOD_LISTINGS, listing_rows
 from lodgemart.warehouse import LISTINGS, Warehouse
 
 
+def price_summary_by_room_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Describe the centre and shape of each room type's prices, and test them for normality."""
+    split = Comparison("price", F.col("room_type"), F.col("price_base"))
+    counts = sample_counts(listing_rows(Warehouse(spark, folder)), [split])
+    described = with_normality(describe_samples(counts)).withColumnRenamed("sample", "room_type")
+    shape = ["skewness", "kurtosis", "k2", "k2_p"]
+    return described.select("room_type", "n", "mean", "median", *shape)
+
+
 def bootstrap_by_room_type(
     spark: SparkSession, folder: str, resamples: int = 10_000, seed: int = 42
 ) -> DataFrame:

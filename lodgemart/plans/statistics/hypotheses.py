@@ -64,7 +64,7 @@ def neighbourhood_price_test(
 
 
 def weekend_price_test(spark: SparkSession, folder: str) -> DataFrame:
-    """Test whether the calendar's nightly prices differ between weekends (sample 1) and weekdays."""
+    """Test whether the calendar's prices differ between weekends (sample 1) and weekdays."""
     split = Comparison("weekend", _two_samples(is_weekend(F.col("date"))), F.col("price_clean"))
     priced = Warehouse(spark, folder).table(CALENDAR).where(F.col("price").isNotNull())
     return significance.two_sample_report(sample_counts(priced, [split]), two_sided=True)
@@ -74,7 +74,8 @@ def minimum_nights_season_test(spark: SparkSession, folder: str) -> DataFrame:
     """Test over the whole calendar whether minimum stays differ by month of the year."""
     split = Comparison("season", F.month("date"), F.col("minimum_nights"))
     counts = sample_counts(Warehouse(spark, folder).table(CALENDAR), [split])
-    return significance.single_result(significance.kruskal_wallis(significance.rank_sums(counts)))
+    sums = significance.rank_sums(counts, significance.pooled(counts))
+    return significance.single_result(significance.kruskal_wallis(sums))
 
 
 def group_size_profile(
@@ -101,7 +102,8 @@ def effect_size_summary(
 
     counts = sample_counts(_with_review_counts(Warehouse(spark, folder)), [*two_samples, by_place])
     minimum = F.when(is_by_place, MIN_NEIGHBOURHOOD_LISTINGS).otherwise(1)
-    sums = significance.rank_sums(significance.large_samples(counts, minimum))
+    counts = significance.large_samples(counts, minimum)
+    sums = significance.rank_sums(counts, significance.pooled(counts))
     two_sided = F.col("hypothesis") == by_reviews.hypothesis
     pairwise = significance.mann_whitney(sums.where(~is_by_place), two_sided)
     across = significance.kruskal_wallis(sums.where(is_by_place))

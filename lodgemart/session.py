@@ -19,6 +19,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Calendars compress to about a byte per row, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Unlike the default INT96, these times carry statistics, so scans can skip older loads.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lets the map panels, too, drop their surplus rows before the shuffle.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
+    # Streams then share the session's Python workers instead of starting new ones on every run.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -43,3 +49,8 @@ def run_each(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs concurrently and return their results in order."""
+    return run_each(spark, lambda job: job(), jobs)

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.lodgemart.broadcastBytes"
 ROWS_PER_TASK = "spark.lodgemart.rowsPerTask"
 CROWDED_CELL = "spark.lodgemart.crowdedCell"
+FILE_PART_BYTES = "spark.lodgemart.filePartBytes"
 
 # South, north, west and east edges in degrees, separated by commas.
 MARKET_BOUNDS = "spark.lodgemart.marketBounds"
@@ -13,9 +14,11 @@ DEFAULTS = {
     # Largest measured, uncompressed size of a table that is sent to every executor.
     BROADCAST_BYTES: 64 * 1024 * 1024,
     # Most rows of one key or one sort order that are left to a single task.
-    ROWS_PER_TASK: 2_000_000,
+    ROWS_PER_TASK: 500_000,
     # Most points of one map cell that are compared with their surroundings in a single task.
     CROWDED_CELL: 256,
+    # Largest delivered CSV file that a single task parses; larger ones are cut into such parts.
+    FILE_PART_BYTES: 64 * 1024 * 1024,
 }
 
 

@@ -13,14 +13,20 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileType
+from pyarrow.fs import FileInfo, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
 from lodgemart.sources.paths import create_folder, qualified
 from lodgemart.sources.scratch import materialize
-from lodgemart.sources.task_files import for_each_path, list_folder, open_file, write_file
+from lodgemart.sources.task_files import (
+    file_info,
+    for_each_path,
+    list_folder,
+    open_file,
+    write_file,
+)
 
 # The exact file names of an export and the raw tables they feed.
 ROUTES = {
@@ -34,7 +40,12 @@ ROUTES = {
 }
 
 DELIVERY_COLUMNS = {"city": "string", "delivered_at": "timestamp", "path": "string"}
-FILE_COLUMNS = {**DELIVERY_COLUMNS, "source_file": "string", "size_bytes": "bigint"}
+FILE_COLUMNS = {
+    **DELIVERY_COLUMNS,
+    "source_file": "string",
+    "size_bytes": "bigint",
+    "modified_ns": "bigint",
+}
 
 
 def find_files(spark: SparkSession, source: str) -> DataFrame:
@@ -60,7 +71,7 @@ def route(files: DataFrame) -> DataFrame:
 
 
 def fingerprint(files: DataFrame) -> DataFrame:
-    """Add ``file_hash``, the MD5 of each file's stored bytes, read as a stream."""
+    """Fill in ``file_hash``, the MD5 of a file's stored bytes, wherever it is not yet known."""
     return for_each_path(files, _hashed, {**dict(files.dtypes), "file_hash": "string"})
 
 
@@ -82,7 +93,7 @@ def unpack_archive(archive: DataFrame, source: str) -> DataFrame:
         write_file(path, content)
         if "/" not in name:
             delivery = {"city": file["city"], "delivered_at": file["delivered_at"]}
-            yield {**delivery, "path": path, "source_file": name, "size_bytes": len(content)}
+            yield _listed(delivery, path, file_info(path))
 
     keyed = archive.withColumn("path", F.concat_ws("/", "city", "delivered_at", "file_path"))
     return materialize(for_each_path(keyed, unpack, FILE_COLUMNS))
@@ -100,14 +111,21 @@ def _deliveries(city: dict) -> Iterator[dict]:
 
 def _files(delivery: dict) -> Iterator[dict]:
     for file in list_folder(delivery["path"], FileType.File):
-        path = f"{delivery['path']}/{file.base_name}"
-        yield {**delivery, "path": path, "source_file": file.base_name, "size_bytes": file.size}
+        yield _listed(delivery, f"{delivery['path']}/{file.base_name}", file)
+
+
+def _listed(delivery: dict, path: str, file: FileInfo) -> dict:
+    details = {"source_file": file.base_name, "size_bytes": file.size, "modified_ns": file.mtime_ns}
+    return {**delivery, "path": path, **details}
 
 
 def _hashed(file: dict) -> Iterator[dict]:
-    with open_file(file["path"]) as stream:
-        digest = hashlib.file_digest(stream, lambda: hashlib.md5(usedforsecurity=False))
-    yield {**file, "file_hash": digest.hexdigest()}
+    yield {**file, "file_hash": file.get("file_hash") or _md5(file["path"])}
+
+
+def _md5(path: str) -> str:
+    with open_file(path) as stream:
+        return hashlib.file_digest(stream, lambda: hashlib.md5(usedforsecurity=False)).hexdigest()
 
 
 def _labelled_folders(parent: str, label: str) -> Iterator[tuple[str, str]]:

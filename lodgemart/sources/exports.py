@@ -11,7 +11,9 @@ import io
 import json
 import zlib
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import batched, chain
+from typing import BinaryIO
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +30,7 @@ from lodgemart.sources.task_files import for_each_path, open_file, spread_paths
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # Only an unclosed quote makes a field this long; the limit stops it from filling the memory.
-_LONGEST_FIELD = 1 << 28
+LONGEST_FIELD = 1 << 28
 _RECORDS_PER_BATCH = 4_096
 
 # Its fields are JSON texts, in which ``null`` is a value and not a missing mark.
@@ -40,7 +42,7 @@ class BrokenExport(ValueError):
 
 
 # Faults of the content. Storage errors are not among them: those fail the task, which is retried.
-_CONTENT_ERRORS = (
+CONTENT_ERRORS = (
     BrokenExport,
     UnicodeDecodeError,
     json.JSONDecodeError,
@@ -98,6 +100,19 @@ def stored_names(header: Sequence[str], table: str) -> list[str]:
     return names
 
 
+@contextmanager
+def open_export(path: str) -> Iterator[BinaryIO]:
+    """Open a delivered file, or a part of one, as a stream of its decompressed bytes."""
+    with open_file(path, "zstd" if path.endswith(".zst") else None) as stream:
+        # Python's gzip, unlike Arrow's, tells broken content from a failing file system.
+        yield gzip.open(stream) if path.endswith(".gz") else stream
+
+
+def describe_fault(error: Exception) -> str:
+    """Word a content error for the ledger."""
+    return f"{type(error).__name__}: {error}"
+
+
 def _typed(name: str, kind: str) -> Column:
     text = F.col(quoted(name))
     if kind == "string":
@@ -106,12 +121,15 @@ def _typed(name: str, kind: str) -> Column:
 
 
 def _inspected(file: dict) -> Iterator[dict]:
+    if file.get("failure"):
+        yield file
+        return
     try:
         records = _records(file["path"])
         columns = stored_names(next(records), file["target_table"])
         outcome = {"row_count": sum(1 for _ in records), "columns": columns}
-    except _CONTENT_ERRORS as error:
-        outcome = {"row_count": 0, "failure": f"{type(error).__name__}: {error}"}
+    except CONTENT_ERRORS as error:
+        outcome = {"row_count": 0, "failure": describe_fault(error)}
     yield {**file, **outcome}
 
 
@@ -132,14 +150,13 @@ def _text_batches(file: dict, table: str, schema: pa.Schema) -> Iterator[pa.Reco
 
 def _records(path: str) -> Iterator[list[str | None]]:
     """Yield a file's header and then its records, each as long as the header."""
-    with open_file(path) as stored:
-        content = gzip.open(stored) if path.endswith(".gz") else stored
+    with open_export(path) as content:
         text = io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
         yield from _features(text) if path.endswith(".geojson") else _csv_records(text)
 
 
 def _csv_records(text: io.TextIOBase) -> Iterator[list[str | None]]:
-    csv.field_size_limit(_LONGEST_FIELD)
+    csv.field_size_limit(LONGEST_FIELD)
     width = 0
     # The added blank line comes out as an empty record, unless an open quote swallows it.
     for record in csv.reader(chain(text, ["\n"])):

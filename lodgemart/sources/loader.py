@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
@@ -12,8 +12,16 @@ from lodgemart.schemas import EXPORTS, RAW_TABLES
 from lodgemart.session import run_each
 from lodgemart.sources.deliveries import fingerprint, route
 from lodgemart.sources.exports import inspect_files, read_files
-from lodgemart.sources.raw import FAILED, SUCCESS, RawLayer
+from lodgemart.sources.raw import (
+    FAILED,
+    FILE_STAMP,
+    FINGERPRINT_COLUMNS,
+    FINGERPRINTS,
+    SUCCESS,
+    RawLayer,
+)
 from lodgemart.sources.scratch import materialize
+from lodgemart.sources.splitting import split_large_files
 
 logger = logging.getLogger(__name__)
 
@@ -30,7 +38,11 @@ class OpenLoad:
 
     def commit(self) -> None:
         """Write the ledger entries, which makes the rows visible."""
-        self.raw.commit(self.batch, self.outcomes)
+        tally = Observation()
+        counts = [F.count_if(F.col("status") == kind).alias(kind) for kind in (SUCCESS, FAILED)]
+        self.raw.commit(self.batch, self.outcomes.observe(tally, *counts))
+        level = logging.WARNING if tally.get[FAILED] else logging.INFO
+        logger.log(level, "Files in load batch %d: %s", self.batch, tally.get)
 
 
 def load_files(files: DataFrame, raw: RawLayer) -> None:
@@ -46,55 +58,54 @@ def load_files(files: DataFrame, raw: RawLayer) -> None:
 def store_rows(files: DataFrame, raw: RawLayer) -> OpenLoad:
     """Do the first half of ``load_files``: write the rows, but not yet the ledger."""
     batch = raw.next_batch()
-    pending = _pending(files, raw.ledger())
-    contents = materialize(inspect_files(_earliest_deliveries(pending)))
-    sound = contents.where(F.col("failure").isNull())
-    found = _columns_by_table(contents)
+    routed = _fingerprinted(route(files).where(F.col("target_table").isNotNull()), raw)
+    loaded = raw.ledger().where(F.col("status") == SUCCESS).select(*CONTENT)
+    pending = lookup_join(routed, loaded, CONTENT, "anti")
+
+    parts = materialize(inspect_files(split_large_files(_earliest_deliveries(pending))))
+    faults = parts.dropna(subset="failure").groupBy(*CONTENT).agg(F.min("failure").alias("failure"))
+    sound = lookup_join(parts, faults, CONTENT, "anti")
+    found = _columns_by_table(sound)
 
     def append(table: str) -> None:
-        if table in found:
+        if table == FINGERPRINTS:
+            raw.append(table, batch, routed.where("is_new").select(*FINGERPRINT_COLUMNS))
+        elif table in found:
             extra = sorted(set(found[table]) - set(EXPORTS[table]))
             rows = read_files(sound.where(F.col("target_table") == table), table, extra)
             raw.append(table, batch, rows)
         elif not raw.is_settled(table, batch):
             raw.append(table, batch, small_table(raw.spark, [], RAW_TABLES[table]))
 
-    run_each(raw.spark, append, RAW_TABLES)
-    return OpenLoad(raw, batch, _outcomes(pending, contents))
+    run_each(raw.spark, append, [*RAW_TABLES, FINGERPRINTS])
+    return OpenLoad(raw, batch, _outcomes(sound, lookup_join(pending, faults, CONTENT)))
 
 
-def _pending(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    routed = route(files).where(F.col("target_table").isNotNull())
-    known = materialize(fingerprint(routed.drop("size_bytes")))
-    loaded = ledger.where(F.col("status") == SUCCESS).select(*CONTENT)
-    return lookup_join(known, loaded, CONTENT, "anti")
+def _fingerprinted(files: DataFrame, raw: RawLayer) -> DataFrame:
+    """Hash the files that are new or whose size or time has changed, and recall the others."""
+    recalled = files.join(raw.fingerprints(), list(FILE_STAMP), "left")
+    return materialize(fingerprint(recalled.withColumn("is_new", F.col("file_hash").isNull())))
 
 
 def _earliest_deliveries(pending: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("delivered_at", "city", "path")).alias("earliest")
+    earliest = F.min(F.struct("delivered_at", "city", "path", "size_bytes")).alias("earliest")
     contents = pending.groupBy(*CONTENT, "target_table").agg(earliest)
     return contents.select(*CONTENT, "target_table", "earliest.*")
 
 
-def _columns_by_table(contents: DataFrame) -> dict[str, list[str]]:
-    """Return the column names that sound files bring to each table, and log the broken ones."""
-    named = contents.select("target_table", F.explode_outer("columns").alias("name"))
-    columns: dict[str, list[str]] = {}
-    for table, name, count in named.groupBy("target_table", "name").count().collect():
-        if name is None:
-            logger.warning("%d distinct files for %s are broken; see the ledger.", count, table)
-        else:
-            columns.setdefault(table, []).append(name)
-    return columns
+def _columns_by_table(sound: DataFrame) -> dict[str, list[str]]:
+    """Return the names of the columns that the files bring to each table."""
+    named = sound.select("target_table", F.explode("columns").alias("name"))
+    return dict(named.groupBy("target_table").agg(F.collect_set("name")).collect())
 
 
-def _outcomes(pending: DataFrame, contents: DataFrame) -> DataFrame:
+def _outcomes(sound_parts: DataFrame, broken_files: DataFrame) -> DataFrame:
     """Give one entry for each content that was loaded and one for each copy of a broken one."""
-    broken = F.col("failure").isNotNull()
-    faults = contents.where(broken).select(*CONTENT, "row_count", "failure")
-    return (
-        lookup_join(pending, faults, CONTENT)
-        .unionByName(contents.where(~broken).drop("columns"))
-        .withColumn("status", F.when(broken, FAILED).otherwise(SUCCESS))
-        .withColumnRenamed("delivered_at", "ingested_at")
+    entry = [*CONTENT, "target_table", "city", F.col("delivered_at").alias("ingested_at")]
+    successes = sound_parts.groupBy(*entry).agg(
+        F.lit(SUCCESS).alias("status"), F.sum("row_count").alias("row_count")
+    )
+    failures = broken_files.select(
+        *entry, F.lit(FAILED).alias("status"), F.lit(0).alias("row_count"), "failure"
     )
+    return successes.unionByName(failures, allowMissingColumns=True)

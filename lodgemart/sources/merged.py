@@ -23,32 +23,33 @@ from lodgemart.sources.paths import (
 
 VERSION = "version"
 _PART = "part"
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
-class _VersionedTable:
+class _NumberedFolders:
     spark: SparkSession
     path: str
     columns: Mapping[str, str]
 
-    def _versions(self) -> list[int]:
-        """Return the finished versions, newest first."""
-        found = numbered_folders(self.spark, self.path, VERSION)
-        return [version for version in found if is_committed(self.spark, self._folder(version))]
+    def _finished(self, label: str) -> list[int]:
+        """Return the numbers of the finished folders of one kind, newest first."""
+        found = numbered_folders(self.spark, self.path, label)
+        return [n for n in found if is_committed(self.spark, self._folder(label, n))]
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/{VERSION}={version}"
+    def _folder(self, label: str, number: int) -> str:
+        return f"{self.path}/{label}={number}"
 
     def _read(self, folders: Collection[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*folders).select(*columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*folders)
 
 
 @dataclass(frozen=True)
-class PartitionedTable(_VersionedTable):
-    """A table for large, occasional merges: only the partitions that a merge touches are rewritten.
+class PartitionedTable(_NumberedFolders):
+    """A table for large, occasional merges: a merge rewrites only the partitions it touches.
 
     ``partition`` maps the key to a whole number from 0. ``combine`` reduces rows to one per key,
     and must not depend on their order or on repeats.
@@ -66,8 +67,8 @@ class PartitionedTable(_VersionedTable):
         history = self._history()
         stored = self._read([history[part][0] for part in touched if part in history], self.columns)
         merged = self.combine(stored.unionByName(changes)).withColumn(_PART, self.partition)
-        version = max(self._versions(), default=0) + 1
-        committing_writer(merged).partitionBy(_PART).parquet(self._folder(version))
+        version = max(self._finished(VERSION), default=0) + 1
+        committing_writer(merged).partitionBy(_PART).parquet(self._folder(VERSION, version))
 
     def superseded(self) -> list[str]:
         """Return the partition folders that a later version has replaced."""
@@ -76,57 +77,59 @@ class PartitionedTable(_VersionedTable):
     def _history(self) -> dict[int, list[str]]:
         """Return the folders of each partition, newest first."""
         history: dict[int, list[str]] = {}
-        for version in self._versions():
-            folder = self._folder(version)
+        for version in self._finished(VERSION):
+            folder = self._folder(VERSION, version)
             for part in numbered_folders(self.spark, folder, _PART):
                 history.setdefault(part, []).append(f"{folder}/{_PART}={part}")
         return history
 
 
 @dataclass(frozen=True)
-class UpsertTable(_VersionedTable):
+class UpsertTable(_NumberedFolders):
     """A table for small, frequent updates: a micro-batch writes only the rows it changed.
 
     For each key the row that is greatest by ``precedence`` is current; by default that of the
-    latest batch. Every ``compact_every`` batches the whole table is written, so a read never
-    has more folders than that to combine.
+    latest batch. Once a read would combine more than ``max_folders`` folders, the whole table is
+    written as a snapshot instead.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = (VERSION,)
-    compact_every: int = 20
+    max_folders: int = 20
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        return self._current(self._live_rows())
+        return greatest_row(self._rows(self._live()), self.keys, self.precedence).drop(VERSION)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        """Store the changes of a micro-batch. Batches are numbered from 0, and may be replayed."""
-        folder = self._folder(batch)
-        if is_committed(self.spark, folder):
+        """Store the changes of a micro-batch. Batch numbers rise, and a batch may be replayed."""
+        as_changes, as_snapshot = self._folder(_CHANGES, batch), self._folder(_SNAPSHOT, batch)
+        live = self._live()
+        rows = changes.select(*self.columns, F.lit(batch).cast("bigint").alias(VERSION))
+        if as_changes in live or as_snapshot in live:
             # A stateful stream saves its state only if the replayed batch is read to its end.
-            changes.write.format("noop").mode("overwrite").save()
-            return
-        rows = changes.select(*self.columns)
-        if batch and batch % self.compact_every == 0:
-            stamped = rows.withColumn(VERSION, F.lit(batch))
-            rows = self._current(self._live_rows().unionByName(stamped))
-        committing_writer(rows).parquet(folder)
+            rows.write.format("noop").mode("overwrite").save()
+        elif len(live) < self.max_folders:
+            committing_writer(rows).parquet(as_changes)
+        else:
+            current = greatest_row(self._rows(live).unionByName(rows), self.keys, self.precedence)
+            committing_writer(current).parquet(as_snapshot)
 
     def superseded(self) -> list[str]:
-        """Return the folders that a compaction has replaced."""
-        oldest_live = min(self._live_versions(), default=0)
-        return [self._folder(version) for version in self._versions() if version < oldest_live]
-
-    def _live_versions(self) -> range:
-        newest = last_committed(self.spark, self.path, VERSION)
-        if newest is None:
-            return range(0)
-        return range(newest - newest % self.compact_every, newest + 1)
-
-    def _live_rows(self) -> DataFrame:
-        folders = [self._folder(version) for version in self._live_versions()]
+        """Return the folders that a snapshot has replaced."""
+        kinds = (_CHANGES, _SNAPSHOT)
+        folders = {self._folder(kind, number) for kind in kinds for number in self._finished(kind)}
+        return sorted(folders - set(self._live()))
+
+    def _live(self) -> list[str]:
+        """Return the latest snapshot, if any, and the changes after it."""
+        base = last_committed(self.spark, self.path, _SNAPSHOT)
+        live = [] if base is None else [self._folder(_SNAPSHOT, base)]
+        for number in numbered_folders(self.spark, self.path, _CHANGES):
+            folder = self._folder(_CHANGES, number)
+            if (base is None or number > base) and is_committed(self.spark, folder):
+                live.append(folder)
+        return live
+
+    def _rows(self, folders: Collection[str]) -> DataFrame:
         return self._read(folders, {**self.columns, VERSION: "bigint"})
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        return greatest_row(rows, self.keys, self.precedence).drop(VERSION)

@@ -30,6 +30,11 @@ LEDGER_COLUMNS = {
 SUCCESS = "success"
 FAILED = "failed"
 
+# The hashes of the files seen so far, so that a rerun need not read old deliveries again.
+FINGERPRINTS = "ingest_fingerprints"
+FILE_STAMP = {"path": "string", "size_bytes": "bigint", "modified_ns": "bigint"}
+FINGERPRINT_COLUMNS = {**FILE_STAMP, "file_hash": "string"}
+
 
 class RawLayer:
     """The raw tables of one warehouse folder. Plain Parquet tables without batches read too."""
@@ -57,9 +62,11 @@ class RawLayer:
 
     def ledger(self) -> DataFrame:
         """Read the outcome of every load so far."""
-        if self._last_batch() == 0:
-            return small_table(self.spark, [], LEDGER_COLUMNS)
-        return self._finished(self._store.read(LEDGER, ddl(LEDGER_COLUMNS)))
+        return self._bookkeeping(LEDGER, LEDGER_COLUMNS)
+
+    def fingerprints(self) -> DataFrame:
+        """Read the hash of every file seen so far, with the size and time it had then."""
+        return self._bookkeeping(FINGERPRINTS, FINGERPRINT_COLUMNS)
 
     def next_batch(self) -> int:
         """Return the number of the batch to write next."""
@@ -80,6 +87,11 @@ class RawLayer:
         entries = outcomes.withColumn("id", last_id + 1 + F.monotonically_increasing_id())
         self.append(LEDGER, batch, entries.select(*LEDGER_COLUMNS))
 
+    def _bookkeeping(self, name: str, columns: dict[str, str]) -> DataFrame:
+        if self._last_batch() == 0:
+            return small_table(self.spark, [], columns)
+        return self._finished(self._store.read(name, ddl(columns)))
+
     def _folder(self, name: str, batch: int) -> str:
         return f"{self._store.path(name)}/{BATCH}={batch}"
 

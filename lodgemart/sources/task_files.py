@@ -38,17 +38,23 @@ def list_folder(uri: str, kind: fs.FileType) -> list[fs.FileInfo]:
     return [entry for entry in system.get_file_info(fs.FileSelector(path)) if entry.type == kind]
 
 
-def open_file(uri: str) -> pa.NativeFile:
-    """Open the stored bytes of a file as a stream."""
+def file_info(uri: str) -> fs.FileInfo:
+    """Return the size and modification time of a file."""
     system, path = locate(uri)
-    return system.open_input_stream(path, compression=None)
+    return system.get_file_info(path)
 
 
-def write_file(uri: str, content: bytes) -> None:
-    """Store bytes as they are, creating the folders on the way."""
+def open_file(uri: str, compression: str | None = None) -> pa.NativeFile:
+    """Open a file as a stream, by default of its stored bytes."""
+    system, path = locate(uri)
+    return system.open_input_stream(path, compression)
+
+
+def write_file(uri: str, content: bytes, compression: str | None = None) -> None:
+    """Store bytes, by default as they are, creating the folders on the way."""
     system, path = locate(uri)
     system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(path, compression=None) as stream:
+    with system.open_output_stream(path, compression) as stream:
         stream.write(content)
 
 

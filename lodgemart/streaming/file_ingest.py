@@ -8,7 +8,7 @@ from lodgemart.functions.numeric import sample_size
 from lodgemart.schemas import LINEAGE
 from lodgemart.sources.deliveries import unpack_archive
 from lodgemart.sources.loader import CONTENT, load_files
-from lodgemart.sources.raw import LEDGER, RawLayer
+from lodgemart.sources.raw import LEDGER, SUCCESS, RawLayer
 from lodgemart.sources.stores import FolderStore
 
 
@@ -37,11 +37,12 @@ class FileIngest:
         """Give each distinct content's status and the rows that it left in its raw table."""
         load = ["target_table", *LINEAGE]
         stored = self._raw.lineage().groupBy(*load).count()
+        own_rows = F.when(F.col("status") == SUCCESS, F.col("count"))
         return (
             self._raw.ledger()
             .join(stored, load, "left")
             .groupBy(*CONTENT, "target_table", "status")
-            .agg(sample_size(F.when(F.col("failure").isNull(), F.col("count"))).alias("stored_rows"))
+            .agg(sample_size(own_rows).alias("stored_rows"))
         )
 
     def _load(self, arrivals: DataFrame, batch: int) -> None:

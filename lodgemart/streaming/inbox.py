@@ -3,15 +3,16 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lodgemart.operators.loads import time_span
 from lodgemart.schemas import ddl
 from lodgemart.sources.paths import committing_writer, create_folder, is_committed, last_committed
 
 BACKFILL_WAVES = 3
-_WAVE = "backfill_until"
+_WAVE = "backfill"
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,7 @@ class Inbox:
         return reader.options(**options).parquet(self.folder)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
-        """Drop rows into the inbox, unless a delivery of that name is already complete."""
+        """Drop rows into the inbox while no stream reads it, unless that delivery is complete."""
         delivery = f"{self.folder}/{name}"
         if not is_committed(self.spark, delivery):
             committing_writer(rows.select(*self.columns)).parquet(delivery)
@@ -46,29 +47,24 @@ class Inbox:
         """Feed a stored table to a stream in order of its ``arrival`` time, in equal periods.
 
         The stream catches up and stops after each wave, and resumes from its checkpoint for the
-        next, so no micro-batch has to hold the whole history. A wave is named after its end,
-        and a later call goes on from the last complete one.
+        next, so no micro-batch has to hold the whole history. A later call replaces a wave that
+        was left unfinished, and feeds only what arrived after the last complete one.
         """
-        fed = last_committed(self.spark, self.folder, _WAVE)
-        if fed is not None:
-            table = table.where(F.col(arrival) > _instant(fed))
-        moment = F.unix_micros(arrival)
-        first, last = table.agg(F.min(moment), F.max(moment)).first()
-        if first is None:
+        done = last_committed(self.spark, self.folder, _WAVE) or 0
+        if done:
+            folders = [f"{self.folder}/{_WAVE}={number}" for number in range(1, done + 1)]
+            fed = self.spark.read.schema(ddl(self.columns)).parquet(*folders)
+            table = table.where(F.col(arrival) > time_span(fed, arrival).last)
+        span = time_span(table, arrival)
+        if span is None:
             catch_up(consumer(self.stream()))
             return
-        period = (last - first) // waves + 1
-        for start in range(first, last + 1, period):
-            end = min(start + period - 1, last)
-            wave = table.where(F.col(arrival).between(_instant(start), _instant(end)))
-            self.deliver(wave, f"{_WAVE}={end}")
+        for number, (start, end) in enumerate(span.periods(waves), start=done + 1):
+            wave = table.where((F.col(arrival) >= start) & (F.col(arrival) < end))
+            self.deliver(wave, f"{_WAVE}={number}")
             catch_up(consumer(self.stream()))
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a stream until it has processed everything that has arrived, then stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def _instant(microseconds: int) -> Column:
-    return F.timestamp_micros(F.lit(microseconds))

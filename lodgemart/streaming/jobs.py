@@ -62,7 +62,7 @@ def _follow(
     arrival: str = "ingested_at",
 ) -> DataFrame:
     rows = warehouse.table(source)
-    columns = dict(rows.select(*target.reads).dtypes)
+    columns = {name: kind for name, kind in rows.dtypes if name in (*target.reads, arrival)}
     inbox = Inbox(warehouse.spark, f"{warehouse.output.root}/inbox/{target.name}", columns)
     inbox.backfill(rows, arrival, target.writer)
     return target.read()

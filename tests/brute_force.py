@@ -67,7 +67,7 @@ def components(edges) -> list[set]:
 
 def clusters(listings: list[dict]) -> list[tuple]:
     pairs = combinations(matchable(listings), 2)
-    links = {(one[0], other[0]) for one, other in pairs if one[0] != other[0] and rows_match(one, other)}
+    links = {(a[0], b[0]) for a, b in pairs if a[0] != b[0] and rows_match(a, b)}
     return [(node, min(group), len(group)) for group in components(links) for node in group]
 
 

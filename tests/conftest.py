@@ -12,6 +12,7 @@ LARGE_DATA_SETTINGS = {
     settings.BROADCAST_BYTES: "-1",
     settings.ROWS_PER_TASK: "25",
     settings.CROWDED_CELL: "10",
+    settings.FILE_PART_BYTES: "12",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
@@ -24,6 +25,11 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries spend their time being planned and compiled, not being run.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = get_session("local[*]", overrides)
     session.sparkContext.setLogLevel("ERROR")

@@ -12,12 +12,15 @@ from tests.support import march
 HEAVY_ID = 2**53 + 1
 IDS = list(range(1, 70))
 
-PLACES = ["lac-d'URVA (nord)", " Lac-D'Urva (Nord)\xa0", "éprilles", "\tVELQA 2b", "Orve", "Isk", " "]
+PLACES = ["lac-d'URVA (nord)", " Lac-D'Urva (Nord)\xa0", "éprilles", "\tVELQA 2b"]
+PLACES += ["Orve", "Isk", " "]
 REGIONS = ["Riviera", "RIVIERA", "Jura", "Plateau"]
 ROOMS = ["Entire home/apt", " ENTIRE HOME/APT", "Private room", "private room\t", "Hotel room"]
 NAMES = ["Lake view", "Lake view 2", "LAKE VIEW", "Lake views", 'Loft, "calm"\r\n🏔', "Loft 🏔", ""]
-BAD_PRICES = ["nan", "12d", "$", "-$5.50", " $85.00 ", "1e2", "1e999", "0", "$2,000.00", "$9,999.99"]
+BAD_PRICES = ["nan", "12d", "$", "-$5.50", " $85.00 ", "1e2", "1e999"]
+BAD_PRICES += ["0", "$2,000.00", "$9,999.99"]
 BAD_DAYS = ["2024-02-30", "17/04/2023", " 2024-01-05", "2024-1-5", "2024-01-05\n", "0000-01-01"]
+SCORES = ["rating", *REVIEW_ASPECTS]
 FLAGS = ["t", "t", "t", "f", "f", "f", "T", "yes", " f"]
 COMMENTS = [
     "Great<br/>stay &amp; view",
@@ -77,7 +80,7 @@ def odd_tables() -> dict[str, list[dict]]:
             "price": price(),
             "calendar_last_scraped": day(),
             "first_review": day(),
-            **{f"review_scores_{x}": chance.randint(24, 40) / 8 for x in ("rating", *REVIEW_ASPECTS)},
+            **{f"review_scores_{aspect}": chance.randint(24, 40) / 8 for aspect in SCORES},
         }
 
     def summary() -> dict:
@@ -108,15 +111,23 @@ def odd_tables() -> dict[str, list[dict]]:
         }
 
     def table(count: int, make, *required: str) -> list[dict]:
+        def is_filled(name: str) -> bool:
+            return name in required or chance.random() > 0.08
+
         rows = [
-            {name: value for name, value in make().items() if name in required or chance.random() > 0.08}
+            {name: value for name, value in make().items() if is_filled(name)}
             | {"ingested_at": march(pick([1, 1, 8, 15]), pick([6, 23]))}
             for _ in range(count)
         ]
         return rows + chance.choices(rows, k=count // 10)
 
-    weights = {"great": (-90, -40, 0, 60, 60), "dirty": (80, 80, 0, -50, -90), "sale": (99, 0, 0, 0, 0)}
-    weights |= {"fine": (0, 1, 0, 1, 0), "été": (0, 0, 0, 0, 99)}
+    weights = {
+        "great": (-90, -40, 0, 60, 60),
+        "dirty": (80, 80, 0, -50, -90),
+        "sale": (99, 0, 0, 0, 0),
+        "fine": (0, 1, 0, 1, 0),
+        "été": (0, 0, 0, 0, 99),
+    }
     return {
         "listings_detailed": table(150, detailed, "id"),
         "listings_summary": table(80, summary, "id"),

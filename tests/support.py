@@ -73,30 +73,23 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
-def assert_same_table(
-    actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, **slack: float
-) -> None:
-    """Check that two tables have the same columns and rows; ``slack`` loosens named columns."""
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """Check that two tables have the same columns and the same rows."""
     assert list(actual.schema.names) == list(expected.schema.names)
-    allowed = [slack.get(name, 0.0) for name in actual.schema.names]
-    assert_same_rows(actual, tuples(expected), allowed)
+    assert_same_rows(actual, tuples(expected))
 
 
-def assert_same_rows(
-    actual: DataFrame | pa.Table, expected: Iterable[tuple], slack: list[float] | None = None
-) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     """Check rows in any order, with doubles equal to about nine digits."""
     found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted, strict=True):
-        if row != other:
-            cells = zip(row, other, slack or [0.0] * len(row), strict=True)
-            assert all(_close(*cell) for cell in cells), f"{row} is not {other}"
+        assert all(_close(*cell) for cell in zip(row, other, strict=True)), f"{row} is not {other}"
 
 
-def _close(one, other, slack: float) -> bool:
+def _close(one, other) -> bool:
     if isinstance(one, float) and isinstance(other, float):
-        return math.isclose(one, other, rel_tol=1e-9, abs_tol=slack + 1e-12)
+        return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12)
     return one == other
 
 

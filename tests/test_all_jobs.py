@@ -44,7 +44,7 @@ def test_job_on_empty_tables(spark, empty, name):
     assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
-def test_command_line_passes_options_and_saves_the_result(spark, odd, tmp_path, monkeypatch, capsys):
+def test_command_line_takes_options_and_saves(spark, odd, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     selection = '{"room_types": ["hotel room"]}'
     cli.main(["room_type_mix", odd, "--selection", selection, "--save", str(tmp_path / "mix")])

@@ -23,7 +23,8 @@ def test_nan_is_missing_in_clean_listings_and_in_profiles(spark):
     expected = [(None, 0.0, None, None, False), (47.0, 0.0, math.inf, None, False)]
     assert_same_rows(clean.select(*gaps, "price_clean", "flag_invalid"), expected)
     profile = profiling.profile_table(raw.select("beds", "price"))
-    assert_same_rows(profile, [("beds", "double", 2, 2, 100.0, 0), ("price", "double", 2, 1, 50.0, 1)])
+    expected = [("beds", "double", 2, 2, 100.0, 0), ("price", "double", 2, 1, 50.0, 1)]
+    assert_same_rows(profile, expected)
 
 
 def test_clean_layer_copes_with_absent_and_unknown_columns(spark, empty, tmp_path):
@@ -36,7 +37,8 @@ def test_clean_layer_copes_with_absent_and_unknown_columns(spark, empty, tmp_pat
 
     report = build_clean_layer(spark, str(folder), str(tmp_path / "out"))
     counters = {name: rest for name, *rest in tuples(report)}
-    assert counters["listings_detailed_clean"] == [1, "host_response_rate,minimum_nights,score", 1, 0]
+    dropped = "host_response_rate,minimum_nights,score"
+    assert counters["listings_detailed_clean"] == [1, dropped, 1, 0]
     assert counters["calendar_clean"] == [1, "", 1, None]
     (stored,) = read_rows(str(tmp_path / "out"), "listings_detailed_clean")
     assert (stored["host.url"], stored["host_since"], stored["price"]) == ("x", None, None)

@@ -28,7 +28,7 @@ def panel_over(odd, name, listings):
     return sql_result(odd, sql, chosen=listings)
 
 
-def test_every_stored_panel_matches_its_statement_under_every_selection(spark, odd, selected, tmp_path):
+def test_every_stored_panel_under_every_selection(spark, odd, selected, tmp_path):
     refresh_dashboard(spark, odd, str(tmp_path))
     stored = sorted(tmp_path.glob("panel_*.parquet"))
     assert len(stored) == 18

@@ -30,7 +30,8 @@ def check(spark, function, cases, kind="string"):
 def test_prices(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     cases = {"$1,250.00": 1250, "-$5": -5, "$-12.5": -12.5, "\t$85 ": 85, "+.5e1": 5, "7.": 7}
-    junk = ["CHF 90", "nan", "Infinity", "12d", "1f", "0x1p3", "1e999", "$", "", "\xa05", "1 2", "٣"]
+    junk = ["CHF 90", "nan", "Infinity", "12d", "1f", "0x1p3", "1e999"]
+    junk += ["$", "", "\xa05", "1 2", "٣", "$" + "9" * 400 + ".00"]
     check(spark, parsing.parse_price, cases | dict.fromkeys([*junk, None]))
 
 
@@ -95,7 +96,8 @@ def test_excerpts_count_code_points(spark):
 
 def test_json_members_must_be_text_in_sound_json(spark):
     cases = {'{"a": "\\u00e9"}': "é", '{"b": {"a": "x"}, "a": ""}': ""}
-    others = ['{"a": 5}', '{"a": null}', '{"a": ["x"]}', '{"a": "x"', '{"A": "x"}', "{}", "null", ""]
+    others = ['{"a": 5}', '{"a": null}', '{"a": ["x"]}', '{"a": "x"', '{"A": "x"}']
+    others += ["{}", "null", ""]
     check(spark, lambda document: text.json_text(document, "a"), cases | dict.fromkeys(others))
 
 

@@ -61,8 +61,10 @@ def test_master_refresh_needs_no_older_fact_rows(spark, odd, tmp_path):
         return {name: [row for row in tables[name] if keep(row["ingested_at"])] for name in names}
 
     history = loads([*facts, "listings_detailed"], lambda moment: moment < march(15, 0))
-    master_refresh.refresh_master_incrementally(spark, write_tables(tmp_path / "1", **history), output)
-    newest = write_tables(tmp_path / "2", **tables | loads(facts, lambda moment: moment >= march(15, 0)))
+    older = write_tables(tmp_path / "older", **history)
+    master_refresh.refresh_master_incrementally(spark, older, output)
+    new_facts = loads(facts, lambda moment: moment >= march(15, 0))
+    newest = write_tables(tmp_path / "newest", **tables | new_facts)
     expected = sql_result(odd, specifications()["refresh_master_incrementally"])
     assert_same_table(master_refresh.refresh_master_incrementally(spark, newest, output), expected)
     again = master_refresh.refresh_master_incrementally(spark, odd, output, since=march(1, 0))

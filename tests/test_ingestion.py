@@ -1,12 +1,18 @@
 """Loading delivered files: parsing, the ledger, reruns and recovery."""
 
+import csv
 import gzip
+import io
 import json
+import os
 from collections import Counter
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from lodgemart import settings
 from lodgemart.plans.dashboard.panels import availability_trend, market_kpis
 from lodgemart.plans.ingestion import jobs
 from lodgemart.schemas import EXPORTS, RAW_TABLES
@@ -14,6 +20,7 @@ from lodgemart.sources.deliveries import find_files, unpack_archive
 from lodgemart.sources.exports import MISSING_MARKS, stored_names
 from lodgemart.sources.loader import store_rows
 from lodgemart.sources.raw import RawLayer
+from lodgemart.sources.splitting import csv_parts
 from tests.brute_force import load_in_order
 from tests.support import assert_same_rows, march, raw_frame, read_rows, records, tuples
 
@@ -29,6 +36,7 @@ BROKEN_FILES = [
     ("reviews.csv.gz", gzip.compress(b"")),
     ("reviews.csv.gz", gzip.compress(b"id\n1\n2\n")[:-6]),
     ("reviews.csv.gz", gzip.compress(b"id\n1\n2\n")[:-8] + bytes(8)),
+    ("reviews.csv.gz", gzip.compress("\n".join(map(str, range(20_000))).encode())[:-6]),
     ("neighbourhoods.geojson", b'{"features": [{}'),
 ]
 
@@ -113,22 +121,23 @@ def test_recovery_drill_ends_like_an_undisturbed_load(spark, sample, attempts):
     assert_same_rows(jobs.ingest_resume_after_stop(spark, sample), expected)
 
 
-def test_awkward_but_sound_files(spark, tmp_path):
+def test_awkward_but_sound_files(spark, tmp_path, each_strategy):
     # Review texts made up for the test.
     reviews = (
         '\N{BYTE ORDER MARK}\r\ncomments,id,listing_id\r\n"two\r\n\r\nlines, ""quoted""",1,NA\r\n'
         '\r\n  \r\n back\\slash\\,9007199254740993,x\n"NA",3\n5" screen,4,7'
-    )
+    ).encode()
     features = [{"properties": None}, {"geometry": {"type": "Point", "at": [0.1, 2**70]}}]
     files = {
-        "reviews.csv.gz": gzip.compress(reviews[:30].encode()) + gzip.compress(reviews[30:].encode()),
+        "reviews.csv.gz": gzip.compress(reviews[:30]) + gzip.compress(reviews[30:]),
         "reviews.csv": b"listing_id,date",
         "neighbourhoods.geojson": json.dumps({"features": features}).encode(),
         "Reviews.csv": b"listing_id\n1\n",
         "old/reviews.csv": b"listing_id\n1\n",
     }
     deliver(tmp_path / "in", "b", 1, {"neighbourhoods.geojson": b'{"type": "FeatureCollection"}'})
-    ledger = jobs.ingest_folder(spark, deliver(tmp_path / "in", "a", 1, files), str(tmp_path / "out"))
+    source = deliver(tmp_path / "in", "a", 1, files)
+    ledger = jobs.ingest_folder(spark, source, str(tmp_path / "out"))
     assert_same_rows(ledger.select("status", "row_count"), [("success", n) for n in (4, 0, 2, 0)])
 
     raw = RawLayer(spark, str(tmp_path / "out"))
@@ -146,7 +155,9 @@ def test_awkward_but_sound_files(spark, tmp_path):
     assert parsed == [[None, {}], [{}, features[1]["geometry"]]]
 
 
-def test_broken_files_leave_no_rows_and_stop_nothing(spark, tmp_path):
+@pytest.mark.parametrize("part_bytes", ["20000", "20000000"])
+def test_broken_files_leave_no_rows_and_stop_nothing(spark, tmp_path, configure, part_bytes):
+    configure({settings.FILE_PART_BYTES: part_bytes})
     for number, (name, content) in enumerate(BROKEN_FILES):
         deliver(tmp_path / "in", f"town{number}", 1, {name: content})
     source = deliver(tmp_path / "in", "sound", 1, {"reviews.csv": b"listing_id\n5\n"})
@@ -167,7 +178,8 @@ def test_reruns_skip_known_content_retry_failures_and_add_columns(spark, tmp_pat
     ledger = jobs.ingest_folder(spark, str(source), output)
 
     outcomes = Counter(tuples(ledger.select("city", "status")))
-    assert outcomes == {("b", "success"): 1, ("a", "success"): 1, ("a", "failed"): 2, ("b", "failed"): 2}
+    per_city = {"success": 1, "failed": 2}
+    assert outcomes == {(city, status): n for city in "ab" for status, n in per_city.items()}
     assert ledger.select("id").distinct().count() == 6
     stored = RawLayer(spark, output).stored("listings_summary")
     shown = stored.select("id", "price", "`host.url`", "city_3", "city")
@@ -177,7 +189,8 @@ def test_reruns_skip_known_content_retry_failures_and_add_columns(spark, tmp_pat
 def test_unfinished_load_is_hidden_and_then_replaced(spark, tmp_path):
     output = str(tmp_path / "out")
     raw = RawLayer(spark, output)
-    jobs.ingest_folder(spark, deliver(tmp_path / "1", "a", 1, {"reviews.csv": b"date\nx\n"}), output)
+    finished = deliver(tmp_path / "1", "a", 1, {"reviews.csv": b"date\nx\n"})
+    jobs.ingest_folder(spark, finished, output)
     abandoned = deliver(tmp_path / "2", "a", 2, {"reviews.csv": b"date\ny\n"})
     store_rows(find_files(spark, abandoned), raw)
     assert tuples(raw.declared("reviews_summary").select("date")) == [("x",)]
@@ -209,6 +222,28 @@ def test_archive_names_survive_the_folders_and_cannot_escape_them(spark, tmp_pat
     assert not list(tmp_path.rglob("escaped"))
 
 
+def test_old_deliveries_are_not_read_again_unless_they_change(spark, tmp_path):
+    source = deliver(tmp_path / "in", "a", 1, {"reviews.csv": b"listing_id\n1\n"})
+    (file,) = (tmp_path / "in").rglob("reviews.csv")
+    jobs.ingest_folder(spark, source, str(tmp_path / "out"))
+    seen = file.stat().st_mtime_ns
+    file.write_bytes(b"listing_id\n2\n")
+    for modified, entries in ((seen, 1), (seen + 10**9, 2)):
+        os.utime(file, ns=(modified, modified))
+        assert jobs.ingest_folder(spark, source, str(tmp_path / "out")).count() == entries
+
+
+@given(st.text('a,"\r\né', max_size=60), st.integers(1, 20))
+def test_parts_hold_the_same_records_as_their_file(text, part_bytes):
+    def parse(content):
+        return list(filter(None, csv.reader(io.StringIO(content.decode(), newline=""))))
+
+    whole = parse(text.encode())
+    parts = [parse(part) for part in csv_parts(io.BytesIO(text.encode()), part_bytes)]
+    assert all(part[:1] == whole[:1] for part in parts)
+    assert [record for part in parts for record in part[1:]] == whole[1:]
+
+
 def test_clashing_header_names_get_columns_of_their_own():
     names = stored_names(["date", "Date", "date", "", "New", "new", "city"], "reviews_summary")
     assert names == ["date", "date_2", "date_3", "_4", "new", "new_6", "city_7"]

@@ -62,7 +62,8 @@ def test_queries_give_the_same_from_stored_marts(spark, built, name):
 
 def test_stored_marts_are_read_and_listed(spark, built):
     files = JOBS["availability_trend"](spark, built).inputFiles()
-    assert {file.split("/")[-2] for file in files} == {"fact_calendar.parquet", "listings_master.parquet"}
+    tables = {file.split("/")[-2] for file in files}
+    assert tables == {"fact_calendar.parquet", "listings_master.parquet"}
     listed = JOBS["catalog_inventory"](spark, built).select("table_name").distinct()
     assert set(MARTS) < {name for (name,) in tuples(listed)}
 
@@ -102,12 +103,13 @@ def test_database_store_batches_inserts_and_splits_reads():
     # The address and user are made up for the test; no database is contacted.
     store = JdbcStore(session, "jdbc:example://db.invalid/marts", {"user": "reader"})
     shared = {"format": "jdbc", "url": store.url, "user": "reader", "numPartitions": 16}
+    shared["dbtable"] = "dim_date"
 
     store.write("dim_date", frame)
-    frame.write.save.assert_called_with(mode="overwrite", dbtable="dim_date", batchsize=5000, **shared)
+    frame.write.save.assert_called_with(mode="overwrite", batchsize=5000, **shared)
     store.read("dim_date", split_by="date_id")
     ranges = {"partitionColumn": "date_id", "lowerBound": 1, "upperBound": 900}
-    session.read.load.assert_called_with(dbtable="dim_date", fetchsize=5000, **ranges, **shared)
+    session.read.load.assert_called_with(fetchsize=5000, **ranges, **shared)
 
 
 def test_sql_parameters_are_values(spark, built):

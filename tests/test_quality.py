@@ -33,7 +33,8 @@ def test_leaders_and_clusters_of_whole_markets(spark, request, market):
 
 
 def test_matching_is_not_transitive(spark):
-    street = [listing(number, "Loft", 46.5 + step * 0.0007) for step, number in enumerate([1, 2, 3, 5, 4])]
+    houses = enumerate([1, 2, 3, 5, 4])
+    street = [listing(number, "Loft", 46.5 + step * 0.0007) for step, number in houses]
     claimed = duplicates.fuzzy_duplicates(raw_frame(spark, "listings_detailed", street))
     assert_same_rows(claimed.select("id_1", "id_2"), [(1, 2), (3, 5)])
 
@@ -74,9 +75,11 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark):
 
 
 def test_pairs_at_the_edge_of_the_radius_and_of_the_number_line(spark):
-    latitudes = [0.0, 0.001, -0.0009999, 0.002, 0.0019999, 1e300, 1e300, math.inf, math.inf, math.nan]
+    latitudes = [0.0, 0.001, -0.0009999, 0.002, 0.0019999]
+    latitudes += [1e300, 1e300, math.inf, math.inf, math.nan]
     rows = [listing(number, "Loft", latitude) for number, latitude in enumerate(latitudes)]
-    pairs = duplicates.proximity_pairs(raw_frame(spark, "listings_detailed", [*rows, listing(20, None, 0.0)]))
+    rows.append(listing(20, None, 0.0))
+    pairs = duplicates.proximity_pairs(raw_frame(spark, "listings_detailed", rows))
     assert_same_rows(pairs.select("id_1", "id_2"), [(0, 2), (1, 4), (3, 4), (5, 6)])
 
 
@@ -108,7 +111,8 @@ def test_reports_hold_the_findings_and_replace_earlier_ones(spark, odd, tiny, tm
 
 
 def test_any_name_reads_back_from_a_report(spark, tmp_path):
-    names = ['a, "b"', "x\ny", "x\r\ny", "x\ry", " padded\t", "🏔", 'back\\"slash\\', '"', "#1", "", None]
+    names = ['a, "b"', "x\ny", "x\r\ny", "x\ry", " padded\t", "🏔"]
+    names += ['back\\"slash\\', '"', "#1", "", None]
     frame = raw_frame(spark, "listings_detailed", [listing(n, x, 1.0) for n, x in enumerate(names)])
     report = FolderStore(spark, str(tmp_path)).write_report("names", frame.select("name", "id"))
     assert_same_rows(report, [(name, number) for number, name in enumerate(names)])

@@ -31,8 +31,8 @@ def market(request):
 
 @pytest.fixture
 def scored(market):
-    reviews, weights = (read_rows(market, name) for name in ("reviews_detailed", "sentiment_weights"))
-    return brute_force.scored_reviews(reviews, weights)
+    reviews = read_rows(market, "reviews_detailed")
+    return brute_force.scored_reviews(reviews, read_rows(market, "sentiment_weights"))
 
 
 def fields(rows, *names):
@@ -108,12 +108,12 @@ def test_sentiment_by_neighbourhood(spark, market, scored):
     assert_same_rows(reports.sentiment_by_neighbourhood(spark, market), expected)
 
 
-def test_another_model_gets_batches_of_texts(spark, odd):
+def test_another_model_gets_batches_of_texts(spark, tiny):
     def load():
         return lambda texts: ([1 + len(text) % 5 for text in texts], [len(texts) / 64] * len(texts))
 
-    scores = scoring.score_review_sentiment(spark, odd, model=BatchModel(load, batch_size=4))
-    texts = brute_force.review_texts(read_rows(odd, "reviews_detailed"))
+    scores = scoring.score_review_sentiment(spark, tiny, model=BatchModel(load, batch_size=4))
+    texts = brute_force.review_texts(read_rows(tiny, "reviews_detailed"))
     expected = [(review["id"], 1 + len(review["text"]) % 5) for review in texts]
     assert_same_rows(scores.select("review_id", "sentiment_stars"), expected)
     assert max(tuples(scores.select("sentiment_confidence"))) == (4 / 64,)
@@ -163,7 +163,8 @@ def test_training_ignores_held_out_labels_and_scores_equal_texts_alike(spark, od
     assert_same_rows(changed.drop("label_stars"), tuples(predictions))
 
     texts = brute_force.review_texts(read_rows(odd, "reviews_detailed"))
-    latest = {review: text for _, text, review in sorted(fields(texts, "ingested_at", "text", "id"))}
+    versions = sorted(fields(texts, "ingested_at", "text", "id"))
+    latest = {review: text for _, text, review in versions}
     outcomes = {(latest[row[0]], *row[2:]) for row in tuples(predictions)}
     assert len(outcomes) == len(set(latest.values()))
     assert all(1 <= stars <= 5 and 0 <= confidence <= 1 for _, stars, _, confidence in outcomes)

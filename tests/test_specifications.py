@@ -8,13 +8,10 @@ from tests.support import assert_same_table, sql_result
 
 STATEMENTS = specifications()
 
-# A mean rating that lies on a half may go either way, depending on the order of its sum.
-SLACK = {"neighbourhood_detail": {"avg_rating": 0.0100001}}
-
 
 def check(spark, folder, name):
     expected = sql_result(folder, STATEMENTS[name])
-    assert_same_table(JOBS[name](spark, folder), expected, **SLACK.get(name, {}))
+    assert_same_table(JOBS[name](spark, folder), expected)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

@@ -13,6 +13,7 @@ from lodgemart.operators import significance
 from lodgemart.operators.bootstrap import bootstrap_means
 from lodgemart.operators.cleaning import clean_listings_detailed
 from lodgemart.operators.price_model import fit_segment_prices
+from lodgemart.operators.quantiles import rank_counts
 from lodgemart.operators.significance import Comparison
 from lodgemart.plans.statistics import estimates, hypotheses
 from lodgemart.specifications import with_views
@@ -39,6 +40,7 @@ TWO_SAMPLE_TESTS = {
     ),
     "weekend_price_test": (True, "SELECT isodow(date) > 5, price_clean FROM clean_days"),
 }
+PRICES_BY_ROOM_TYPE = "SELECT room_type, price_base FROM listing_rows"
 PRICES_BY_NEIGHBOURHOOD = "SELECT neighbourhood_name, price_base FROM listing_rows"
 
 
@@ -115,9 +117,20 @@ def test_effect_sizes(spark, market):
     assert_same_rows(hypotheses.effect_size_summary(spark, market), expected)
 
 
+def test_price_summary(spark, odd):
+    expected = []
+    for room, prices in samples_of(odd, PRICES_BY_ROOM_TYPE).items():
+        scores = (np.array(prices) - np.mean(prices)) / np.std(prices)
+        centre = len(prices), statistics.fmean(prices), statistics.median(prices)
+        shape = np.mean(scores**3), np.mean(scores**4), *brute_force.normality(prices)
+        expected.append((room, *centre, *shape))
+    assert_same_rows(estimates.price_summary_by_room_type(spark, odd), expected)
+
+
 def test_worked_examples(spark):
     a, b, c = [100, 150, 150, 200, 400], [50, 80, 100, 150], [60, 60, 90]
-    two = significance.two_sample_report(counts_of(spark, {"1": a, "2": b}), two_sided=False).first()
+    pair = counts_of(spark, {"1": a, "2": b})
+    two = significance.two_sample_report(pair, two_sided=False).first()
     assert two[-3:] == pytest.approx((17.5, 0.039928, -0.75), abs=1e-6)
     assert two.k2_1 is None
     many = significance.many_sample_report(counts_of(spark, {"a": a, "b": b, "c": c})).first()
@@ -143,7 +156,8 @@ def test_trillions_of_values_do_not_overflow(spark):
     many = 10**12
     rows = [("h", sample, float(value), many) for sample in "12" for value in range(4)]
     columns = {"hypothesis": "string", "sample": "string", "value": "double", "n": "bigint"}
-    result = significance.two_sample_report(small_table(spark, rows, columns), True).first()
+    counts = rank_counts(small_table(spark, rows, columns), significance.SAMPLE)
+    result = significance.two_sample_report(counts, True).first()
     assert (result.n_1, result.median_1, result.k2_p_1, result.levene_w) == (4 * many, 1.5, 0, 0)
     assert result[-3:] == (8e24, 1.0, 0.0)
 
@@ -151,7 +165,7 @@ def test_trillions_of_values_do_not_overflow(spark):
 @pytest.mark.parametrize(
     ("job", "sql", "minimum", "reach"),
     [
-        (estimates.bootstrap_by_room_type, "SELECT room_type, price_base FROM listing_rows", 1, (1.5, 3.5)),
+        (estimates.bootstrap_by_room_type, PRICES_BY_ROOM_TYPE, 1, (1.5, 3.5)),
         (estimates.bootstrap_by_neighbourhood, PRICES_BY_NEIGHBOURHOOD, 5, (1, 5)),
     ],
 )
@@ -180,13 +194,15 @@ def test_a_group_of_many_blocks_is_right_and_repeatable(spark):
     assert flat == pytest.approx(("flat", 7, 9.9, 9.9, 9.9, 0))
     margin = 1.96 * np.std(range(7, 4000)) / math.sqrt(3993)
     assert wide[3:5] == pytest.approx((2003 - margin, 2003 + margin), abs=margin / 10)
-    assert intervals(rows.repartition(5).sortWithinPartitions(F.desc("x")), 1)[1] == pytest.approx(wide)
+    reordered = rows.repartition(5).sortWithinPartitions(F.desc("x"))
+    assert intervals(reordered, 1)[1] == pytest.approx(wide)
     assert intervals(rows, 2)[1] != pytest.approx(wide)
 
 
 def least_squares(rows):
     """Fit one indicator column per category to rows of neighbourhood, room, flag and price."""
-    rows = [(place, room, flag == "t", price) for place, room, flag, price in rows if (price or 0) > 0]
+    priced = [row for row in rows if (row[3] or 0) > 0]
+    rows = [(place, room, flag == "t", price) for place, room, flag, price in priced]
     levels = list({(factor, row[factor]) for row in rows for factor in range(3)})
     design = np.array([[row[factor] == level for factor, level in levels] for row in rows], float)
     logs = np.log([row[3] for row in rows])
@@ -201,7 +217,8 @@ def least_squares(rows):
 
 
 def test_price_model(spark, market):
-    sql = "SELECT neighbourhood_cleansed, room_type, host_is_superhost, price_clean FROM clean_listings"
+    sql = """SELECT neighbourhood_cleansed, room_type, host_is_superhost, price_clean
+             FROM clean_listings"""
     expected = least_squares(tuples(sql_result(market, with_views(sql))))
     assert_same_rows(estimates.price_driver_model(spark, market), expected)
 
@@ -209,5 +226,6 @@ def test_price_model(spark, market):
 def test_price_model_with_effects_that_cannot_be_told_apart(spark):
     rows = [("A", "hut", "t", 10.0), ("A", "hut", "t", 40.0), ("B", "tent", "f", 7.0)]
     names = ["neighbourhood_cleansed", "room_type", "host_is_superhost", "price"]
-    raw = raw_frame(spark, "listings_detailed", [dict(zip(names, map(str, row), strict=True)) for row in rows])
+    listings = [dict(zip(names, map(str, row), strict=True)) for row in rows]
+    raw = raw_frame(spark, "listings_detailed", listings)
     assert_same_rows(fit_segment_prices(clean_listings_detailed(raw)), least_squares(rows))

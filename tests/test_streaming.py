@@ -22,9 +22,8 @@ def latest_scores(folder):
     scored = brute_force.scored_reviews(
         read_rows(folder, "reviews_detailed"), read_rows(folder, "sentiment_weights")
     )
-    scored.sort(
-        key=lambda r: (r["ingested_at"], r["stars"], r["day"], r["listing_id"] or 0, r["confidence"])
-    )
+    scored.sort(key=lambda review: (review["listing_id"] or 0, review["confidence"]))
+    scored.sort(key=lambda review: (review["ingested_at"], review["stars"], review["day"]))
     names = "id", "listing_id", "day", "stars", "score", "confidence", "ingested_at"
     return {review["id"]: tuple(review[name] for name in names) for review in scored}.values()
 
@@ -63,12 +62,13 @@ def feed_newest_first_with_a_crash(warehouse, target, rows, is_new, monkeypatch,
 @pytest.mark.parametrize("name", ["review_stats", "calendar_stats", "review_volume", "sentiment"])
 def test_tables_survive_late_loads_and_a_crash(spark, odd, tmp_path, monkeypatch, name):
     warehouse = Warehouse(spark, odd, str(tmp_path))
-    store = warehouse.output
+    store, listings = warehouse.output, valid_listings(warehouse.table(LISTINGS))
+    model = WordWeights(warehouse.table("sentiment_weights"))
     target = {
         "review_stats": lambda: tables.ReviewStats(store),
         "calendar_stats": lambda: tables.CalendarStats(store),
-        "review_volume": lambda: tables.ReviewVolume(store, valid_listings(warehouse.table(LISTINGS))),
-        "sentiment": lambda: tables.ReviewSentiment(store, WordWeights(warehouse.table("sentiment_weights"))),
+        "review_volume": lambda: tables.ReviewVolume(store, listings),
+        "sentiment": lambda: tables.ReviewSentiment(store, model),
     }[name]()
     rows = warehouse.table("calendar" if name == "calendar_stats" else "reviews_detailed")
     is_new = F.col("ingested_at") > march(2)
@@ -98,16 +98,17 @@ def test_sentiment_stream_job(spark, tiny):
 
 def test_running_a_job_again_counts_nothing_twice(spark, odd, tmp_path):
     first = jobs.stream_review_stats(spark, odd, str(tmp_path)).toArrow()
-    assert len(list(tmp_path.glob("live_review_stats.parquet/version=*"))) > 1
+    assert len(list(tmp_path.glob("live_review_stats.parquet/changes=*"))) > 1
     assert_same_table(jobs.stream_review_stats(spark, odd, str(tmp_path)), first)
 
 
 def test_compaction_bounds_the_folders_that_a_read_combines(spark, tmp_path):
     columns = {"key": "int", "value": "int"}
-    table = UpsertTable(spark, str(tmp_path), columns, ["key"], compact_every=3)
+    table = UpsertTable(spark, str(tmp_path), columns, ["key"], max_folders=3)
     assert table.read().isEmpty()
     for batch in range(5):
         table.upsert(small_table(spark, [(batch, 0), (None, -batch)], columns), batch)
     assert_same_rows(table.read(), [(None, -4), *[(key, 0) for key in range(5)]])
-    assert {file.split("/")[-2] for file in table.read().inputFiles()} == {"version=3", "version=4"}
-    assert sorted(table.superseded()) == [f"{tmp_path}/version={number}" for number in range(3)]
+    live = {"snapshot=3", "changes=4"}
+    assert {file.split("/")[-2] for file in table.read().inputFiles()} == live
+    assert table.superseded() == [f"{tmp_path}/changes={number}" for number in range(3)]

@@ -76,7 +76,9 @@ def _unescape(text: str) -> str:
 
 
 def _unescape_all(texts: pa.Array) -> pa.Array:
-    return pa.array([text and _unescape(text) for text in texts.to_pylist()], pa.string())
+    distinct = texts.dictionary_encode()
+    decoded = pa.array(map(_unescape, distinct.dictionary.to_pylist()), pa.string())
+    return decoded.take(distinct.indices)
 
 
 # Declared nondeterministic only so that a filter on the result does not run the decoder twice.

@@ -99,13 +99,9 @@ def _blocks(counts: DataFrame, group: str, min_size: int) -> DataFrame:
 
 def _block_sums(step: dict) -> np.ndarray:
     """Sum the values that one block contributes to each of a step's resamples."""
-    sizes, counts = np.array(step["block_sizes"]), np.array(step["counts"])
-    values = np.array(step["values"], dtype=float)
-    # Every block of the group replays the same sharing-out and takes its own column of it.
-    shared = np.random.default_rng([step["stream"], step["first"], 0])
-    draws = shared.multinomial(sizes.sum(), sizes / sizes.sum(), step["length"])[:, step["block"]]
-
-    own = np.random.default_rng([step["stream"], step["first"], 1 + step["block"]])
+    values, counts = np.array(step["values"], dtype=float), np.array(step["counts"])
+    draws = _share_of_draws(step)
+    own = _generator(step, step["block"], step["block"] + 1)
     if counts.mean() > _PICKS_PER_COUNT:
         return (own.multinomial(draws, counts / counts.sum()) * values).sum(axis=1)
     rows = values.repeat(counts)
@@ -115,6 +111,27 @@ def _block_sums(step: dict) -> np.ndarray:
     return sums
 
 
+def _share_of_draws(step: dict) -> np.ndarray:
+    """Return how many draws of each resample fall in this block, by halving the blocks in turn."""
+    sizes = np.array(step["block_sizes"])
+    draws = np.full(step["length"], sizes.sum())
+    start, end = 0, len(sizes)
+    while end - start > 1:
+        middle = (start + end) // 2
+        chance = sizes[start:middle].sum() / sizes[start:end].sum()
+        first_half = _generator(step, start, end).binomial(draws, chance)
+        if step["block"] < middle:
+            draws, end = first_half, middle
+        else:
+            draws, start = draws - first_half, middle
+    return draws
+
+
+def _generator(step: dict, start: int, end: int) -> np.random.Generator:
+    """Return the random stream of a range of blocks, which each of them can replay on its own."""
+    return np.random.default_rng([step["stream"], step["first"], start, end])
+
+
 @F.arrow_udf(ArrayType(DoubleType()))
 def _draw_sums(steps: pa.Array) -> pa.Array:
     return pa.array([_block_sums(step.as_py()) for step in steps], pa.list_(pa.float64()))

@@ -11,11 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.frames import union_all
 from lodgemart.functions.similarity import could_score, similarity_score
 from lodgemart.operators.graph import connected_components, followers, relabel
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import first_rows
-from lodgemart.operators.proximity import CELL, Grid, gap, located
+from lodgemart.operators.proximity import CELL, Grid, gap, located, meet
 from lodgemart.settings import CROWDED_CELL, setting
 from lodgemart.sources.scratch import materialize, measure, stage
 
@@ -148,19 +149,25 @@ def _points(rows: DataFrame) -> DataFrame:
 
 
 def _split_crowds(points: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame | None]:
-    """Return the scouts, which outside crowded cells are all points, and the rest if any."""
+    """Return the scouts, which outside crowded cells are all points, and the rest if any.
+
+    A crowded cell sends its earliest points, the likeliest leaders, and a few picked by hash,
+    which are likely to belong to its largest groups of copies.
+    """
     limit = setting(points.sparkSession, CROWDED_CELL)
     homes = grid.homes(points)
     crowded = measure(homes.groupBy(*CELL).count().where(F.col("count") > limit).select(*CELL))
     if not crowded.rows:
         return points, None
     crowd = lookup_join(homes, crowded.frame, CELL, "semi").drop(*CELL)
-    rest = materialize(_without(crowd, _earliest_per_cell(crowd, grid, SCOUTS_PER_CELL)))
+    orders = (F.col("point"), F.xxhash64("point"))
+    sent = union_all(_first_per_cell(crowd, grid, order, SCOUTS_PER_CELL) for order in orders)
+    rest = materialize(_without(crowd, sent))
     return materialize(_without(points, rest)), rest
 
 
-def _earliest_per_cell(points: DataFrame, grid: Grid, count: int) -> DataFrame:
-    return first_rows(grid.homes(points), CELL, ["point"], count).drop(*CELL)
+def _first_per_cell(points: DataFrame, grid: Grid, order: Column, count: int) -> DataFrame:
+    return first_rows(grid.homes(points), CELL, [order], count).drop(*CELL)
 
 
 def _without(points: DataFrame, others: DataFrame) -> DataFrame:
@@ -187,7 +194,8 @@ def _earliest_leaders(points: DataFrame, rule: MatchRule) -> DataFrame:
         reached = grid.near(_without(scouts, following), rest).where(in_order)
         claims = stage(_first_claims(led.unionByName(_ordered_matches(reached, rule))), "claims")
         quota *= SCOUT_GROWTH
-        recruits = stage(_earliest_per_cell(_without(rest, claims), grid, quota), "scouts")
+        unclaimed = _without(rest, claims)
+        recruits = stage(_first_per_cell(unclaimed, grid, F.col("point"), quota), "scouts")
         if recruits.isEmpty():
             return claims
         fresh = grid.near(recruits, scouts).unionByName(grid.pairs(recruits))
@@ -219,12 +227,7 @@ def _first_claims(edges: DataFrame) -> DataFrame:
 
 
 def _spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
-    """Give enough links between the ids of matching points to connect all that matches connect.
-
-    The scouts' matches usually join a crowd into one component. A point can add nothing more if
-    its component is the commonest in every cell it visits, since any partner from another
-    component fails that test and finds the link from its own side.
-    """
+    """Give enough links between the ids of matching points to connect all that matches connect."""
     grid = rule.grid
 
     def links(near_pairs: DataFrame) -> DataFrame:
@@ -236,11 +239,32 @@ def _spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
         return links(grid.pairs(scouts))
 
     known = stage(links(grid.pairs(scouts).unionByName(grid.near(scouts, rest))), "links")
-    rest = rest.withColumn("component", F.col("id"))
-    rest = stage(relabel(rest, "component", connected_components(known)), "crowd")
-    sizes = grid.homes(rest).groupBy(*CELL, "component").count()
+    alone = rest.withColumn("component", F.col("id"))
+    crowd = stage(relabel(alone, "component", connected_components(known)), "crowd")
+    return known.unionByName(links(_across_components(grid.near(_bridges(crowd, rule), crowd))))
+
+
+def _bridges(crowd: DataFrame, rule: MatchRule) -> DataFrame:
+    """Keep at least one end of every match between the components that the scouts have left.
+
+    A point is passed over if its component is the commonest in every cell it visits, since a
+    partner from another component then is not. It is also passed over if no other component
+    around it has a name like its own, which is settled once per distinct name.
+    """
+    grid, kind = rule.grid, ["name", "component"]
+    sizes = grid.homes(crowd).groupBy(*CELL, "component").count()
     commonest = F.max(F.struct("count", "component"))["component"].alias("commonest")
-    visits = lookup_join(grid.visits(rest), sizes.groupBy(*CELL).agg(commonest), CELL)
-    strangers = visits.where(F.col("component") != F.col("commonest"))
-    unlinked = grid.near(strangers.select(*rest.columns).distinct(), rest)
-    return known.unionByName(links(unlinked.where(F.col("component_1") != F.col("component_2"))))
+    visits = lookup_join(grid.visits(crowd), sizes.groupBy(*CELL).agg(commonest), CELL)
+    outsiders = materialize(
+        visits.where(F.col("component") != F.col("commonest")).select(*crowd.columns).distinct()
+    )
+    names = meet(
+        grid.visits(outsiders).select(*CELL, *kind).distinct(),
+        grid.homes(crowd).select(*CELL, *kind).distinct(),
+    )
+    promising = rule.alike(_across_components(names)).select("name_1", "component_1").toDF(*kind)
+    return lookup_join(outsiders, promising.distinct(), kind, "semi")
+
+
+def _across_components(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("component_1") != F.col("component_2"))

@@ -11,6 +11,7 @@ from lodgemart.functions.numeric import round_half_even, steady_mean
 from lodgemart.operators.joins import equi_join, lookup_join
 from lodgemart.operators.quantiles import medians
 
+# The mean length of a calendar month.
 DAYS_PER_MONTH = 30.44
 
 

@@ -45,27 +45,9 @@ class Grid:
         return points
 
     def near(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
-        """Pair each visitor with every resident near it. Their columns end in ``_1`` and ``_2``.
-
-        The residents of a crowded cell are dealt out over several tasks, and its visitors are
-        sent to each of them.
-        """
-        spark = residents.sparkSession
-        homes, visits = salt_heavy_keys(
-            self.homes(residents),
-            self.visits(visitors),
-            CELL,
-            setting(spark, CROWDED_CELL),
-            F.xxhash64("point"),
-        )
-        keys = [*CELL, SALT]
-
-        def side(frame: DataFrame, suffix: str) -> DataFrame:
-            names = {name: name + suffix for name in frame.columns if name not in keys}
-            return frame.withColumnsRenamed(names).repartition(task_count(spark), *keys)
-
-        pairs = side(visits, "_1").join(side(homes, "_2"), keys).drop(*keys)
-        return pairs.where((gap("latitude") < self.radius) & (gap("longitude") < self.radius))
+        """Pair each visitor with every resident near it. Their columns end in ``_1`` and ``_2``."""
+        met = meet(self.visits(visitors), self.homes(residents))
+        return met.where((gap("latitude") < self.radius) & (gap("longitude") < self.radius))
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """Give each pair of different near points once, the smaller ``point`` first."""
@@ -75,6 +57,24 @@ class Grid:
         return F.floor(degrees / (2 * self.radius))
 
 
+def meet(visits: DataFrame, homes: DataFrame) -> DataFrame:
+    """Join the visitors of each cell to its residents. Their columns end in ``_1`` and ``_2``.
+
+    The residents of a crowded cell are dealt out over several tasks, and its visitors are sent to
+    each of them.
+    """
+    spark = homes.sparkSession
+    spread = F.xxhash64(*homes.columns)
+    homes, visits = salt_heavy_keys(homes, visits, CELL, setting(spark, CROWDED_CELL), spread)
+    keys = [*CELL, SALT]
+
+    def side(frame: DataFrame, suffix: str) -> DataFrame:
+        names = {name: name + suffix for name in frame.columns if name not in keys}
+        return frame.withColumnsRenamed(names).repartition(task_count(spark), *keys)
+
+    return side(visits, "_1").join(side(homes, "_2"), keys).drop(*keys)
+
+
 def gap(axis: str) -> Column:
     """Return how far apart the two points of a pair are along one axis."""
     return F.abs(F.col(f"{axis}_1") - F.col(f"{axis}_2"))

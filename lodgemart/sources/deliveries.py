@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
-from lodgemart.sources.paths import create_folder, qualified
+from lodgemart.sources.paths import create_folder, qualified, use_all_cores
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.task_files import (
     file_info,
     for_each_path,
     list_folder,
     open_file,
+    visit_rows,
     write_file,
 )
 
@@ -95,8 +96,7 @@ def unpack_archive(archive: DataFrame, source: str) -> DataFrame:
             delivery = {"city": file["city"], "delivered_at": file["delivered_at"]}
             yield _listed(delivery, path, file_info(path))
 
-    keyed = archive.withColumn("path", F.concat_ws("/", "city", "delivered_at", "file_path"))
-    return materialize(for_each_path(keyed, unpack, FILE_COLUMNS))
+    return materialize(visit_rows(use_all_cores(archive), unpack, FILE_COLUMNS))
 
 
 def _cities(root: dict) -> Iterator[dict]:

@@ -41,7 +41,7 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if len(files) >= cores:
+    if not 0 < len(files) < cores:
         return scan
     located = (_locate(spark, unquote(file)) for file in files)
     size = sum(system.getFileStatus(location).getLen() for system, location in located)

@@ -66,7 +66,14 @@ def spread_paths(frame: DataFrame) -> DataFrame:
 def for_each_path(
     frame: DataFrame, visit: Callable[[dict], Iterable[dict]], columns: Mapping[str, str]
 ) -> DataFrame:
-    """Replace each row, which stands for a file or folder, by the rows ``visit`` gives for it."""
+    """Spread rows that stand for files or folders over the cluster and ``visit`` each."""
+    return visit_rows(spread_paths(frame), visit, columns)
+
+
+def visit_rows(
+    frame: DataFrame, visit: Callable[[dict], Iterable[dict]], columns: Mapping[str, str]
+) -> DataFrame:
+    """Replace each row by the rows, with the given columns, that ``visit`` yields for it."""
     schema = arrow_schema(columns)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,4 +81,4 @@ def for_each_path(
         for rows in batched(found, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    return spread_paths(frame).mapInArrow(visit_all, ddl(columns))
+    return frame.mapInArrow(visit_all, ddl(columns))

@@ -1,20 +1,12 @@
 """The session and the sample warehouses that all tests share."""
 
+from contextlib import ExitStack
+
 import pytest
 
-from lodgemart import settings
 from lodgemart.session import get_session
 from tests.odd_market import odd_tables
-from tests.support import data_folder, write_tables
-
-# Limits so low that a few rows take the routes meant for billions.
-LARGE_DATA_SETTINGS = {
-    settings.BROADCAST_BYTES: "-1",
-    settings.ROWS_PER_TASK: "25",
-    settings.CROWDED_CELL: "10",
-    settings.FILE_PART_BYTES: "12",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
+from tests.support import LARGE_DATA_SETTINGS, changed_settings, data_folder, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,16 +31,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the end of the test."""
-    changed = set()
-
-    def apply(values):
-        changed.update(values)
-        for name, value in values.items():
-            spark.conf.set(name, value)
-
-    yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(changed_settings(spark, values))
 
 
 @pytest.fixture

@@ -2,7 +2,9 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -11,11 +13,22 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from lodgemart import settings
 from lodgemart.frames import arrow_schema
+from lodgemart.jobs import JOBS
 from lodgemart.schemas import RAW_TABLES, SUPPORT_TABLES
 
 TABLES = {**RAW_TABLES, **SUPPORT_TABLES}
 
+# Limits so low that a few rows take the routes meant for billions.
+LARGE_DATA_SETTINGS = {
+    settings.BROADCAST_BYTES: "-1",
+    settings.ROWS_PER_TASK: "25",
+    settings.CROWDED_CELL: "10",
+    settings.FILE_PART_BYTES: "12",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def data_folder(name: str) -> str:
     """Return a folder of sample tables under ``TEST_DATA_DIR``."""
@@ -62,6 +75,27 @@ def sql_result(folder: str, sql: str, **further: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+def run_jobs(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, Future]:
+    """Run jobs side by side to their end. Each future holds a job's result or its error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda job: job(spark, folder).toArrow(), JOBS[name])
+            for name in names
+        }
+
+
 def records(frame: DataFrame) -> list[dict]:
     """Return a DataFrame's rows as dictionaries, with times that know their zone."""
     return frame.toArrow().to_pylist()

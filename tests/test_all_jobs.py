@@ -8,6 +8,7 @@ import pytest
 from lodgemart import cli
 from lodgemart.jobs import JOBS
 from lodgemart.sources import scratch
+from tests.support import run_jobs
 
 # The results that have rows even without input. All others are empty.
 ROWS_WITHOUT_INPUT = {
@@ -39,9 +40,17 @@ def needs_only_a_folder(job):
     return [a.name for a in arguments if a.default is a.empty] == ["spark", "folder"]
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if needs_only_a_folder(job)])
-def test_job_on_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+FOLDER_JOBS = [name for name, job in JOBS.items() if needs_only_a_folder(job)]
+
+
+@pytest.fixture(scope="module")
+def results_without_input(spark, empty):
+    return run_jobs(spark, empty, FOLDER_JOBS)
+
+
+@pytest.mark.parametrize("name", FOLDER_JOBS)
+def test_job_on_empty_tables(results_without_input, name):
+    assert len(results_without_input[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_command_line_takes_options_and_saves(spark, odd, tmp_path, monkeypatch, capsys):

@@ -74,6 +74,20 @@ def test_a_crowd_is_not_compared_pair_by_pair(spark):
     assert tuples(clustered.groupBy("cluster_id", "cluster_size").count()) == [(0, 60_000, 60_000)]
 
 
+def test_two_crowds_that_came_after_their_neighbours(spark):
+    """The earliest rows of the place resemble neither crowd."""
+    crowds = spark.range(60_020).selectExpr(
+        "id",
+        "if(id < 20, md5(string(id)), if(id % 2 = 0, 'Holiday village', 'Camping')) AS name",
+        "46.5001D + id / 7e7 AS latitude",
+        "6.5001D + id % 997 / 1.2e6 AS longitude",
+    )
+    claimed = duplicates.fuzzy_duplicates(crowds)
+    assert_same_rows(claimed.groupBy("id_1").count(), [(20, 29_999), (21, 29_999)])
+    clustered = duplicates.duplicate_clusters(crowds)
+    assert_same_rows(clustered.groupBy("cluster_id").count(), [(20, 30_000), (21, 30_000)])
+
+
 def test_pairs_at_the_edge_of_the_radius_and_of_the_number_line(spark):
     latitudes = [0.0, 0.001, -0.0009999, 0.002, 0.0019999]
     latitudes += [1e300, 1e300, math.inf, math.inf, math.nan]

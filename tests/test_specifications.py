@@ -2,23 +2,34 @@
 
 import pytest
 
-from lodgemart.jobs import JOBS
 from lodgemart.specifications import specifications
-from tests.support import assert_same_table, sql_result
+from tests.support import (
+    LARGE_DATA_SETTINGS,
+    assert_same_table,
+    changed_settings,
+    run_jobs,
+    sql_result,
+)
 
 STATEMENTS = specifications()
 
+# The market to run on, and the settings to run with.
+CASES = {
+    "sample": ("tiny", {}),
+    "odd-rows": ("odd", {"spark.sql.ansi.enabled": "false"}),
+    "odd-rows-as-large-data": ("odd", LARGE_DATA_SETTINGS),
+}
 
-def check(spark, folder, name):
-    expected = sql_result(folder, STATEMENTS[name])
-    assert_same_table(JOBS[name](spark, folder), expected)
 
-
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_the_sample_market(spark, tiny, name):
-    check(spark, tiny, name)
+@pytest.fixture(scope="module", params=CASES)
+def case(spark, request):
+    market, settings = CASES[request.param]
+    folder = request.getfixturevalue(market)
+    with changed_settings(spark, settings):
+        return folder, run_jobs(spark, folder, STATEMENTS)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_on_odd_rows_with_large_data_strategies(spark, odd, large_data, name):
-    check(spark, odd, name)
+def test_query_matches_its_statement(case, name):
+    folder, results = case
+    assert_same_table(results[name].result(), sql_result(folder, STATEMENTS[name]))

@@ -36,8 +36,8 @@ def upsert_current_listings(
     """Merge listing loads into ``current_listings`` and return each listing's main columns."""
     warehouse = Warehouse(spark, folder, output)
     for loads in _runs(warehouse.derive(LISTINGS), since):
-        current = merge_listing_loads(loads, warehouse.output.path("current_listings"))
-    return current.select("id", *merging.LISTING_TIE_BREAK, "first_seen", "last_seen")
+        table = merge_listing_loads(loads, warehouse.output.path("current_listings"))
+    return table.read().select("id", *merging.LISTING_TIE_BREAK, "first_seen", "last_seen")
 
 
 def merge_calendar_reloads(
@@ -46,11 +46,11 @@ def merge_calendar_reloads(
     """Merge overlapping calendar loads into ``current_calendar`` and return it."""
     warehouse = Warehouse(spark, folder, output)
     for loads in _runs(warehouse.derive(CALENDAR), since):
-        current = merge_calendar_loads(loads, warehouse.output.path("current_calendar"))
-    return current
+        table = merge_calendar_loads(loads, warehouse.output.path("current_calendar"))
+    return table.read()
 
 
-def merge_listing_loads(listings: DataFrame, path: str) -> DataFrame:
+def merge_listing_loads(listings: DataFrame, path: str) -> PartitionedTable:
     """Merge whole loads of clean listings into the table at ``path`` and return that table."""
     changes = merging.listing_versions(listings)
     bucket = F.pmod(F.xxhash64("id"), F.lit(LISTING_BUCKETS))
@@ -58,10 +58,10 @@ def merge_listing_loads(listings: DataFrame, path: str) -> DataFrame:
         listings.sparkSession, path, dict(changes.dtypes), bucket, merging.current_listings
     )
     table.merge(changes, [row[0] for row in changes.select(bucket).distinct().collect()])
-    return table.read()
+    return table
 
 
-def merge_calendar_loads(calendar: DataFrame, path: str) -> DataFrame:
+def merge_calendar_loads(calendar: DataFrame, path: str) -> PartitionedTable:
     """Merge whole loads of a clean calendar into the table at ``path`` and return that table.
 
     The table is partitioned by month. A load looks a year ahead, so the months that have passed
@@ -75,7 +75,7 @@ def merge_calendar_loads(calendar: DataFrame, path: str) -> DataFrame:
         calendar.sparkSession, path, CURRENT_CALENDAR_COLUMNS, month, merging.current_calendar
     )
     table.merge(merging.calendar_versions(calendar), rows_by_month)
-    return table.read()
+    return table
 
 
 def _runs(table: DataFrame, since: datetime | None) -> list[DataFrame]:

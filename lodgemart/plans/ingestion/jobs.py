@@ -29,6 +29,13 @@ from lodgemart.sources.raw import SUCCESS, RawLayer
 from lodgemart.sources.scratch import scratch_folder
 from lodgemart.warehouse import CLEAN_TABLES, MARTS, Warehouse
 
+# The column that names the listing in each table that has one.
+_LISTING_KEYS = {
+    **dict.fromkeys(("listings_summary", "listings_detailed", "listings_master"), "id"),
+    **dict.fromkeys(("reviews_summary", "reviews_detailed", "calendar"), "listing_id"),
+    **dict.fromkeys(("dim_listing", "fact_calendar", "fact_reviews"), "listing_key"),
+}
+
 
 def ingest_folder(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the deliveries under a source folder into a warehouse and return its ledger."""
@@ -61,6 +68,8 @@ def build_warehouse(spark: SparkSession, source: str, output: str | None = None)
     def store_derived_tables(warehouse: Warehouse) -> None:
         store_clean_layer(warehouse)
         store_marts(warehouse)
+        if warehouse.is_stored("reviews_text"):
+            warehouse.store("reviews_text")
         audit_star(warehouse)
 
     stages = (store_derived_tables, write_profile_report, write_quality_reports)
@@ -179,9 +188,7 @@ def _load_one_table(spark: SparkSession, folder: str, output: str | None, table:
 
 def _table_size(name: str, table: DataFrame) -> DataFrame:
     """Count a table's rows and, if it is about listings, the distinct listings among them."""
-    key = next((key for key in ("listing_key", "listing_id", "id") if key in table.columns), None)
-    if "neighbourhood" in name:
-        key = None
+    key = _LISTING_KEYS.get(name.removesuffix("_clean"))
     listings = F.lit(None).cast("bigint") if key is None else F.count_distinct(key)
     return table.agg(
         F.lit(name).alias("table_name"), F.count("*").alias("row_count"), listings.alias("listings")

@@ -12,8 +12,9 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,19 +24,29 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets the map panels, too, drop their surplus rows before the shuffle.
     "spark.sql.optimizer.windowGroupLimitThreshold": "5000",
-    # Streams then share the session's Python workers instead of starting new ones on every run.
-    "spark.sql.artifact.isolation.enabled": "false",
+    # Stream state has an entry per listing or review, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def get_session(
     master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings. Any other session works as well."""
-    builder = SparkSession.builder.appName("lodgemart")
+    """Return a session with the recommended settings, where the caller or cluster set no others.
+
+    The settings only make jobs faster; any other session gives the same results.
+    """
+    builder = SparkSession.builder.appName("lodgemart").config("spark.ui.enabled", "false")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(overrides or {})}).getOrCreate()
+    overrides = dict(overrides or {})
+    spark = builder.config(map=overrides).getOrCreate()
+    chosen = spark.sparkContext.getConf()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if name not in overrides and not chosen.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def run_each(

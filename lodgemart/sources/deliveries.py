@@ -4,8 +4,9 @@ A source folder holds one folder per delivery::
 
     <source>/city=<name>/delivered_at=<ISO 8601 date or time>/listings.csv.gz
 
-Names are percent-encoded, and a time without an offset is UTC. Listing and hashing both run in
-tasks, so the number of files is not limited by any one machine.
+Names are percent-encoded, and a time without an offset is UTC. Where a time cannot be read, each
+file counts as delivered when it was last modified. Listing and hashing both run in tasks, so the
+number of files is not limited by any one machine.
 """
 
 import hashlib
@@ -93,8 +94,7 @@ def unpack_archive(archive: DataFrame, source: str) -> DataFrame:
         path = f"{root}/city={quote(file['city'], safe='')}/delivered_at={moment}/{name}"
         write_file(path, content)
         if "/" not in name:
-            delivery = {"city": file["city"], "delivered_at": file["delivered_at"]}
-            yield _listed(delivery, path, file_info(path))
+            yield _listed(file, path, file_info(path))
 
     return materialize(visit_rows(use_all_cores(archive), unpack, FILE_COLUMNS))
 
@@ -106,7 +106,11 @@ def _cities(root: dict) -> Iterator[dict]:
 
 def _deliveries(city: dict) -> Iterator[dict]:
     for moment, path in _labelled_folders(city["path"], "delivered_at"):
-        yield {**city, "delivered_at": _in_utc(datetime.fromisoformat(moment)), "path": path}
+        try:
+            delivered_at = _in_utc(datetime.fromisoformat(moment))
+        except ValueError:
+            delivered_at = None
+        yield {**city, "delivered_at": delivered_at, "path": path}
 
 
 def _files(delivery: dict) -> Iterator[dict]:
@@ -115,8 +119,14 @@ def _files(delivery: dict) -> Iterator[dict]:
 
 
 def _listed(delivery: dict, path: str, file: FileInfo) -> dict:
-    details = {"source_file": file.base_name, "size_bytes": file.size, "modified_ns": file.mtime_ns}
-    return {**delivery, "path": path, **details}
+    return {
+        "city": delivery["city"],
+        "delivered_at": delivery["delivered_at"] or file.mtime,
+        "path": path,
+        "source_file": file.base_name,
+        "size_bytes": file.size,
+        "modified_ns": file.mtime_ns,
+    }
 
 
 def _hashed(file: dict) -> Iterator[dict]:

@@ -6,6 +6,7 @@ Azure), while Spark spreads the files over the cluster.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import batched
 
@@ -19,8 +20,11 @@ from lodgemart.settings import task_count
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OBJECT_STORES = ("s3", "gcs", "abfs")
 _ROWS_PER_BATCH = 1_000
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """Return the file system of a qualified path and the path within it."""
@@ -28,7 +32,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     if parts is None:
         raise ValueError(f"Expected a path with a scheme, got {uri!r}.")
     scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    system, root = fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
+    origin = f"{scheme}://{parts['authority'] or ''}/"
+    if origin not in _connections:
+        _connections[origin] = fs.FileSystem.from_uri(origin)
+    system, root = _connections[origin]
     return system, root.rstrip("/") + parts["path"]
 
 
@@ -51,11 +58,18 @@ def open_file(uri: str, compression: str | None = None) -> pa.NativeFile:
 
 
 def write_file(uri: str, content: bytes, compression: str | None = None) -> None:
-    """Store bytes, by default as they are, creating the folders on the way."""
+    """Store bytes, by default as they are, creating the folders on the way.
+
+    The file appears whole or not at all, so a task attempt that is killed cannot truncate what
+    another attempt wrote.
+    """
     system, path = locate(uri)
     system.create_dir(path.rpartition("/")[0])
-    with system.open_output_stream(path, compression) as stream:
+    draft = path if system.type_name in _OBJECT_STORES else f"{path}.{uuid.uuid4().hex}.tmp"
+    with system.open_output_stream(draft, compression) as stream:
         stream.write(content)
+    if draft != path:
+        system.move(draft, path)
 
 
 def spread_paths(frame: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ any trigger, and a ``read`` for the current result. Progress is checkpointed bes
 a replayed micro-batch changes nothing, so a restart neither loses nor doubles rows.
 
 There are no watermarks: reviews arrive years after their date and must still count. State is
-kept per listing or per review; on a cluster, keep it in the RocksDB state store.
+kept per listing or per review, in RocksDB under the recommended session settings.
 """
 
 from collections.abc import Iterator

@@ -21,26 +21,26 @@ def failing(table):
 
 def test_listing_loads_in_any_order_twice_and_after_a_stop(spark, odd, tmp_path):
     listings, path = Warehouse(spark, odd).table(LISTINGS), str(tmp_path)
-    earlier = merges.merge_listing_loads(week(listings, 15), path).toArrow()
+    earlier = merges.merge_listing_loads(week(listings, 15), path).read().toArrow()
     with pytest.raises(Exception, match="stopped"):
         merges.merge_listing_loads(failing(week(listings, 1)), path)
-    assert_same_table(merges.merge_listing_loads(listings.limit(0), path), earlier)
+    assert_same_table(merges.merge_listing_loads(listings.limit(0), path).read(), earlier)
 
     for day in (1, 8, 1):
-        current = merges.merge_listing_loads(week(listings, day), path)
+        current = merges.merge_listing_loads(week(listings, day), path).read()
     shown = current.select("id", *LISTING_TIE_BREAK, "first_seen", "last_seen")
     assert_same_table(shown, sql_result(odd, specifications()["upsert_current_listings"]))
 
 
 def test_calendar_loads_in_any_order_twice_and_after_a_stop(spark, odd, tmp_path, caplog):
     calendar, path = Warehouse(spark, odd).table(CALENDAR), str(tmp_path)
-    earlier = merges.merge_calendar_loads(week(calendar, 8), path).toArrow()
+    earlier = merges.merge_calendar_loads(week(calendar, 8), path).read().toArrow()
     with pytest.raises(Exception, match="stopped"):
         merges.merge_calendar_loads(failing(week(calendar, 15)), path)
-    assert_same_table(merges.merge_calendar_loads(calendar.limit(0), path), earlier)
+    assert_same_table(merges.merge_calendar_loads(calendar.limit(0), path).read(), earlier)
 
     for day in (15, 1, 15):
-        current = merges.merge_calendar_loads(week(calendar, day), path)
+        current = merges.merge_calendar_loads(week(calendar, day), path).read()
     assert_same_table(current, sql_result(odd, specifications()["merge_calendar_reloads"]))
     assert "calendar rows without a usable date" in caplog.text
 
@@ -48,9 +48,10 @@ def test_calendar_loads_in_any_order_twice_and_after_a_stop(spark, odd, tmp_path
 def test_a_calendar_merge_rewrites_only_its_own_months(spark, odd, tmp_path):
     calendar = Warehouse(spark, odd).table(CALENDAR)
     merges.merge_calendar_loads(calendar, str(tmp_path))
-    current = merges.merge_calendar_loads(calendar.where("date >= '2024-12-01'"), str(tmp_path))
-    rewritten = {file.split("/")[-2] for file in current.inputFiles() if "version=2" in file}
+    table = merges.merge_calendar_loads(calendar.where("date >= '2024-12-01'"), str(tmp_path))
+    rewritten = {file.split("/")[-2] for file in table.read().inputFiles() if "version=2" in file}
     assert rewritten == {"part=202412"}
+    assert table.superseded() == [f"{tmp_path}/version=1/part=202412"]
 
 
 def test_master_refresh_needs_no_older_fact_rows(spark, odd, tmp_path):

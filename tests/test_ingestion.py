@@ -209,6 +209,14 @@ def test_one_plain_folder_can_be_loaded_for_a_named_city(spark, tmp_path):
     assert tuples(ledger.select("city", "row_count", "ingested_at")) == [("Orve", 2, march(4))]
 
 
+def test_a_misnamed_delivery_takes_the_time_of_its_files(spark, tmp_path):
+    file = tmp_path / "city=a" / "delivered_at=yesterday" / "reviews.csv"
+    file.parent.mkdir(parents=True)
+    file.touch()
+    os.utime(file, (march(9).timestamp(),) * 2)
+    assert tuples(find_files(spark, str(tmp_path)).select("delivered_at")) == [(march(9),)]
+
+
 def test_archive_names_survive_the_folders_and_cannot_escape_them(spark, tmp_path):
     cities = ["Saint-Orve / 100%", "..", "", "a+b=c:é"]
     rows = [{"city": city, "file_path": "_notes"} for city in cities]

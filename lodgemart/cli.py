@@ -9,7 +9,7 @@ from datetime import datetime
 from typing import Any
 
 from lodgemart.jobs import JOBS
-from lodgemart.operators.duplicates import MatchRule
+from lodgemart.operators.matching import MatchRule
 from lodgemart.operators.selections import Selection
 from lodgemart.session import get_session
 

@@ -41,6 +41,6 @@ def share_of_rows(condition: Column) -> Column:
     return F.avg(F.when(condition, 1.0).otherwise(0.0))
 
 
-def sample_size(counts: Column | str) -> Column:
+def sum_or_zero(counts: Column | str) -> Column:
     """Aggregate to the sum of ``counts``, which is 0 rather than null without rows."""
     return F.coalesce(F.sum(counts), F.lit(0))

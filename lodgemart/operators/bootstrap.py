@@ -99,7 +99,7 @@ def _blocks(counts: DataFrame, group: str, min_size: int) -> DataFrame:
 
 def _block_sums(step: dict) -> np.ndarray:
     """Sum the values that one block contributes to each of a step's resamples."""
-    values, counts = np.array(step["values"], dtype=float), np.array(step["counts"])
+    values, counts = step["values"].astype(float), step["counts"]
     draws = _share_of_draws(step)
     own = _generator(step, step["block"], step["block"] + 1)
     if counts.mean() > _PICKS_PER_COUNT:
@@ -113,7 +113,7 @@ def _block_sums(step: dict) -> np.ndarray:
 
 def _share_of_draws(step: dict) -> np.ndarray:
     """Return how many draws of each resample fall in this block, by halving the blocks in turn."""
-    sizes = np.array(step["block_sizes"])
+    sizes = step["block_sizes"]
     draws = np.full(step["length"], sizes.sum())
     start, end = 0, len(sizes)
     while end - start > 1:
@@ -134,4 +134,5 @@ def _generator(step: dict, start: int, end: int) -> np.random.Generator:
 
 @F.arrow_udf(ArrayType(DoubleType()))
 def _draw_sums(steps: pa.Array) -> pa.Array:
-    return pa.array([_block_sums(step.as_py()) for step in steps], pa.list_(pa.float64()))
+    fields = pa.Table.from_struct_array(steps).to_pandas().to_dict("records")
+    return pa.array(map(_block_sums, fields), pa.list_(pa.float64()))

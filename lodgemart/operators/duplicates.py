@@ -1,62 +1,23 @@
 """Likely duplicate listings: rows that lie close together and have nearly the same name.
 
-The two pair reports return every pair, so their cost follows their output. Leaders and clusters
-have one row per listing and avoid comparing all pairs of a crowd, with exactly the same result:
-equal rows are folded into one *point*, and in a crowded cell only a few *scouts* are compared
-with everything, while the other points are compared only where that can change the answer.
+The two pair reports return every pair, so their size is that of the crowds squared. Leaders and
+clusters have one row per listing and never form the pairs among copies: rows with the same name
+and position are first folded into one *point*.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.frames import union_all
-from lodgemart.functions.similarity import could_score, similarity_score
-from lodgemart.operators.graph import connected_components, followers, relabel
+from lodgemart.operators.crowds import earliest_leaders, spanning_links
+from lodgemart.operators.graph import connected_components
 from lodgemart.operators.joins import lookup_join
-from lodgemart.operators.ordering import first_rows
-from lodgemart.operators.proximity import CELL, Grid, gap, located, meet
-from lodgemart.settings import CROWDED_CELL, setting
-from lodgemart.sources.scratch import materialize, measure, stage
-
-SCOUTS_PER_CELL = 8
-SCOUT_GROWTH = 4
+from lodgemart.operators.matching import DEFAULT_RULE, MatchRule
+from lodgemart.operators.proximity import gap, located
+from lodgemart.sources.scratch import materialize
 
-# Matches within a district of this many radii go to the same task where they fit.
-_DISTRICT_RADII = 100
 _PLACE = ["name", "latitude", "longitude"]
 
 
-@dataclass(frozen=True)
-class MatchRule:
-    """When two rows count as a match.
-
-    They must be less than ``radius`` degrees apart on both axes, by default about a hundred
-    metres, and their names must score at least ``min_score`` out of 100.
-    """
-
-    radius: float = 0.001
-    min_score: int = 85
-
-    @property
-    def grid(self) -> Grid:
-        """Return the map cells for this radius."""
-        return Grid(self.radius)
-
-    def alike(self, near_pairs: DataFrame) -> DataFrame:
-        """Score the names of near pairs and keep those that match."""
-        one, other = F.col("name_1"), F.col("name_2")
-        return (
-            near_pairs.where(could_score(one, other, self.min_score))
-            .withColumn("similarity_score", similarity_score(one, other))
-            .where(F.col("similarity_score") >= self.min_score)
-        )
-
-
-DEFAULT_RULE = MatchRule()
-
-
 def proximity_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Give every pair of named rows that lie near each other, whatever their names."""
     return rule.grid.pairs(_numbered_rows(listings).drop("name")).select(
@@ -69,9 +30,12 @@ def proximity_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Data
 
 def similar_name_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Give every pair of matching rows, the one that sorts first by id and name on the left."""
-    sides = [F.struct(F.col(f"id_{n}").alias("id"), F.col(f"name_{n}").alias("name")) for n in "12"]
+    sides = [
+        F.struct(F.col(f"id_{side}").alias("id"), F.col(f"name_{side}").alias("name"))
+        for side in (1, 2)
+    ]
     first, second = F.least(*sides), F.greatest(*sides)
-    return rule.alike(rule.grid.pairs(_numbered_rows(listings))).select(
+    return rule.matches(rule.grid.pairs(_numbered_rows(listings))).select(
         first["id"].alias("id_1"),
         second["id"].alias("id_2"),
         first["name"].alias("name_1"),
@@ -88,19 +52,19 @@ def fuzzy_duplicates(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Dat
     """
     rows = _candidates(listings)
     points = _points(rows)
-    claims = _earliest_leaders(points, rule)
+    claims = earliest_leaders(points, rule)
     leaders = points.select(
         F.col("point").alias("leader"), F.col("id").alias("id_1"), F.col("name").alias("name_1")
     )
     # A leading point claims its own further copies.
-    assigned = points.join(claims, "point", "left").select(
+    leads = F.col("leader").isNull()
+    involved = points.join(claims, "point", "left").where(~leads | (F.col("copies") > 1))
+    assigned = involved.select(
         *_PLACE,
         F.coalesce("leader", "point").alias("leader"),
         F.coalesce("similarity_score", F.lit(100)).alias("similarity_score"),
-        F.when(F.col("leader").isNull(), F.col("first_row")).alias("leading_row"),
-        "copies",
+        F.when(leads, F.col("first_row")).alias("leading_row"),
     )
-    assigned = assigned.where(F.col("leading_row").isNull() | (F.col("copies") > 1))
     claimed = lookup_join(rows, lookup_join(assigned, leaders, ["leader"]), _PLACE)
     return claimed.where(~F.col("row").eqNullSafe(F.col("leading_row"))).select(
         "id_1",
@@ -118,7 +82,7 @@ def duplicate_clusters(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
     points = _points(rows)
     first_ids = points.where(F.col("copies") > 1).select(*_PLACE, F.col("id").alias("one"))
     copies = lookup_join(rows, first_ids, _PLACE).select("one", F.col("id").alias("other"))
-    links = copies.unionByName(_spanning_links(points, rule))
+    links = copies.unionByName(spanning_links(points, rule))
     members = connected_components(links.where(F.col("one") != F.col("other")))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
@@ -146,125 +110,3 @@ def _points(rows: DataFrame) -> DataFrame:
     )
     ordered = folded.select("first.*", *_PLACE, "copies").orderBy("id", *_PLACE)
     return materialize(ordered.withColumn("point", F.monotonically_increasing_id()))
-
-
-def _split_crowds(points: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame | None]:
-    """Return the scouts, which outside crowded cells are all points, and the rest if any.
-
-    A crowded cell sends its earliest points, the likeliest leaders, and a few picked by hash,
-    which are likely to belong to its largest groups of copies.
-    """
-    limit = setting(points.sparkSession, CROWDED_CELL)
-    homes = grid.homes(points)
-    crowded = measure(homes.groupBy(*CELL).count().where(F.col("count") > limit).select(*CELL))
-    if not crowded.rows:
-        return points, None
-    crowd = lookup_join(homes, crowded.frame, CELL, "semi").drop(*CELL)
-    orders = (F.col("point"), F.xxhash64("point"))
-    sent = union_all(_first_per_cell(crowd, grid, order, SCOUTS_PER_CELL) for order in orders)
-    rest = materialize(_without(crowd, sent))
-    return materialize(_without(points, rest)), rest
-
-
-def _first_per_cell(points: DataFrame, grid: Grid, order: Column, count: int) -> DataFrame:
-    return first_rows(grid.homes(points), CELL, [order], count).drop(*CELL)
-
-
-def _without(points: DataFrame, others: DataFrame) -> DataFrame:
-    return points.join(others.select("point"), "point", "anti").select(*points.columns)
-
-
-def _earliest_leaders(points: DataFrame, rule: MatchRule) -> DataFrame:
-    """Give each ``point`` that does not lead its earliest matching ``leader`` and their score.
-
-    Leaders are chosen among the scouts alone. If they claim all other points, they are the true
-    leaders, because only one set of mutually unmatched points claims everything after it.
-    Otherwise the earliest unclaimed points of each cell become scouts too, more each time.
-    """
-    grid = rule.grid
-    in_order = F.col("point_1") < F.col("point_2")
-    scouts, rest = _split_crowds(points, grid)
-    edges = stage(_ordered_matches(grid.pairs(scouts), rule), "matches")
-    quota = SCOUTS_PER_CELL
-    while True:
-        following = followers(edges, ["district"]).withColumnRenamed("node", "point")
-        led = lookup_join(edges, following.toDF("earlier"), ["earlier"], "anti")
-        if rest is None:
-            return _first_claims(led)
-        reached = grid.near(_without(scouts, following), rest).where(in_order)
-        claims = stage(_first_claims(led.unionByName(_ordered_matches(reached, rule))), "claims")
-        quota *= SCOUT_GROWTH
-        unclaimed = _without(rest, claims)
-        recruits = stage(_first_per_cell(unclaimed, grid, F.col("point"), quota), "scouts")
-        if recruits.isEmpty():
-            return claims
-        fresh = grid.near(recruits, scouts).unionByName(grid.pairs(recruits))
-        edges = stage(edges.unionByName(_ordered_matches(fresh, rule)), "matches")
-        scouts, rest = scouts.unionByName(recruits), stage(_without(rest, recruits), "crowd")
-
-
-def _ordered_matches(near_pairs: DataFrame, rule: MatchRule) -> DataFrame:
-    """Turn the near pairs that match into edges from the earlier to the later point."""
-
-    def district(side: int) -> Column:
-        axes = (F.col(f"{axis}_{side}") for axis in ("latitude", "longitude"))
-        return F.array(*[F.floor(axis / (rule.radius * _DISTRICT_RADII)) for axis in axes])
-
-    second_is_later = F.col("point_1") < F.col("point_2")
-    return rule.alike(near_pairs).select(
-        F.least("point_1", "point_2").alias("earlier"),
-        F.greatest("point_1", "point_2").alias("later"),
-        F.when(second_is_later, district(2)).otherwise(district(1)).alias("district"),
-        "similarity_score",
-    )
-
-
-def _first_claims(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("later").alias("point")).agg(
-        F.min("earlier").alias("leader"),
-        F.min_by("similarity_score", "earlier").alias("similarity_score"),
-    )
-
-
-def _spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
-    """Give enough links between the ids of matching points to connect all that matches connect."""
-    grid = rule.grid
-
-    def links(near_pairs: DataFrame) -> DataFrame:
-        different = near_pairs.where(F.col("id_1") != F.col("id_2"))
-        return rule.alike(different).select("id_1", "id_2").toDF("one", "other")
-
-    scouts, rest = _split_crowds(points, grid)
-    if rest is None:
-        return links(grid.pairs(scouts))
-
-    known = stage(links(grid.pairs(scouts).unionByName(grid.near(scouts, rest))), "links")
-    alone = rest.withColumn("component", F.col("id"))
-    crowd = stage(relabel(alone, "component", connected_components(known)), "crowd")
-    return known.unionByName(links(_across_components(grid.near(_bridges(crowd, rule), crowd))))
-
-
-def _bridges(crowd: DataFrame, rule: MatchRule) -> DataFrame:
-    """Keep at least one end of every match between the components that the scouts have left.
-
-    A point is passed over if its component is the commonest in every cell it visits, since a
-    partner from another component then is not. It is also passed over if no other component
-    around it has a name like its own, which is settled once per distinct name.
-    """
-    grid, kind = rule.grid, ["name", "component"]
-    sizes = grid.homes(crowd).groupBy(*CELL, "component").count()
-    commonest = F.max(F.struct("count", "component"))["component"].alias("commonest")
-    visits = lookup_join(grid.visits(crowd), sizes.groupBy(*CELL).agg(commonest), CELL)
-    outsiders = materialize(
-        visits.where(F.col("component") != F.col("commonest")).select(*crowd.columns).distinct()
-    )
-    names = meet(
-        grid.visits(outsiders).select(*CELL, *kind).distinct(),
-        grid.homes(crowd).select(*CELL, *kind).distinct(),
-    )
-    promising = rule.alike(_across_components(names)).select("name_1", "component_1").toDF(*kind)
-    return lookup_join(outsiders, promising.distinct(), kind, "semi")
-
-
-def _across_components(pairs: DataFrame) -> DataFrame:
-    return pairs.where(F.col("component_1") != F.col("component_2"))

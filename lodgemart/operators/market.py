@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.numeric import sample_size, share_of_rows
+from lodgemart.functions.numeric import share_of_rows, sum_or_zero
 from lodgemart.functions.text import json_text, normalize_place
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.master import neighbourhood_figures
@@ -35,7 +35,7 @@ def host_concentration(listings: DataFrame) -> DataFrame:
         .agg(F.count_distinct("id").alias("holding"))
     )
     holding, supply = F.col("holding"), F.sum("holding")
-    multiple = sample_size(F.when(holding > 1, holding))
+    multiple = sum_or_zero(F.when(holding > 1, holding))
     return holdings.groupBy("neighbourhood").agg(
         F.count("*").alias("hosts"),
         supply.alias("listings"),

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType, StructField, TimestampType
 
-from lodgemart.frames import union_all
-from lodgemart.functions.numeric import round_half_even
+from lodgemart.frames import small_table, union_all
+from lodgemart.functions.numeric import round_half_even, sum_or_zero
 from lodgemart.operators.cleaning import present_value
 from lodgemart.schemas import quoted
 
@@ -21,44 +21,54 @@ _DIGEST_LENGTH = 64
 
 
 def null_profile(table: DataFrame) -> DataFrame:
-    """Give each column's type, and the number and percentage of its missing values."""
-    profile = _per_column(table, lambda field: [_type_name(field, "dtype"), *_row_counts(field)])
-    rate = F.coalesce(F.try_divide("null_count", "row_count") * 100, F.lit(0.0))
-    return profile.withColumn("null_rate_pct", round_half_even(rate, 2))
+    """Give the number and percentage of each column's missing values in one pass."""
+    return _per_column(table, _row_counts).withColumn("null_rate_pct", _null_rate())
 
 
-def distinct_counts(table: DataFrame) -> DataFrame:
-    """Count the distinct values of each column; a table without rows gives no rows.
+def exact_counts(table: DataFrame) -> DataFrame:
+    """Count each column's rows, missing values and distinct values; no rows give no counts.
 
-    Columns of one type are stacked and de-duplicated together, so values keep their type, every
-    column is read once, and repeats collapse before the shuffle. A long text is shuffled as its
-    SHA-256 digest.
+    Columns of one type are stacked and counted together, so values keep their type, every column
+    is read once, and repeats collapse before the shuffle. A long text is shuffled as its SHA-256
+    digest.
     """
     stacks: dict[str, list[Column]] = {}
     for position, field in enumerate(table.schema):
         value = _value(field)
         if isinstance(field.dataType, StringType):
-            value = F.when(F.octet_length(value) < _DIGEST_LENGTH, value).otherwise(
-                F.sha2(value, 256)
-            )
+            is_short = F.octet_length(value) < _DIGEST_LENGTH
+            value = F.when(is_short, value).otherwise(F.sha2(value, 256))
         stacks.setdefault(field.dataType.simpleString(), []).append(value.alias(str(position)))
 
     counts = union_all(
         table.select(*columns)
         .unpivot([], None, "position", "value")
-        .distinct()
+        .groupBy("position", "value")
+        .count()
         .groupBy("position")
-        .agg(F.count("value").alias("unique_values"))
+        .agg(
+            F.sum("count").alias("row_count"),
+            sum_or_zero(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("unique_values"),
+        )
         for columns in stacks.values()
     )
     name = F.get(F.lit(table.columns), F.col("position").cast("int"))
-    return counts.select(name.alias("column_name"), "unique_values")
+    return counts.select(name.alias("column_name"), "row_count", "null_count", "unique_values")
+
+
+def distinct_counts(table: DataFrame) -> DataFrame:
+    """Give just the number of distinct values in each column."""
+    return exact_counts(table).select("column_name", "unique_values")
 
 
 def profile_table(table: DataFrame) -> DataFrame:
     """Give each column's type, missing values and exact number of distinct values."""
-    profile = null_profile(table).join(distinct_counts(table), "column_name", "left")
-    return profile.fillna({"unique_values": 0})
+    kinds = {"column_name": "string", "dtype": "string"}
+    columns = small_table(table.sparkSession, table.dtypes, kinds)
+    counts = columns.join(exact_counts(table), "column_name", "left").fillna(0)
+    rate = _null_rate().alias("null_rate_pct")
+    return counts.select(*kinds, "row_count", "null_count", rate, "unique_values")
 
 
 def approx_profile(table: DataFrame) -> DataFrame:
@@ -105,7 +115,7 @@ def column_inventory(table: DataFrame) -> DataFrame:
         table,
         lambda field: [
             positions[field.name],
-            _type_name(field, "data_type"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
             F.lit(field.nullable).alias("is_nullable"),
             F.count("*").alias("row_count"),
         ],
@@ -153,8 +163,8 @@ def _row_counts(field: StructField) -> list[Column]:
     return [rows.alias("row_count"), (rows - F.count(_value(field))).alias("null_count")]
 
 
-def _type_name(field: StructField, alias: str) -> Column:
-    return F.lit(field.dataType.simpleString()).alias(alias)
+def _null_rate() -> Column:
+    return round_half_even(F.coalesce(F.try_divide("null_count", "row_count") * 100, F.lit(0.0)), 2)
 
 
 def _positions(table: DataFrame) -> dict[str, Column]:

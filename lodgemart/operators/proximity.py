@@ -46,8 +46,11 @@ class Grid:
 
     def near(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
         """Pair each visitor with every resident near it. Their columns end in ``_1`` and ``_2``."""
-        met = meet(self.visits(visitors), self.homes(residents))
-        return met.where((gap("latitude") < self.radius) & (gap("longitude") < self.radius))
+        return meet(self.visits(visitors), self.homes(residents)).where(self.is_near())
+
+    def is_near(self) -> Column:
+        """Tell whether the two points of a pair are near each other."""
+        return (gap("latitude") < self.radius) & (gap("longitude") < self.radius)
 
     def pairs(self, points: DataFrame) -> DataFrame:
         """Give each pair of different near points once, the smaller ``point`` first."""

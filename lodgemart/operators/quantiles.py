@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import running_total
 
@@ -79,7 +79,7 @@ def box_statistics(frame: DataFrame, groups: Sequence[str], value: str) -> DataF
             F.sum("n").alias("n"),
             F.min(F.when(inside, F.col("value"))).alias("whisker_low"),
             F.max(F.when(inside, F.col("value"))).alias("whisker_high"),
-            sample_size(F.when(~inside, F.col("n"))).alias("outlier_count"),
+            sum_or_zero(F.when(~inside, F.col("n"))).alias("outlier_count"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.distributions import p_value, variance_ratio_tail
-from lodgemart.functions.numeric import sample_size, share_of_rows
+from lodgemart.functions.numeric import share_of_rows, sum_or_zero
 from lodgemart.functions.text import plain_text
 from lodgemart.operators.star_models import NEUTRAL_STARS, TEXT, StarModel
 from lodgemart.sources.scratch import materialize
@@ -93,7 +93,7 @@ def sentiment_rating_correlation(scores: DataFrame, listings: DataFrame) -> Data
     size = total(0, 0)
     covariation = total(1, 1) - total(1, 0) * total(0, 1) / size
     moments = joined.agg(
-        sample_size(F.col("x0") * F.col("y0")).alias("n"),
+        sum_or_zero(F.col("x0") * F.col("y0")).alias("n"),
         (total(1, 0) / size).alias("x_mean"),
         (total(0, 1) / size).alias("y_mean"),
         F.when(varies("x"), total(2, 0) - total(1, 0) ** 2 / size).alias("xx"),

@@ -18,7 +18,7 @@ from lodgemart.functions.distributions import (
     p_value,
     variance_ratio_tail,
 )
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.quantiles import mean_value, quantile, rank_counts
 from lodgemart.session import run_together
@@ -97,7 +97,7 @@ def single_result(report: DataFrame) -> DataFrame:
     """Turn the report on one hypothesis into exactly one row; without data its counts are 0."""
     return report.agg(
         *[
-            (sample_size(name) if kind == "bigint" else F.max(name)).alias(name)
+            (sum_or_zero(name) if kind == "bigint" else F.max(name)).alias(name)
             for name, kind in report.drop(*HYPOTHESIS).dtypes
         ]
     )
@@ -222,7 +222,7 @@ def mann_whitney(sums: DataFrame, two_sided: Column) -> DataFrame:
         F.sum(F.when(~is_first, F.col("n"))).cast("double").alias("second"),
         F.sum(F.when(is_first, F.col("rank_sum"))).alias("lead"),
         F.sum("rank_squares").alias("rank_squares"),
-        sample_size("n").alias("n"),
+        sum_or_zero("n").alias("n"),
     )
     pairs, lead, n = F.col("first") * F.col("second"), F.col("lead"), F.col("n").cast("double")
     deviation = F.sqrt(F.try_divide(pairs * F.col("rank_squares"), n * (n - 1)))
@@ -273,8 +273,8 @@ def sample_size_profile(counts: DataFrame, minimum: int) -> DataFrame:
     sizes = sample_sizes(counts).groupBy(F.col("size").alias("value")).agg(F.count("*").alias("n"))
     squares = F.sum(samples * size**2) - F.sum(samples) * mean_value() ** 2
     return rank_counts(sizes, []).agg(
-        sample_size(samples).alias("groups_before"),
-        sample_size(samples * size).alias("rows_before"),
+        sum_or_zero(samples).alias("groups_before"),
+        sum_or_zero(samples * size).alias("rows_before"),
         mean_value().alias("mean_size"),
         F.sqrt(F.abs(F.try_divide(squares, F.sum(samples) - 1))).alias("std_size"),
         F.min(size).alias("min_size"),
@@ -282,7 +282,7 @@ def sample_size_profile(counts: DataFrame, minimum: int) -> DataFrame:
         quantile(0.5).alias("median_size"),
         quantile(0.75).alias("q3_size"),
         F.max(size).alias("max_size"),
-        sample_size(F.when(~large, samples)).alias("small_groups"),
-        sample_size(F.when(large, samples)).alias("groups_after"),
-        sample_size(F.when(large, samples * size)).alias("rows_after"),
+        sum_or_zero(F.when(~large, samples)).alias("small_groups"),
+        sum_or_zero(F.when(large, samples)).alias("groups_after"),
+        sum_or_zero(F.when(large, samples * size)).alias("rows_after"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
 from lodgemart.functions import dates
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.operators.joins import equi_join, lookup_join
 from lodgemart.operators.master import neighbourhood_figures
 from lodgemart.operators.ordering import number_rows, number_stored_rows
@@ -122,8 +122,8 @@ def orphan_counts(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataF
             .join(known, key, "left")
             .agg(
                 F.lit(key).alias("key_column"),
-                sample_size("count").alias("total_rows"),
-                sample_size(orphans).alias("orphan_rows"),
+                sum_or_zero("count").alias("total_rows"),
+                sum_or_zero(orphans).alias("orphan_rows"),
             )
         )
 
@@ -138,7 +138,7 @@ def unmatched_dimensions(listings: DataFrame, neighbourhoods: DataFrame) -> Data
     without_neighbourhood = sizes.agg(
         F.lit("listing_without_neighbourhood").alias("issue"),
         F.lit(None).cast("string").alias("neighbourhood_name"),
-        sample_size(unplaced).alias("listings"),
+        sum_or_zero(unplaced).alias("listings"),
     )
     without_group = (
         _with_regions(sizes, neighbourhoods)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.operators import duplicates, quality
-from lodgemart.operators.duplicates import DEFAULT_RULE, MatchRule
+from lodgemart.operators.matching import DEFAULT_RULE, MatchRule
 from lodgemart.session import run_each
 from lodgemart.warehouse import Warehouse
 
@@ -31,7 +31,7 @@ def write_quality_reports(warehouse: Warehouse) -> DataFrame:
 
     def report(name: str) -> DataFrame:
         written = warehouse.output.write_report(name, checks[name]())
-        findings = sample_size(_FINDING_COUNTS.get(name, F.lit(1)))
+        findings = sum_or_zero(_FINDING_COUNTS.get(name, F.lit(1)))
         return written.agg(
             F.lit(name).alias("report"), F.count("*").alias("row_count"), findings.alias("findings")
         )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
 from lodgemart.functions.dates import is_weekend
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.functions.parsing import parse_flag
 from lodgemart.operators import significance, star
 from lodgemart.operators.joins import lookup_join
@@ -57,7 +57,7 @@ def neighbourhood_price_test(
     counts = sample_counts(listing_rows(Warehouse(spark, folder)), [_price_by_neighbourhood()])
     kept = F.when(F.col("size") >= min_listings, F.col("size"))
     sizes = significance.sample_sizes(counts).agg(
-        F.count(kept), F.count("size"), sample_size(kept), sample_size("size")
+        F.count(kept), F.count("size"), sum_or_zero(kept), sum_or_zero("size")
     )
     logger.info("Testing %d of %d neighbourhoods, with %d of %d listings.", *sizes.first())
     return significance.many_sample_report(significance.large_samples(counts, min_listings))

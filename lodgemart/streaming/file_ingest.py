@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgemart.functions.numeric import sample_size
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.schemas import LINEAGE
 from lodgemart.sources.deliveries import unpack_archive
 from lodgemart.sources.loader import CONTENT, load_files
@@ -24,14 +24,13 @@ class FileIngest:
     reads = ("city", "delivered_at", "file_path", "file_bytes")
 
     def __init__(self, store: FolderStore):
+        self.store = store
         self._raw = RawLayer(store.spark, store.root)
-        self._deliveries = f"{store.root}/deliveries"
-        self._checkpoint = store.checkpoint_path(self.name)
 
     def writer(self, arrivals: DataFrame) -> DataStreamWriter:
         """Return the writer that loads a stream with the columns of ``export_files``."""
-        writer = arrivals.writeStream.option("checkpointLocation", self._checkpoint)
-        return writer.foreachBatch(self._load)
+        writer = arrivals.writeStream.foreachBatch(self._load)
+        return writer.option("checkpointLocation", self.store.checkpoint_path(self.name))
 
     def read(self) -> DataFrame:
         """Give each distinct content's status and the rows that it left in its raw table."""
@@ -42,8 +41,8 @@ class FileIngest:
             self._raw.ledger()
             .join(stored, load, "left")
             .groupBy(*CONTENT, "target_table", "status")
-            .agg(sample_size(own_rows).alias("stored_rows"))
+            .agg(sum_or_zero(own_rows).alias("stored_rows"))
         )
 
     def _load(self, arrivals: DataFrame, batch: int) -> None:
-        load_files(unpack_archive(arrivals, self._deliveries), self._raw)
+        load_files(unpack_archive(arrivals, f"{self.store.root}/deliveries"), self._raw)

@@ -1,14 +1,15 @@
 """Streaming jobs over a warehouse folder.
 
 Each job feeds the stored raw table to its stream, waits until the stream has caught up and
-returns the stored result. The inbox is ``<output>/inbox/<table>``; files dropped there later are
-picked up by the next run, or at once by the table's ``writer`` started with a continuous trigger.
+returns the stored result. A later run on the same ``output`` resumes from the checkpoint, with the
+loads that are newer than those already fed and any files put into ``<output>/inbox/<table>``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.operators.cleaning import valid_listings
 from lodgemart.operators.star_models import StarModel, WordWeights
+from lodgemart.sources.paths import use_all_cores
 from lodgemart.streaming.file_ingest import FileIngest
 from lodgemart.streaming.inbox import Inbox
 from lodgemart.streaming.tables import (
@@ -24,26 +25,26 @@ from lodgemart.warehouse import LISTINGS, Warehouse
 def stream_export_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load export files as they arrive, each content once, and report on every content."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse, "export_files", FileIngest(warehouse.output), "delivered_at")
+    return _follow(warehouse.table("export_files"), FileIngest(warehouse.output), "delivered_at")
 
 
 def stream_review_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each listing's review count and first and last review date current."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse, "reviews_detailed", ReviewStats(warehouse.output))
+    return _follow(warehouse.table("reviews_detailed"), ReviewStats(warehouse.output))
 
 
 def stream_calendar_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each listing's tracked days, booked days and occupancy current."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse, "calendar", CalendarStats(warehouse.output))
+    return _follow(warehouse.table("calendar"), CalendarStats(warehouse.output))
 
 
 def stream_review_volume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the monthly review counts of valid listings current, counting each review once."""
     warehouse = Warehouse(spark, folder, output)
-    table = ReviewVolume(warehouse.output, valid_listings(warehouse.table(LISTINGS)))
-    return _follow(warehouse, "reviews_detailed", table)
+    volume = ReviewVolume(warehouse.output, valid_listings(warehouse.table(LISTINGS)))
+    return _follow(warehouse.table("reviews_detailed"), volume)
 
 
 def stream_review_sentiment(
@@ -52,17 +53,14 @@ def stream_review_sentiment(
     """Score reviews as they arrive and keep the sentiment of the latest version of each."""
     warehouse = Warehouse(spark, folder, output)
     model = model or WordWeights(warehouse.table("sentiment_weights"))
-    return _follow(warehouse, "reviews_detailed", ReviewSentiment(warehouse.output, model))
+    reviews = use_all_cores(warehouse.table("reviews_detailed"))
+    return _follow(reviews, ReviewSentiment(warehouse.output, model))
 
 
 def _follow(
-    warehouse: Warehouse,
-    source: str,
-    target: StreamedTable | FileIngest,
-    arrival: str = "ingested_at",
+    rows: DataFrame, target: StreamedTable | FileIngest, arrival: str = "ingested_at"
 ) -> DataFrame:
-    rows = warehouse.table(source)
     columns = {name: kind for name, kind in rows.dtypes if name in (*target.reads, arrival)}
-    inbox = Inbox(warehouse.spark, f"{warehouse.output.root}/inbox/{target.name}", columns)
+    inbox = Inbox(rows.sparkSession, f"{target.store.root}/inbox/{target.name}", columns)
     inbox.backfill(rows, arrival, target.writer)
     return target.read()

@@ -8,6 +8,7 @@ There are no watermarks: reviews arrive years after their date and must still co
 kept per listing or per review, in RocksDB under the recommended session settings.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,7 +25,7 @@ from lodgemart.sources.scratch import measure
 from lodgemart.sources.stores import FolderStore
 
 
-class StreamedTable:
+class StreamedTable(ABC):
     """A keyed table that a stream upserts into; the stream needs the raw columns it ``reads``."""
 
     name: str
@@ -34,23 +35,23 @@ class StreamedTable:
     precedence: tuple[str, ...] = (VERSION,)
 
     def __init__(self, store: FolderStore):
-        self._checkpoint = store.checkpoint_path(self.name)
+        self.store = store
         self._table = UpsertTable(
             store.spark, store.path(self.name), self.columns, self.keys, self.precedence
         )
 
     def writer(self, raw_rows: DataFrame) -> DataStreamWriter:
         """Return the writer that keeps the table current from a stream of raw rows."""
-        writer = self.changes(raw_rows).writeStream.outputMode("update")
-        return writer.option("checkpointLocation", self._checkpoint).foreachBatch(self.upsert)
+        writer = self.changes(raw_rows).writeStream.outputMode("update").foreachBatch(self.upsert)
+        return writer.option("checkpointLocation", self.store.checkpoint_path(self.name))
 
     def read(self) -> DataFrame:
         """Return the current rows."""
         return self._table.read()
 
+    @abstractmethod
     def changes(self, raw_rows: DataFrame) -> DataFrame:
         """Turn the raw stream into the stream whose micro-batches go to ``upsert``."""
-        raise NotImplementedError
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store one micro-batch."""

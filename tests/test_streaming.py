@@ -1,5 +1,8 @@
 """Streams give the batch result whatever the arrival order, also across crashes."""
 
+from datetime import date
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from lodgemart.frames import small_table
 from lodgemart.operators.cleaning import valid_listings
 from lodgemart.operators.star_models import WordWeights
+from lodgemart.schemas import RAW_TABLES
 from lodgemart.sources.merged import UpsertTable
 from lodgemart.sources.raw import RawLayer
 from lodgemart.specifications import specifications
@@ -15,7 +19,14 @@ from lodgemart.streaming.file_ingest import FileIngest
 from lodgemart.streaming.inbox import Inbox, catch_up
 from lodgemart.warehouse import LISTINGS, Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, assert_same_table, march, read_rows, sql_result
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    assert_same_table,
+    march,
+    read_rows,
+    sql_result,
+)
 
 
 def latest_scores(folder):
@@ -102,6 +113,22 @@ def test_running_a_job_again_counts_nothing_twice(spark, odd, tmp_path):
     assert_same_table(jobs.stream_review_stats(spark, odd, str(tmp_path)), first)
 
 
+def test_a_running_stream_keeps_its_table_current(spark, odd, tmp_path):
+    warehouse = Warehouse(spark, odd, str(tmp_path / "live"))
+    stats = tables.ReviewStats(warehouse.output)
+    inbox = Inbox(spark, str(tmp_path / "inbox"), RAW_TABLES["reviews_detailed"])
+    running = stats.writer(inbox.stream()).start()
+    try:
+        for count, day in enumerate(["2024-05-01", "2012-01-01"], start=1):
+            review = arrow_table("reviews_detailed", [{"id": count, "listing_id": 7, "date": day}])
+            pq.write_table(review, tmp_path / "draft")
+            (tmp_path / "draft").rename(tmp_path / "inbox" / f"{count}.parquet")
+            running.processAllAvailable()
+            assert_same_rows(stats.read(), [(7, count, date.fromisoformat(day), date(2024, 5, 1))])
+    finally:
+        running.stop()
+
+
 def test_compaction_bounds_the_folders_that_a_read_combines(spark, tmp_path):
     columns = {"key": "int", "value": "int"}
     table = UpsertTable(spark, str(tmp_path), columns, ["key"], max_folders=3)

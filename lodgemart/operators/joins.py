@@ -2,7 +2,7 @@
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Joining
 rows to their own aggregates, the usual case here, does not qualify, so it is handled explicitly.
-In the batch joins of this module a null key matches a null key.
+In all joins of this module a null key matches a null key.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from lodgemart.schemas import quoted
 from lodgemart.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
-from lodgemart.sources.scratch import Measured, materialize, measure
+from lodgemart.sources.scratch import materialize, measure
 
 # A key outside this many heaviest ones holds under 0.01% of the rows and joins unsalted.
 SALTED_KEYS = 10_000
-STREAM_SALTS = 32
 SALT = "_salt"
 
 
@@ -30,13 +29,19 @@ def equi_join(
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
     The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` is
     not shuffled at all; otherwise the heavy keys are salted. ``how`` is ``inner``, ``left``,
     ``semi`` or ``anti``. Without keys, the lookup is one row that is attached to all rows.
+
+    If ``rows`` is a stream, its heavy keys are taken from the stored rows in ``history``.
     """
     if not keys:
         attached = rows.withColumn("_lookup", lookup.select(F.struct("*")).scalar())
@@ -45,48 +50,39 @@ def lookup_join(
     measured = measure(lookup)
     if measured.size_bytes <= setting(spark, BROADCAST_BYTES):
         return equi_join(rows, F.broadcast(measured.frame), keys, how)
+    heavy = HeavyKeys(rows if history is None else history, keys, setting(spark, ROWS_PER_TASK))
     # The partition number also separates identical rows, and is the same when a task is retried.
-    spread, copied = salt_heavy_keys(
-        rows, measured.frame, keys, setting(spark, ROWS_PER_TASK), F.spark_partition_id()
-    )
-    return equi_join(spread, copied, [*keys, SALT], how).drop(SALT)
+    split = heavy.split(rows, F.spark_partition_id())
+    return equi_join(split, heavy.copy(measured.frame), [*keys, SALT], how).drop(SALT)
 
 
-def stream_semi_join(stream: DataFrame, known: Measured, key: str, spread: Column) -> DataFrame:
-    """Keep the rows of a stream whose ``key`` is in a fixed, one-column table.
+class HeavyKeys:
+    """The keys with more than ``rows_per_part`` rows, and how many parts each is cut into.
 
-    A stream's heavy keys cannot be known ahead. So if the table is too large to broadcast, all
-    its keys are salted, and the number ``spread`` deals the stream's rows out over the salts.
+    ``split`` and ``copy`` add a ``SALT`` column to the two sides of a join, as a further key.
+    What they broadcast is at most ``SALTED_KEYS`` pairs of numbers.
     """
-    if known.size_bytes <= setting(stream.sparkSession, BROADCAST_BYTES):
-        return stream.join(F.broadcast(known.frame), key, "semi")
-    copied = known.frame.withColumn(SALT, F.explode(F.lit(list(range(STREAM_SALTS)))))
-    salted = stream.withColumn(SALT, F.pmod(spread, F.lit(STREAM_SALTS)))
-    return salted.join(copied, [key, SALT], "semi").drop(SALT)
-
-
-def salt_heavy_keys(
-    rows: DataFrame, partners: DataFrame, keys: Sequence[str], rows_per_salt: int, spread: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Add a ``SALT`` column to both sides of a join, to be used as a further key.
 
-    A key with more than ``rows_per_salt`` rows is cut into parts of about that size by the
-    number ``spread``, and only that key's partners are copied to each part.
-    """
-    types = dict(rows.dtypes)
-    fingerprint = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
-    heavy = materialize(
-        rows.groupBy(fingerprint.alias("_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_parts"))
-        .where(F.col("_parts") > 1)
-        .orderBy(F.desc("_parts"), "_key")
-        .limit(SALTED_KEYS)
-    )
-
-    def salted(frame: DataFrame, salt: Column) -> DataFrame:
-        known = frame.join(F.broadcast(heavy), fingerprint == F.col("_key"), "left")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_part: int):
+        types = dict(rows.dtypes)
+        self._fingerprint = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
+        self._parts = F.coalesce("_parts", F.lit(1))
+        self._heaviest = materialize(
+            rows.groupBy(self._fingerprint.alias("_key"))
+            .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
+            .where(F.col("_parts") > 1)
+            .orderBy(F.desc("_parts"), "_key")
+            .limit(SALTED_KEYS)
+        )
+
+    def split(self, rows: DataFrame, spread: Column) -> DataFrame:
+        """Deal the rows of each heavy key out over its parts, by the number ``spread``."""
+        return self._salted(rows, F.pmod(spread, self._parts))
+
+    def copy(self, partners: DataFrame) -> DataFrame:
+        """Repeat the rows of each heavy key, and no others, for every one of its parts."""
+        return self._salted(partners, F.explode(F.sequence(F.lit(0), self._parts - 1)))
+
+    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        known = frame.join(F.broadcast(self._heaviest), self._fingerprint == F.col("_key"), "left")
         return known.withColumn(SALT, salt).drop("_key", "_parts")
-
-    parts = F.coalesce("_parts", F.lit(1))
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
-    return salted(rows, F.pmod(spread, parts)), salted(partners, every_part)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.functions.numeric import is_finite
-from lodgemart.operators.joins import SALT, salt_heavy_keys
+from lodgemart.operators.joins import SALT, HeavyKeys
 from lodgemart.settings import CROWDED_CELL, setting, task_count
 
 CELL = ["cell_row", "cell_column"]
@@ -67,8 +67,8 @@ def meet(visits: DataFrame, homes: DataFrame) -> DataFrame:
     each of them.
     """
     spark = homes.sparkSession
-    spread = F.xxhash64(*homes.columns)
-    homes, visits = salt_heavy_keys(homes, visits, CELL, setting(spark, CROWDED_CELL), spread)
+    crowded = HeavyKeys(homes, CELL, setting(spark, CROWDED_CELL))
+    homes, visits = crowded.split(homes, F.xxhash64(*homes.columns)), crowded.copy(visits)
     keys = [*CELL, SALT]
 
     def side(frame: DataFrame, suffix: str) -> DataFrame:

@@ -53,7 +53,7 @@ FILE_COLUMNS = {
 def find_files(spark: SparkSession, source: str) -> DataFrame:
     """List the files directly inside every delivery of a source folder."""
     root = small_table(spark, [(qualified(spark, source),)], {"path": "string"})
-    cities = for_each_path(root, _cities, {"city": "string", "path": "string"})
+    cities = visit_rows(root, _cities, {"city": "string", "path": "string"})
     deliveries = for_each_path(cities, _deliveries, DELIVERY_COLUMNS)
     return for_each_path(deliveries, _files, FILE_COLUMNS)
 

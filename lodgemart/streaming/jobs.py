@@ -43,8 +43,9 @@ def stream_calendar_stats(spark: SparkSession, folder: str, output: str | None =
 def stream_review_volume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the monthly review counts of valid listings current, counting each review once."""
     warehouse = Warehouse(spark, folder, output)
-    volume = ReviewVolume(warehouse.output, valid_listings(warehouse.table(LISTINGS)))
-    return _follow(warehouse.table("reviews_detailed"), volume)
+    listings = valid_listings(warehouse.table(LISTINGS))
+    reviews = warehouse.table("reviews_detailed")
+    return _follow(reviews, ReviewVolume(warehouse.output, listings, history=reviews))
 
 
 def stream_review_sentiment(

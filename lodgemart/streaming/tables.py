@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lodgemart.operators import cleaning, master, sentiment
-from lodgemart.operators.joins import stream_semi_join
+from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import greatest_row
 from lodgemart.operators.star_models import StarModel
 from lodgemart.sources.merged import VERSION, UpsertTable
-from lodgemart.sources.scratch import measure
+from lodgemart.sources.scratch import materialize
 from lodgemart.sources.stores import FolderStore
 
 
@@ -95,16 +95,20 @@ class CalendarStats(StreamedTable):
 
 
 class ReviewVolume(StreamedTable):
-    """Each month's distinct reviews of a fixed set of listings, and the rows that brought them."""
+    """Each month's distinct reviews of a fixed set of listings, and the rows that brought them.
+
+    ``history`` holds stored reviews. It only tells the join which listings get very many.
+    """
 
     name = "live_review_volume"
     reads = ("id", "listing_id", "date")
     columns = {"period": "date", "review_count": "bigint", "delivered_rows": "bigint"}
     keys = ("period",)
 
-    def __init__(self, store: FolderStore, listings: DataFrame):
+    def __init__(self, store: FolderStore, listings: DataFrame, history: DataFrame):
         super().__init__(store)
-        self._listing_ids = measure(listings.select(F.col("id").alias("listing_id")).distinct())
+        self._listing_ids = materialize(listings.select(F.col("id").alias("listing_id")).distinct())
+        self._history = history
 
     def changes(self, raw_rows: DataFrame) -> DataFrame:
         """Count every kept row, and once more each review that its month has not seen before."""
@@ -115,7 +119,7 @@ class ReviewVolume(StreamedTable):
         folded = reviews.dropna(subset=["listing_id", "period"]).mapInArrow(
             _fold_copies, "listing_id bigint, id bigint, period date, copies bigint"
         )
-        kept = stream_semi_join(folded, self._listing_ids, "listing_id", F.xxhash64("id"))
+        kept = lookup_join(folded, self._listing_ids, ["listing_id"], "semi", self._history)
         unseen = kept.select("period", "id").dropDuplicates()
         return (
             kept.select("period", "copies")

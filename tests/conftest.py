@@ -11,7 +11,7 @@ from tests.support import LARGE_DATA_SETTINGS, changed_settings, data_folder, wr
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that retries a failed task once, in a time zone far enough from UTC to show."""
     overrides = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -23,7 +23,7 @@ def spark():
         "spark.sql.ui.explainMode": "simple",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = get_session("local[*]", overrides)
+    session = get_session("local[*,2]", overrides)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

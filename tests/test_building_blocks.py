@@ -28,8 +28,8 @@ def test_lookup_join_equals_a_plain_null_safe_join(spark, each_strategy, how):
 
 def test_only_heavy_keys_are_split_and_only_their_partners_copied(spark):
     rows = spark.range(3000, numPartitions=20).selectExpr("least(id % 1500, 1000) AS key")
-    partners = rows.distinct()
-    spread, copied = joins.salt_heavy_keys(rows, partners, ["key"], 250, F.spark_partition_id())
+    heavy = joins.HeavyKeys(rows, ["key"], 250)
+    spread, copied = heavy.split(rows, F.spark_partition_id()), heavy.copy(rows.distinct())
     parts = Counter(tuples(spread))
     assert len([key for key, _ in parts if key == 1000]) == 4
     assert max(parts.values()) <= 400

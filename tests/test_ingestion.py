@@ -11,11 +11,13 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from lodgemart import settings
 from lodgemart.plans.dashboard.panels import availability_trend, market_kpis
 from lodgemart.plans.ingestion import jobs
 from lodgemart.schemas import EXPORTS, RAW_TABLES
+from lodgemart.sources import exports
 from lodgemart.sources.deliveries import find_files, unpack_archive
 from lodgemart.sources.exports import MISSING_MARKS, stored_names
 from lodgemart.sources.loader import store_rows
@@ -202,6 +204,21 @@ def test_unfinished_load_is_hidden_and_then_replaced(spark, tmp_path):
     assert_same_rows(raw.declared("reviews_summary").select("date"), [("x",), ("y",)])
 
 
+def test_a_storage_error_retries_the_task_and_does_not_fail_the_file(spark, tmp_path, monkeypatch):
+    def fail_half_way_at_first(text, read=exports._csv_records):
+        for number, record in enumerate(read(text)):
+            if number == 5000 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("connection reset")
+            yield record
+
+    monkeypatch.setattr(exports, "_csv_records", fail_half_way_at_first)
+    content = "listing_id\n" + "\n".join(map(str, range(9000)))
+    source = deliver(tmp_path / "in", "a", 1, {"reviews.csv": content.encode()})
+    jobs.ingest_folder(spark, source, str(tmp_path / "out"))
+    reconciled = jobs.reconcile_ledger(spark, str(tmp_path / "out"))
+    assert tuples(reconciled) == [("a", "reviews_summary", 1, 9000, 9000)]
+
+
 def test_one_plain_folder_can_be_loaded_for_a_named_city(spark, tmp_path):
     (tmp_path / "my files").mkdir()
     (tmp_path / "my files" / "reviews.csv").write_text("listing_id\n1\n2\n")

@@ -75,13 +75,13 @@ def test_tables_survive_late_loads_and_a_crash(spark, odd, tmp_path, monkeypatch
     warehouse = Warehouse(spark, odd, str(tmp_path))
     store, listings = warehouse.output, valid_listings(warehouse.table(LISTINGS))
     model = WordWeights(warehouse.table("sentiment_weights"))
+    rows = warehouse.table("calendar" if name == "calendar_stats" else "reviews_detailed")
     target = {
         "review_stats": lambda: tables.ReviewStats(store),
         "calendar_stats": lambda: tables.CalendarStats(store),
-        "review_volume": lambda: tables.ReviewVolume(store, listings),
+        "review_volume": lambda: tables.ReviewVolume(store, listings, rows),
         "sentiment": lambda: tables.ReviewSentiment(store, model),
     }[name]()
-    rows = warehouse.table("calendar" if name == "calendar_stats" else "reviews_detailed")
     is_new = F.col("ingested_at") > march(2)
     step = UpsertTable, "upsert"
     result = feed_newest_first_with_a_crash(warehouse, target, rows, is_new, monkeypatch, step)

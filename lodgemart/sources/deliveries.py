@@ -23,9 +23,9 @@ from lodgemart.sources.paths import create_folder, qualified, use_all_cores
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.task_files import (
     file_info,
-    for_each_path,
     list_folder,
     open_file,
+    spread_files,
     visit_rows,
     write_file,
 )
@@ -54,8 +54,9 @@ def find_files(spark: SparkSession, source: str) -> DataFrame:
     """List the files directly inside every delivery of a source folder."""
     root = small_table(spark, [(qualified(spark, source),)], {"path": "string"})
     cities = visit_rows(root, _cities, {"city": "string", "path": "string"})
-    deliveries = for_each_path(cities, _deliveries, DELIVERY_COLUMNS)
-    return for_each_path(deliveries, _files, FILE_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    deliveries = visit_rows(cities.repartition(cores), _deliveries, DELIVERY_COLUMNS)
+    return visit_rows(deliveries.repartition(cores), _files, FILE_COLUMNS)
 
 
 def files_of_delivery(
@@ -63,7 +64,7 @@ def files_of_delivery(
 ) -> DataFrame:
     """List the files of one delivery that lies in a folder of any name."""
     delivery = (city, _in_utc(delivered_at), qualified(spark, folder))
-    return for_each_path(small_table(spark, [delivery], DELIVERY_COLUMNS), _files, FILE_COLUMNS)
+    return visit_rows(small_table(spark, [delivery], DELIVERY_COLUMNS), _files, FILE_COLUMNS)
 
 
 def route(files: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def route(files: DataFrame) -> DataFrame:
 
 def fingerprint(files: DataFrame) -> DataFrame:
     """Fill in ``file_hash``, the MD5 of a file's stored bytes, wherever it is not yet known."""
-    return for_each_path(files, _hashed, {**dict(files.dtypes), "file_hash": "string"})
+    return visit_rows(spread_files(files), _hashed, {**dict(files.dtypes), "file_hash": "string"})
 
 
 def unpack_archive(archive: DataFrame, source: str) -> DataFrame:

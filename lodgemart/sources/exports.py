@@ -24,7 +24,7 @@ from lodgemart.frames import arrow_schema
 from lodgemart.functions.parsing import parse_integer, parse_number
 from lodgemart.schemas import EXPORTS, LINEAGE, RAW_TABLES, ddl, quoted
 from lodgemart.sources.raw import BATCH
-from lodgemart.sources.task_files import for_each_path, open_file, spread_paths
+from lodgemart.sources.task_files import open_file, spread_files, visit_rows
 
 # Field contents that mean "no value".
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -57,7 +57,7 @@ CONTENT_ERRORS = (
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each routed file's ``row_count`` and stored ``columns``, or its ``failure``."""
     added = {"row_count": "bigint", "columns": "array<string>", "failure": "string"}
-    return for_each_path(files, _inspected, {**dict(files.dtypes), **added})
+    return visit_rows(spread_files(files), _inspected, {**dict(files.dtypes), **added})
 
 
 def read_files(files: DataFrame, table: str, extra_columns: Sequence[str] = ()) -> DataFrame:
@@ -74,8 +74,8 @@ def read_files(files: DataFrame, table: str, extra_columns: Sequence[str] = ())
             for file in batch.to_pylist():
                 yield from _text_batches(file, table, schema)
 
-    stamped = files.withColumnRenamed("delivered_at", "ingested_at").select("path", *LINEAGE)
-    fields = spread_paths(stamped).mapInArrow(read_all, ddl(columns))
+    stamped = spread_files(files).withColumnRenamed("delivered_at", "ingested_at")
+    fields = stamped.select("path", *LINEAGE).mapInArrow(read_all, ddl(columns))
     if table == _BOUNDARIES:
         return fields
     return fields.select(*[_typed(name, kind) for name, kind in kinds.items()], *LINEAGE)

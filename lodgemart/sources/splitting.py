@@ -21,7 +21,7 @@ from lodgemart.sources.exports import (
     open_export,
 )
 from lodgemart.sources.scratch import scratch_folder
-from lodgemart.sources.task_files import for_each_path, write_file
+from lodgemart.sources.task_files import spread_files, visit_rows, write_file
 
 # A quote opens a quoted field only at the start of a field. Elsewhere it is an ordinary character.
 _RECORD = rb"""
@@ -35,7 +35,7 @@ _HEADER = re.compile(rb"(?: [ \t]*+ [\r\n] )*+ %s" % _RECORD, re.VERBOSE)
 
 
 def split_large_files(files: DataFrame) -> DataFrame:
-    """Replace each large CSV file by its parts, which differ from it only in their ``path``.
+    """Replace each large CSV file by its parts, which have their own path and size.
 
     Every part starts with the header. ``failure`` is set where a file could not be cut to its end.
     """
@@ -49,13 +49,13 @@ def split_large_files(files: DataFrame) -> DataFrame:
                 for number, part in enumerate(csv_parts(content, part_bytes)):
                     path = f"{prefix}/{number}.zst"
                     write_file(path, part, compression="zstd")
-                    yield {**file, "path": path}
+                    yield {**file, "path": path, "size_bytes": len(part)}
         except CONTENT_ERRORS as error:
             yield {**file, "failure": describe_fault(error)}
 
     files = files.withColumn("failure", F.lit(None).cast("string"))
     is_large = (F.col("size_bytes") > part_bytes) & F.col("source_file").contains(".csv")
-    parts = for_each_path(files.where(is_large), split, dict(files.dtypes))
+    parts = visit_rows(spread_files(files.where(is_large)), split, dict(files.dtypes))
     return files.where(~is_large).unionByName(parts)
 
 

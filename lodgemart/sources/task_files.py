@@ -5,6 +5,7 @@ position. Deliveries are therefore opened through Arrow's file systems (local, H
 Azure), while Spark spreads the files over the cluster.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -12,11 +13,14 @@ from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from lodgemart.frames import arrow_schema
+from lodgemart.functions.numeric import sum_or_zero
 from lodgemart.schemas import ddl
-from lodgemart.settings import task_count
+from lodgemart.settings import FILE_PART_BYTES, setting
+from lodgemart.sources.scratch import materialize
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -72,16 +76,18 @@ def write_file(uri: str, content: bytes, compression: str | None = None) -> None
         system.move(draft, path)
 
 
-def spread_paths(frame: DataFrame) -> DataFrame:
-    """Deal rows out by their ``path``. They are tiny, so Spark would leave them in one task."""
-    return frame.repartition(task_count(frame.sparkSession), "path")
+def spread_files(files: DataFrame) -> DataFrame:
+    """Deal listed files out over tasks by their ``size_bytes``, and over all cores at least.
 
-
-def for_each_path(
-    frame: DataFrame, visit: Callable[[dict], Iterable[dict]], columns: Mapping[str, str]
-) -> DataFrame:
-    """Spread rows that stand for files or folders over the cluster and ``visit`` each."""
-    return visit_rows(spread_paths(frame), visit, columns)
+    A listing is tiny, so Spark would otherwise leave all the files it stands for to one task.
+    """
+    spark = files.sparkSession
+    totals = Observation()
+    sizes = F.count("*").alias("files"), sum_or_zero("size_bytes").alias("bytes")
+    listed = materialize(files.observe(totals, *sizes))
+    by_size = math.ceil(totals.get["bytes"] / setting(spark, FILE_PART_BYTES))
+    tasks = min(totals.get["files"], max(by_size, spark.sparkContext.defaultParallelism))
+    return listed.repartition(tasks) if tasks else listed
 
 
 def visit_rows(

@@ -1,5 +1,7 @@
 """Similarity of two names, from 0 to 100, by their longest common subsequence."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,14 +20,43 @@ def similarity_score(left: Column, right: Column) -> Column:
     return F.when(left == right, 100).otherwise(score).cast("int")
 
 
-def could_score(left: Column, right: Column, threshold: int) -> Column:
+def signature(name: Column) -> Column:
+    """Summarise a name's characters in 128 bits, one for each first, second, ... occurrence.
+
+    Inserting or deleting a character flips at most one bit, so the bits in which two signatures
+    differ never outnumber the edits between the names.
+    """
+
+    def add(state: Column, character: Column) -> Column:
+        occurrence = F.when(character == state["last"], state["occurrence"] + 1).otherwise(0)
+        slot = F.hash(character, occurrence)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(slot, 64))
+        low = state["low"].bitwiseOR(F.when(slot < 0, bit).otherwise(0))
+        high = state["high"].bitwiseOR(F.when(slot >= 0, bit).otherwise(0))
+        return packed(character, occurrence, low, high)
+
+    def packed(*fields: Column) -> Column:
+        names = ("last", "occurrence", "low", "high")
+        return F.struct(*[field.alias(name) for field, name in zip(fields, names, strict=True)])
+
+    no_bits = F.lit(0).cast("bigint")
+    start = packed(F.lit(""), F.lit(0), no_bits, no_bits)
+    characters = F.sort_array(F.split(name, ""))
+    return F.aggregate(characters, start, add, lambda state: F.array(state["low"], state["high"]))
+
+
+def could_score(names: Sequence[Column], signatures: Sequence[Column], threshold: int) -> Column:
     """Tell, without Python, whether two names might reach ``threshold``; it misses none that do.
 
-    A score leaves room for only so many inserted and deleted characters, and the edit distance
-    is never more than their number. The distance gives up once it has passed that allowance.
+    A score leaves room for only so many inserted and deleted characters. Two lower bounds on their
+    number are tried in turn: that of the signatures, which takes a few instructions, and the edit
+    distance, which gives up once it has passed the allowance.
     """
+    (left, right), (one, other) = names, signatures
     allowance = ((F.length(left) + F.length(right)) * (101.0 - threshold) / 100).cast("int")
-    return (left == right) | (F.call_function("levenshtein", left, right, allowance) >= 0)
+    flipped = F.bit_count(one[0].bitwiseXOR(other[0])) + F.bit_count(one[1].bitwiseXOR(other[1]))
+    close = (left == right) | (F.call_function("levenshtein", left, right, allowance) >= 0)
+    return (flipped <= allowance) & close
 
 
 def common_subsequence_length(left: str, right: str) -> int:

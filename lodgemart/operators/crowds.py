@@ -4,7 +4,7 @@ A resort or a default address can put a large share of all listings into one map
 a few *scouts* are compared with everything around them, and the other points only where that can
 change the answer, which therefore stays exact. Outside crowded cells every point is a scout.
 
-A point has a unique, ordered ``point`` number, an ``id``, a ``name`` and coordinates.
+A point has a unique, ordered ``point`` number, an ``id``, a signed ``name`` and coordinates.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +20,7 @@ from lodgemart.settings import CROWDED_CELL, setting
 from lodgemart.sources.scratch import materialize, measure, stage
 
 SCOUTS_PER_CELL = 8
-SCOUT_GROWTH = 4
+SCOUT_GROWTH = 8
 
 # Matches within a district of this many radii go to the same task where they fit.
 _DISTRICT_RADII = 100
@@ -61,7 +61,7 @@ def spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
 
     def links(near_pairs: DataFrame) -> DataFrame:
         different = near_pairs.where(F.col("id_1") != F.col("id_2"))
-        return rule.matches(different).select("id_1", "id_2").toDF("one", "other")
+        return rule.alike(different).select("id_1", "id_2").toDF("one", "other")
 
     scouts, rest = _split_crowds(points, grid)
     if rest is None:
@@ -107,7 +107,7 @@ def _ordered_matches(near_pairs: DataFrame, rule: MatchRule) -> DataFrame:
         return F.array(*[F.floor(axis / (rule.radius * _DISTRICT_RADII)) for axis in axes])
 
     second_is_later = F.col("point_1") < F.col("point_2")
-    return rule.matches(near_pairs).select(
+    return rule.alike(near_pairs).select(
         F.least("point_1", "point_2").alias("earlier"),
         F.greatest("point_1", "point_2").alias("later"),
         F.when(second_is_later, district(2)).otherwise(district(1)).alias("district"),
@@ -137,8 +137,8 @@ def _bridges(crowd: DataFrame, rule: MatchRule) -> DataFrame:
         visits.where(F.col("component") != F.col("commonest")).select(*crowd.columns).distinct()
     )
     names = meet(
-        grid.visits(outsiders).select(*CELL, *kind).distinct(),
-        grid.homes(crowd).select(*CELL, *kind).distinct(),
+        grid.visits(outsiders).select(*CELL, *kind, "signature").distinct(),
+        grid.homes(crowd).select(*CELL, *kind, "signature").distinct(),
     )
     promising = rule.alike(_across_components(names)).select("name_1", "component_1").toDF(*kind)
     return lookup_join(outsiders, promising.distinct(), kind, "semi")

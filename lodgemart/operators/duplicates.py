@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.operators.crowds import earliest_leaders, spanning_links
 from lodgemart.operators.graph import connected_components
 from lodgemart.operators.joins import lookup_join
-from lodgemart.operators.matching import DEFAULT_RULE, MatchRule
+from lodgemart.operators.matching import DEFAULT_RULE, MatchRule, signed
 from lodgemart.operators.proximity import gap, located
 from lodgemart.sources.scratch import materialize
 
@@ -20,7 +20,8 @@ _PLACE = ["name", "latitude", "longitude"]
 
 def proximity_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Give every pair of named rows that lie near each other, whatever their names."""
-    return rule.grid.pairs(_numbered_rows(listings).drop("name")).select(
+    points = _numbered(_candidates(listings).drop("name"), "point")
+    return rule.grid.pairs(points).select(
         F.least("id_1", "id_2").alias("id_1"),
         F.greatest("id_1", "id_2").alias("id_2"),
         gap("latitude").alias("latitude_gap"),
@@ -35,7 +36,8 @@ def similar_name_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
         for side in (1, 2)
     ]
     first, second = F.least(*sides), F.greatest(*sides)
-    return rule.matches(rule.grid.pairs(_numbered_rows(listings))).select(
+    points = _numbered(signed(_candidates(listings)), "point")
+    return rule.alike(rule.grid.pairs(points)).select(
         first["id"].alias("id_1"),
         second["id"].alias("id_2"),
         first["name"].alias("name_1"),
@@ -50,7 +52,7 @@ def fuzzy_duplicates(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Dat
     In the order of id, name and coordinates, a row leads unless an earlier leader matches it.
     Matching is not transitive: of A~B~C, A claims B and C leads again.
     """
-    rows = _candidates(listings)
+    rows = _numbered(_candidates(listings), "row")
     points = _points(rows)
     claims = earliest_leaders(points, rule)
     leaders = points.select(
@@ -78,7 +80,7 @@ def fuzzy_duplicates(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Dat
 
 def duplicate_clusters(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> DataFrame:
     """Group the ids that any chain of matches links, under the smallest of them."""
-    rows = _candidates(listings)
+    rows = _numbered(_candidates(listings), "row")
     points = _points(rows)
     first_ids = points.where(F.col("copies") > 1).select(*_PLACE, F.col("id").alias("one"))
     copies = lookup_join(rows, first_ids, _PLACE).select("one", F.col("id").alias("other"))
@@ -93,13 +95,12 @@ def duplicate_clusters(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
 
 
 def _candidates(listings: DataFrame) -> DataFrame:
-    """Keep named, located rows and pin a unique ``row`` number on each."""
-    rows = located(listings.where(F.col("name").isNotNull())).select("id", *_PLACE)
-    return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
+    return located(listings.where(F.col("name").isNotNull())).select("id", *_PLACE)
 
 
-def _numbered_rows(listings: DataFrame) -> DataFrame:
-    return _candidates(listings).withColumnRenamed("row", "point")
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give rows unique, rising numbers, and checkpoint them so that no retry can change these."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def _points(rows: DataFrame) -> DataFrame:
@@ -109,4 +110,4 @@ def _points(rows: DataFrame) -> DataFrame:
         F.count("*").alias("copies"),
     )
     ordered = folded.select("first.*", *_PLACE, "copies").orderBy("id", *_PLACE)
-    return materialize(ordered.withColumn("point", F.monotonically_increasing_id()))
+    return _numbered(signed(ordered), "point")

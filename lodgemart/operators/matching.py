@@ -2,10 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.similarity import could_score, similarity_score
+from lodgemart.functions.similarity import could_score, signature, similarity_score
 from lodgemart.operators.proximity import Grid
 
 
@@ -25,21 +25,20 @@ class MatchRule:
         """Return the map cells for this radius."""
         return Grid(self.radius)
 
-    def matches(self, near_pairs: DataFrame) -> DataFrame:
-        """Score the names of near pairs and keep those that match."""
-        # Spark moves the name test to the front of the join's condition. Guarding it keeps it
-        # from running on every two points of a cell, near or not.
-        return self.alike(near_pairs, guard=self.grid.is_near())
-
-    def alike(self, pairs: DataFrame, guard: Column | None = None) -> DataFrame:
-        """Keep the pairs whose ``name_1`` and ``name_2`` score high enough, with that score."""
-        one, other = F.col("name_1"), F.col("name_2")
-        promising = could_score(one, other, self.min_score)
+    def alike(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs of ``signed`` rows whose names score high enough, with that score."""
+        names = F.col("name_1"), F.col("name_2")
+        signatures = F.col("signature_1"), F.col("signature_2")
         return (
-            pairs.where(promising if guard is None else F.when(guard, promising))
-            .withColumn("similarity_score", similarity_score(one, other))
+            pairs.where(could_score(names, signatures, self.min_score))
+            .withColumn("similarity_score", similarity_score(*names))
             .where(F.col("similarity_score") >= self.min_score)
         )
 
 
 DEFAULT_RULE = MatchRule()
+
+
+def signed(rows: DataFrame) -> DataFrame:
+    """Add the ``signature`` of each name, which lets most unlike pairs be dismissed at a glance."""
+    return rows.withColumn("signature", signature(F.col("name")))

@@ -28,10 +28,10 @@ def cascading_options(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_listings(spark: SparkSession, folder: str) -> DataFrame:
     """Select the valid listing rows that each saved selection keeps."""
-    matched = selections.match_selections(*_listings_and_selections(spark, folder))
-    return matched.select("filter_id", "id", *FILTERED_COLUMNS)
+    return selections.match_selections(*_listings_and_selections(spark, folder))
 
 
 def _listings_and_selections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     warehouse = Warehouse(spark, folder)
-    return valid_listings(warehouse.listings()), warehouse.table("dashboard_filters")
+    listings = valid_listings(warehouse.listings()).select("id", *FILTERED_COLUMNS)
+    return listings, warehouse.table("dashboard_filters")

@@ -112,9 +112,10 @@ def test_name_scores_and_that_the_prefilter_misses_no_match(spark):
     for _ in range(2000):
         base = chance.choices("abcé🏔 ", k=chance.randint(1, 40))
         pairs.append(tuple("".join(c for c in base if chance.random() > 0.15) for _ in "12"))
-    one, other = F.col("one"), F.col("other")
+    names = F.col("one"), F.col("other")
+    signatures = [similarity.signature(name) for name in names]
     scored = small_table(spark, pairs, {"one": "string", "other": "string"}).select(
-        similarity.similarity_score(one, other), similarity.could_score(one, other, 85)
+        similarity.similarity_score(*names), similarity.could_score(names, signatures, 85)
     )
     scores, admitted = zip(*scored.collect(), strict=True)
     assert scores[:4] == (90, 22, 100, 0)

@@ -62,9 +62,9 @@ def test_older_loads_are_skipped_by_the_scan(spark, tiny, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ingested_at", plan)
 
 
-def test_distance_is_tested_before_names_are_compared(spark, tiny, plan_of):
+def test_signatures_are_compared_before_names(spark, tiny, plan_of):
     (condition,) = re.findall(".*levenshtein.*", plan_of(JOBS["similar_name_pairs"](spark, tiny)))
-    assert condition.index("longitude_1") < condition.index("levenshtein")
+    assert condition.index("bit_count") < condition.index("levenshtein")
 
 
 @pytest.mark.parametrize(

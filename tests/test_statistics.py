@@ -1,6 +1,7 @@
 """Tests, intervals and the price model against textbook formulas on plain lists."""
 
 import math
+import random
 import statistics
 from collections import defaultdict
 
@@ -15,10 +16,11 @@ from lodgemart.operators.cleaning import clean_listings_detailed
 from lodgemart.operators.price_model import fit_segment_prices
 from lodgemart.operators.quantiles import rank_counts
 from lodgemart.operators.significance import Comparison
+from lodgemart.plans.dashboard.reports import approx_price_quartiles
 from lodgemart.plans.statistics import estimates, hypotheses
 from lodgemart.specifications import with_views
 from tests import brute_force
-from tests.support import assert_same_rows, raw_frame, sql_result, tuples
+from tests.support import assert_same_rows, raw_frame, sql_result, tuples, write_tables
 
 # For each two-sample test: whether it is two-sided, and SQL for "is first" and the value.
 TWO_SAMPLE_TESTS = {
@@ -127,6 +129,25 @@ def test_price_summary(spark, odd):
     assert_same_rows(estimates.price_summary_by_room_type(spark, odd), expected)
 
 
+def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, tmp_path):
+    chance = random.Random(5)
+    prices = {"Big": [chance.lognormvariate(5, 1) for _ in range(60_000)], None: [9.0, -2.0, 4.0]}
+    rows = [
+        {"id": 1, "neighbourhood_cleansed": name, "price": str(price)}
+        for name, values in {**prices, "Unpriced": ["on request"]}.items()
+        for price in values
+    ]
+    folder = write_tables(tmp_path, listings_detailed=rows)
+    estimated = tuples(approx_price_quartiles(spark, folder))
+    assert {row[:2] for row in estimated} == {("Big", 60_000), (None, 3)}
+    for name, n, *quartiles, lower, upper in estimated:
+        ordered = sorted(prices[name])
+        for level, estimate in zip((0.25, 0.5, 0.75), quartiles, strict=True):
+            assert ordered[int((level - 0.01) * n)] <= estimate <= ordered[int((level + 0.01) * n)]
+        reach = 1.5 * (quartiles[2] - quartiles[0])
+        assert (lower, upper) == (quartiles[0] - reach, quartiles[2] + reach)
+
+
 def test_worked_examples(spark):
     a, b, c = [100, 150, 150, 200, 400], [50, 80, 100, 150], [60, 60, 90]
     pair = counts_of(spark, {"1": a, "2": b})

@@ -9,13 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from lodgemart.schemas import quoted
 from lodgemart.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
-from lodgemart.sources.scratch import materialize, measure
+from lodgemart.sources.scratch import Measured, materialize, measure
 
-# A key outside this many heaviest ones holds under 0.01% of the rows and joins unsalted.
-SALTED_KEYS = 10_000
 SALT = "_salt"
 
 
@@ -30,16 +29,16 @@ def equi_join(
 
 def lookup_join(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
     history: DataFrame | None = None,
 ) -> DataFrame:
     """Join possibly skewed ``rows`` to a ``lookup`` that has few rows per key.
 
-    The lookup is computed and measured first. If it is small it is broadcast, and ``rows`` is
-    not shuffled at all; otherwise the heavy keys are salted. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``. Without keys, the lookup is one row that is attached to all rows.
+    The lookup is computed and measured first, unless it has been. If it is small it is broadcast,
+    and ``rows`` is not shuffled at all; otherwise the heavy keys are salted. ``how`` is ``inner``,
+    ``left``, ``semi`` or ``anti``. Without keys, the lookup is one row, attached to all rows.
 
     If ``rows`` is a stream, its heavy keys are taken from the stored rows in ``history``.
     """
@@ -47,33 +46,42 @@ def lookup_join(
         attached = rows.withColumn("_lookup", lookup.select(F.struct("*")).scalar())
         return attached.select(*map(quoted, rows.columns), "_lookup.*")
     spark = rows.sparkSession
-    measured = measure(lookup)
+    measured = lookup if isinstance(lookup, Measured) else measure(lookup)
     if measured.size_bytes <= setting(spark, BROADCAST_BYTES):
         return equi_join(rows, F.broadcast(measured.frame), keys, how)
     heavy = HeavyKeys(rows if history is None else history, keys, setting(spark, ROWS_PER_TASK))
-    # The partition number also separates identical rows, and is the same when a task is retried.
-    split = heavy.split(rows, F.spark_partition_id())
+    if not heavy.count:
+        return equi_join(rows, measured.frame, keys, how)
+    # The values separate the rows of one partition, and the partition number identical rows.
+    # Unlike a row's position, both are the same when a task is retried.
+    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    split = heavy.split(rows, F.xxhash64(F.spark_partition_id(), *values))
     return equi_join(split, heavy.copy(measured.frame), [*keys, SALT], how).drop(SALT)
 
 
 class HeavyKeys:
-    """The keys with more than ``rows_per_part`` rows, and how many parts each is cut into.
+    """All keys with more than ``rows_per_part`` rows, and how many parts each is cut into.
 
     ``split`` and ``copy`` add a ``SALT`` column to the two sides of a join, as a further key.
-    What they broadcast is at most ``SALTED_KEYS`` pairs of numbers.
+    The ``broadcast_keys`` heaviest are broadcast, as pairs of numbers. Any others are looked up
+    by a shuffle, which none of them is heavy enough to unbalance.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_part: int):
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_part: int, broadcast_keys: int = 10_000
+    ):
         types = dict(rows.dtypes)
         self._fingerprint = F.xxhash64(*[F.col(key).cast(types[key]) for key in keys])
         self._parts = F.coalesce("_parts", F.lit(1))
-        self._heaviest = materialize(
+        self._all, self.count, _ = measure(
             rows.groupBy(self._fingerprint.alias("_key"))
             .agg(F.ceil(F.count("*") / rows_per_part).alias("_parts"))
             .where(F.col("_parts") > 1)
-            .orderBy(F.desc("_parts"), "_key")
-            .limit(SALTED_KEYS)
         )
+        self._heaviest = self._all
+        if self.count > broadcast_keys:
+            ranked = self._all.orderBy(F.desc("_parts"), "_key")
+            self._heaviest = materialize(ranked.limit(broadcast_keys))
 
     def split(self, rows: DataFrame, spread: Column) -> DataFrame:
         """Deal the rows of each heavy key out over its parts, by the number ``spread``."""
@@ -84,5 +92,11 @@ class HeavyKeys:
         return self._salted(partners, F.explode(F.sequence(F.lit(0), self._parts - 1)))
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        known = frame.join(F.broadcast(self._heaviest), self._fingerprint == F.col("_key"), "left")
-        return known.withColumn(SALT, salt).drop("_key", "_parts")
+        known = self._with_parts(frame, F.broadcast(self._heaviest))
+        if self._heaviest is not self._all:
+            unknown = known.where(F.isnull("_parts")).drop("_parts")
+            known = known.where(F.isnotnull("_parts")).union(self._with_parts(unknown, self._all))
+        return known.withColumn(SALT, salt).drop("_parts")
+
+    def _with_parts(self, frame: DataFrame, parts: DataFrame) -> DataFrame:
+        return frame.join(parts, self._fingerprint == F.col("_key"), "left").drop("_key")

@@ -78,6 +78,16 @@ def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 
+def least_linked(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Return, for each of a task's nodes numbered from 0, the least one that edges join it to."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _tasks_for(edges: DataFrame, rows: int) -> int:
     return math.ceil(rows / setting(edges.sparkSession, ROWS_PER_TASK))
 
@@ -105,10 +115,5 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # The hash of a 64-bit id is one-to-one, so sorting the ranks also numbers the nodes.
     _, first, ends = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = np.concatenate([edges["one"], edges["other"]])[first]
-    one, other = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[one] != root[other]).any():
-        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = least_linked(len(nodes), *ends.reshape(2, -1))
     yield pa.record_batch({"node": nodes, "root": nodes[root]})

@@ -61,6 +61,9 @@ _LABEL = r"[\p{L}\p{N}-]++"
 _AT = r"(?:@| ?[\[(](?i:at)[\])] ?)"
 _DOT = r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
 _KEY = "[A-Za-z0-9_+/-]"
+# After a number's first character and after its last: the number is not part of a longer code.
+_BEGINS = "(?<![A-Za-z0-9].)"
+_ENDS = "(?![A-Za-z0-9])"
 
 # Of two equal spans, that of the earlier generator is kept.
 GENERATORS = (
@@ -73,11 +76,11 @@ GENERATORS = (
     # Addresses with letters beyond ASCII, or with "[at]" and "[dot]" spelled out.
     Generator("email", rf"(?<!{_NAME}){_NAME}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     # Numbers that the greedy patterns above run together with the digits beside them.
-    Generator("card", r"[0-9](?<![0-9]{2})(?:[0-9]{11,18}|[0-9]{3}(?:[ .-][0-9]{4}){3})(?![0-9])"),
-    Generator("phone", r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}?(?![0-9])"),
-    Generator("national_id", r"[0-9](?<![0-9]{2})[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
-    Generator("phone", r"[(0-9](?<![0-9].)[0-9]{1,4}\)?(?:[ ./-]?[0-9]){4,9}(?![0-9])"),
-    Generator("iban", r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?![A-Za-z0-9])"),
+    Generator("card", "[0-9]" + _BEGINS + "(?:[0-9]{11,18}|[0-9]{3}(?:[ .-][0-9]{4}){3})" + _ENDS),
+    Generator("phone", r"\+[0-9](?:[ ().-]{0,2}[0-9]){8,14}?" + _ENDS),
+    Generator("national_id", "[0-9]" + _BEGINS + r"[0-9]{2}([ -]?)[0-9]{2}\1[0-9]{4}" + _ENDS),
+    Generator("phone", "[(0-9]" + _BEGINS + r"[0-9]{1,4}\)?(?:[ ./-]?[0-9]){4,9}" + _ENDS),
+    Generator("iban", "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?" + _ENDS),
     Generator("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])"),
     Generator("secret", rf"(?<!{_KEY})(?=[A-Za-z_+/-]*+[0-9]){_KEY}{{20,}}+={{0,2}}"),
 )

@@ -51,7 +51,9 @@ def plain_text(markup: Column) -> Column:
     """
     with_entities = F.when(markup.rlike("&[#A-Za-z]"), markup)
     decoded = F.coalesce(_decode_entities(with_entities), markup)
-    untagged = F.regexp_replace(decoded, "<[^>]++>", " ")
+    # A "<" that is never closed is matched with the rest of the text and put back. Otherwise each
+    # further one would scan to the end again.
+    untagged = F.regexp_replace(decoded, r"<[^>]++>|(<[^>]*+\z)", "$1 ")
     # A lone plain space needs no replacing, and not matching it halves the cost.
     return F.trim(F.regexp_replace(untagged, f"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
 

@@ -4,6 +4,7 @@ import html
 import math
 import random
 import re
+import time
 from datetime import date
 
 import pytest
@@ -89,6 +90,23 @@ def test_plain_text_survives_extreme_markup(spark):
     assert evaluate(spark, text.plain_text, samples) == ["\N{REPLACEMENT CHARACTER}", "A", "a b"]
 
 
+def test_references_to_control_characters(spark):
+    cases = {
+        "h&#1;i&#x7F;&#xFFFF;&#xFDD0;": "hi",
+        "a&#9;b&#10;c&#11;d": "a b cd",
+        "&#0;&#xD800;&#x110000;": "\N{REPLACEMENT CHARACTER}" * 3,
+        "&#128;&amp;amp;&lt;b&gt;": "€&amp;",
+    }
+    check(spark, text.plain_text, cases)
+
+
+def test_unclosed_tags_stay_and_take_linear_time(spark):
+    samples = ["a<b>c" + "<" * 1_000_000, "<>" * 500_000 + "1<2"]
+    started = time.monotonic()
+    assert evaluate(spark, text.plain_text, samples) == ["a c" + "<" * 1_000_000, samples[1]]
+    assert time.monotonic() - started < 60
+
+
 def test_excerpts_count_code_points(spark):
     cases = {"a<br />b": "a\n\nb", "<BR>": "<BR>", "🏔" * 4: "🏔" * 4, "🏔" * 5: "🏔" * 4 + "…"}
     check(spark, lambda comment: text.excerpt(comment, 4), cases)

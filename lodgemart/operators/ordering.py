@@ -23,9 +23,13 @@ def running_total(
     weight = F.lit(1) if weight is None else weight
     keys = [*groups, "_slice"]
     measured = measure(frame.withColumn("_slice", F.lit(0)))
-    slices = math.ceil(measured.rows / setting(frame.sparkSession, ROWS_PER_TASK))
+    rows_per_task = setting(frame.sparkSession, ROWS_PER_TASK)
+    slices = math.ceil(measured.rows / rows_per_task)
     if slices <= 1:
-        return _windowed_total(measured.frame, keys, order, weight).drop("_slice")
+        # In a single partition, neither this window nor any aggregate of it needs a shuffle.
+        few = measured.rows <= rows_per_task // 10
+        whole = measured.frame.coalesce(1) if few else measured.frame
+        return _windowed_total(whole, keys, order, weight).drop("_slice")
 
     # Range boundaries come from a sample, so the slices are pinned before they are read twice.
     ranges = measured.frame.repartitionByRange(slices, *groups, *order)

@@ -2,7 +2,8 @@
 
 There can be any number of neighbourhoods, so they get no coefficients. They are absorbed by
 working with deviations from each neighbourhood's means (the Frisch-Waugh-Lovell theorem), which
-leaves a small system with one equation per room type and one for superhosts.
+leaves a small system with one equation per room type and one for superhosts. Room types are free
+text, though, and where they are many the model is fitted by conjugate gradients instead.
 """
 
 import numpy as np
@@ -11,21 +12,26 @@ from pyspark.sql import functions as F
 
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import number_rows
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import materialize, measure, stage
 
-# The system is solved in memory, and grows with the square of the number of room types.
-MAX_ROOM_TYPES = 1_000
+# The direct system is solved in memory, and grows with the square of the number of room types.
+DIRECT_ROOM_TYPES = 200
+
+FACTORS = ("neighbourhood", "room_type", "is_superhost")
 
 # Positions in the system. Room types follow from 2.
 _RESPONSE, _SUPERHOST = 0, 1
 _RANK_TOLERANCE = 1e-10
 
+# The iteration ends once no category's mean residual of log prices is larger than this.
+_CONVERGED = 1e-11
+
 
-def fit_segment_prices(listings: DataFrame) -> DataFrame:
+def fit_segment_prices(listings: DataFrame, direct_up_to: int = DIRECT_ROOM_TYPES) -> DataFrame:
     """Give each segment's observed and fitted price, both as geometric means.
 
     A segment is a neighbourhood, room type and host status; null is a category like any other.
-    Listings without a positive price are left out.
+    Listings without a positive price are left out. Both ways of solving give the same fit.
     """
     segments = materialize(
         listings.where(F.col("price_clean") > 0)
@@ -38,24 +44,56 @@ def fit_segment_prices(listings: DataFrame) -> DataFrame:
     )
     room_types = number_rows(segments.select("room_type").distinct(), "room", ["room_type"])
     room_count = room_types.count()
-    if room_count > MAX_ROOM_TYPES:
-        raise ValueError(f"Found {room_count} room types; the model takes {MAX_ROOM_TYPES}.")
+    if room_count <= direct_up_to:
+        fitted = _fit_directly(segments, room_types, room_count)
+    else:
+        fitted = _fit_by_conjugate_gradients(segments)
+    prices = F.exp("log_price").alias("observed_price"), F.exp("fitted").alias("fitted_price")
+    return fitted.select(*FACTORS, "n", *prices)
+
+
+def _fit_directly(segments: DataFrame, room_types: DataFrame, room_count: int) -> DataFrame:
     terms = room_types.select("room_type", (F.col("room") + _SUPERHOST).cast("int").alias("room"))
     segments = lookup_join(segments, terms, ["room_type"])
-
     effects = F.lit(_solve(segments, room_count + 2).tolist())
     effect = effects[F.col("room")] + effects[_SUPERHOST] * F.col("is_superhost").cast("double")
     # A neighbourhood has at most two segments per room type, so this window is small.
     place = Window.partitionBy("neighbourhood")
     residual = F.sum(F.col("n") * (F.col("log_price") - effect)).over(place)
-    return segments.select(
-        "neighbourhood",
-        "room_type",
-        "is_superhost",
-        "n",
-        F.exp("log_price").alias("observed_price"),
-        F.exp(effect + residual / F.sum("n").over(place)).alias("fitted_price"),
-    )
+    return segments.withColumn("fitted", effect + residual / F.sum("n").over(place))
+
+
+def _fit_by_conjugate_gradients(segments: DataFrame) -> DataFrame:
+    """Move the ``fitted`` values along conjugate directions until every category's mean is met.
+
+    The effects themselves are never formed. A segment's ``pull`` is the sum of the mean residuals
+    of its three categories, and each step collects only a few sums.
+    """
+    n, pull, misfit, direction = map(F.col, ("n", "pull", "misfit", "direction"))
+    residual = F.col("log_price") - F.col("fitted")
+    categories = [F.array(F.lit(name), F.col(name).cast("string")) for name in FACTORS]
+    state, earlier_gain = segments.withColumns({"fitted": F.lit(0.0), "direction": F.lit(0.0)}), 0
+    while True:
+        means = measure(
+            state.withColumn("category", F.explode(F.array(*categories)))
+            .groupBy("category")
+            .agg((F.sum(n * residual) / F.sum(n)).alias("mean"))
+        )
+        state = state.withColumns({"pull": F.lit(0.0), "misfit": F.lit(0.0)})
+        for category in categories:
+            state = lookup_join(state.withColumn("category", category), means, ["category"])
+            pulled = {"pull": pull + F.col("mean"), "misfit": misfit + F.col("mean") ** 2}
+            state = state.withColumns(pulled).drop("category", "mean")
+        state = stage(state, "price-model")
+        products = (misfit, pull * pull, pull * direction, direction * direction)
+        totals = state.select(F.sqrt(F.max(misfit)), *(F.sum(n * product) for product in products))
+        worst, gain, pulls, mixed, directions = totals.first()
+        if worst < _CONVERGED:
+            return state
+        kept, earlier_gain = gain / earlier_gain if earlier_gain else 0.0, gain
+        step = gain / (pulls + 2 * kept * mixed + kept**2 * directions)
+        state = state.withColumn("direction", pull + kept * direction)
+        state = state.withColumn("fitted", F.col("fitted") + step * direction)
 
 
 def _solve(segments: DataFrame, size: int) -> np.ndarray:

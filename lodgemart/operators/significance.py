@@ -7,6 +7,7 @@ without variance, is null.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -66,7 +67,7 @@ def two_sample_report(counts: DataFrame, two_sided: bool) -> DataFrame:
     """Report one two-sample hypothesis in one row: both samples, the checks and the test."""
     samples, sums = run_together(
         counts.sparkSession,
-        lambda: materialize(describe_samples(counts)),
+        lambda: materialize(describe_samples(counts)).coalesce(1),
         lambda: rank_sums(counts, pooled(counts)),
     )
     figures = [
@@ -76,7 +77,7 @@ def two_sample_report(counts: DataFrame, two_sided: bool) -> DataFrame:
     ]
     described = with_normality(samples).groupBy(*HYPOTHESIS).agg(*figures)
     test = mann_whitney(sums, F.lit(two_sided)).drop("n")
-    return single_result(described.join(levene(samples), HYPOTHESIS).join(test, HYPOTHESIS))
+    return single_result(described, levene(samples), test)
 
 
 def many_sample_report(counts: DataFrame) -> DataFrame:
@@ -89,12 +90,13 @@ def many_sample_report(counts: DataFrame) -> DataFrame:
         lambda: rank_sums(counts, pool),
     )
     normality = with_normality(everything).select(*HYPOTHESIS, "k2", "k2_p")
-    report = normality.join(levene(samples), HYPOTHESIS).join(kruskal_wallis(sums), HYPOTHESIS)
-    return single_result(report.select("k", "n", *report.drop("k", "n").columns))
+    report = single_result(normality, levene(samples), kruskal_wallis(sums))
+    return report.select("k", "n", *report.drop("k", "n").columns)
 
 
-def single_result(report: DataFrame) -> DataFrame:
-    """Turn the report on one hypothesis into exactly one row; without data its counts are 0."""
+def single_result(*findings: DataFrame) -> DataFrame:
+    """Put the findings on one hypothesis into exactly one row; without data its counts are 0."""
+    report = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings)
     return report.agg(
         *[
             (sum_or_zero(name) if kind == "bigint" else F.max(name)).alias(name)

@@ -19,8 +19,16 @@ from lodgemart.operators.significance import Comparison
 from lodgemart.plans.dashboard.reports import approx_price_quartiles
 from lodgemart.plans.statistics import estimates, hypotheses
 from lodgemart.specifications import with_views
+from lodgemart.warehouse import LISTINGS, Warehouse
 from tests import brute_force
-from tests.support import assert_same_rows, raw_frame, sql_result, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    raw_frame,
+    sql_result,
+    tuples,
+    write_tables,
+)
 
 # For each two-sample test: whether it is two-sided, and SQL for "is first" and the value.
 TWO_SAMPLE_TESTS = {
@@ -250,3 +258,29 @@ def test_price_model_with_effects_that_cannot_be_told_apart(spark):
     listings = [dict(zip(names, map(str, row), strict=True)) for row in rows]
     raw = raw_frame(spark, "listings_detailed", listings)
     assert_same_rows(fit_segment_prices(clean_listings_detailed(raw)), least_squares(rows))
+
+
+def test_both_ways_of_fitting_prices_agree(spark, odd):
+    listings = Warehouse(spark, odd).table(LISTINGS)
+    assert_same_table(fit_segment_prices(listings, direct_up_to=0), fit_segment_prices(listings))
+
+
+def test_price_model_meets_every_geometric_mean_with_2000_room_types(spark):
+    listings = spark.range(8_000).selectExpr(
+        "string(pmod(hash(id), 5)) AS neighbourhood_cleansed",
+        "string(id % 2000) AS room_type",
+        "if(id % 3 = 0, 't', 'f') AS host_is_superhost",
+        "double(20 + pmod(hash(id, 1), 500)) AS price_clean",
+    )
+    fitted = fit_segment_prices(listings)
+    gap = F.sum(F.col("n") * F.log(F.col("fitted_price") / F.col("observed_price"))) / F.sum("n")
+    for factor, categories in {"neighbourhood": 5, "room_type": 2_000, "is_superhost": 2}.items():
+        gaps = [value for _, value in tuples(fitted.groupBy(factor).agg(gap))]
+        assert gaps == pytest.approx([0] * categories, abs=1e-9)
+
+
+def test_a_two_sample_test_takes_few_spark_jobs(spark, tiny):
+    spark.sparkContext.setJobGroup("two-sample", "Count the jobs of one test")
+    hypotheses.room_type_price_test(spark, tiny).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("two-sample")) <= 12

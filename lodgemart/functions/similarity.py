@@ -52,11 +52,41 @@ def could_score(names: Sequence[Column], signatures: Sequence[Column], threshold
     number are tried in turn: that of the signatures, which takes a few instructions, and the edit
     distance, which gives up once it has passed the allowance.
     """
-    (left, right), (one, other) = names, signatures
-    allowance = ((F.length(left) + F.length(right)) * (101.0 - threshold) / 100).cast("int")
+    left, right = names
+    edits = F.call_function("levenshtein", left, right, _allowance(names, threshold))
+    return signatures_allow(names, signatures, threshold) & ((left == right) | (edits >= 0))
+
+
+def signatures_allow(
+    names: Sequence[Column], signatures: Sequence[Column], threshold: int
+) -> Column:
+    """Apply only the first, cheaper test of ``could_score``."""
+    one, other = signatures
     flipped = F.bit_count(one[0].bitwiseXOR(other[0])) + F.bit_count(one[1].bitwiseXOR(other[1]))
-    close = (left == right) | (F.call_function("levenshtein", left, right, allowance) >= 0)
-    return (flipped <= allowance) & close
+    return flipped <= _allowance(names, threshold)
+
+
+def blocking_keys(name: Column, threshold: int) -> Column:
+    """Return numbers of which any two names that reach ``threshold`` have one in common.
+
+    They are hashes of the runs of ``q`` characters of the padded name. A character outside the
+    common subsequence spoils at most ``q - 1`` of that subsequence's runs, so a high score leaves
+    a known number of shared ones. One fewer than that can be left out: the last in an order that
+    is the same for all names, which puts the less telling runs at a name's ends last.
+    """
+    share = (threshold - 0.5) / 200
+    surviving = {q: (2 * q - 1) * share - (q - 1) for q in range(2, 6)}
+    q = max((q for q, rate in surviving.items() if rate >= 0), default=None)
+    if q is None:
+        return F.array(F.lit(0).cast("bigint"))
+    padding = "\0" * (q - 1)
+    padded = F.concat(F.lit(padding), name, F.lit(padding))
+    runs = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{q}}}))."), 1)
+    ranked = F.transform(
+        runs, lambda run: F.struct(run.contains("\0").alias("outer"), F.xxhash64(run).alias("key"))
+    )
+    shared = F.floor(F.length(name) * (surviving[q] / (1 - share))).cast("int") + (q - 1)
+    return F.array_distinct(F.slice(F.sort_array(ranked)["key"], 1, F.length(name) + q - shared))
 
 
 def common_subsequence_length(left: str, right: str) -> int:
@@ -71,6 +101,11 @@ def common_subsequence_length(left: str, right: str) -> int:
     return len(left) - unmatched.bit_count()
 
 
+def _allowance(names: Sequence[Column], threshold: int) -> Column:
+    left, right = names
+    return ((F.length(left) + F.length(right)) * (101.0 - threshold) / 100).cast("int")
+
+
 def _common_lengths(left: pa.Array, right: pa.Array) -> pa.Array:
     pairs = list(zip(left.to_pylist(), right.to_pylist(), strict=True))
     lengths = {pair: common_subsequence_length(*pair) for pair in set(pairs) if None not in pair}

@@ -84,7 +84,7 @@ def _split_crowds(points: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame |
     crowded = measure(homes.groupBy(*CELL).count().where(F.col("count") > limit).select(*CELL))
     if not crowded.rows:
         return points, None
-    crowd = lookup_join(homes, crowded.frame, CELL, "semi").drop(*CELL)
+    crowd = lookup_join(homes, crowded, CELL, "semi").select(*points.columns)
     orders = (F.col("point"), F.xxhash64("point"))
     sent = union_all(_first_per_cell(crowd, grid, order, SCOUTS_PER_CELL) for order in orders)
     rest = materialize(_without(crowd, sent))
@@ -92,7 +92,7 @@ def _split_crowds(points: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame |
 
 
 def _first_per_cell(points: DataFrame, grid: Grid, order: Column, count: int) -> DataFrame:
-    return first_rows(grid.homes(points), CELL, [order], count).drop(*CELL)
+    return first_rows(grid.homes(points), CELL, [order], count).select(*points.columns)
 
 
 def _without(points: DataFrame, others: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.operators.crowds import earliest_leaders, spanning_links
+from lodgemart.operators.families import with_families
 from lodgemart.operators.graph import connected_components
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.matching import DEFAULT_RULE, MatchRule, signed
@@ -36,7 +37,7 @@ def similar_name_pairs(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
         for side in (1, 2)
     ]
     first, second = F.least(*sides), F.greatest(*sides)
-    points = _numbered(signed(_candidates(listings)), "point")
+    points = with_families(_numbered(signed(_candidates(listings)), "point"), rule)
     return rule.alike(rule.grid.pairs(points)).select(
         first["id"].alias("id_1"),
         second["id"].alias("id_2"),
@@ -54,7 +55,7 @@ def fuzzy_duplicates(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Dat
     """
     rows = _numbered(_candidates(listings), "row")
     points = _points(rows)
-    claims = earliest_leaders(points, rule)
+    claims = earliest_leaders(with_families(points, rule), rule)
     leaders = points.select(
         F.col("point").alias("leader"), F.col("id").alias("id_1"), F.col("name").alias("name_1")
     )
@@ -84,7 +85,7 @@ def duplicate_clusters(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
     points = _points(rows)
     first_ids = points.where(F.col("copies") > 1).select(*_PLACE, F.col("id").alias("one"))
     copies = lookup_join(rows, first_ids, _PLACE).select("one", F.col("id").alias("other"))
-    links = copies.unionByName(spanning_links(points, rule))
+    links = copies.unionByName(spanning_links(with_families(points, rule), rule))
     members = connected_components(links.where(F.col("one") != F.col("other")))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")

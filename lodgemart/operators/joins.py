@@ -92,6 +92,8 @@ class HeavyKeys:
         return self._salted(partners, F.explode(F.sequence(F.lit(0), self._parts - 1)))
 
     def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+        if not self.count:
+            return frame.withColumn(SALT, F.lit(0))
         known = self._with_parts(frame, F.broadcast(self._heaviest))
         if self._heaviest is not self._all:
             unknown = known.where(F.isnull("_parts")).drop("_parts")

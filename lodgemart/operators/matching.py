@@ -2,10 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.functions.similarity import could_score, signature, similarity_score
+from lodgemart.functions.similarity import (
+    could_score,
+    signature,
+    signatures_allow,
+    similarity_score,
+)
 from lodgemart.operators.proximity import Grid
 
 
@@ -25,10 +30,13 @@ class MatchRule:
         """Return the map cells for this radius."""
         return Grid(self.radius)
 
+    def plausible(self, pairs: DataFrame) -> DataFrame:
+        """Keep the pairs of ``signed`` rows that their signatures alone do not rule out."""
+        return pairs.where(signatures_allow(_both("name"), _both("signature"), self.min_score))
+
     def alike(self, pairs: DataFrame) -> DataFrame:
         """Keep the pairs of ``signed`` rows whose names score high enough, with that score."""
-        names = F.col("name_1"), F.col("name_2")
-        signatures = F.col("signature_1"), F.col("signature_2")
+        names, signatures = _both("name"), _both("signature")
         return (
             pairs.where(could_score(names, signatures, self.min_score))
             .withColumn("similarity_score", similarity_score(*names))
@@ -42,3 +50,7 @@ DEFAULT_RULE = MatchRule()
 def signed(rows: DataFrame) -> DataFrame:
     """Add the ``signature`` of each name, which lets most unlike pairs be dismissed at a glance."""
     return rows.withColumn("signature", signature(F.col("name")))
+
+
+def _both(column: str) -> tuple[Column, Column]:
+    return F.col(f"{column}_1"), F.col(f"{column}_2")

@@ -3,6 +3,7 @@
 Two points are near if their latitudes and their longitudes each differ by less than a radius in
 degrees. The map is cut into square cells of twice that radius. A point lives in one cell and
 visits the four or so that its surroundings reach into, so no pair is met twice or missed.
+Points may have a ``family``. Each family then has a map of its own, and meets no other.
 """
 
 from dataclasses import dataclass
@@ -14,8 +15,9 @@ from lodgemart.functions.numeric import is_finite
 from lodgemart.operators.joins import SALT, HeavyKeys
 from lodgemart.settings import CROWDED_CELL, setting, task_count
 
-CELL = ["cell_row", "cell_column"]
-_AXES = dict(zip(CELL, ("latitude", "longitude"), strict=True))
+FAMILY = "family"
+_AXES = {"cell_row": "latitude", "cell_column": "longitude"}
+CELL = [*_AXES, FAMILY]
 
 # Visits reach slightly beyond the radius, so that floating-point error cannot hide a cell.
 _REACH = 1.001
@@ -34,7 +36,8 @@ class Grid:
 
     def homes(self, points: DataFrame) -> DataFrame:
         """Add the cell that each point lies in."""
-        return points.withColumns({cell: self._index(F.col(axis)) for cell, axis in _AXES.items()})
+        cells = {cell: self._index(F.col(axis)) for cell, axis in _AXES.items()}
+        return _with_family(points).withColumns(cells)
 
     def visits(self, points: DataFrame) -> DataFrame:
         """Repeat each point for every cell that may hold a point near it."""
@@ -42,7 +45,7 @@ class Grid:
         for cell, axis in _AXES.items():
             span = F.sequence(self._index(F.col(axis) - reach), self._index(F.col(axis) + reach))
             points = points.withColumn(cell, F.explode(span))
-        return points
+        return _with_family(points)
 
     def near(self, visitors: DataFrame, residents: DataFrame) -> DataFrame:
         """Pair each visitor with every resident near it. Their columns end in ``_1`` and ``_2``."""
@@ -78,3 +81,7 @@ def meet(visits: DataFrame, homes: DataFrame) -> DataFrame:
 def gap(axis: str) -> Column:
     """Return how far apart the two points of a pair are along one axis."""
     return F.abs(F.col(f"{axis}_1") - F.col(f"{axis}_2"))
+
+
+def _with_family(points: DataFrame) -> DataFrame:
+    return points if FAMILY in points.columns else points.withColumn(FAMILY, F.lit(0).cast("long"))

@@ -26,6 +26,14 @@ def test_lookup_join_equals_a_plain_null_safe_join(spark, each_strategy, how):
     assert_same_rows(joins.lookup_join(rows, lookup, ["key"], how), expected)
 
 
+def test_heavy_keys_beyond_the_broadcast_ones_are_split_too(spark):
+    rows = spark.range(1_000).selectExpr("id", "id % 10 AS key")
+    heavy = joins.HeavyKeys(rows, ["key"], 25, broadcast_keys=3)
+    parts = {(key, salt) for key in range(10) for salt in range(4)}
+    assert set(tuples(heavy.split(rows, F.xxhash64("id")).drop("id"))) == parts
+    assert_same_rows(heavy.copy(rows.select("key").distinct()), parts)
+
+
 def test_only_heavy_keys_are_split_and_only_their_partners_copied(spark):
     rows = spark.range(3000, numPartitions=20).selectExpr("least(id % 1500, 1000) AS key")
     heavy = joins.HeavyKeys(rows, ["key"], 250)

@@ -3,11 +3,16 @@
 import csv
 import math
 import random
+from itertools import combinations
+from string import ascii_lowercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from lodgemart import settings
-from lodgemart.operators import duplicates, quality
+from lodgemart.functions.similarity import blocking_keys, common_subsequence_length
+from lodgemart.operators import duplicates, families, quality
+from lodgemart.operators.matching import DEFAULT_RULE, signed
 from lodgemart.plans.quality import jobs
 from lodgemart.sources.stores import FolderStore
 from tests import brute_force
@@ -88,6 +93,52 @@ def test_two_crowds_that_came_after_their_neighbours(spark):
     assert_same_rows(clustered.groupBy("cluster_id").count(), [(20, 30_000), (21, 30_000)])
 
 
+def misspelt_names(chance, stems, letters=ascii_lowercase):
+    """Make up names, each with three spellings that are a few edits apart."""
+    for _ in range(stems):
+        name = chance.choices(letters, k=chance.randint(0, 24))
+        for _ in range(3):
+            for _ in range(chance.randint(0, 2)):
+                at, added = chance.randint(0, len(name)), chance.randint(0, 1)
+                name[at : at + chance.randint(0, 1)] = chance.choices(letters, k=added)
+            yield "".join(name)
+
+
+@pytest.mark.parametrize("threshold", [50, 70, 81, 85, 90, 100])
+def test_matching_names_share_a_blocking_key(spark, threshold):
+    rows = [{"name": name} for name in misspelt_names(random.Random(1), 120, "abcdef \n🏔\0")]
+    names = raw_frame(spark, "listings_detailed", rows)
+    keyed = tuples(names.select("name", blocking_keys(F.col("name"), threshold)))
+    for (one, keys), (other, other_keys) in combinations(keyed, 2):
+        if 200 * common_subsequence_length(one, other) >= (threshold - 0.5) * len(one + other):
+            assert set(keys) & set(other_keys)
+
+
+def test_a_packed_place_of_many_names_gives_the_same_answer(spark, configure, monkeypatch):
+    configure({settings.CROWDED_CELL: "10"})
+    monkeypatch.setattr(families, "SCOUT_NAMES", 5)
+    chance = random.Random(2)
+    names = [*misspelt_names(chance, 70), *(f"Resort unit {number}" for number in range(30))]
+    rows = [
+        listing(chance.randint(1, 900), name, chance.choice([0.0015, 0.0015, 0.0021, 0.003]))
+        for name in names
+    ]
+    check_against_brute_force(spark, rows)
+    pairs = combinations(brute_force.matchable(rows), 2)
+    expected = [(a[0], b[0], a[1], b[1]) for a, b in pairs if brute_force.rows_match(a, b)]
+    found = duplicates.similar_name_pairs(raw_frame(spark, "listings_detailed", rows))
+    assert_same_rows(found.drop("similarity_score"), expected)
+
+
+def test_few_of_the_different_names_at_one_address_meet(spark):
+    chance, count = random.Random(3), 30_000
+    rows = [listing(n, "".join(chance.choices(ascii_lowercase, k=14)), 46.5) for n in range(count)]
+    points = signed(raw_frame(spark, "listings_detailed", rows))
+    gathered, candidates = families.name_candidates(points, DEFAULT_RULE)
+    assert gathered.isEmpty()
+    assert candidates.count() < 0.02 * math.comb(count, 2)
+
+
 def test_pairs_at_the_edge_of_the_radius_and_of_the_number_line(spark):
     latitudes = [0.0, 0.001, -0.0009999, 0.002, 0.0019999]
     latitudes += [1e300, 1e300, math.inf, math.inf, math.nan]

@@ -191,6 +191,55 @@ def top_hosts(cohort: Cohort, count: int = 15, host: str = "host_name") -> DataF
     return first_rows(hosts, cohort.keys, [F.desc("num_listings"), host], count)
 
 
+def monthly_trends(
+    cohort: Cohort, calendar_fact: DataFrame, review_fact: DataFrame, scores: DataFrame
+) -> DataFrame:
+    """Set availability, demand, sentiment and the ratings behind it side by side, month by month.
+
+    As in the single trends, every listing row counts with every dated row of its listing.
+    """
+    month = F.trunc(dates.day_of(F.col("date_id")), "month").alias("period")
+    days = calendar_fact.select("listing_key", month, F.lit(1).alias("day"), "is_available")
+    reviews = review_fact.select("listing_key", month, F.lit(1).alias("review"))
+    scored = scores.withColumn("period", F.trunc("review_date", "month"))
+    facts = (
+        days.unionByName(reviews, allowMissingColumns=True)
+        .unionByName(scored, allowMissingColumns=True)
+        .groupBy("listing_key", "period")
+        .agg(
+            F.count("day").alias("days"),
+            F.count_if("is_available").alias("free"),
+            F.count("review").alias("reviews"),
+            F.count("sentiment_score").alias("scored"),
+            F.sum("sentiment_score").alias("score_sum"),
+            F.count("period").alias("dated"),
+        )
+        .where(F.col("dated") > 0)
+    )
+    listings = cohort.listings.groupBy(*cohort.keys, _listing_key()).agg(
+        F.count("*").alias("copies"),
+        F.count("review_scores_rating").alias("rated"),
+        F.sum("review_scores_rating").alias("rating_sum"),
+    )
+
+    def pairs(of_facts: str, of_listings: str = "copies") -> Column:
+        return F.sum(F.col(of_facts) * F.col(of_listings))
+
+    rating = F.try_divide(pairs("scored", "rating_sum"), pairs("scored", "rated"))
+    return (
+        facts.join(listings, "listing_key")
+        .groupBy(*cohort.keys, "period")
+        .agg(
+            pairs("days").alias("calendar_days"),
+            F.try_divide(pairs("free"), pairs("days")).alias("availability_rate"),
+            pairs("reviews").alias("review_count"),
+            pairs("scored").alias("scored_reviews"),
+            F.try_divide(pairs("score_sum"), pairs("scored")).alias("avg_sentiment"),
+            rating.alias("avg_rating"),
+        )
+    )
+
+
 def _monthly(cohort: Cohort, fact: DataFrame, **counts: Column) -> DataFrame:
     """Count, as ``n``, the pairs of a listing row and one of its dated fact rows in each month.
 

@@ -1,7 +1,7 @@
 """Dashboard selections: the values on offer, and the listings that each selection keeps.
 
-A selection has up to four lists of categories, a host type and three ranges. A list that is
-empty, or that holds every value on offer, restricts nothing and so lets missing categories
+A selection has up to four lists of categories, a host type and three ranges. A list without
+values, or with every value on offer, restricts nothing and so lets missing categories
 through. Range ends are included, and a listing without a value passes any range.
 """
 
@@ -20,6 +20,7 @@ from lodgemart.operators.cleaning import valid_listings
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import number_rows
 from lodgemart.schemas import SUPPORT_TABLES
+from lodgemart.sources.scratch import materialize, measure
 
 SELECTION_COLUMNS = SUPPORT_TABLES["dashboard_filters"]
 
@@ -40,6 +41,14 @@ FACETS = (REGION, NEIGHBOURHOOD, ROOM_TYPE, PROPERTY_TYPE)
 
 RANGES = {"price": "price_clean", "rating": "review_scores_rating", "accommodates": "accommodates"}
 
+# The scale on which each range is cut into ``_RANGE_BUCKETS`` buckets, one per unit from 0.
+_RANGE_SCALES: dict[str, Callable[[Column], Column]] = {
+    "price": lambda price: 2 * F.log2(F.greatest(price, F.lit(1.0))),
+    "rating": lambda rating: 6.0 * rating,
+    "accommodates": lambda guests: guests,
+}
+_RANGE_BUCKETS = 32
+
 # The host types that restrict a selection, with the superhost flag that each asks for.
 HOST_TYPES = {"Superhosts only": "t", "Non-superhosts only": "f"}
 
@@ -63,10 +72,14 @@ class Selection:
 
 @dataclass(frozen=True)
 class Cohort:
-    """The valid listings that a panel describes: one set, or one for each saved selection."""
+    """The valid listings that a panel describes: one set, or one for each saved selection.
+
+    Saved selections that amount to the same share one set, under the least of their ids.
+    ``aliases`` pairs that ``filter_id`` with each ``saved_id``.
+    """
 
     listings: DataFrame
-    filter_ids: DataFrame | None = None
+    aliases: DataFrame | None = None
 
     @classmethod
     def of(cls, listings: DataFrame, selection: Selection | None = None) -> "Cohort":
@@ -76,21 +89,33 @@ class Cohort:
 
     @classmethod
     def for_each(cls, listings: DataFrame, selections: DataFrame) -> "Cohort":
-        """Take the valid listings once for each saved selection that keeps them."""
-        matched = match_selections(valid_listings(listings), selections)
-        return cls(matched, selections.select("filter_id"))
+        """Take the valid listings once for each different selection that keeps them."""
+        valid = valid_listings(listings)
+        effective = materialize(_effective(valid, selections))
+        terms = effective.drop("filter_id").columns
+        different = measure(effective.groupBy(*terms).agg(F.min("filter_id").alias("filter_id")))
+        saved = lookup_join(effective.withColumnRenamed("filter_id", "saved_id"), different, terms)
+        aliases = materialize(saved.select("filter_id", "saved_id"))
+        return cls(_matches(valid, different.frame), aliases)
 
     @property
     def keys(self) -> list[str]:
         """Return the columns that tell the sets apart, which lead every panel."""
-        return [] if self.filter_ids is None else ["filter_id"]
+        return [] if self.aliases is None else ["filter_id"]
 
     def summarize(self, *aggregates: Column) -> DataFrame:
         """Aggregate each set to exactly one row; a selection that keeps nothing gets nulls."""
         summary = self.listings.groupBy(*self.keys).agg(*aggregates)
-        if self.filter_ids is None:
+        if self.aliases is None:
             return summary
-        return self.filter_ids.join(summary, "filter_id", "left")
+        sets = self.aliases.where(F.col("filter_id") == F.col("saved_id")).select("filter_id")
+        return sets.join(summary, "filter_id", "left")
+
+    def for_all_selections(self, panel: DataFrame) -> DataFrame:
+        """Repeat the rows of a finished panel for every saved selection that shares their set."""
+        return panel.join(self.aliases, "filter_id").select(
+            F.col("saved_id").alias("filter_id"), *panel.drop("filter_id").columns
+        )
 
 
 def filter_options(listings: DataFrame) -> DataFrame:
@@ -139,24 +164,8 @@ def cascading_options(listings: DataFrame, selections: DataFrame) -> DataFrame:
 
 
 def match_selections(listings: DataFrame, selections: DataFrame) -> DataFrame:
-    """Repeat each listing, with a ``filter_id``, for every saved selection that keeps it.
-
-    A selection is filed under the values of its narrowest list, and a listing looks up only its
-    own categories, so it is never tested against selections made for other places.
-    """
-    effective = _effective(listings, selections)
-    unlisted = F.array(_entry("", value=F.lit("")))
-
-    def filed_under(facet: Facet) -> Column:
-        return F.transform(facet.choice, lambda value: _entry(facet.name, value=value))
-
-    narrowest_first = (NEIGHBOURHOOD, REGION, PROPERTY_TYPE, ROOM_TYPE)
-    headings = F.coalesce(*map(filed_under, narrowest_first), unlisted)
-    filed = effective.select("*", F.inline(headings))
-    own = F.array(*[_entry(facet.name, value=F.col(facet.column)) for facet in FACETS])
-    asking = listings.select("*", F.inline(F.concat(own, unlisted)))
-    matched = lookup_join(asking, filed, ["facet", "value"]).where(_keeps(F.col))
-    return matched.select("filter_id", *listings.columns)
+    """Repeat each listing, with a ``filter_id``, for every saved selection that keeps it."""
+    return _matches(listings, _effective(listings, selections))
 
 
 def apply_selection(listings: DataFrame, selection: Selection) -> DataFrame:
@@ -167,8 +176,56 @@ def apply_selection(listings: DataFrame, selection: Selection) -> DataFrame:
     return listings.where(_keeps(lambda name: F.lit(terms[name]).cast(SELECTION_COLUMNS[name])))
 
 
+def _matches(listings: DataFrame, effective: DataFrame) -> DataFrame:
+    """Join listings to the effective selections that keep them.
+
+    A selection is filed under one of its conditions: the values of its narrowest list, else the
+    buckets of a range, else its host type. A listing looks up only its own values, so it meets
+    few selections that do not keep it. Only one that restricts nothing meets every listing.
+    """
+    narrowest_first = (NEIGHBOURHOOD, REGION, PROPERTY_TYPE, ROOM_TYPE)
+    wanted = {facet.name: F.col(facet.choice) for facet in narrowest_first}
+    own = {facet.name: F.col(facet.column) for facet in narrowest_first}
+    for label, column in RANGES.items():
+        wanted[label], own[label] = _buckets_in_range(label), _bucket(label, F.col(column))
+    flags = (F.when(F.col("host_type") == kind, F.lit([flag])) for kind, flag in HOST_TYPES.items())
+    wanted |= {"host": F.coalesce(*flags), "all": F.lit([""])}
+    own |= {"host": F.col("host_is_superhost"), "all": F.lit("")}
+
+    def filed_under(name: str) -> Column:
+        return F.transform(wanted[name], lambda value: _entry(name, value=value.cast("string")))
+
+    filed = measure(effective.select("*", F.inline(F.coalesce(*map(filed_under, wanted)))))
+    in_use = sorted(name for (name,) in filed.frame.select("facet").distinct().collect())
+    headings = (_entry(name, value=own[name].cast("string")) for name in in_use or ["all"])
+    asking = listings.select("*", F.inline(F.array(*headings)))
+    matched = lookup_join(asking, filed, ["facet", "value"]).where(_keeps(F.col))
+    return matched.select("filter_id", *listings.columns)
+
+
+def _bucket(label: str, value: Column) -> Column:
+    """Return a bucket number that never falls as the value rises; null for null."""
+    scaled = F.least(F.greatest(_RANGE_SCALES[label](value), F.lit(0)), F.lit(_RANGE_BUCKETS - 1))
+    return F.when(value.isNotNull(), scaled.cast("int"))
+
+
+def _buckets_in_range(label: str) -> Column:
+    """Return the buckets that a range reaches and that of missing values; null without limits."""
+    low, high = (_bucket(label, F.col(f"{label}_{end}")) for end in ("lo", "hi"))
+    reached = F.sequence(F.zeroifnull(low), F.coalesce(high, F.lit(_RANGE_BUCKETS - 1)))
+    return F.when(F.coalesce(low, high).isNotNull(), F.array_append(reached, None))
+
+
 def _effective(listings: DataFrame, selections: DataFrame) -> DataFrame:
-    """Reduce each list to its distinct values, or to null if it restricts nothing."""
+    """Spell each selection in one way: with sorted lists, and null for what restricts nothing."""
+    host_type = F.when(F.col("host_type").isin(*HOST_TYPES), F.col("host_type"))
+    limits = (f"{label}_{end}" for label in RANGES for end in ("lo", "hi"))
+    selections = selections.select(
+        "filter_id",
+        *(F.sort_array(_distinct_values(F.col(each.choice))).alias(each.choice) for each in FACETS),
+        host_type.alias("host_type"),
+        *(_limit(name).alias(name) for name in limits),
+    )
     chosen = selections.unpivot(
         "filter_id", [F.col(facet.choice).alias(facet.name) for facet in FACETS], "facet", "value"
     ).withColumn("value", F.explode("value"))
@@ -177,7 +234,7 @@ def _effective(listings: DataFrame, selections: DataFrame) -> DataFrame:
     lists = {
         facet.choice: F.when(
             (F.size(facet.choice) > 0) & F.array_contains("_partial", facet.name),
-            _distinct_values(F.col(facet.choice)),
+            F.col(facet.choice),
         )
         for facet in FACETS
     }
@@ -195,14 +252,14 @@ def _keeps(term: Callable[[str], Column]) -> Column:
         conditions.append(~asked | (F.col("host_is_superhost") == flag))
     for label, column in RANGES.items():
         value = F.col(column)
-        low, high = (_limit(term, f"{label}_{end}") for end in ("lo", "hi"))
+        low, high = (term(f"{label}_{end}") for end in ("lo", "hi"))
         conditions.append(value.isNull() | low.isNull() | (value >= low))
         conditions.append(value.isNull() | high.isNull() | (value <= high))
     return reduce(and_, conditions)
 
 
-def _limit(term: Callable[[str], Column], name: str) -> Column:
-    return without_nan(term(name)) if SELECTION_COLUMNS[name] == "double" else term(name)
+def _limit(name: str) -> Column:
+    return without_nan(F.col(name)) if SELECTION_COLUMNS[name] == "double" else F.col(name)
 
 
 def _entry(facet: str, **fields: Column) -> Column:

@@ -1,14 +1,22 @@
-WITH menus AS (
+WITH reduced AS (
+    SELECT * REPLACE (list_distinct(regions) AS regions,
+                      list_distinct(neighbourhoods) AS neighbourhoods,
+                      list_distinct(room_types) AS room_types,
+                      list_distinct(property_types) AS property_types)
+    FROM dashboard_filters
+), menus AS (
     SELECT filter_id,
-           list(value) FILTER (facet = 'region') AS all_regions,
-           list(value) FILTER (facet = 'neighbourhood') AS all_neighbourhoods,
-           list(value) FILTER (facet = 'room_type') AS all_room_types,
-           list(value) FILTER (facet = 'property_type') AS all_property_types
-    FROM offered_values
+           list_distinct(list(region)) AS all_regions,
+           list_distinct(list(neighbourhood) FILTER (
+               coalesce(len(regions), 0) = 0 OR list_contains(regions, region)
+           )) AS all_neighbourhoods,
+           list_distinct(list(room_type)) AS all_room_types,
+           list_distinct(list(property_type)) AS all_property_types
+    FROM valid_listings, reduced
     GROUP BY filter_id
 )
 SELECT filter_id, valid_listings.*
-FROM dashboard_filters
+FROM reduced
 LEFT JOIN menus USING (filter_id)
 JOIN valid_listings
   ON (coalesce(len(regions) = 0 OR list_has_all(regions, all_regions), true)

@@ -1,7 +1,6 @@
 """Precomputing the whole dashboard, so that a front end only reads small stored tables."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from lodgemart.warehouse import Warehouse
 # The listing columns that any panel reads.
 PANEL_COLUMNS = (
     "id",
+    "flag_invalid",
     "name",
     "host_name",
     "host_tenure_years",
@@ -52,13 +52,13 @@ LISTING_PANELS = (
 def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store all eighteen panels for every saved selection and return each one's headlines.
 
-    A panel is stored as ``panel_<name>``. Listings are matched to selections once, and each
-    panel then serves all selections together, so more selections mean no more passes over a fact.
+    A panel is stored as ``panel_<name>``. Each serves all selections together, so more selections
+    mean no more passes over a fact, and equal ones are computed once. A panel matches listings to
+    selections as it reads and aggregates them; the pairs are never stored.
     """
     warehouse = Warehouse(spark, folder, output)
-    listings = warehouse.listings(with_occupancy=True).select(*PANEL_COLUMNS)
+    listings = stage(warehouse.listings(with_occupancy=True).select(*PANEL_COLUMNS), "listings")
     cohort = Cohort.for_each(listings, warehouse.table("dashboard_filters"))
-    cohort = replace(cohort, listings=stage(cohort.listings, "cohort"))
     facts = {
         panels.availability_trend: [warehouse.calendar_days()],
         panels.recent_reviews: [warehouse.table("reviews_text")],
@@ -66,7 +66,8 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = Non
     }
 
     def store(panel: Callable[..., DataFrame]) -> None:
-        warehouse.store(f"panel_{panel.__name__}", panel(cohort, *facts.get(panel, [])))
+        rows = cohort.for_all_selections(panel(cohort, *facts.get(panel, [])))
+        warehouse.store(f"panel_{panel.__name__}", rows)
 
     run_each(spark, store, [*facts, *LISTING_PANELS])
     return _headlines(warehouse)

@@ -184,4 +184,7 @@ SELECTIONS = [
     {"property_types": ["chalet"], "host_type": "Superhosts only", "rating_lo": 4.0},
     {"accommodates_lo": 2, "accommodates_hi": 3, "rating_hi": 4.5},
     {"regions": ["Elsewhere"], "neighbourhoods": ["Orve"]},
+    {"regions": [None], "neighbourhoods": ["Orve"], "room_types": [None, None]},
+    {"price_lo": -1.0, "price_hi": 64.0},
+    {"host_type": "Superhosts only"},
 ]

@@ -1,6 +1,7 @@
 """Panels under selections: saved ones computed together, and a single one given directly."""
 
 import math
+import random
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,10 +11,10 @@ from lodgemart.operators import panels
 from lodgemart.operators.selections import Cohort, Selection
 from lodgemart.plans.dashboard.panels import room_type_mix
 from lodgemart.plans.dashboard.refresh import refresh_dashboard
-from lodgemart.specifications import statement, with_views
+from lodgemart.specifications import specifications, statement, with_views
 from lodgemart.warehouse import Warehouse
-from tests.odd_market import SELECTIONS
-from tests.support import assert_same_table, sql_result, tuples
+from tests.odd_market import SELECTIONS, odd_tables
+from tests.support import assert_same_table, sql_result, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -39,6 +40,24 @@ def test_every_stored_panel_under_every_selection(spark, odd, selected, tmp_path
             assert_same_table(rows, panel_over(odd, path.stem.removeprefix("panel_"), listings))
 
 
+def test_a_thousand_saved_selections(spark, tmp_path):
+    pick = random.Random(1).choice
+
+    def saved(number):
+        limits = {
+            "price_lo": pick([None, None, -5.0, 32.0, 45.25, 120.0]),
+            "price_hi": pick([None, None, 0.0, 64.0, 181.0, math.inf]),
+            "rating_lo": pick([None, None, 3.5, 4.5]),
+            "accommodates_hi": pick([None, None, 1, 3, 2**62]),
+            "host_type": pick([None, "All", "Superhosts only", "Non-superhosts only"]),
+        }
+        return {"filter_id": number, **limits, **pick([{}, pick(SELECTIONS)])}
+
+    folder = write_tables(tmp_path, **odd_tables() | {"dashboard_filters": map(saved, range(1000))})
+    expected = sql_result(folder, specifications()["refresh_dashboard"])
+    assert_same_table(refresh_dashboard(spark, folder), expected)
+
+
 @pytest.mark.parametrize("number", range(len(SELECTIONS)))
 def test_a_selection_given_directly(spark, odd, selected, number):
     mix = room_type_mix(spark, odd, Selection(**SELECTIONS[number]))

@@ -1,41 +1,23 @@
-"""Telling the newest loads from the history. Each distinct ``ingested_at`` is one load."""
+"""Telling the newest loads from the history, and checking loads against their ledger."""
 
 from datetime import UTC, datetime, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
+from lodgemart.functions.numeric import sum_or_zero
+from lodgemart.schemas import LINEAGE
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-class TimeSpan(NamedTuple):
-    """The first and the last of some times."""
-
-    first: datetime
-    last: datetime
-
-    def periods(self, count: int) -> list[tuple[datetime, datetime]]:
-        """Cover the span with at most ``count`` equal periods, each without its end."""
-        length = (self.last - self.first) // count + timedelta(microseconds=1)
-        starts = (self.first + length * number for number in range(count))
-        return [(start, start + length) for start in starts if start <= self.last]
-
-
-def time_span(table: DataFrame, column: str) -> TimeSpan | None:
-    """Return the span of a time column in UTC, or ``None`` if it has no values."""
-    ends = table.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    if ends[0] is None:
-        return None
-    return TimeSpan(*(EPOCH + timedelta(microseconds=end) for end in ends))
-
-
 def newest_day(*tables: DataFrame) -> datetime:
     """Return the start of the latest UTC day on which any of the tables was loaded."""
-    span = time_span(union_all(table.select("ingested_at") for table in tables), "ingested_at")
-    return EPOCH if span is None else span.last.replace(hour=0, minute=0, second=0, microsecond=0)
+    times = union_all(table.select("ingested_at") for table in tables)
+    (micros,) = times.agg(F.unix_micros(F.max("ingested_at"))).first()
+    last = EPOCH + timedelta(microseconds=micros or 0)
+    return last.replace(hour=0, minute=0, second=0, microsecond=0)
 
 
 def loaded_before(table: DataFrame, moment: datetime) -> DataFrame:
@@ -46,3 +28,25 @@ def loaded_before(table: DataFrame, moment: datetime) -> DataFrame:
 def loaded_since(table: DataFrame, moment: datetime) -> DataFrame:
     """Keep the rows loaded at or after a time, with the same skipping."""
     return table.where(F.col("ingested_at") >= moment)
+
+
+def reconcile(ledger: DataFrame, lineage: DataFrame, success: str) -> DataFrame:
+    """Compare, for each load, the rows of its successful ledger entries with its stored rows.
+
+    Both sides go through one aggregation, so loads that only one of them knows are kept.
+    """
+    load, succeeded = ["target_table", *LINEAGE], F.col("succeeded")
+    entries = ledger.withColumn("succeeded", F.col("status").eqNullSafe(success))
+    stored = lineage.groupBy(*load).agg(F.count("*").alias("stored"))
+    return (
+        entries.unionByName(stored, allowMissingColumns=True)
+        .groupBy(*load)
+        .agg(
+            F.count_if(succeeded).alias("successes"),
+            F.count_if(~succeeded).alias("other_entries"),
+            sum_or_zero(F.when(succeeded, F.col("row_count"))).alias("ledger_rows"),
+            sum_or_zero("stored").alias("stored_rows"),
+        )
+        .withColumn("difference", F.col("stored_rows") - F.col("ledger_rows"))
+        .withColumn("status", F.when(F.col("difference") == 0, "OK").otherwise("MISMATCH"))
+    )

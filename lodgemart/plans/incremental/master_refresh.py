@@ -5,43 +5,44 @@ listing id stands in for all its history. Ids that have no listing row yet are k
 their figures when the listing arrives.
 """
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table, union_all
-from lodgemart.operators import master
+from lodgemart.operators import cleaning, master
 from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.loads import loaded_before, loaded_since, newest_day
 from lodgemart.plans.marts.jobs import ACTIVITY_COLUMNS, master_gaps
-from lodgemart.schemas import ddl
-from lodgemart.sources.paths import committing_writer, last_committed
-from lodgemart.sources.scratch import measure
-from lodgemart.warehouse import CALENDAR, LISTINGS, REVIEWS, Warehouse
-
-ACTIVITY = "listing_activity"
-APPLIED_LOADS = "master_applied_loads"
-LOAD_COLUMNS = {"source_table": "string", "city": "string", "ingested_at": "timestamp"}
+from lodgemart.schemas import LINEAGE, ddl
+from lodgemart.session import run_together
+from lodgemart.sources import paths
+from lodgemart.sources.scratch import materialize, measure
+from lodgemart.warehouse import LISTINGS, Warehouse
+
+STATE = "master_state"
+FACTS = ("reviews_detailed", "calendar")
+LOAD = ["source_table", *LINEAGE]
+LOAD_COLUMNS = {"source_table": "string", **LINEAGE, "rows": "bigint"}
+
 _VERSION = "version"
 
 
 def refresh_master_incrementally(
-    spark: SparkSession, folder: str, output: str | None = None, since: datetime | None = None
+    spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Bring the listing master up to date with the loads that it has not seen yet.
 
     The first run stores the master as of the day before the newest loads and then applies those.
-    Later runs look only past the last applied load; give ``since`` to look further back for loads
-    that arrived out of order.
+    Later runs read the files that have been added since, whatever times their rows carry.
     """
     warehouse = Warehouse(spark, folder, output)
-    tables = [warehouse.derive(name) for name in (LISTINGS, REVIEWS, CALENDAR)]
     state = MasterState(warehouse)
     if state.version() is None:
-        day = newest_day(*tables)
-        state.apply(*[loaded_before(table, day) for table in tables])
-    state.apply(*tables, since=since)
+        state.apply(before=newest_day(*map(warehouse.table, ("listings_detailed", *FACTS))))
+    state.apply()
     return warehouse.table("listings_master").select(
         "id",
         "neighbourhood_cleansed",
@@ -53,70 +54,101 @@ def refresh_master_incrementally(
 
 
 class MasterState:
-    """The running figures behind a master, and the record of the loads that went into them.
+    """The running figures behind a master, and the record of the files and loads behind those.
 
-    Both are written under one version number, the record last. A version without its record is
-    ignored, so a load counts exactly once wherever a run stops.
+    All are written under one version number, which counts only once it is marked as complete. So
+    a load counts exactly once wherever a run stops.
     """
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
         self._spark = warehouse.spark
+        self._root = warehouse.output.path(STATE)
 
     def version(self) -> int | None:
         """Return the latest complete version, if there is one."""
-        return last_committed(self._spark, self._warehouse.output.path(APPLIED_LOADS), _VERSION)
+        return paths.last_committed(self._spark, self._root, _VERSION)
 
     def applied_loads(self) -> DataFrame:
-        """Return the calendar and review loads that the running figures include."""
+        """Return the calendar and review loads that the figures include, with their ``rows``."""
         if (version := self.version()) is None:
             return small_table(self._spark, [], LOAD_COLUMNS)
-        reader = self._spark.read.schema(ddl(LOAD_COLUMNS))
-        return reader.parquet(self._path(APPLIED_LOADS, version))
-
-    def apply(
-        self,
-        listings: DataFrame,
-        reviews: DataFrame,
-        calendar: DataFrame,
-        since: datetime | None = None,
-    ) -> None:
-        """Add the new loads of the clean facts to the figures, and store the master from them."""
-        version, applied = self.version(), self.applied_loads()
-        facts = _past_last_load({REVIEWS: reviews, CALENDAR: calendar}, applied, since)
-        offered = union_all(fact.select(*LOAD_COLUMNS) for fact in facts.values()).distinct()
-        load = list(LOAD_COLUMNS)
-        new = measure(offered.join(applied, load, "anti"))
-        if new.rows or version is None:
-            fresh = [lookup_join(fact, new.frame, load, "semi") for fact in facts.values()]
-            activity = master.listing_activity(*fresh)
-            if version is not None:
-                activity = master.add_up_activity(activity.unionByName(self._activity(version)))
-            version = (version or 0) + 1
-            committing_writer(activity).parquet(self._path(ACTIVITY, version))
-            record = applied.unionByName(new.frame)
-            committing_writer(record).parquet(self._path(APPLIED_LOADS, version))
-        enriched = master.enrich_listings(listings, self._activity(version))
-        self._warehouse.store("listings_master", enriched, **master_gaps())
-
-    def _activity(self, version: int) -> DataFrame:
-        return self._spark.read.parquet(self._path(ACTIVITY, version))
-
-    def _path(self, table: str, version: int) -> str:
-        return f"{self._warehouse.output.path(table)}/{_VERSION}={version}"
-
-
-def _past_last_load(
-    facts: dict[str, DataFrame], applied: DataFrame, since: datetime | None
-) -> dict[str, DataFrame]:
-    """Narrow each fact, in its scan, to the rows that may be new, and label them with its name."""
-    last_load = F.unix_micros(F.max("ingested_at"))
-    latest = dict(applied.groupBy("source_table").agg(last_load).collect())
-    narrowed = {}
-    for name, fact in facts.items():
-        if since is not None:
-            fact = loaded_since(fact, since)
-        elif name in latest:
-            fact = fact.where(F.col("ingested_at") > F.timestamp_micros(F.lit(latest[name])))
-        narrowed[name] = fact.withColumn("source_table", F.lit(name))
-    return narrowed
+        return self._spark.read.schema(ddl(LOAD_COLUMNS)).parquet(self._path(version, "loads"))
+
+    def apply(self, before: datetime | None = None) -> None:
+        """Add the fact rows that are new to the figures, and store the master from them.
+
+        With ``before``, the figures are instead started anew from the rows loaded before then.
+        """
+        parts = {name: self._warehouse.raw.parts(name) for name in FACTS}
+        record = {"parts": parts, "before": before and before.isoformat()}
+        if record != (earlier := self._record()):
+            new = None if before or not earlier else self._new_rows(parts, earlier)
+            self._add_version(new or self._rows(parts, before), record, keep=new is not None)
+        enriched = master.enrich_listings(self._warehouse.derive(LISTINGS), self._activity())
+        if before is None:
+            self._warehouse.store("listings_master", enriched, **master_gaps())
+        else:
+            self._warehouse.output.write("listings_master", enriched)
+
+    def _rows(self, parts: dict, before: datetime | None = None) -> dict[str, DataFrame]:
+        facts = {name: self._warehouse.raw.read_parts(name, parts[name]) for name in FACTS}
+        return {name: loaded_before(facts[name], before) for name in FACTS} if before else facts
+
+    def _new_rows(self, parts: dict, earlier: dict) -> dict[str, DataFrame] | None:
+        """Return the rows that the figures lack, or ``None`` if they include some that changed."""
+        seen = earlier["parts"]
+        if not all(seen[name].items() <= parts[name].items() for name in FACTS):
+            return self._unknown_loads(self._rows(parts))
+        added = self._rows({name: parts[name].keys() - seen[name].keys() for name in FACTS})
+        if earlier["before"] is None:
+            return added
+        rest, moment = self._rows(seen), datetime.fromisoformat(earlier["before"])
+        return {name: added[name].union(loaded_since(rest[name], moment)) for name in FACTS}
+
+    def _unknown_loads(self, facts: dict[str, DataFrame]) -> dict[str, DataFrame] | None:
+        """Tell the loads apart by their lineage, after files have been rewritten or expired."""
+        applied = self.applied_loads().withColumnRenamed("rows", "applied")
+        loads = materialize(_count_loads(facts).join(applied, LOAD, "left"))
+        if not loads.where(F.col("rows") != F.col("applied")).isEmpty():
+            return None
+        unknown = measure(loads.where(F.isnull("applied")).select(*LOAD))
+        return {name: lookup_join(_labelled(facts, name), unknown, LOAD, "semi") for name in FACTS}
+
+    def _add_version(self, facts: dict[str, DataFrame], record: dict, keep: bool) -> None:
+        """Store the figures of the given rows, plus the present ones if those are to be kept."""
+        reviews, calendar = (facts[name] for name in FACTS)
+        clean = cleaning.clean_reviews(reviews), cleaning.clean_calendar(calendar)
+        activity, loads = master.listing_activity(*clean), _count_loads(facts)
+        if keep:
+            activity = master.add_up_activity(activity.unionByName(self._activity()))
+            loads = loads.unionByName(self.applied_loads())
+            loads = loads.groupBy(*LOAD).agg(F.sum("rows").alias("rows"))
+        version = (self.version() or 0) + 1
+        run_together(
+            self._spark,
+            lambda: paths.committing_writer(activity).parquet(self._path(version, "activity")),
+            lambda: paths.committing_writer(loads).parquet(self._path(version, "loads")),
+        )
+        paths.write_lines(self._spark, self._path(version, "files.json"), [json.dumps(record)])
+        paths.mark_committed(self._spark, self._path(version))
+
+    def _record(self) -> dict | None:
+        if (version := self.version()) is None:
+            return None
+        return json.loads(*paths.read_lines(self._spark, self._path(version, "files.json")))
+
+    def _activity(self) -> DataFrame:
+        return self._spark.read.parquet(self._path(self.version(), "activity"))
+
+    def _path(self, version: int, name: str = "") -> str:
+        return f"{self._root}/{_VERSION}={version}/{name}"
+
+
+def _labelled(facts: dict[str, DataFrame], name: str) -> DataFrame:
+    return facts[name].withColumn("source_table", F.lit(name))
+
+
+def _count_loads(facts: dict[str, DataFrame]) -> DataFrame:
+    lineage = union_all(_labelled(facts, name).select(*LOAD) for name in facts)
+    return lineage.groupBy(*LOAD).agg(F.count("*").alias("rows"))

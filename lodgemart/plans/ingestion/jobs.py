@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
 from lodgemart.functions.text import json_text
+from lodgemart.operators import loads
 from lodgemart.plans.cleaning.jobs import store_clean_layer
 from lodgemart.plans.marts.jobs import audit_star, store_marts
 from lodgemart.plans.profiling.jobs import write_profile_report
@@ -68,7 +69,7 @@ def build_warehouse(spark: SparkSession, source: str, output: str | None = None)
     def store_derived_tables(warehouse: Warehouse) -> None:
         store_clean_layer(warehouse)
         store_marts(warehouse)
-        if warehouse.is_stored("reviews_text"):
+        if warehouse.output.has("reviews_text"):
             warehouse.store("reviews_text")
         audit_star(warehouse)
 
@@ -99,21 +100,36 @@ def ingest_resume_after_stop(
     output = output or scratch_folder(spark, "warehouse")
     store_rows(find_files(spark, source), RawLayer(spark, output))
     _ingest(spark, source, output)
-    return reconcile_ledger(spark, output)
+    reconciled = reconcile_ledger(spark, output)
+    totals = reconciled.groupBy("city", "target_table").agg(
+        F.sum("successes").alias("loads"),
+        F.sum("ledger_rows").alias("ledger_rows"),
+        F.sum("stored_rows").alias("stored_rows"),
+    )
+    return totals.where(F.col("loads") > 0)
+
+
+def report_unloaded_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load the archived deliveries, and tell which files the load left out and why.
+
+    The ``reason`` is ``unknown_name``, ``failed``, or ``unchanged`` if the same name and content
+    were loaded before; ``loaded_city`` and ``loaded_at`` then name that delivery.
+    """
+    return _ingest(spark, _unpacked(spark, folder), output).unloaded()
 
 
 def reconcile_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Set the rows that a warehouse's ledger promises beside those stored, by city and table."""
-    raw = RawLayer(spark, folder)
-    keys = ["city", "target_table"]
-    promised = (
-        raw.ledger()
-        .where(F.col("status") == SUCCESS)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("loads"), F.sum("row_count").alias("ledger_rows"))
-    )
-    found = raw.lineage().groupBy(*keys).agg(F.count("*").alias("stored_rows"))
-    return promised.join(found, keys, "left").fillna({"stored_rows": 0})
+    """Set the rows that a warehouse's ledger promises beside those stored, load by load.
+
+    A load is a raw table with a city, a file name and an instant, and is listed if the ledger or
+    the table knows it. The ledger is the loader's own or, for a warehouse that was filled by
+    other means, its ``load_ledger`` table. Nothing is changed, and a mismatch stops nothing.
+    """
+    warehouse = Warehouse(spark, folder)
+    ledger = warehouse.raw.ledger()
+    if warehouse.raw.next_batch() == 1 and warehouse.raw.parts("load_ledger"):
+        ledger = warehouse.table("load_ledger")
+    return loads.reconcile(ledger, warehouse.raw.lineage(), SUCCESS)
 
 
 def load_review_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

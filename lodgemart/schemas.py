@@ -91,6 +91,16 @@ SUPPORT_TABLES = {
         "file_path": "string",
         "file_bytes": "binary",
     },
+    "load_ledger": {
+        "id": "bigint",
+        "city": "string",
+        "source_file": "string",
+        "file_hash": "string",
+        "target_table": "string",
+        "row_count": "bigint",
+        "status": "string",
+        "ingested_at": "timestamp",
+    },
     "review_labels": {"review_id": "bigint", "stars": "int", "holdout": "boolean"},
     "sentiment_weights": {"token": "string", **{f"weight_{star}": "int" for star in range(1, 6)}},
     "dashboard_filters": {

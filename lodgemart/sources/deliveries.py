@@ -73,16 +73,25 @@ def route(files: DataFrame) -> DataFrame:
     return files.withColumn("target_table", F.try_element_at(routes, F.col("source_file")))
 
 
-def fingerprint(files: DataFrame) -> DataFrame:
-    """Fill in ``file_hash``, the MD5 of a file's stored bytes, wherever it is not yet known."""
-    return visit_rows(spread_files(files), _hashed, {**dict(files.dtypes), "file_hash": "string"})
+def fingerprint(files: DataFrame, only: str | None = None) -> DataFrame:
+    """Fill in ``file_hash``, the MD5 of a file's stored bytes, wherever it is not yet known.
 
+    ``only`` names a column that must be true for that.
+    """
+
+    def hashed(file: dict) -> Iterator[dict]:
+        needed = not file.get("file_hash") and (only is None or file[only])
+        yield {**file, "file_hash": _md5(file["path"])} if needed else file
+
+    return visit_rows(spread_files(files), hashed, {**dict(files.dtypes), "file_hash": "string"})
 
-def unpack_archive(archive: DataFrame, source: str) -> DataFrame:
+
+def unpack_archive(archive: DataFrame, source: str, apart: bool = False) -> DataFrame:
     """Lay a table of archived files out as delivery folders, and list them like ``find_files``.
 
     The table has ``city``, ``delivered_at``, ``file_path`` and ``file_bytes``. A path that would
-    lead out of its delivery's folder is not written.
+    lead out of its delivery's folder is not written. With ``apart``, each content gets a source
+    folder of its own below ``source``, so that files alike in city, time and path all survive.
     """
     root = qualified(archive.sparkSession, source)
     create_folder(archive.sparkSession, root)
@@ -92,7 +101,8 @@ def unpack_archive(archive: DataFrame, source: str) -> DataFrame:
         if {"", ".", ".."} & set(name.split("/")):
             return
         moment = _in_utc(file["delivered_at"]).strftime("%Y%m%dT%H%M%S.%fZ")
-        path = f"{root}/city={quote(file['city'], safe='')}/delivered_at={moment}/{name}"
+        top = f"{root}/{hashlib.sha256(content).hexdigest()}" if apart else root
+        path = f"{top}/city={quote(file['city'], safe='')}/delivered_at={moment}/{name}"
         write_file(path, content)
         if "/" not in name:
             yield _listed(file, path, file_info(path))
@@ -130,10 +140,6 @@ def _listed(delivery: dict, path: str, file: FileInfo) -> dict:
     }
 
 
-def _hashed(file: dict) -> Iterator[dict]:
-    yield {**file, "file_hash": file.get("file_hash") or _md5(file["path"])}
-
-
 def _md5(path: str) -> str:
     with open_file(path) as stream:
         return hashlib.file_digest(stream, lambda: hashlib.md5(usedforsecurity=False)).hexdigest()

@@ -1,45 +1,56 @@
 """Reading CSV, gzip CSV and GeoJSON exports into raw rows.
 
-A file is loaded whole or not at all, so it is read twice: ``inspect_files`` finds out whether it
-is sound, and ``read_files`` takes the rows of those that are. Tasks only cut a file into text
-fields, as a stream; missing values and types are left to Spark.
+A file is loaded whole or not at all, and Spark's readers cannot tell whether one is sound. So
+``prepare_files`` streams each file's bytes once, to hash and check them and to lay them out as
+unpacked parts of bounded size. ``read_prepared`` then parses the parts with Spark's own readers.
 """
 
-import csv
 import gzip
-import io
+import hashlib
 import json
+import uuid
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from itertools import batched, chain
+from functools import partial
 from typing import BinaryIO
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.frames import arrow_schema
+from lodgemart.frames import union_all
 from lodgemart.functions.parsing import parse_integer, parse_number
+from lodgemart.functions.text import json_text
+from lodgemart.operators.joins import lookup_join
 from lodgemart.schemas import EXPORTS, LINEAGE, RAW_TABLES, ddl, quoted
-from lodgemart.sources.raw import BATCH
-from lodgemart.sources.task_files import open_file, spread_files, visit_rows
+from lodgemart.session import run_each
+from lodgemart.settings import FILE_PART_BYTES, setting
+from lodgemart.sources.raw import BATCH, CONTENT_HASH
+from lodgemart.sources.scratch import Measured
+from lodgemart.sources.splitting import BrokenExport, Part, csv_parts
+from lodgemart.sources.task_files import (
+    open_file,
+    rename_file,
+    spread_files,
+    visit_rows,
+    write_file,
+)
 
 # Field contents that mean "no value".
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-# Only an unclosed quote makes a field this long; the limit stops it from filling the memory.
-LONGEST_FIELD = 1 << 28
-_RECORDS_PER_BATCH = 4_096
-
 # Its fields are JSON texts, in which ``null`` is a value and not a missing mark.
 _BOUNDARIES = "neighbourhoods_geo"
 
-
-class BrokenExport(ValueError):
-    """The content of a file is not a complete export."""
-
+_PART_DIALECT = {
+    "multiLine": True,
+    "lineSep": "\n",
+    "escape": '"',
+    # Left unset, this makes the parser drop NUL characters from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "inputBufferSize": 65_536,
+}
 
 # Faults of the content. Storage errors are not among them: those fail the task, which is retried.
 CONTENT_ERRORS = (
@@ -47,38 +58,42 @@ CONTENT_ERRORS = (
     UnicodeDecodeError,
     json.JSONDecodeError,
     RecursionError,
-    csv.Error,
     gzip.BadGzipFile,
     zlib.error,
     EOFError,
 )
 
 
-def inspect_files(files: DataFrame) -> DataFrame:
-    """Add each routed file's ``row_count`` and stored ``columns``, or its ``failure``."""
-    added = {"row_count": "bigint", "columns": "array<string>", "failure": "string"}
-    return visit_rows(spread_files(files), _inspected, {**dict(files.dtypes), **added})
+def prepare_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add each ``wanted`` file's ``file_hash``, ``row_count``, and ``columns`` or ``failure``.
 
+    A sound file's parts are left as ``<folder>/<table>/<fields>/<hash>-<number>``, so copies of a
+    content share them. Until the file has proved sound they have names that readers pass over.
+    """
+    part_bytes = setting(files.sparkSession, FILE_PART_BYTES)
 
-def read_files(files: DataFrame, table: str, extra_columns: Sequence[str] = ()) -> DataFrame:
-    """Read sound files of one raw table by header name, typed and stamped with their lineage.
+    def prepare(file: dict) -> Iterator[dict]:
+        yield {**file, **_prepared(file, folder, part_bytes)} if file["wanted"] else file
 
-    Declared columns that a file lacks are null. ``extra_columns`` are kept as text.
-    """
-    kinds = {**EXPORTS[table], **dict.fromkeys(extra_columns, "string")}
-    columns = {**dict.fromkeys(kinds, "string"), **LINEAGE}
-    schema = arrow_schema(columns)
+    added = {"row_count": "bigint", "columns": "array<string>", "failure": "string"}
+    return visit_rows(spread_files(files), prepare, {**dict(files.dtypes), **added})
 
-    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                yield from _text_batches(file, table, schema)
 
-    stamped = spread_files(files).withColumnRenamed("delivered_at", "ingested_at")
-    fields = stamped.select("path", *LINEAGE).mapInArrow(read_all, ddl(columns))
-    if table == _BOUNDARIES:
-        return fields
-    return fields.select(*[_typed(name, kind) for name, kind in kinds.items()], *LINEAGE)
+def read_prepared(files: Measured, folder: str) -> dict[str, DataFrame]:
+    """Read sound files, one for each content, into typed rows with their lineage, by raw table.
+
+    Columns are matched by header name. Declared ones that a file lacks are null, and others are
+    kept as text.
+    """
+    layouts = (
+        files.frame.where(F.col("row_count") > 0)
+        .withColumn("name", F.explode("columns"))
+        .groupBy("target_table")
+        .agg(F.collect_set(F.size("columns")), F.collect_set("name"))
+        .collect()
+    )
+    tables = run_each(files.frame.sparkSession, lambda at: _table(files, folder, *at), layouts)
+    return {layout.target_table: table for layout, table in zip(layouts, tables, strict=True)}
 
 
 def stored_names(header: Sequence[str], table: str) -> list[str]:
@@ -87,7 +102,7 @@ def stored_names(header: Sequence[str], table: str) -> list[str]:
     Undeclared fields are lower-cased, because Spark ignores case in column names, and get their
     position as a suffix if they are unnamed or would clash with another column.
     """
-    taken = {"", BATCH, *RAW_TABLES[table]}
+    taken = {"", BATCH, CONTENT_HASH, *RAW_TABLES[table]}
     names: list[str] = []
     for position, field in enumerate(header, start=1):
         name = field
@@ -100,17 +115,118 @@ def stored_names(header: Sequence[str], table: str) -> list[str]:
     return names
 
 
+class _Hashing:
+    """A stream that keeps the MD5 of all that has been read from it."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._digest = stream, hashlib.md5(usedforsecurity=False)
+
+    def read(self, size: int | None = None) -> bytes:
+        data = self._stream.read(size)
+        self._digest.update(data)
+        return data
+
+    def finish(self) -> str:
+        """Read what is left, and return the hash of the whole."""
+        while self.read(1 << 20):
+            pass
+        return self._digest.hexdigest()
+
+
+def _prepared(file: dict, folder: str, part_bytes: int) -> dict:
+    path, table = file["path"], file["target_table"]
+    drafts, records = [], 0
+    with open_file(path) as stream:
+        stored = _Hashing(stream)
+        try:
+            for part in _parts(stored, path, part_bytes):
+                if part.records:
+                    drafts.append(f"{folder}/{table}/{len(part.header)}/_{uuid.uuid4().hex}")
+                    write_file(drafts[-1], part.content)
+                    records += part.records
+        except CONTENT_ERRORS as error:
+            failure = f"{type(error).__name__}: {error}"
+            return {"file_hash": stored.finish(), "row_count": 0, "failure": failure}
+        digest = stored.finish()
+    for number, draft in enumerate(drafts):
+        rename_file(draft, f"{digest}-{number}")
+    return {"file_hash": digest, "row_count": records, "columns": stored_names(part.header, table)}
+
+
+def _parts(stored: BinaryIO, path: str, part_bytes: int) -> Iterator[Part]:
+    if path.endswith(".geojson"):
+        content = stored.read().removeprefix(BOM_UTF8)
+        return iter([Part(list(EXPORTS[_BOUNDARIES]), content, _count_features(content))])
+    return csv_parts(_unpacked(stored, path), part_bytes, partial(_reopened, path))
+
+
+def _unpacked(stored: BinaryIO, path: str) -> BinaryIO:
+    # Python's gzip, unlike Arrow's, tells broken content from a failing file system.
+    return gzip.GzipFile(fileobj=stored, mode="rb") if path.endswith(".gz") else stored
+
+
 @contextmanager
-def open_export(path: str) -> Iterator[BinaryIO]:
-    """Open a delivered file, or a part of one, as a stream of its decompressed bytes."""
-    with open_file(path, "zstd" if path.endswith(".zst") else None) as stream:
-        # Python's gzip, unlike Arrow's, tells broken content from a failing file system.
-        yield gzip.open(stream) if path.endswith(".gz") else stream
+def _reopened(path: str) -> Iterator[BinaryIO]:
+    with open_file(path) as stream:
+        yield _unpacked(stream, path)
+
+
+def _count_features(content: bytes) -> int:
+    """Check JSON without building it: each object shrinks to its number of features at once."""
+
+    def refuse(constant: str) -> None:
+        raise BrokenExport(f"{constant} is not JSON")
+
+    def shrink(members: dict) -> tuple[int]:
+        features = members.get("features")
+        return (len(features) if isinstance(features, list) else 0,)
+
+    hooks = {"parse_constant": refuse, "object_hook": shrink}
+    document = json.loads(content.decode(), parse_float=bool, parse_int=bool, **hooks)
+    return document[0] if isinstance(document, tuple) else 0
+
+
+def _table(
+    files: Measured, folder: str, table: str, widths: Sequence[int], names: Sequence[str]
+) -> DataFrame:
+    """Parse one table's parts by position, and look up which field is which in each file."""
+    spark, declared = files.frame.sparkSession, EXPORTS[table]
+    kinds = {**declared, **dict.fromkeys(sorted(set(names) - set(declared)), "string")}
+    content = F.substring_index("_metadata.file_name", "-", 1).alias(CONTENT_HASH)
+
+    def scan(width: int) -> DataFrame:
+        path = f"{folder}/{table}/{width}"
+        if table == _BOUNDARIES:
+            reader = spark.read.schema("features array<string>").option("encoding", "UTF-8")
+            features = reader.json(path, multiLine=True).select(content, F.explode("features"))
+            members = F.array(*(_member(F.col("col"), name) for name in declared))
+            return features.select(CONTENT_HASH, members.alias("fields"))
+        reader = spark.read.schema(ddl({f"field_{place}": "string" for place in range(width)}))
+        records = reader.options(**_PART_DIALECT, maxColumns=width + 1).csv(path)
+        return records.select(content, F.expr("array(*)").alias("fields"))
+
+    places = F.transform(F.lit(list(kinds)), lambda name: F.array_position("columns", name) - 1)
+    own = files.frame.where(F.col("target_table") == table).select(
+        F.col("file_hash").alias(CONTENT_HASH),
+        places.cast("array<int>").alias("places"),
+        "city",
+        "source_file",
+        F.col("delivered_at").alias("ingested_at"),
+    )
+    rows = lookup_join(union_all(map(scan, widths)), files._replace(frame=own), [CONTENT_HASH])
+    picks = (f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(kinds))
+    texts = rows.selectExpr(*picks, *LINEAGE, CONTENT_HASH)
+    if table == _BOUNDARIES:
+        return texts
+    return texts.select(*(_typed(*column) for column in kinds.items()), *LINEAGE, CONTENT_HASH)
 
 
-def describe_fault(error: Exception) -> str:
-    """Word a content error for the ledger."""
-    return f"{type(error).__name__}: {error}"
+def _member(feature: Column, name: str) -> Column:
+    """Return a feature's member as JSON text, or ``{}`` if it has none."""
+    as_string = F.to_json(json_text(feature, name).cast("variant"))
+    as_other = F.from_json(feature, f"{name} string")[name]
+    as_null = F.when(F.array_contains(F.json_object_keys(feature), name), "null")
+    return F.coalesce(as_string, as_other, as_null, F.lit("{}"))
 
 
 def _typed(name: str, kind: str) -> Column:
@@ -118,65 +234,3 @@ def _typed(name: str, kind: str) -> Column:
     if kind == "string":
         return F.when(~text.isin(*MISSING_MARKS), text).alias(name)
     return (parse_integer(text) if kind == "bigint" else parse_number(text)).alias(name)
-
-
-def _inspected(file: dict) -> Iterator[dict]:
-    if file.get("failure"):
-        yield file
-        return
-    try:
-        records = _records(file["path"])
-        columns = stored_names(next(records), file["target_table"])
-        outcome = {"row_count": sum(1 for _ in records), "columns": columns}
-    except CONTENT_ERRORS as error:
-        outcome = {"row_count": 0, "failure": describe_fault(error)}
-    yield {**file, **outcome}
-
-
-def _text_batches(file: dict, table: str, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    records = _records(file["path"])
-    positions = {name: place for place, name in enumerate(stored_names(next(records), table))}
-    lineage = {name: file[name] for name in LINEAGE}
-    for batch in batched(records, _RECORDS_PER_BATCH):
-        rows = pa.array(batch, pa.list_(pa.string()))
-        columns = [
-            pc.list_element(rows, positions[field.name])
-            if field.name in positions
-            else pa.repeat(pa.scalar(lineage.get(field.name), field.type), len(rows))
-            for field in schema
-        ]
-        yield pa.record_batch(columns, schema=schema)
-
-
-def _records(path: str) -> Iterator[list[str | None]]:
-    """Yield a file's header and then its records, each as long as the header."""
-    with open_export(path) as content:
-        text = io.TextIOWrapper(content, encoding="utf-8-sig", newline="")
-        yield from _features(text) if path.endswith(".geojson") else _csv_records(text)
-
-
-def _csv_records(text: io.TextIOBase) -> Iterator[list[str | None]]:
-    csv.field_size_limit(LONGEST_FIELD)
-    width = 0
-    # The added blank line comes out as an empty record, unless an open quote swallows it.
-    for record in csv.reader(chain(text, ["\n"])):
-        if not record or (len(record) == 1 and record[0].isspace()):
-            continue
-        width = width or len(record)
-        if len(record) > width:
-            raise BrokenExport(f"a record has {len(record)} fields, the header {width}")
-        yield record if len(record) == width else record + [None] * (width - len(record))
-    if record:
-        raise BrokenExport("a quote is never closed")
-    if not width:
-        raise BrokenExport("the file is empty")
-
-
-def _features(text: io.TextIOBase) -> Iterator[list[str]]:
-    members = list(EXPORTS[_BOUNDARIES])
-    document = json.load(text)
-    features = document.get("features") if isinstance(document, dict) else None
-    yield members
-    for feature in features if isinstance(features, list) else ():
-        found = feature if isinstance(feature, dict) else {}
-        yield [json.dumps(found.get(member, {})) for member in members]

@@ -8,25 +8,29 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
 from lodgemart.operators.joins import lookup_join
-from lodgemart.schemas import EXPORTS, RAW_TABLES
+from lodgemart.schemas import RAW_TABLES
 from lodgemart.session import run_each
 from lodgemart.sources.deliveries import fingerprint, route
-from lodgemart.sources.exports import inspect_files, read_files
+from lodgemart.sources.exports import prepare_files, read_prepared
 from lodgemart.sources.raw import (
     FAILED,
     FILE_STAMP,
     FINGERPRINT_COLUMNS,
     FINGERPRINTS,
     SUCCESS,
+    UNLOADED,
     RawLayer,
 )
-from lodgemart.sources.scratch import materialize
-from lodgemart.sources.splitting import split_large_files
+from lodgemart.sources.scratch import Measured, materialize, measure, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
 CONTENT = ["source_file", "file_hash"]
 
+# Why a file is left out, if not because it failed.
+UNKNOWN_NAME = "unknown_name"
+UNCHANGED = "unchanged"
+
 
 @dataclass(frozen=True)
 class OpenLoad:
@@ -39,10 +43,9 @@ class OpenLoad:
     def commit(self) -> None:
         """Write the ledger entries, which makes the rows visible."""
         tally = Observation()
-        counts = [F.count_if(F.col("status") == kind).alias(kind) for kind in (SUCCESS, FAILED)]
-        self.raw.commit(self.batch, self.outcomes.observe(tally, *counts))
-        level = logging.WARNING if tally.get[FAILED] else logging.INFO
-        logger.log(level, "Files in load batch %d: %s", self.batch, tally.get)
+        loaded = F.count_if(F.col("status") == SUCCESS).alias("loaded")
+        self.raw.commit(self.batch, self.outcomes.observe(tally, loaded))
+        logger.info("Batch %d loaded %d files.", self.batch, tally.get["loaded"])
 
 
 def load_files(files: DataFrame, raw: RawLayer) -> None:
@@ -51,61 +54,104 @@ def load_files(files: DataFrame, raw: RawLayer) -> None:
     Files with unknown names are ignored. A file is skipped if the same name and bytes were
     loaded before, for whichever city; among equal new files the earliest delivery is the one
     loaded. A broken file leaves no rows, stops no other, and is tried again when it next shows up.
+    All files that are left out are counted in the log and listed by ``RawLayer.unloaded``.
     """
-    store_rows(files, raw).commit()
+    with scratch_scope(raw.spark):
+        store_rows(files, raw).commit()
 
 
 def store_rows(files: DataFrame, raw: RawLayer) -> OpenLoad:
     """Do the first half of ``load_files``: write the rows, but not yet the ledger."""
-    batch = raw.next_batch()
-    routed = _fingerprinted(route(files).where(F.col("target_table").isNotNull()), raw)
-    loaded = raw.ledger().where(F.col("status") == SUCCESS).select(*CONTENT)
-    pending = lookup_join(routed, loaded, CONTENT, "anti")
-
-    parts = materialize(inspect_files(split_large_files(_earliest_deliveries(pending))))
-    faults = parts.dropna(subset="failure").groupBy(*CONTENT).agg(F.min("failure").alias("failure"))
-    sound = lookup_join(parts, faults, CONTENT, "anti")
-    found = _columns_by_table(sound)
+    batch, folder = raw.next_batch(), scratch_folder(raw.spark, "parts")
+    prepared = materialize(prepare_files(_triaged(route(files), raw), folder))
+    firsts = measure(_first_deliveries(prepared, raw))
+    new = firsts._replace(frame=firsts.frame.select(*CONTENT, "first.*").where("in_batch"))
+    arriving = read_prepared(new, folder)
 
     def append(table: str) -> None:
         if table == FINGERPRINTS:
-            raw.append(table, batch, routed.where("is_new").select(*FINGERPRINT_COLUMNS))
-        elif table in found:
-            extra = sorted(set(found[table]) - set(EXPORTS[table]))
-            rows = read_files(sound.where(F.col("target_table") == table), table, extra)
-            raw.append(table, batch, rows)
+            hashed = prepared.where(F.col("is_new") & F.isnotnull("file_hash"))
+            raw.append(table, batch, hashed.select(*FINGERPRINT_COLUMNS))
+        elif table == UNLOADED:
+            _report(_unloaded(prepared, firsts), raw, batch)
+        elif table in arriving:
+            raw.append(table, batch, arriving[table])
         elif not raw.is_settled(table, batch):
             raw.append(table, batch, small_table(raw.spark, [], RAW_TABLES[table]))
 
-    run_each(raw.spark, append, [*RAW_TABLES, FINGERPRINTS])
-    return OpenLoad(raw, batch, _outcomes(sound, lookup_join(pending, faults, CONTENT)))
-
+    run_each(raw.spark, append, [*RAW_TABLES, FINGERPRINTS, UNLOADED])
+    return OpenLoad(raw, batch, _outcomes(new.frame, prepared.dropna(subset="failure")))
 
-def _fingerprinted(files: DataFrame, raw: RawLayer) -> DataFrame:
-    """Hash the files that are new or whose size or time has changed, and recall the others."""
-    recalled = files.join(raw.fingerprints(), list(FILE_STAMP), "left")
-    return materialize(fingerprint(recalled.withColumn("is_new", F.col("file_hash").isNull())))
 
+def _triaged(files: DataFrame, raw: RawLayer) -> DataFrame:
+    """Mark as ``wanted`` the routed files that are not known to be loaded already.
 
-def _earliest_deliveries(pending: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("delivered_at", "city", "path", "size_bytes")).alias("earliest")
-    contents = pending.groupBy(*CONTENT, "target_table").agg(earliest)
-    return contents.select(*CONTENT, "target_table", "earliest.*")
+    The hash of a file whose size and time have not changed is recalled. A new file of a size seen
+    before is probably a redelivery, so it is hashed now, which is far cheaper than unpacking it.
+    """
+    routed, unknown = F.isnotnull("target_table"), F.lit(None).cast("string")
+    if raw.next_batch() == 1:
+        return files.withColumns({"file_hash": unknown, "is_new": F.lit(True), "wanted": routed})
+    seen = raw.fingerprints().distinct()
+    recalled = files.join(seen, list(FILE_STAMP), "left")
+    sizes = seen.select("size_bytes", F.lit(True).alias("familiar")).distinct()
+    marked = lookup_join(recalled, sizes, ["size_bytes"], "left")
+    hashed = fingerprint(marked.withColumn("is_new", F.isnull("file_hash")), only="familiar")
+    loaded = _successes(raw).select(*CONTENT, F.lit(True).alias("loaded")).distinct()
+    known = lookup_join(hashed, loaded, CONTENT, "left")
+    return known.withColumn("wanted", routed & F.isnull("loaded")).drop("familiar", "loaded")
+
+
+def _successes(raw: RawLayer) -> DataFrame:
+    return raw.ledger().where(F.col("status") == SUCCESS)
+
+
+def _first_deliveries(prepared: DataFrame, raw: RawLayer) -> DataFrame:
+    """Give the ``first`` load of each sound content: the ledger's, or else one ``in_batch``."""
+    earlier = _successes(raw).select(
+        *CONTENT, "city", F.col("ingested_at").alias("delivered_at"), F.lit(False).alias("in_batch")
+    )
+    sound = prepared.dropna(subset="columns").withColumn("in_batch", F.lit(True))
+    first = F.struct("in_batch", "delivered_at", "city", "target_table", "row_count", "columns")
+    both = sound.unionByName(earlier, allowMissingColumns=True)
+    return both.groupBy(*CONTENT).agg(F.min(first).alias("first"))
+
+
+def _unloaded(prepared: DataFrame, firsts: Measured) -> DataFrame:
+    first = F.col("first")
+    itself = (first["city"] == F.col("city")) & (first["delivered_at"] == F.col("delivered_at"))
+    reason = (
+        F.when(F.isnull("target_table"), UNKNOWN_NAME)
+        .when(F.isnotnull("failure"), FAILED)
+        .when(~(first["in_batch"] & itself), UNCHANGED)
+    )
+    judged = lookup_join(prepared, firsts, CONTENT, "left").select(
+        "city",
+        "delivered_at",
+        "source_file",
+        reason.alias("reason"),
+        first["city"].alias("loaded_city"),
+        first["delivered_at"].alias("loaded_at"),
+    )
+    return judged.dropna(subset="reason")
 
 
-def _columns_by_table(sound: DataFrame) -> dict[str, list[str]]:
-    """Return the names of the columns that the files bring to each table."""
-    named = sound.select("target_table", F.explode("columns").alias("name"))
-    return dict(named.groupBy("target_table").agg(F.collect_set("name")).collect())
+def _report(unloaded: DataFrame, raw: RawLayer, batch: int) -> None:
+    tally, reason = Observation(), F.col("reason")
+    counts = [F.count_if(reason == name).alias(name) for name in (UNKNOWN_NAME, UNCHANGED, FAILED)]
+    example = F.min(F.when(reason == UNKNOWN_NAME, F.col("source_file"))).alias("example")
+    raw.append(UNLOADED, batch, unloaded.observe(tally, *counts, example))
+    found = dict(tally.get)
+    if (name := found.pop("example")) is not None:
+        logger.warning("Ignored %d files with unknown names, like %r.", found[UNKNOWN_NAME], name)
+    level = logging.WARNING if found[FAILED] else logging.INFO
+    logger.log(level, "Files left out of batch %d: %s", batch, found)
 
 
-def _outcomes(sound_parts: DataFrame, broken_files: DataFrame) -> DataFrame:
+def _outcomes(loaded: DataFrame, broken: DataFrame) -> DataFrame:
     """Give one entry for each content that was loaded and one for each copy of a broken one."""
-    entry = [*CONTENT, "target_table", "city", F.col("delivered_at").alias("ingested_at")]
-    successes = sound_parts.groupBy(*entry).agg(
-        F.lit(SUCCESS).alias("status"), F.sum("row_count").alias("row_count")
-    )
-    failures = broken_files.select(
-        *entry, F.lit(FAILED).alias("status"), F.lit(0).alias("row_count"), "failure"
-    )
+    moment = F.col("delivered_at").alias("ingested_at")
+    entry = [*CONTENT, "target_table", "city", "row_count", moment]
+    successes = loaded.select(*entry, F.lit(SUCCESS).alias("status"))
+    failures = broken.select(*entry, F.lit(FAILED).alias("status"), "failure")
     return successes.unionByName(failures, allowMissingColumns=True)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
 from lodgemart.operators.ordering import greatest_row
-from lodgemart.schemas import ddl
+from lodgemart.schemas import ddl, quoted
 from lodgemart.sources.paths import (
     committing_writer,
     is_committed,
@@ -89,30 +89,39 @@ class UpsertTable(_NumberedFolders):
     """A table for small, frequent updates: a micro-batch writes only the rows it changed.
 
     For each key the row that is greatest by ``precedence`` is current; by default that of the
-    latest batch. Once a read would combine more than ``max_folders`` folders, the whole table is
-    written as a snapshot instead.
+    latest batch. A table whose rows add up in another way has a ``combine`` like that of a
+    ``PartitionedTable``. Once a read would combine more than ``max_folders`` folders, the whole
+    table is written as a snapshot instead.
     """
 
     keys: Sequence[str]
     precedence: Sequence[str] = (VERSION,)
     max_folders: int = 20
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def read(self) -> DataFrame:
         """Return the current rows."""
-        return greatest_row(self._rows(self._live()), self.keys, self.precedence).drop(VERSION)
+        return self._current(self._rows(self._live())).select(*map(quoted, self.columns))
+
+    def merge(self, changes: DataFrame) -> None:
+        """Store changes as the batch after the last finished one."""
+        finished = (last_committed(self.spark, self.path, kind) for kind in (_CHANGES, _SNAPSHOT))
+        self.upsert(changes, max(number or 0 for number in finished) + 1)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Store the changes of a micro-batch. Batch numbers rise, and a batch may be replayed."""
         as_changes, as_snapshot = self._folder(_CHANGES, batch), self._folder(_SNAPSHOT, batch)
         live = self._live()
-        rows = changes.select(*self.columns, F.lit(batch).cast("bigint").alias(VERSION))
+        rows = changes.select(*map(quoted, self.columns))
+        if self.combine is None:
+            rows = rows.withColumn(VERSION, F.lit(batch).cast("bigint"))
         if as_changes in live or as_snapshot in live:
             # A stateful stream saves its state only if the replayed batch is read to its end.
             rows.write.format("noop").mode("overwrite").save()
         elif len(live) < self.max_folders:
             committing_writer(rows).parquet(as_changes)
         else:
-            current = greatest_row(self._rows(live).unionByName(rows), self.keys, self.precedence)
+            current = self._current(self._rows(live).unionByName(rows))
             committing_writer(current).parquet(as_snapshot)
 
     def superseded(self) -> list[str]:
@@ -121,6 +130,11 @@ class UpsertTable(_NumberedFolders):
         folders = {self._folder(kind, number) for kind in kinds for number in self._finished(kind)}
         return sorted(folders - set(self._live()))
 
+    def _current(self, rows: DataFrame) -> DataFrame:
+        if self.combine is None:
+            return greatest_row(rows, self.keys, self.precedence)
+        return self.combine(rows)
+
     def _live(self) -> list[str]:
         """Return the latest snapshot, if any, and the changes after it."""
         base = last_committed(self.spark, self.path, _SNAPSHOT)
@@ -132,4 +146,5 @@ class UpsertTable(_NumberedFolders):
         return live
 
     def _rows(self, folders: Collection[str]) -> DataFrame:
-        return self._read(folders, {**self.columns, VERSION: "bigint"})
+        batch_number = {} if self.combine else {VERSION: "bigint"}
+        return self._read(folders, {**self.columns, **batch_number})

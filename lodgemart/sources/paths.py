@@ -1,6 +1,8 @@
 """Questions about stored folders, answered by the file systems that the session is set up for."""
 
 import re
+from collections.abc import Iterable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -22,6 +24,57 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether an existing path is a file and not a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Return the size of a file, or of everything below a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Return each data file at or below a path, with a stamp that changes when the file does."""
+    system, location = _locate(spark, path)
+    stamps = {}
+    for status in system.listStatus(location) if system.exists(location) else ():
+        child = status.getPath().toString()
+        if not child.rpartition("/")[2].startswith(("_", ".")):
+            stamps |= {child: _stamp(status)} if status.isFile() else file_stamps(spark, child)
+    return stamps
+
+
+def commit_stamp(spark: SparkSession, folder: str) -> str:
+    """Return a stamp of a committed folder that changes when the folder is written again."""
+    system, location = _locate(spark, f"{folder}/{_COMMIT_MARKER}")
+    return _stamp(system.getFileStatus(location))
+
+
+def read_lines(spark: SparkSession, path: str) -> list[str]:
+    """Return the lines of a small bookkeeping file, or none if there is no such file."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return []
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode().split("\n")[:-1]
+
+
+def write_lines(spark: SparkSession, path: str, lines: Iterable[str]) -> None:
+    """Replace a small bookkeeping file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this application made for intermediate results."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+
+
 def create_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, folder)
@@ -53,6 +106,11 @@ def committing_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.mode("overwrite").option(_WRITE_COMMIT_MARKER, "true")
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Mark a folder that was filled in several steps as complete."""
+    write_lines(spark, f"{folder}/{_COMMIT_MARKER}", [])
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Tell whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -72,6 +130,10 @@ def last_committed(spark: SparkSession, folder: str, label: str) -> int | None:
     return None
 
 
+def _stamp(status) -> str:
+    return f"{status.getLen()}@{status.getModificationTime()}"
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -6,27 +6,30 @@ number and replaces what the unfinished one left, so rows are neither lost nor d
 layer expects one writer at a time.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table, union_all
-from lodgemart.schemas import LINEAGE, RAW_TABLES, ddl
-from lodgemart.sources.paths import committing_writer, exists, last_committed
+from lodgemart.schemas import LINEAGE, RAW_TABLES, SUPPORT_TABLES, ddl
+from lodgemart.sources.paths import (
+    commit_stamp,
+    committing_writer,
+    exists,
+    file_stamps,
+    last_committed,
+    numbered_folders,
+    qualified,
+)
 from lodgemart.sources.stores import FolderStore
 
+# Stored beside the declared columns: a row's batch, and the hash of the file that brought it.
 BATCH = "load_batch"
+CONTENT_HASH = "load_hash"
+
 LEDGER = "ingest_ledger"
-LEDGER_COLUMNS = {
-    "id": "bigint",
-    "city": "string",
-    "source_file": "string",
-    "file_hash": "string",
-    "target_table": "string",
-    "row_count": "bigint",
-    "status": "string",
-    "ingested_at": "timestamp",
-    "failure": "string",
-}
+LEDGER_COLUMNS = {**SUPPORT_TABLES["load_ledger"], "failure": "string"}
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -35,6 +38,17 @@ FINGERPRINTS = "ingest_fingerprints"
 FILE_STAMP = {"path": "string", "size_bytes": "bigint", "modified_ns": "bigint"}
 FINGERPRINT_COLUMNS = {**FILE_STAMP, "file_hash": "string"}
 
+# The files that a load left out and why, with the load that an unchanged one repeats.
+UNLOADED = "ingest_unloaded"
+UNLOADED_COLUMNS = {
+    "city": "string",
+    "delivered_at": "timestamp",
+    "source_file": "string",
+    "reason": "string",
+    "loaded_city": "string",
+    "loaded_at": "timestamp",
+}
+
 
 class RawLayer:
     """The raw tables of one warehouse folder. Plain Parquet tables without batches read too."""
@@ -43,22 +57,50 @@ class RawLayer:
         self.spark = spark
         self._store = FolderStore(spark, folder)
 
+    def path(self, name: str) -> str:
+        """Return where a table is kept."""
+        return self._store.path(name)
+
     def declared(self, name: str) -> DataFrame:
         """Read a table's declared columns; those it lacks are null."""
         return self._finished(self._store.read(name, ddl(RAW_TABLES[name])))
 
     def stored(self, name: str) -> DataFrame:
         """Read a table with every column that any of its loads brought."""
-        return self._finished(self.spark.read.parquet(self._store.path(name), mergeSchema=True))
+        table = self.spark.read.parquet(self.path(name), mergeSchema=True)
+        return self._finished(table).drop(CONTENT_HASH)
+
+    def parts(self, name: str) -> dict[str, str]:
+        """Return a table's committed batch folders, or a plain table's files, with their stamps."""
+        if (batches := self._committed_batches(name)) is None:
+            return file_stamps(self.spark, self.path(name))
+        table = qualified(self.spark, self.path(name))
+        folders = (f"{table}/{BATCH}={batch}" for batch in batches)
+        return {folder: commit_stamp(self.spark, folder) for folder in folders}
+
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Read the declared columns of some of a table's ``parts``."""
+        if not parts:
+            return small_table(self.spark, [], RAW_TABLES[name])
+        return self.spark.read.schema(ddl(RAW_TABLES[name])).parquet(*sorted(parts))
+
+    def committed_pattern(self, name: str) -> str | None:
+        """Return what to append to a table's path to reach only committed rows, if it has any."""
+        if (batches := self._committed_batches(name)) is None:
+            return ""
+        return f"/{BATCH}={{{','.join(map(str, batches))}}}" if batches else None
 
     def lineage(self) -> DataFrame:
-        """Read the ``target_table`` and the lineage columns of every row that a batch brought."""
-        if self._last_batch() == 0:
-            return small_table(self.spark, [], {"target_table": "string", **LINEAGE})
-        return union_all(
-            self.declared(name).select(F.lit(name).alias("target_table"), *LINEAGE)
+        """Read every row's ``target_table``, lineage columns and, if known, ``file_hash``."""
+        stored = ddl({**LINEAGE, CONTENT_HASH: "string"})
+        tables = (
+            self._finished(self._store.read(name, stored)).select(F.lit(name), "*")
             for name in RAW_TABLES
+            if exists(self.spark, self.path(name))
         )
+        columns = {"target_table": "string", **LINEAGE, "file_hash": "string"}
+        nothing = small_table(self.spark, [], columns)
+        return union_all([nothing, *(table.toDF(*columns) for table in tables)])
 
     def ledger(self) -> DataFrame:
         """Read the outcome of every load so far."""
@@ -68,6 +110,13 @@ class RawLayer:
         """Read the hash of every file seen so far, with the size and time it had then."""
         return self._bookkeeping(FINGERPRINTS, FINGERPRINT_COLUMNS)
 
+    def unloaded(self) -> DataFrame:
+        """Read the files that the latest load left out."""
+        folder = self._folder(UNLOADED, self._last_batch())
+        if not exists(self.spark, folder):
+            return small_table(self.spark, [], UNLOADED_COLUMNS)
+        return self.spark.read.schema(ddl(UNLOADED_COLUMNS)).parquet(folder)
+
     def next_batch(self) -> int:
         """Return the number of the batch to write next."""
         return self._last_batch() + 1
@@ -95,6 +144,13 @@ class RawLayer:
     def _folder(self, name: str, batch: int) -> str:
         return f"{self._store.path(name)}/{BATCH}={batch}"
 
+    def _committed_batches(self, name: str) -> list[int] | None:
+        """Return the numbers of a table's visible batches, or ``None`` for a plain table."""
+        if not (batches := numbered_folders(self.spark, self.path(name), BATCH)):
+            return None
+        last = self._last_batch()
+        return [batch for batch in batches if batch <= last]
+
     def _last_batch(self) -> int:
         return last_committed(self.spark, self._store.path(LEDGER), BATCH) or 0
 

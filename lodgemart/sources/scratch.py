@@ -9,6 +9,9 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from lodgemart.schemas import quoted
+from lodgemart.sources.paths import remove_scratch
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _WORD_BYTES = 8
 _root_lock = threading.Lock()
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 class Measured(NamedTuple):
@@ -46,13 +51,35 @@ def scratch_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Return the path of a shared folder that nothing has used yet."""
-    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Release, at the end of a block, the scratch folders and checkpoints made inside it.
+
+    This is for work that stores its results elsewhere and recurs, such as a micro-batch.
+    """
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            remove_scratch(spark, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage with a reliable checkpoint."""
     scratch_root(frame.sparkSession)
-    return frame.checkpoint()
+    checkpointed = frame.checkpoint()
+    if (made := _made_in_scope.get()) is not None:
+        made.append(checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return checkpointed
 
 
 def measure(frame: DataFrame) -> Measured:

@@ -1,74 +1,120 @@
-"""Cutting very large CSV exports into parts that different tasks can parse.
+"""Checking a CSV export and cutting it into parts that Spark's reader takes exactly as meant.
 
 Neither gzip nor CSV with quoted line breaks can be entered in the middle, so one task has to
-stream such a file. That task only looks for record ends, which is many times faster than parsing.
+stream such a file. That task splits no record into fields. It works on whole blocks of bytes:
+it finds where records end, gives them one kind of line end, and counts their separators.
 """
 
+import csv
 import re
+import sys
 from codecs import BOM_UTF8
-from collections.abc import Iterator
-from typing import BinaryIO
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lodgemart.settings import FILE_PART_BYTES, setting
-from lodgemart.sources.exports import (
-    CONTENT_ERRORS,
-    LONGEST_FIELD,
-    BrokenExport,
-    describe_fault,
-    open_export,
-)
-from lodgemart.sources.scratch import scratch_folder
-from lodgemart.sources.task_files import spread_files, visit_rows, write_file
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
+from typing import BinaryIO, NamedTuple
+
+_BLOCK_BYTES = 4 * 1024 * 1024
 
 # A quote opens a quoted field only at the start of a field. Elsewhere it is an ordinary character.
-_RECORD = rb"""
-    (?: [^"\r\n]++
-      | (?<![^,\r\n]) " (?: [^"]++ | "" )*+ "
-      | (?<=[^,\r\n]) "
-    )*+ [\r\n]
-"""
-_WHOLE_RECORDS = re.compile(rb"(?: %s )*+" % _RECORD, re.VERBOSE)
-_HEADER = re.compile(rb"(?: [ \t]*+ [\r\n] )*+ %s" % _RECORD, re.VERBOSE)
+_OPENED = rb'"(?<![^,\r\n]")', rb'(?:[^"]++|"")*+'
+_RECORD = rb'(?:[^"\r\n]++|%s%s"|(?<=[^,\r\n])")*+[\r\n]' % _OPENED
+_ONE_RECORD = re.compile(_RECORD)
+_WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
+_QUOTED_AND_REST = re.compile(rb'%s(%s)"([^,\r\n]*+)' % _OPENED)
+_QUOTED_OR_OPEN = re.compile(rb'%s(%s)("?)' % _OPENED)
+_BLANK_LINES = re.compile(rb"\n[ \t\f\v\n]*\n")
+_ALL_BUT_SEPARATORS = bytes(set(range(256)) - set(b",\n"))
+
+# Stands in for the content of a quoted field. UTF-8 never uses this byte.
+_HIDDEN = b"\xff"
+
+
+class BrokenExport(ValueError):
+    """The content of a file is not a complete export."""
+
+
+class Part(NamedTuple):
+    """Some whole records of an export, and the names of their fields."""
+
+    header: list[str]
+    content: bytes
+    records: int
+
+
+Reopen = Callable[[], AbstractContextManager[BinaryIO]]
 
 
-def split_large_files(files: DataFrame) -> DataFrame:
-    """Replace each large CSV file by its parts, which have their own path and size.
+def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Part]:
+    """Cut CSV into at least one part, without header or blank lines and with ``\\n`` line ends.
 
-    Every part starts with the header. ``failure`` is set where a file could not be cut to its end.
+    ``reopen`` gives the content anew. It is called only if a record outgrows a part, to learn
+    whether its quote is ever closed before the rest of the file is held in memory for it.
     """
-    spark = files.sparkSession
-    part_bytes, folder = setting(spark, FILE_PART_BYTES), scratch_folder(spark, "parts")
-
-    def split(file: dict) -> Iterator[dict]:
-        prefix = f"{folder}/{file['file_hash']}-{file['target_table']}"
-        try:
-            with open_export(file["path"]) as content:
-                for number, part in enumerate(csv_parts(content, part_bytes)):
-                    path = f"{prefix}/{number}.zst"
-                    write_file(path, part, compression="zstd")
-                    yield {**file, "path": path, "size_bytes": len(part)}
-        except CONTENT_ERRORS as error:
-            yield {**file, "failure": describe_fault(error)}
-
-    files = files.withColumn("failure", F.lit(None).cast("string"))
-    is_large = (F.col("size_bytes") > part_bytes) & F.col("source_file").contains(".csv")
-    parts = visit_rows(spread_files(files.where(is_large)), split, dict(files.dtypes))
-    return files.where(~is_large).unionByName(parts)
-
-
-def csv_parts(content: BinaryIO, part_bytes: int) -> Iterator[bytes]:
-    """Cut CSV into at least one part of whole records, and repeat the header in each."""
-    header, pending = b"", content.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
-    while block := content.read(part_bytes):
+    header, text, records = [], bytearray(), 0
+    for block in _record_blocks(content, part_bytes, reopen):
+        tidy, separators = _tidied(block)
+        if tidy and not header:
+            first = _ONE_RECORD.match(tidy)[0]
+            csv.field_size_limit(sys.maxsize)
+            header = next(csv.reader([first.decode()]))
+            tidy, separators = tidy[len(first) :], separators.partition(b"\n")[2]
+        if header and b"," * len(header) in separators:
+            raise BrokenExport(f"a record has more fields than the header's {len(header)}")
+        text += tidy
+        records += separators.count(b"\n")
+        if len(text) >= part_bytes:
+            yield Part(header, bytes(text), records)
+            text, records = bytearray(), 0
+    if not header:
+        raise BrokenExport("the file is empty")
+    yield Part(header, bytes(text), records)
+
+
+def _record_blocks(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[bytes]:
+    unclosed, known_to_close = BrokenExport("a quote is never closed"), False
+    block_bytes = min(part_bytes, _BLOCK_BYTES)
+    pending = content.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    while block := content.read(max(block_bytes, len(pending))):
         pending += block
-        if not header and (found := _HEADER.match(pending)):
-            header, pending = found[0], pending[found.end() :]
-        if header and (end := _WHOLE_RECORDS.match(pending).end()):
-            yield header + pending[:end]
-            pending = pending[end:]
-        if len(pending) > LONGEST_FIELD:
-            raise BrokenExport("a quote is never closed")
-    yield header + pending
+        end = _end_of_records(pending)
+        yield pending[:end]
+        pending = pending[end:]
+        if len(pending) > part_bytes and not known_to_close:
+            with reopen() as again:
+                if _ends_inside_quotes(again, block_bytes):
+                    raise unclosed
+            known_to_close = True
+    pending += b"\n"
+    if _end_of_records(pending) < len(pending):
+        raise unclosed
+    yield pending
+
+
+def _end_of_records(data: bytes) -> int:
+    if b'"' in data:
+        return _WHOLE_RECORDS.match(data).end()
+    return max(data.rfind(b"\n"), data.rfind(b"\r")) + 1
+
+
+def _ends_inside_quotes(content: BinaryIO, block_bytes: int) -> bool:
+    """Carry from block to block only a few bytes that leave a reader in the same state."""
+    state = content.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    while block := content.read(block_bytes):
+        *quoted, outside = _QUOTED_OR_OPEN.split(state + block)
+        state = (b"," if outside[-1] in b",\r\n" else b"x") if outside else b'"' + quoted[-1]
+    return state == b'"'
+
+
+def _tidied(records: bytes) -> tuple[bytes, bytes]:
+    """Return whole records in their plainest spelling, and their commas and line ends alone.
+
+    What follows a closing quote within its field is moved inside the quotes.
+    """
+    records.decode()
+    pieces = _QUOTED_AND_REST.split(records)
+    outline = (b'"%s"' % _HIDDEN).join(pieces[::3]).replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+    outline = _BLANK_LINES.sub(b"\n", b"\n" + outline)[1:]
+    pieces[::3] = outline.split(_HIDDEN)
+    if any(pieces[2::3]):
+        pieces[2::3] = _HIDDEN.join(pieces[2::3]).replace(b'"', b'""').split(_HIDDEN)
+    return b"".join(pieces), outline.translate(None, _ALL_BUT_SEPARATORS)

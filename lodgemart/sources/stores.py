@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lodgemart.sources.paths import committing_writer, is_committed
+from lodgemart.sources.paths import committing_writer, create_folder, is_committed, numbered_folders
 
 # Doubled quotes and untouched white space, so that any text reads back as it was written.
 CSV_DIALECT = {
@@ -19,9 +19,14 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_GENERATION = "generation"
+
 
 class TableStore(Protocol):
-    """A place that tables can be published to."""
+    """A place that tables can be published to and read from."""
+
+    def read(self, name: str) -> DataFrame:
+        """Read a table."""
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Replace the table and return it as stored."""
@@ -61,7 +66,16 @@ class FolderStore:
 
     def checkpoint_path(self, name: str) -> str:
         """Return where the stream that writes a table keeps its progress."""
-        return f"{self.root}/checkpoints/{name}"
+        return f"{self.root}/checkpoints/{name}{self._generation_suffix(name)}"
+
+    def streamed_path(self, name: str) -> str:
+        """Return where the stream that writes a table keeps its rows."""
+        return self.path(name) + self._generation_suffix(name)
+
+    def start_generation(self, name: str) -> None:
+        """Let a streamed table start over, with new folders for its rows and its progress."""
+        folder = f"{self.root}/checkpoints/{name}/{_GENERATION}={self._generation(name) + 1}"
+        create_folder(self.spark, folder)
 
     def report_path(self, name: str) -> str:
         """Return where a report is kept."""
@@ -75,6 +89,13 @@ class FolderStore:
         reader = self.spark.read.schema(frame.schema).options(**CSV_DIALECT, nullValue="\0")
         return reader.csv(path)
 
+    def _generation(self, name: str) -> int:
+        started = numbered_folders(self.spark, f"{self.root}/checkpoints/{name}", _GENERATION)
+        return max(started, default=0)
+
+    def _generation_suffix(self, name: str) -> str:
+        return f"/{_GENERATION}={number}" if (number := self._generation(name)) else ""
+
 
 @dataclass(frozen=True)
 class JdbcStore:
@@ -114,3 +135,10 @@ class JdbcStore:
 
     def _options(self, **options) -> dict:
         return {**self.properties, "url": self.url, "numPartitions": self.connections, **options}
+
+
+def open_store(spark: SparkSession, place: TableStore | str) -> TableStore:
+    """Return the store that a folder or a ``jdbc:`` URL names; a store stands for itself."""
+    if not isinstance(place, str):
+        return place
+    return JdbcStore(spark, place) if place.startswith("jdbc:") else FolderStore(spark, place)

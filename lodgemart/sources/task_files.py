@@ -1,8 +1,8 @@
 """File access from inside tasks, for work that Spark's file sources cannot do.
 
-Those sources skip empty files, hold a binary file in memory whole and match CSV columns by
-position. Deliveries are therefore opened through Arrow's file systems (local, HDFS, S3, GCS,
-Azure), while Spark spreads the files over the cluster.
+Those sources skip empty files and hold a binary file in memory whole. Deliveries are therefore
+listed, hashed and checked through Arrow's file systems (local, HDFS, S3, GCS, Azure), while Spark
+spreads the files over the cluster.
 """
 
 import math
@@ -55,14 +55,14 @@ def file_info(uri: str) -> fs.FileInfo:
     return system.get_file_info(path)
 
 
-def open_file(uri: str, compression: str | None = None) -> pa.NativeFile:
-    """Open a file as a stream, by default of its stored bytes."""
+def open_file(uri: str) -> pa.NativeFile:
+    """Open a file as a stream of its stored bytes."""
     system, path = locate(uri)
-    return system.open_input_stream(path, compression)
+    return system.open_input_stream(path, compression=None)
 
 
-def write_file(uri: str, content: bytes, compression: str | None = None) -> None:
-    """Store bytes, by default as they are, creating the folders on the way.
+def write_file(uri: str, content: bytes) -> None:
+    """Store bytes as they are, creating the folders on the way.
 
     The file appears whole or not at all, so a task attempt that is killed cannot truncate what
     another attempt wrote.
@@ -70,12 +70,18 @@ def write_file(uri: str, content: bytes, compression: str | None = None) -> None
     system, path = locate(uri)
     system.create_dir(path.rpartition("/")[0])
     draft = path if system.type_name in _OBJECT_STORES else f"{path}.{uuid.uuid4().hex}.tmp"
-    with system.open_output_stream(draft, compression) as stream:
+    with system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
     if draft != path:
         system.move(draft, path)
 
 
+def rename_file(uri: str, name: str) -> None:
+    """Give a file another name within its folder."""
+    system, path = locate(uri)
+    system.move(path, f"{path.rpartition('/')[0]}/{name}")
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal listed files out over tasks by their ``size_bytes``, and over all cores at least.
 

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lodgemart.functions.numeric import sum_or_zero
-from lodgemart.schemas import LINEAGE
 from lodgemart.sources.deliveries import unpack_archive
 from lodgemart.sources.loader import CONTENT, load_files
-from lodgemart.sources.raw import LEDGER, SUCCESS, RawLayer
+from lodgemart.sources.raw import LEDGER, RawLayer
+from lodgemart.sources.scratch import scratch_folder, scratch_scope
 from lodgemart.sources.stores import FolderStore
 
 
 class FileIngest:
     """The raw layer of a folder store, fed by a stream of files with their bytes.
 
-    Each micro-batch is laid out under ``<root>/deliveries`` and handed to the batch loader. The
-    ledger is the stream's only state: it makes a replayed batch, like any repeated content, load
-    nothing.
+    Each micro-batch is laid out in scratch space and handed to the batch loader. The ledger is
+    the stream's only state: it makes a replayed batch, like any repeated content, load nothing.
     """
 
     name = LEDGER
@@ -34,15 +32,11 @@ class FileIngest:
 
     def read(self) -> DataFrame:
         """Give each distinct content's status and the rows that it left in its raw table."""
-        load = ["target_table", *LINEAGE]
-        stored = self._raw.lineage().groupBy(*load).count()
-        own_rows = F.when(F.col("status") == SUCCESS, F.col("count"))
-        return (
-            self._raw.ledger()
-            .join(stored, load, "left")
-            .groupBy(*CONTENT, "target_table", "status")
-            .agg(sum_or_zero(own_rows).alias("stored_rows"))
-        )
+        stored = self._raw.lineage().groupBy(*CONTENT).agg(F.count("*").alias("stored_rows"))
+        contents = self._raw.ledger().select(*CONTENT, "target_table", "status").distinct()
+        return contents.join(stored, CONTENT, "left").fillna({"stored_rows": 0})
 
     def _load(self, arrivals: DataFrame, batch: int) -> None:
-        load_files(unpack_archive(arrivals, f"{self.store.root}/deliveries"), self._raw)
+        with scratch_scope(self.store.spark):
+            folder = scratch_folder(self.store.spark, "deliveries")
+            load_files(unpack_archive(arrivals, folder, apart=True), self._raw)

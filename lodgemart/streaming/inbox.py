@@ -1,18 +1,12 @@
-"""The folder that a stream reads from, and feeding it with the history of a stored table."""
+"""A folder from which a stream takes rows that are not stored in a warehouse."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from lodgemart.operators.loads import time_span
-from lodgemart.schemas import ddl
-from lodgemart.sources.paths import committing_writer, create_folder, is_committed, last_committed
-
-BACKFILL_WAVES = 3
-_WAVE = "backfill"
+from lodgemart.sources.paths import committing_writer, create_folder, is_committed
+from lodgemart.streaming.following import MAX_BATCH_BYTES, stream_files
 
 
 @dataclass(frozen=True)
@@ -22,49 +16,15 @@ class Inbox:
     spark: SparkSession
     folder: str
     columns: Mapping[str, str]
-    max_batch_bytes: int = 64 * 1024**3
+    max_batch_bytes: int = MAX_BATCH_BYTES
 
     def stream(self) -> DataFrame:
         """Read the arriving rows, at most about ``max_batch_bytes`` of files per micro-batch."""
         create_folder(self.spark, self.folder)
-        reader = self.spark.readStream.schema(ddl(self.columns))
-        options = {"maxBytesPerTrigger": self.max_batch_bytes, "recursiveFileLookup": True}
-        return reader.options(**options).parquet(self.folder)
+        return stream_files(self.spark, self.folder, self.columns, self.max_batch_bytes)
 
     def deliver(self, rows: DataFrame, name: str) -> None:
         """Drop rows into the inbox while no stream reads it, unless that delivery is complete."""
         delivery = f"{self.folder}/{name}"
         if not is_committed(self.spark, delivery):
             committing_writer(rows.select(*self.columns)).parquet(delivery)
-
-    def backfill(
-        self,
-        table: DataFrame,
-        arrival: str,
-        consumer: Callable[[DataFrame], DataStreamWriter],
-        waves: int = BACKFILL_WAVES,
-    ) -> None:
-        """Feed a stored table to a stream in order of its ``arrival`` time, in equal periods.
-
-        The stream catches up and stops after each wave, and resumes from its checkpoint for the
-        next, so no micro-batch has to hold the whole history. A later call replaces a wave that
-        was left unfinished, and feeds only what arrived after the last complete one.
-        """
-        done = last_committed(self.spark, self.folder, _WAVE) or 0
-        if done:
-            folders = [f"{self.folder}/{_WAVE}={number}" for number in range(1, done + 1)]
-            fed = self.spark.read.schema(ddl(self.columns)).parquet(*folders)
-            table = table.where(F.col(arrival) > time_span(fed, arrival).last)
-        span = time_span(table, arrival)
-        if span is None:
-            catch_up(consumer(self.stream()))
-            return
-        for number, (start, end) in enumerate(span.periods(waves), start=done + 1):
-            wave = table.where((F.col(arrival) >= start) & (F.col(arrival) < end))
-            self.deliver(wave, f"{_WAVE}={number}")
-            catch_up(consumer(self.stream()))
-
-
-def catch_up(writer: DataStreamWriter) -> None:
-    """Run a stream until it has processed everything that has arrived, then stop it."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,67 +1,66 @@
 """Streaming jobs over a warehouse folder.
 
-Each job feeds the stored raw table to its stream, waits until the stream has caught up and
-returns the stored result. A later run on the same ``output`` resumes from the checkpoint, with the
-loads that are newer than those already fed and any files put into ``<output>/inbox/<table>``.
+Each job streams the files of a stored table, waits until it has caught up and returns the stored
+result. A later run on the same ``output`` resumes from the checkpoint with the files that have
+been added, however early or late their rows are stamped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.operators.cleaning import valid_listings
 from lodgemart.operators.star_models import StarModel, WordWeights
-from lodgemart.sources.paths import use_all_cores
 from lodgemart.streaming.file_ingest import FileIngest
-from lodgemart.streaming.inbox import Inbox
-from lodgemart.streaming.tables import (
-    CalendarStats,
-    ReviewSentiment,
-    ReviewStats,
-    ReviewVolume,
-    StreamedTable,
-)
+from lodgemart.streaming.following import follow
+from lodgemart.streaming.tables import CalendarStats, ReviewSentiment, ReviewStats, ReviewVolume
 from lodgemart.warehouse import LISTINGS, Warehouse
 
 
 def stream_export_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load export files as they arrive, each content once, and report on every content."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse.table("export_files"), FileIngest(warehouse.output), "delivered_at")
+    target = FileIngest(warehouse.output)
+    follow(warehouse.raw, "export_files", target)
+    return target.read()
 
 
 def stream_review_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each listing's review count and first and last review date current."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse.table("reviews_detailed"), ReviewStats(warehouse.output))
+    target = ReviewStats(warehouse.output)
+    follow(warehouse.raw, "reviews_detailed", target)
+    return target.read()
 
 
 def stream_calendar_stats(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each listing's tracked days, booked days and occupancy current."""
     warehouse = Warehouse(spark, folder, output)
-    return _follow(warehouse.table("calendar"), CalendarStats(warehouse.output))
+    target = CalendarStats(warehouse.output)
+    follow(warehouse.raw, "calendar", target)
+    return target.read()
 
 
 def stream_review_volume(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Keep the monthly review counts of valid listings current, counting each review once."""
+    """Keep the monthly review counts of valid listings current, counting each review once.
+
+    The counts are of a fixed set of listings, so a new listing load makes them start over.
+    """
     warehouse = Warehouse(spark, folder, output)
     listings = valid_listings(warehouse.table(LISTINGS))
-    reviews = warehouse.table("reviews_detailed")
-    return _follow(reviews, ReviewVolume(warehouse.output, listings, history=reviews))
+    target = ReviewVolume(warehouse.output, listings, history=warehouse.table("reviews_detailed"))
+    follow(warehouse.raw, "reviews_detailed", target, assumed=warehouse.input_state(LISTINGS))
+    return target.read()
 
 
 def stream_review_sentiment(
     spark: SparkSession, folder: str, output: str | None = None, model: StarModel | None = None
 ) -> DataFrame:
-    """Score reviews as they arrive and keep the sentiment of the latest version of each."""
+    """Score reviews as they arrive and keep the sentiment of the latest version of each.
+
+    The default model is ``sentiment_weights``; if that table changes, all reviews are scored anew.
+    """
     warehouse = Warehouse(spark, folder, output)
+    assumed = "" if model else warehouse.input_state("sentiment_weights")
     model = model or WordWeights(warehouse.table("sentiment_weights"))
-    reviews = use_all_cores(warehouse.table("reviews_detailed"))
-    return _follow(reviews, ReviewSentiment(warehouse.output, model))
-
-
-def _follow(
-    rows: DataFrame, target: StreamedTable | FileIngest, arrival: str = "ingested_at"
-) -> DataFrame:
-    columns = {name: kind for name, kind in rows.dtypes if name in (*target.reads, arrival)}
-    inbox = Inbox(rows.sparkSession, f"{target.store.root}/inbox/{target.name}", columns)
-    inbox.backfill(rows, arrival, target.writer)
+    target = ReviewSentiment(warehouse.output, model)
+    follow(warehouse.raw, "reviews_detailed", target, assumed)
     return target.read()

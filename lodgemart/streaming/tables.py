@@ -21,7 +21,7 @@ from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.ordering import greatest_row
 from lodgemart.operators.star_models import StarModel
 from lodgemart.sources.merged import VERSION, UpsertTable
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import measure, scratch_scope
 from lodgemart.sources.stores import FolderStore
 
 
@@ -36,9 +36,6 @@ class StreamedTable(ABC):
 
     def __init__(self, store: FolderStore):
         self.store = store
-        self._table = UpsertTable(
-            store.spark, store.path(self.name), self.columns, self.keys, self.precedence
-        )
 
     def writer(self, raw_rows: DataFrame) -> DataStreamWriter:
         """Return the writer that keeps the table current from a stream of raw rows."""
@@ -57,6 +54,11 @@ class StreamedTable(ABC):
         """Store one micro-batch."""
         self._table.upsert(changes, batch)
 
+    @property
+    def _table(self) -> UpsertTable:
+        path = self.store.streamed_path(self.name)
+        return UpsertTable(self.store.spark, path, self.columns, self.keys, self.precedence)
+
 
 class ReviewStats(StreamedTable):
     """Each listing's number of dated reviews, with the first and the last date."""
@@ -107,7 +109,7 @@ class ReviewVolume(StreamedTable):
 
     def __init__(self, store: FolderStore, listings: DataFrame, history: DataFrame):
         super().__init__(store)
-        self._listing_ids = materialize(listings.select(F.col("id").alias("listing_id")).distinct())
+        self._listing_ids = measure(listings.select(F.col("id").alias("listing_id")).distinct())
         self._history = history
 
     def changes(self, raw_rows: DataFrame) -> DataFrame:
@@ -115,14 +117,13 @@ class ReviewVolume(StreamedTable):
         reviews = cleaning.clean_reviews(raw_rows).select(
             "listing_id", "id", F.trunc("date", "month").alias("period")
         )
+        dated = reviews.dropna(subset=["listing_id", "period"])
+        kept = lookup_join(dated, self._listing_ids, ["listing_id"], "semi", self._history)
         # Streaming de-duplication has no map-side step, so copies are folded before the shuffle.
-        folded = reviews.dropna(subset=["listing_id", "period"]).mapInArrow(
-            _fold_copies, "listing_id bigint, id bigint, period date, copies bigint"
-        )
-        kept = lookup_join(folded, self._listing_ids, ["listing_id"], "semi", self._history)
-        unseen = kept.select("period", "id").dropDuplicates()
+        folded = kept.select("period", "id").mapInArrow(_fold_copies, "period date, id bigint")
+        unseen = folded.dropDuplicates()
         return (
-            kept.select("period", "copies")
+            kept.select("period", F.lit(1).alias("copies"))
             .unionByName(unseen, allowMissingColumns=True)
             .groupBy("period")
             .agg(F.count("id").alias("review_count"), F.sum("copies").alias("delivered_rows"))
@@ -162,12 +163,12 @@ class ReviewSentiment(StreamedTable):
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         """Score one micro-batch and store the best version of each of its reviews."""
-        scores = sentiment.score_texts(changes, self._model)
-        super().upsert(greatest_row(scores, self.keys, self.precedence), batch)
+        with scratch_scope(self.store.spark):
+            scores = sentiment.score_texts(changes, self._model)
+            super().upsert(greatest_row(scores, self.keys, self.precedence), batch)
 
 
 def _fold_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-        counted = groups.aggregate([([], "count_all")])
-        yield from counted.rename_columns({"count_all": "copies"}).to_batches()
+        yield from groups.aggregate([]).to_batches()

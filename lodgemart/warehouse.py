@@ -1,17 +1,19 @@
 """A warehouse folder, and the tables that follow from its raw layer."""
 
+import hashlib
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.operators import cleaning, master, star
 from lodgemart.schemas import RAW_TABLES, SUPPORT_TABLES, ddl
+from lodgemart.sources.paths import read_lines, write_lines
 from lodgemart.sources.raw import RawLayer
 from lodgemart.sources.scratch import scratch_folder
-from lodgemart.sources.stores import FolderStore
+from lodgemart.sources.stores import FolderStore, TableStore, open_store
 
 logger = logging.getLogger(__name__)
 
@@ -19,6 +21,7 @@ LISTINGS = "listings_detailed_clean"
 CALENDAR = "calendar_clean"
 REVIEWS = "reviews_detailed_clean"
 NEIGHBOURHOODS = "neighbourhoods_clean"
+SENTIMENT = "review_sentiment"
 
 CLEAN_TABLES = {f"{name}_clean": name for name in RAW_TABLES}
 MARTS = (
@@ -29,6 +32,10 @@ MARTS = (
     "fact_reviews",
     "listings_master",
 )
+SERVED = (*MARTS, "reviews_text", SENTIMENT)
+
+# The file, inside a stored table's folder, that names the state of the inputs it came from.
+_INPUT_STATE = "_input_state"
 
 
 def definitions(bounds: cleaning.MarketBounds) -> dict[str, tuple[Callable, list[str]]]:
@@ -57,27 +64,41 @@ def definitions(bounds: cleaning.MarketBounds) -> dict[str, tuple[Callable, list
 class Warehouse:
     """The tables of a folder, by name.
 
-    A derived table is read if it is stored and otherwise computed from the tables before it, so
-    every job runs on a fully built warehouse and on a folder of raw tables alike. Jobs write to
-    ``output``, which may be ``folder`` itself; without one they use a fresh scratch folder and
-    leave ``folder`` untouched.
+    A derived table is read if it is stored and its inputs have not changed since, and otherwise
+    computed from the tables before it. So every job gives current results, on a fully built
+    warehouse and on a folder of raw tables alike. ``folder`` may also be a serving store or its
+    ``jdbc:`` URL, whose published tables are taken as they are.
+
+    Jobs write to ``output``, which may be ``folder`` itself; without one they use a fresh scratch
+    folder and leave ``folder`` untouched.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, output: str | None = None):
+    def __init__(self, spark: SparkSession, folder: TableStore | str, output: str | None = None):
         self.spark = spark
-        self.raw = RawLayer(spark, folder)
         self.bounds = cleaning.MarketBounds.of_session(spark)
         self.definitions = definitions(self.bounds)
         self.output = FolderStore(spark, output or scratch_folder(spark, "output"))
-        self._source = FolderStore(spark, folder)
+        self._source = open_store(spark, folder)
         self._written: dict[str, DataFrame] = {}
+        self._stamps = cache(lambda name: sorted(self.raw.parts(name).values()))
+        if output is not None and self._is_folder:
+            # Noted before anything is read, so that a load that arrives meanwhile counts as new.
+            for name in (*RAW_TABLES, "sentiment_weights"):
+                self._stamps(name)
+
+    @property
+    def raw(self) -> RawLayer:
+        """The raw layer."""
+        if not self._is_folder:
+            raise ValueError(f"A serving store holds only these tables: {', '.join(SERVED)}.")
+        return RawLayer(self.spark, self._source.root)
 
     def table(self, name: str) -> DataFrame:
         """Return a raw, supporting or derived table."""
         if name in RAW_TABLES:
             return self.raw.declared(name)
         if name in SUPPORT_TABLES:
-            return self._source.read(name, ddl(SUPPORT_TABLES[name]))
+            return self.spark.read.schema(ddl(SUPPORT_TABLES[name])).parquet(self.raw.path(name))
         return self.stored_or(name, partial(self.derive, name))
 
     def calendar_days(self) -> DataFrame:
@@ -96,20 +117,24 @@ class Warehouse:
         return self.stored_or("listings_master", essentials)
 
     def stored_or(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        """Read a table if it is stored, preferring the output, and otherwise call ``compute``."""
+        """Read a table if a current one is stored, and otherwise call ``compute``."""
         if name in self._written:
             return self._written[name]
-        for store in (self.output, self._source):
-            if store.has(name):
-                return store.read(name)
-        return compute()
+        store = self._holder(name)
+        return compute() if store is None else store.read(name)
 
     def is_stored(self, name: str) -> bool:
-        """Tell whether a derived table has been written, to the output or to the folder."""
-        return self.output.has(name) or self._source.has(name)
+        """Tell whether the output or the folder holds a current version of a derived table."""
+        return name in self._written or self._holder(name) is not None
+
+    def input_state(self, name: str) -> str:
+        """Return a digest of the files that a table follows from; empty if none of them is here."""
+        stamps = [self._stamps(table) for table in self._inputs(name)] if self._is_folder else []
+        state = repr((stamps, self.bounds)).encode()
+        return hashlib.sha256(state).hexdigest() if any(stamps) else ""
 
     def stored_names(self) -> list[str]:
-        """Return the raw tables and those derived ones that have been written."""
+        """Return the raw tables and those derived ones that are stored and current."""
         return [*RAW_TABLES, *filter(self.is_stored, self.definitions)]
 
     def derive(self, name: str) -> DataFrame:
@@ -128,5 +153,31 @@ class Warehouse:
         counters = Observation()
         observed = frame.observe(counters, F.count("*").alias("row_count"), *counts)
         self._written[name] = self.output.write(name, observed)
+        if state := self.input_state(name):
+            write_lines(self.spark, f"{self.output.path(name)}/{_INPUT_STATE}", [state])
         logger.info("Stored %s: %s", name, counters.get)
         return counters.get
+
+    @property
+    def _is_folder(self) -> bool:
+        return isinstance(self._source, FolderStore)
+
+    def _inputs(self, name: str) -> list[str]:
+        """Return the raw and supporting tables that a table follows from."""
+        if name == SENTIMENT:
+            return ["reviews_detailed", "sentiment_weights"]
+        if name not in self.definitions:
+            return [name] if name in RAW_TABLES or name in SUPPORT_TABLES else []
+        _, before = self.definitions[name]
+        return sorted({table for earlier in before for table in self._inputs(earlier)})
+
+    def _holder(self, name: str) -> TableStore | None:
+        if not self._is_folder:
+            return self._source if name in SERVED else None
+        for store in (self._source, self.output):
+            if store.has(name):
+                noted = read_lines(self.spark, f"{store.path(name)}/{_INPUT_STATE}")
+                if self.input_state(name) in ("", *noted):
+                    return store
+                logger.info("%s is older than its inputs and is not used.", store.path(name))
+        return None

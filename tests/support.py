@@ -32,6 +32,8 @@ LARGE_DATA_SETTINGS = {
 
 def data_folder(name: str) -> str:
     """Return a folder of sample tables under ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -59,6 +61,15 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(source: Path, city: str, day: int, files: Mapping[str, bytes]) -> str:
+    """Put files into a city's delivery of a day in March 2025, and return the source folder."""
+    for name, content in files.items():
+        path = source / f"city={city}" / f"delivered_at=2025-03-{day:02}T06" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    return str(source)
+
+
 def read_rows(folder: str, name: str) -> list[dict]:
     """Read a stored table without Spark."""
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()

@@ -2,11 +2,13 @@
 
 import csv
 import gzip
+import hashlib
 import io
 import json
+import logging
 import os
+import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
 from hypothesis import given
@@ -22,9 +24,9 @@ from lodgemart.sources.deliveries import find_files, unpack_archive
 from lodgemart.sources.exports import MISSING_MARKS, stored_names
 from lodgemart.sources.loader import store_rows
 from lodgemart.sources.raw import RawLayer
-from lodgemart.sources.splitting import csv_parts
+from lodgemart.sources.splitting import BrokenExport, csv_parts
 from tests.brute_force import load_in_order
-from tests.support import assert_same_rows, march, raw_frame, read_rows, records, tuples
+from tests.support import assert_same_rows, deliver, march, raw_frame, read_rows, records, tuples
 
 # Deliberately corrupted files, made up for the test.
 BROKEN_FILES = [
@@ -40,17 +42,11 @@ BROKEN_FILES = [
     ("reviews.csv.gz", gzip.compress(b"id\n1\n2\n")[:-8] + bytes(8)),
     ("reviews.csv.gz", gzip.compress("\n".join(map(str, range(20_000))).encode())[:-6]),
     ("neighbourhoods.geojson", b'{"features": [{}'),
+    ("neighbourhoods.geojson", b'{"features": [{"geometry": NaN}]}'),
+    ("reviews.csv", b'listing_id,date\n1,"never closed\n' + b"1,2024-01-01\n" * 9000),
 ]
 
 
-def deliver(source: Path, city: str, day: int, files: dict[str, bytes]) -> str:
-    for name, content in files.items():
-        path = source / f"city={city}" / f"delivered_at=2025-03-{day:02}T06" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(content)
-    return str(source)
-
-
 def typed(text: str | None, kind: str):
     if text is None or text in MISSING_MARKS:
         return None
@@ -205,18 +201,19 @@ def test_unfinished_load_is_hidden_and_then_replaced(spark, tmp_path):
 
 
 def test_a_storage_error_retries_the_task_and_does_not_fail_the_file(spark, tmp_path, monkeypatch):
-    def fail_half_way_at_first(text, read=exports._csv_records):
-        for number, record in enumerate(read(text)):
-            if number == 5000 and TaskContext.get().attemptNumber() == 0:
+    def fail_half_way_at_first(content, _, reopen):
+        for number, part in enumerate(csv_parts(content, 5000, reopen)):
+            if number == 4 and TaskContext.get().attemptNumber() == 0:
                 raise OSError("connection reset")
-            yield record
+            yield part
 
-    monkeypatch.setattr(exports, "_csv_records", fail_half_way_at_first)
+    monkeypatch.setattr(exports, "csv_parts", fail_half_way_at_first)
     content = "listing_id\n" + "\n".join(map(str, range(9000)))
     source = deliver(tmp_path / "in", "a", 1, {"reviews.csv": content.encode()})
     jobs.ingest_folder(spark, source, str(tmp_path / "out"))
     reconciled = jobs.reconcile_ledger(spark, str(tmp_path / "out"))
-    assert tuples(reconciled) == [("a", "reviews_summary", 1, 9000, 9000)]
+    load = "reviews_summary", "a", "reviews.csv", march(1)
+    assert tuples(reconciled) == [(*load, 1, 0, 9000, 9000, 0, "OK")]
 
 
 def test_one_plain_folder_can_be_loaded_for_a_named_city(spark, tmp_path):
@@ -258,15 +255,76 @@ def test_old_deliveries_are_not_read_again_unless_they_change(spark, tmp_path):
         assert jobs.ingest_folder(spark, source, str(tmp_path / "out")).count() == entries
 
 
-@given(st.text('a,"\r\né', max_size=60), st.integers(1, 20))
-def test_parts_hold_the_same_records_as_their_file(text, part_bytes):
-    def parse(content):
-        return list(filter(None, csv.reader(io.StringIO(content.decode(), newline=""))))
-
-    whole = parse(text.encode())
-    parts = [parse(part) for part in csv_parts(io.BytesIO(text.encode()), part_bytes)]
-    assert all(part[:1] == whole[:1] for part in parts)
-    assert [record for part in parts for record in part[1:]] == whole[1:]
+def parse_csv(text):
+    """Return a text's records, header first, or ``None`` if it is no sound export."""
+    *found, last = csv.reader([*io.StringIO(text, newline=""), "\n"])
+    found = list(filter(None, found))
+    sound = found and not last and all(len(record) <= len(found[0]) for record in found)
+    return found if sound else None
+
+
+@given(st.text('a,"\r\né', max_size=60), st.integers(1, 20), st.sampled_from(["", "a,b,c,d\n"]))
+def test_parts_hold_the_same_records_as_their_file(text, part_bytes, header):
+    def content():
+        return io.BytesIO((header + text).encode())
+
+    try:
+        parts = list(csv_parts(content(), part_bytes, content))
+    except BrokenExport:
+        assert parse_csv(header + text) is None
+        return
+    found = [list(csv.reader(io.StringIO(part.content.decode(), newline=""))) for part in parts]
+    assert [part.records for part in parts] == list(map(len, found))
+    assert sum(found, [parts[-1].header]) == parse_csv(header + text)
+
+
+def test_spark_reads_awkward_fields_as_the_csv_module_does(spark, tmp_path):
+    draw, expected = random.Random(1), []
+    pieces = [*'a,,"""\r\n\\#\0\'', "\r\n", " x", "x ", '" "', "é🏔"]
+    for number in range(150):
+        text = "neighbourhood,neighbourhood_group,more\n" + "".join(draw.choices(pieces, k=14))
+        deliver(tmp_path / "in", str(number), 1, {"neighbourhoods.csv": text.encode()})
+        for record in (parse_csv(text) or [])[1:]:
+            expected.append((str(number), *[field or None for field in [*record, "", ""][:3]]))
+    deliver(tmp_path / "in", "space", 1, {"neighbourhoods.csv": b'neighbourhood\n \n" "\n'})
+    jobs.ingest_folder(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    stored = RawLayer(spark, str(tmp_path / "out")).stored("neighbourhoods")
+    shown = stored.select("city", "neighbourhood", "neighbourhood_group", "more")
+    assert_same_rows(shown, [*expected, ("space", " ", None, None)])
+
+
+def test_features_of_any_shape_stay_json(spark, tmp_path):
+    features = [{"properties": 'a "b"', "geometry": 46.0}, {"properties": [True]}, None, 5, []]
+    content = "\N{BYTE ORDER MARK}" + json.dumps({"features": features, "crs": {"features": [1]}})
+    source = deliver(tmp_path / "in", "a", 1, {"neighbourhoods.geojson": content.encode()})
+    assert jobs.ingest_folder(spark, source, str(tmp_path / "out")).first().row_count == 5
+    stored = RawLayer(spark, str(tmp_path / "out")).declared("neighbourhoods_geo")
+    expected = [('"a \\"b\\""', "46.0"), ("[true]", "{}"), *[("{}", "{}")] * 3]
+    assert_same_rows(stored.select("properties", "geometry"), expected)
+
+
+def test_every_file_that_is_left_out_is_reported(spark, sample, attempts, tmp_path, caplog):
+    def delivery(file):
+        return file["city"], file["delivered_at"], file["file_path"]
+
+    failed = {delivery(file) for file in attempts if file["records"] is None}
+    sound = (file for file in attempts if file["records"] is not None)
+    loaded = {(file["file_path"], file["hash"]): delivery(file) for file in sound}
+    expected = []
+    for file in read_rows(sample, "export_files"):
+        first = loaded.get((file["file_path"], hashlib.md5(file["file_bytes"]).hexdigest()))
+        if first is not None:
+            expected.append((*delivery(file), "unchanged", *first[:2]))
+        elif "/" not in file["file_path"]:
+            reason = "failed" if delivery(file) in failed else "unknown_name"
+            expected.append((*delivery(file), reason, None, None))
+    at_first = [row for row in expected if row[:3] not in loaded.values()]
+    with caplog.at_level(logging.INFO, "lodgemart"):
+        assert_same_rows(jobs.report_unloaded_files(spark, sample, str(tmp_path)), at_first)
+    for reason, count in Counter(row[3] for row in at_first).items():
+        assert f"'{reason}': {count}" in caplog.text
+    assert "files with unknown names" in caplog.text
+    assert_same_rows(jobs.report_unloaded_files(spark, sample, str(tmp_path)), expected)
 
 
 def test_clashing_header_names_get_columns_of_their_own():

@@ -12,11 +12,14 @@ from lodgemart.operators.cleaning import valid_listings
 from lodgemart.operators.star_models import WordWeights
 from lodgemart.schemas import RAW_TABLES
 from lodgemart.sources.merged import UpsertTable
+from lodgemart.sources.paths import children
 from lodgemart.sources.raw import RawLayer
+from lodgemart.sources.scratch import scratch_root
 from lodgemart.specifications import specifications
 from lodgemart.streaming import jobs, tables
 from lodgemart.streaming.file_ingest import FileIngest
-from lodgemart.streaming.inbox import Inbox, catch_up
+from lodgemart.streaming.following import catch_up
+from lodgemart.streaming.inbox import Inbox
 from lodgemart.warehouse import LISTINGS, Warehouse
 from tests import brute_force
 from tests.support import (
@@ -26,6 +29,7 @@ from tests.support import (
     march,
     read_rows,
     sql_result,
+    write_tables,
 )
 
 
@@ -99,12 +103,23 @@ def test_file_stream_survives_late_deliveries_and_a_crash(spark, sample, tmp_pat
     assert_same_rows(result, distinct_contents(sample))
 
 
-def test_file_stream_job(spark, tiny):
-    assert_same_rows(jobs.stream_export_ingest(spark, tiny), distinct_contents(tiny))
+def test_file_stream_job_leaves_no_scratch(spark, tiny, tmp_path):
+    before = children(spark, scratch_root(spark))
+    assert_same_rows(jobs.stream_export_ingest(spark, tiny, str(tmp_path)), distinct_contents(tiny))
+    assert set(children(spark, scratch_root(spark))) == set(before)
 
 
-def test_sentiment_stream_job(spark, tiny):
-    assert_same_rows(jobs.stream_review_sentiment(spark, tiny), latest_scores(tiny))
+def test_contents_that_share_city_time_and_path_are_kept_apart(spark, tmp_path):
+    alike = {"city": "a", "delivered_at": march(1), "file_path": "reviews.csv"}
+    files = [{**alike, "file_bytes": b"listing_id\n" + b"1\n" * rows} for rows in range(1, 8)]
+    result = jobs.stream_export_ingest(spark, write_tables(tmp_path, export_files=files))
+    assert_same_rows(result.select("stored_rows"), zip(range(1, 8)))
+
+
+def test_sentiment_stream_job_leaves_no_scratch(spark, tiny, tmp_path):
+    before = children(spark, scratch_root(spark))
+    assert_same_rows(jobs.stream_review_sentiment(spark, tiny, str(tmp_path)), latest_scores(tiny))
+    assert set(children(spark, scratch_root(spark))) == set(before)
 
 
 def test_running_a_job_again_counts_nothing_twice(spark, odd, tmp_path):

@@ -1,8 +1,8 @@
 """Reducing successive loads to one current row per key.
 
-Each ``current_*`` operator takes and returns rows of the same shape, and gives the same result
-for any order and any repetition of its input. Loads can therefore be merged into a stored table
-one by one, out of order or twice.
+The ``current_*`` operators and ``listing_history`` accept their own output, and give the same
+result for any order and any repetition of their input. Loads can therefore be merged into a
+stored table one by one, out of order or twice.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -42,6 +42,33 @@ def current_listings(versions: DataFrame) -> DataFrame:
     return latest.join(earliest, "id").select(*map(quoted, versions.columns))
 
 
+def listing_sightings(listings: DataFrame) -> DataFrame:
+    """Give each clean listing row's main values and the one load that they were ``seen_at``."""
+    return listings.select("id", *LISTING_TIE_BREAK, F.array("ingested_at").alias("seen_at"))
+
+
+def listing_history(sightings: DataFrame) -> DataFrame:
+    """Number each listing's runs of loads with equal values, and give their times of validity.
+
+    A version keeps all the loads that it was ``seen_at``, since one that comes late may split it.
+    Rows are first cut to one per listing and load, so the later windows are as short as the loads.
+    """
+    tracked = F.struct(*LISTING_TIE_BREAK)
+    in_load = Window.partitionBy("id", "load").orderBy(*map(F.asc_nulls_last, LISTING_TIE_BREAK))
+    in_time = Window.partitionBy("id").orderBy("load")
+    versions = (
+        sightings.select("id", *LISTING_TIE_BREAK, F.explode("seen_at").alias("load"))
+        .withColumn("place", F.row_number().over(in_load))
+        .where(F.col("place") == 1)
+        .withColumn("changed", ~tracked.eqNullSafe(F.lag(tracked).over(in_time)))
+        .withColumn("version", F.count_if("changed").over(in_time).cast("int"))
+        .groupBy("id", "version", *LISTING_TIE_BREAK)
+        .agg(F.min("load").alias("valid_from"), F.collect_list("load").alias("seen_at"))
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("version"))
+    return versions.withColumn("valid_to", following)
+
+
 def calendar_versions(calendar: DataFrame) -> DataFrame:
     """Reduce a clean calendar to one row per listing, day and load, leaving out undated rows.
 

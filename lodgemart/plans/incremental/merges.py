@@ -1,10 +1,11 @@
-"""Current-state tables: one row per listing, and one per listing and day.
+"""Merged tables: one row per listing, per version of a listing, and per listing and day.
 
 The raw layer keeps every reload beside its older versions. These jobs merge loads into tables
-that hold only the latest state. Give ``since`` to apply just the loads from that time on.
+that hold each state just once. Give ``since`` to apply just the loads from that time on.
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,11 @@ from pyspark.sql import functions as F
 
 from lodgemart.operators import merging
 from lodgemart.operators.loads import loaded_before, loaded_since, newest_day
-from lodgemart.sources.merged import PartitionedTable
+from lodgemart.sources.merged import PartitionedTable, UpsertTable
 from lodgemart.warehouse import CALENDAR, LISTINGS, Warehouse
 
 logger = logging.getLogger(__name__)
 
-LISTING_BUCKETS = 8
-
 CURRENT_CALENDAR_COLUMNS = {
     "listing_id": "bigint",
     "date": "date",
@@ -40,6 +39,20 @@ def upsert_current_listings(
     return table.read().select("id", *merging.LISTING_TIE_BREAK, "first_seen", "last_seen")
 
 
+def build_listing_history(
+    spark: SparkSession, folder: str, output: str | None = None, since: datetime | None = None
+) -> DataFrame:
+    """Merge listing loads into ``listing_history``: which values each listing had, and when.
+
+    A ``version`` begins at each load in which a main column differs from the listing's load
+    before, and is valid up to the next one. The last has no ``valid_to``.
+    """
+    warehouse = Warehouse(spark, folder, output)
+    for loads in _runs(warehouse.derive(LISTINGS), since):
+        table = merge_listing_history(loads, warehouse.output.path("listing_history"))
+    return table.read().drop("seen_at")
+
+
 def merge_calendar_reloads(
     spark: SparkSession, folder: str, output: str | None = None, since: datetime | None = None
 ) -> DataFrame:
@@ -50,15 +63,14 @@ def merge_calendar_reloads(
     return table.read()
 
 
-def merge_listing_loads(listings: DataFrame, path: str) -> PartitionedTable:
-    """Merge whole loads of clean listings into the table at ``path`` and return that table."""
-    changes = merging.listing_versions(listings)
-    bucket = F.pmod(F.xxhash64("id"), F.lit(LISTING_BUCKETS))
-    table = PartitionedTable(
-        listings.sparkSession, path, dict(changes.dtypes), bucket, merging.current_listings
-    )
-    table.merge(changes, [row[0] for row in changes.select(bucket).distinct().collect()])
-    return table
+def merge_listing_loads(listings: DataFrame, path: str) -> UpsertTable:
+    """Merge loads of clean listings into the table at ``path``, writing only their own rows."""
+    return _merge_by_listing(merging.listing_versions(listings), merging.current_listings, path)
+
+
+def merge_listing_history(listings: DataFrame, path: str) -> UpsertTable:
+    """Merge loads of clean listings into the history at ``path``, writing only their own rows."""
+    return _merge_by_listing(merging.listing_sightings(listings), merging.listing_history, path)
 
 
 def merge_calendar_loads(calendar: DataFrame, path: str) -> PartitionedTable:
@@ -78,6 +90,15 @@ def merge_calendar_loads(calendar: DataFrame, path: str) -> PartitionedTable:
     return table
 
 
+def _merge_by_listing(
+    rows: DataFrame, combine: Callable[[DataFrame], DataFrame], path: str
+) -> UpsertTable:
+    changes = combine(rows)
+    table = UpsertTable(rows.sparkSession, path, dict(changes.dtypes), ["id"], combine=combine)
+    table.merge(changes)
+    return table
+
+
 def _runs(table: DataFrame, since: datetime | None) -> list[DataFrame]:
     """Return the loads to merge: those from ``since``, or the history and then the newest day."""
     if since is not None:

@@ -5,10 +5,18 @@ from pyspark.sql import functions as F
 
 from lodgemart.operators.merging import LISTING_TIE_BREAK
 from lodgemart.plans.incremental import master_refresh, merges
+from lodgemart.sources import paths
 from lodgemart.specifications import specifications
-from lodgemart.warehouse import CALENDAR, LISTINGS, REVIEWS, Warehouse
+from lodgemart.warehouse import CALENDAR, LISTINGS, Warehouse
 from tests.odd_market import odd_tables
-from tests.support import assert_same_table, march, sql_result, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    march,
+    sql_result,
+    tuples,
+    write_tables,
+)
 
 
 def week(table, first_day):
@@ -32,6 +40,31 @@ def test_listing_loads_in_any_order_twice_and_after_a_stop(spark, odd, tmp_path)
     assert_same_table(shown, sql_result(odd, specifications()["upsert_current_listings"]))
 
 
+def test_a_listing_merge_writes_only_its_own_rows(spark, odd, tmp_path):
+    listings = Warehouse(spark, odd).table(LISTINGS)
+    merges.merge_listing_loads(listings, str(tmp_path))
+    before = set(tmp_path.rglob("*.parquet"))
+    merges.merge_listing_loads(listings.where("id = 5"), str(tmp_path))
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before)).count() == 1
+
+
+def test_a_late_load_splits_a_version_of_the_history(spark, tmp_path):
+    prices = {1: "$10", 8: "$20", 15: "$10", 22: "$10.00", 23: None, 24: "junk"}
+    rows = [{"id": 1, "price": price, "ingested_at": march(day)} for day, price in prices.items()]
+    listings = Warehouse(spark, write_tables(tmp_path, listings_detailed=rows * 2)).table(LISTINGS)
+
+    def history_after(*days):
+        loads = listings.where(F.col("ingested_at").isin(*map(march, days)))
+        stored = merges.merge_listing_history(loads, str(tmp_path / "history")).read()
+        return stored.select("version", "price_clean", "valid_from", "valid_to")
+
+    ending = (None, march(23), None)
+    assert_same_rows(history_after(1, 15, 22, 23), [(1, 10.0, march(1), march(23)), (2, *ending)])
+    split = [(1, 10.0, march(1), march(8)), (2, 20.0, march(8), march(15))]
+    split += [(3, 10.0, march(15), march(23)), (4, *ending)]
+    assert_same_rows(history_after(1, 8, 24), split)
+
+
 def test_calendar_loads_in_any_order_twice_and_after_a_stop(spark, odd, tmp_path, caplog):
     calendar, path = Warehouse(spark, odd).table(CALENDAR), str(tmp_path)
     earlier = merges.merge_calendar_loads(week(calendar, 8), path).read().toArrow()
@@ -68,26 +101,22 @@ def test_master_refresh_needs_no_older_fact_rows(spark, odd, tmp_path):
     newest = write_tables(tmp_path / "newest", **tables | new_facts)
     expected = sql_result(odd, specifications()["refresh_master_incrementally"])
     assert_same_table(master_refresh.refresh_master_incrementally(spark, newest, output), expected)
-    again = master_refresh.refresh_master_incrementally(spark, odd, output, since=march(1, 0))
+    again = master_refresh.refresh_master_incrementally(spark, odd, output)
     assert_same_table(again, expected)
 
 
-def test_master_refresh_counts_a_late_load_once_despite_a_stop(spark, odd, tmp_path, monkeypatch):
-    warehouse = Warehouse(spark, odd, str(tmp_path))
-    listings, *facts = (warehouse.table(name) for name in (LISTINGS, REVIEWS, CALENDAR))
-    state = master_refresh.MasterState(warehouse)
-    state.apply(listings, *[week(fact, 8) for fact in facts])
+def test_master_refresh_counts_each_load_once_despite_a_stop(spark, odd, tmp_path, monkeypatch):
+    state = master_refresh.MasterState(Warehouse(spark, odd, str(tmp_path)))
+    state.apply(before=march(8, 0))
     recorded = tuples(state.applied_loads())
 
-    def stop_before_the_record(frame, writer=master_refresh.committing_writer):
-        if "source_table" in frame.columns:
-            raise InterruptedError
-        return writer(frame)
+    def stop_before_the_mark(*_):
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(master_refresh, "committing_writer", stop_before_the_record)
-        state.apply(listings, *facts, since=march(1, 0))
-    assert tuples(state.applied_loads()) == recorded
+        patch.setattr(paths, "mark_committed", stop_before_the_mark)
+        state.apply()
+    assert tuples(state.applied_loads()) == recorded != []
 
-    master = master_refresh.refresh_master_incrementally(spark, odd, str(tmp_path), march(1, 0))
+    master = master_refresh.refresh_master_incrementally(spark, odd, str(tmp_path))
     assert_same_table(master, sql_result(odd, specifications()["refresh_master_incrementally"]))

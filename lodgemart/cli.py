@@ -20,8 +20,8 @@ _READERS: dict[str, Callable[[str], Any]] = {
     "since": datetime.fromisoformat,
     "delivered_at": datetime.fromisoformat,
 }
-_TEXT_ARGUMENTS = ("folder", "source", "output", "target", "model_folder", "sql", "city")
-_PYTHON_ONLY_ARGUMENTS = ("spark", "model")
+_PLACES = ("folder", "source", "output", "target", "store", "model", "model_folder", "selections")
+_TEXT_ARGUMENTS = (*_PLACES, "sql", "city")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         for argument in inspect.signature(job).parameters.values():
-            if argument.name not in _PYTHON_ONLY_ARGUMENTS:
+            if not _is_python_only(argument):
                 _add_argument(command, argument)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -54,6 +54,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     result.show(rows, truncate=60)
 
 
+def _is_python_only(argument: inspect.Parameter) -> bool:
+    """The session, and an optional model, can only be given as objects."""
+    return argument.name == "spark" or (argument.name == "model" and argument.default is None)
+
+
 def _add_argument(command: argparse.ArgumentParser, argument: inspect.Parameter) -> None:
     reader = str if argument.name in _TEXT_ARGUMENTS else _READERS.get(argument.name, json.loads)
     if argument.default is argument.empty:

@@ -11,7 +11,7 @@ from lodgemart.plans.dashboard import reports as market
 from lodgemart.plans.incremental import master_refresh, merges
 from lodgemart.plans.ingestion import jobs as ingestion
 from lodgemart.plans.marts import jobs as marts
-from lodgemart.plans.marts import serving
+from lodgemart.plans.marts import served, serving
 from lodgemart.plans.profiling import jobs as profiling
 from lodgemart.plans.quality import jobs as quality
 from lodgemart.plans.sentiment import reports as sentiment
@@ -24,7 +24,7 @@ AREAS = {
     "Profiling": (profiling,),
     "Quality": (quality,),
     "Cleaning": (cleaning,),
-    "Marts": (marts, serving),
+    "Marts": (marts, serving, served),
     "Dashboard": (filters, panels, refresh, market),
     "Statistics": (hypotheses, estimates),
     "Sentiment": (scoring, sentiment),

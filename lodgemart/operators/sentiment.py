@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lodgemart.functions.dates import day_of
 from lodgemart.functions.distributions import p_value, variance_ratio_tail
 from lodgemart.functions.numeric import share_of_rows, sum_or_zero
 from lodgemart.functions.text import plain_text
+from lodgemart.operators.joins import lookup_join
 from lodgemart.operators.star_models import NEUTRAL_STARS, TEXT, StarModel
 from lodgemart.sources.scratch import materialize
 
@@ -23,6 +25,16 @@ def dated_reviews(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def served_reviews(reviews_text: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Give the published comments whose day is in the date dimension, as clean reviews."""
+    return lookup_join(reviews_text, dim_date.select("date_id"), ["date_id"], "semi").select(
+        F.col("review_key").alias("id"),
+        F.col("listing_key").alias("listing_id"),
+        day_of(F.col("date_id")).alias("date"),
+        "comments",
+    )
+
+
 def clean_review_text(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn the comments of dated reviews into plain text, leaving out those with none."""
     texts = dated_reviews(reviews, keep).withColumn(TEXT, plain_text(F.col("comments")))
@@ -56,6 +68,26 @@ def sentiment_distribution(scores: DataFrame) -> DataFrame:
     return counts.orderBy("sentiment_stars")
 
 
+def sentiment_by_listing(
+    reviews_text: DataFrame, scores: DataFrame, master: DataFrame
+) -> DataFrame:
+    """Count each listing's comments and scores, and tell whether the master knows the listing."""
+    texts = reviews_text.select("listing_key", F.lit(True).alias("is_text"))
+    known = master.select(F.col("id").alias("listing_key"), F.lit(True).alias("in_master"))
+    return (
+        texts.unionByName(scores, allowMissingColumns=True)
+        .groupBy("listing_key")
+        .agg(
+            F.count("is_text").alias("text_rows"),
+            F.count_if(F.isnull("is_text")).alias("scored_rows"),
+            F.avg("sentiment_score").alias("avg_sentiment"),
+            F.avg("sentiment_confidence").alias("avg_confidence"),
+        )
+        .join(known.distinct(), "listing_key", "left")
+        .fillna({"in_master": False})
+    )
+
+
 def monthly_sentiment(scores: DataFrame) -> DataFrame:
     """Give the mean score of every month from the first review to the last, empty ones too."""
     months = materialize(

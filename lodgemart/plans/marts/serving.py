@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.frames import small_table
 from lodgemart.plans.marts.jobs import store_marts
+from lodgemart.plans.sentiment.scoring import review_scores
 from lodgemart.session import run_each
 from lodgemart.sources.scratch import scratch_folder
-from lodgemart.sources.stores import FolderStore, JdbcStore, TableStore
-from lodgemart.warehouse import MARTS, Warehouse
+from lodgemart.sources.stores import TableStore, open_store
+from lodgemart.warehouse import MARTS, SENTIMENT, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -55,13 +56,13 @@ def publish_marts(
 ) -> DataFrame:
     """Copy the marts and the review text to a serving store and reconcile the row counts.
 
-    ``target`` is a store, a folder or a ``jdbc:`` URL. Marts that are not all stored yet are
-    built first. A mismatch is reported and does not stop the other copies.
+    ``target`` is a store, a folder or a ``jdbc:`` URL. Unless all marts are stored and current,
+    they are built first. A mismatch is reported and does not stop the other copies.
     """
     warehouse = Warehouse(spark, folder, output)
     if not all(map(warehouse.is_stored, MARTS)):
         store_marts(warehouse)
-    store = _serving_store(spark, target or scratch_folder(spark, "serving"))
+    store = open_store(spark, target or scratch_folder(spark, "serving"))
 
     def publish(name: str) -> tuple[str, int, int, str]:
         table = warehouse.table(name)
@@ -78,21 +79,22 @@ def publish_marts(
 def run_sql(
     spark: SparkSession, folder: str, sql: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run Spark SQL over the clean tables and marts, which it may use by name.
+    """Run Spark SQL over the clean tables, marts and sentiment, which it may use by name.
 
     ``:name`` stands for a parameter. Parameters are bound as values and never become SQL. A list
     is bound as an array, to be tested with ``array_contains(:name, column)``. The tables that the
     text mentions are temporary views of the session for the length of the call.
     """
     warehouse = Warehouse(spark, folder)
-    mentioned = sorted(set(re.findall(r"\w+", sql.lower())) & set(warehouse.definitions))
+    mentioned = sorted(set(re.findall(r"\w+", sql.lower())) & {*warehouse.definitions, SENTIMENT})
     values = {
         name: list(value) if isinstance(value, (tuple, set)) else value
         for name, value in (parameters or {}).items()
     }
     try:
         for name in mentioned:
-            warehouse.table(name).createOrReplaceTempView(name)
+            table = review_scores(warehouse) if name == SENTIMENT else warehouse.table(name)
+            table.createOrReplaceTempView(name)
         return spark.sql(sql, args=values)
     finally:
         for name in mentioned:
@@ -109,9 +111,3 @@ def parameterized_query(
     """Count the yearly reviews of chosen room types in a price range, through ``run_sql``."""
     parameters = {"rooms": rooms, "price_lo": price_lo, "price_hi": price_hi}
     return run_sql(spark, folder, YEARLY_REVIEWS_BY_ROOM_TYPE, parameters)
-
-
-def _serving_store(spark: SparkSession, target: TableStore | str) -> TableStore:
-    if not isinstance(target, str):
-        return target
-    return JdbcStore(spark, target) if target.startswith("jdbc:") else FolderStore(spark, target)

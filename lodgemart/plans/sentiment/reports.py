@@ -1,35 +1,31 @@
-"""Reports on review sentiment. They read the stored scores, or score on the fly without them."""
+"""Reports on review sentiment. They read the stored scores if current, or score on the fly."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lodgemart.operators import sentiment
 from lodgemart.operators.cleaning import valid_listings
-from lodgemart.plans.sentiment.scoring import SENTIMENT, scored_reviews
-from lodgemart.warehouse import LISTINGS, Warehouse
+from lodgemart.plans.sentiment.scoring import review_scores
+from lodgemart.warehouse import Warehouse
 
 
 def sentiment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Count reviews by predicted stars."""
-    return sentiment.sentiment_distribution(_scores(Warehouse(spark, folder)))
+    return sentiment.sentiment_distribution(review_scores(Warehouse(spark, folder)))
 
 
 def monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Track mean review sentiment by month, with empty months shown."""
-    return sentiment.monthly_sentiment(_scores(Warehouse(spark, folder)))
+    return sentiment.monthly_sentiment(review_scores(Warehouse(spark, folder)))
 
 
 def sentiment_rating_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Relate review sentiment to the listing's rating by a correlation and a fitted line."""
     warehouse = Warehouse(spark, folder)
-    return sentiment.sentiment_rating_correlation(_scores(warehouse), warehouse.table(LISTINGS))
+    return sentiment.sentiment_rating_correlation(review_scores(warehouse), warehouse.listings())
 
 
 def sentiment_by_neighbourhood(spark: SparkSession, folder: str) -> DataFrame:
     """Set review sentiment beside the ratings of valid listings, by neighbourhood and year."""
     warehouse = Warehouse(spark, folder)
-    listings = valid_listings(warehouse.table(LISTINGS))
-    return sentiment.sentiment_by_neighbourhood(_scores(warehouse), listings)
-
-
-def _scores(warehouse: Warehouse) -> DataFrame:
-    return warehouse.stored_or(SENTIMENT, lambda: scored_reviews(warehouse))
+    listings = valid_listings(warehouse.listings())
+    return sentiment.sentiment_by_neighbourhood(review_scores(warehouse), listings)

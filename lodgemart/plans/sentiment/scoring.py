@@ -11,11 +11,10 @@ from lodgemart.operators.star_models import TEXT, StarModel, WordWeights, fit_wo
 from lodgemart.operators.transformer import pretrained_model
 from lodgemart.sources.paths import use_all_cores
 from lodgemart.sources.scratch import materialize
-from lodgemart.warehouse import REVIEWS, Warehouse
+from lodgemart.warehouse import REVIEWS, SENTIMENT, Warehouse
 
 logger = logging.getLogger(__name__)
 
-SENTIMENT = "review_sentiment"
 TRAINED_WEIGHTS = "trained_sentiment_weights"
 TRAINED_SENTIMENT = "trained_review_sentiment"
 
@@ -79,5 +78,10 @@ def scored_reviews(warehouse: Warehouse, model: StarModel | None = None) -> Data
     return sentiment.score_texts(_texts(warehouse), model)
 
 
+def review_scores(warehouse: Warehouse) -> DataFrame:
+    """Read the stored scores if they are current, and otherwise score with the default model."""
+    return warehouse.stored_or(SENTIMENT, lambda: scored_reviews(warehouse))
+
+
 def _texts(warehouse: Warehouse, *keep: str) -> DataFrame:
     return sentiment.clean_review_text(use_all_cores(warehouse.table(REVIEWS)), keep)

@@ -1,14 +1,14 @@
-"""Quality checks on the raw listings. Findings never stop a job or change a table."""
+"""Quality checks on the listings. Findings never stop a job or change a table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
 from lodgemart.functions.numeric import sum_or_zero
-from lodgemart.operators import duplicates, quality
+from lodgemart.operators import boundaries, duplicates, quality
 from lodgemart.operators.matching import DEFAULT_RULE, MatchRule
 from lodgemart.session import run_each
-from lodgemart.warehouse import Warehouse
+from lodgemart.warehouse import LISTINGS, Warehouse
 
 # The reports whose rows each count many findings, and the column that holds the count.
 _FINDING_COUNTS = {"outliers_report": "outlier_count", "domain_violations": "violations"}
@@ -68,6 +68,16 @@ def duplicate_clusters(
     return duplicates.duplicate_clusters(_raw_listings(spark, folder), rule)
 
 
+def locate_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every listing row whether it lies in the neighbourhood that it states.
+
+    Its rounded coordinates are tested against the boundary polygons of all loads.
+    """
+    warehouse = Warehouse(spark, folder)
+    features = warehouse.table("neighbourhoods_geo")
+    return boundaries.locate_listings(warehouse.table(LISTINGS), features)
+
+
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Count the outliers in price, availability and review count by the interquartile rule."""
     return quality.iqr_outliers(Warehouse(spark, folder).table("listings_summary"))

@@ -9,7 +9,14 @@ from lodgemart.llm.decontamination import (
     find_passages,
     mark_contamination,
 )
-from tests.llm.corpus import ODD_DOCUMENTS, assert_clashes_kept, documents, lower_ascii, prose, table
+from tests.llm.corpus import (
+    ODD_DOCUMENTS,
+    assert_clashes_kept,
+    documents,
+    lower_ascii,
+    prose,
+    table,
+)
 from tests.support import records
 
 

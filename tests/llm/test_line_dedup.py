@@ -1,6 +1,7 @@
 """Line de-duplication against a comparison of every line with every earlier one."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import pytest
@@ -74,7 +75,7 @@ def test_odd_rows_long_texts_and_a_shared_template(spark):
     result = records(remove_repeated_lines(documents(spark, rows)))
     expected = [rows[0], (2, "Short two\n"), (3, many_lines), template[0], *ODD_DOCUMENTS]
     expected += [(doc_id, "") for doc_id, _ in template[1:]]
-    assert sorted(repr((row["doc_id"], row["text"])) for row in result) == sorted(map(repr, expected))
+    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter(expected)
     assert_clashes_kept(result)
 
 

@@ -85,7 +85,8 @@ def test_long_words_and_texts_without_training_text(spark):
     space, letter, end = (math.log10(likelihood(byte, VOCABULARY)) for byte in (b" ", b"z", b"\n"))
     assert scores[1]["score"] == pytest.approx(space + 30_000 * letter + end)
     assert scores[2]["score"] == pytest.approx(3_000_000 * (space + letter) + end)
-    assert [scores[2][name] for name in ("n_tokens", "n_known", "train_tokens")] == [3_000_001, 0, 0]
+    assert scores[2]["n_tokens"] == 3_000_001
+    assert scores[2]["n_known"] == scores[2]["train_tokens"] == 0
 
 
 def test_the_model_finds_held_out_prose_likelier_than_junk(spark, sample):

@@ -59,10 +59,11 @@ def test_held_out_labels_change_nothing(spark, tmp_path_factory):
 
 def test_odd_rows_and_whole_texts(spark):
     rows, labels = labelled(60)
-    labels += [(None, 1), (1, None), (1, 1), (9_001, 0), (9_004, 1), (9_005, 0), (9_005, 1), (-1, 0)]
+    labels += [(None, 1), (1, None), (1, 1), (-1, 0)]
+    labels += [(9_001, 0), (9_004, 1), (9_005, 0), (9_005, 1)]
     training = documents(spark, rows + ODD_DOCUMENTS)
     model = QualityClassifier.fit(training, table(spark, "labels", labels), max_rows=50)
-    unseen = [(100, prose(100, 2_000) + junk(101, 200_000)), (101, junk(1, 900) + prose(2, 200_000))]
+    unseen = [(1, prose(100, 2_000) + junk(101, 200_000)), (2, junk(1, 900) + prose(2, 200_000))]
     scored = model.score(documents(spark, unseen + ODD_DOCUMENTS))
     result = records(scored)
     assert [row["predicted"] for row in result[:2]] == [0, 1]

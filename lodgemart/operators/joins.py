@@ -45,18 +45,34 @@ def lookup_join(
     if not keys:
         attached = rows.withColumn("_lookup", lookup.select(F.struct("*")).scalar())
         return attached.select(*map(quoted, rows.columns), "_lookup.*")
-    spark = rows.sparkSession
     measured = lookup if isinstance(lookup, Measured) else measure(lookup)
-    if measured.size_bytes <= setting(spark, BROADCAST_BYTES):
+    if fits_broadcast(measured):
         return equi_join(rows, F.broadcast(measured.frame), keys, how)
-    heavy = HeavyKeys(rows if history is None else history, keys, setting(spark, ROWS_PER_TASK))
+    return salted_join(rows, measured.frame, keys, how, history)
+
+
+def fits_broadcast(table: Measured) -> bool:
+    """Tell whether a table is small enough to be sent to every executor."""
+    return table.size_bytes <= setting(table.frame.sparkSession, BROADCAST_BYTES)
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """Join like ``lookup_join``, but always by a shuffle in which the heavy keys are salted."""
+    rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
+    heavy = HeavyKeys(rows if history is None else history, keys, rows_per_task)
     if not heavy.count:
-        return equi_join(rows, measured.frame, keys, how)
+        return equi_join(rows, lookup, keys, how)
     # The values separate the rows of one partition, and the partition number identical rows.
     # Unlike a row's position, both are the same when a task is retried.
     values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
     split = heavy.split(rows, F.xxhash64(F.spark_partition_id(), *values))
-    return equi_join(split, heavy.copy(measured.frame), [*keys, SALT], how).drop(SALT)
+    return equi_join(split, heavy.copy(lookup), [*keys, SALT], how).drop(SALT)
 
 
 class HeavyKeys:

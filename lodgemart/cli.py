@@ -4,15 +4,19 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from lodgemart.jobs import JOBS
 from lodgemart.operators.matching import MatchRule
 from lodgemart.operators.selections import Selection
 from lodgemart.session import get_session
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
 # How to read the job arguments that are not plain text.
 _READERS: dict[str, Callable[[str], Any]] = {
     "selection": lambda text: Selection(**json.loads(text)),
@@ -21,14 +25,14 @@ _READERS: dict[str, Callable[[str], Any]] = {
     "delivered_at": datetime.fromisoformat,
 }
 _PLACES = ("folder", "source", "output", "target", "store", "model", "model_folder", "selections")
-_TEXT_ARGUMENTS = (*_PLACES, "sql", "city")
+_TEXT_ARGUMENTS = (*_PLACES, "vocabulary", "sql", "city")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     """Return a parser with one subcommand per job, whose options are the job's arguments."""
     parser = argparse.ArgumentParser(prog="lodgemart", description="Run a job and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -40,14 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save, rows = (arguments.pop(name) for name in ("job", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lodgemart").setLevel(logging.INFO)
     spark = get_session()
-    result = JOBS[job](spark, **arguments)
+    result = jobs[job](spark, **arguments)
     if save is not None:
         result.write.parquet(save)
         result = spark.read.parquet(save)

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.text import or_empty
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import equi_join, fits_broadcast
+from lodgemart.sources.scratch import measure
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
@@ -33,5 +34,11 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Pack documents and join them to ``findings``, which has one row per ``DOCUMENT_KEY``."""
-    return lookup_join(pack(docs, *document_key()), findings, DOCUMENT_KEY, how)
+    """Pack documents and join them to ``findings``, which has one row per ``DOCUMENT_KEY``.
+
+    Findings that are measured to be small are broadcast, which spares the texts a shuffle. Else
+    both sides go straight into one, where adaptive execution splits any much-repeated row.
+    """
+    measured = measure(findings)
+    lookup = F.broadcast(measured.frame) if fits_broadcast(measured) else measured.frame
+    return equi_join(pack(docs, *document_key()), lookup, DOCUMENT_KEY, how)

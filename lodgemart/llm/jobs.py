@@ -1,7 +1,7 @@
 """Each corpus operator applied, with its production settings, to the tables of a folder.
 
 The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conversations`` as
-``<name>.parquet``. Each job returns a report with one row per document, page or conversation.
+``<name>.parquet``. Each job returns one row per document, page, conversation or window.
 """
 
 import os
@@ -139,6 +139,17 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def redacted_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document's text with its personal data replaced by the name of its kind."""
+    docs = read_documents(spark, folder).select("doc_id", "text")
+    return PiiDetector.fit(made_up_examples(spark)).redact(docs)
+
+
+def conversation_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Format all conversations as training windows with their loss masks."""
+    return chat_windows.format_conversations(read_table(spark, folder, "conversations"))
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and loss texts that the windows read back to.
 

@@ -3,9 +3,24 @@
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lodgemart.llm import jobs, statements
+from lodgemart import cli
+from lodgemart.llm import (
+    decontamination,
+    jobs,
+    line_dedup,
+    mixing,
+    quality_rules,
+    statements,
+    url_filter,
+)
+from lodgemart.llm.__main__ import COMMANDS
+from lodgemart.llm.pii import PiiDetector
+from lodgemart.llm.pii_examples import made_up_examples
+from lodgemart.llm.quality_classifier import QualityClassifier
+from lodgemart.session import run_each
 from lodgemart.sources.scratch import stage
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -67,6 +82,36 @@ def test_empty_tables_give_empty_results(spark, tmp_path, job):
     assert not records(job(spark, write_corpus(tmp_path)))
 
 
+def test_results_replace_extra_columns_of_their_name(spark):
+    rows = [(n, f"{prose(n, 30)}\n{prose(0, 30)}", "web") for n in range(3)]
+    plain = table(spark, "documents", rows).withColumn("url", F.lit("https://example.org/"))
+    hosts = spark.sql("SELECT 'org' AS host, '/' AS path, 'block' AS verdict")
+    passages = decontamination.find_passages(plain, table(spark, "benchmark", [(1, prose(1, 12))]))
+    operators = [
+        line_dedup.remove_repeated_lines,
+        quality_rules.judge_quality,
+        QualityClassifier.fit(plain, table(spark, "labels", [(0, 0), (1, 1)])).score,
+        PiiDetector.fit(made_up_examples(spark, 0)).find,
+        lambda docs: url_filter.judge_urls(docs, hosts, hosts),
+        lambda docs: decontamination.mark_contamination(docs, passages),
+        lambda docs: mixing.draw_mix(jobs.plan_training_mix(docs)),
+    ]
+
+    def check(operator):
+        expected = operator(plain).toArrow()
+        added = [name.upper() for name in expected.column_names if name not in plain.columns]
+        clashing = plain.withColumns(dict.fromkeys([*added, "size", "chunks"], F.lit("old")))
+        assert_same_table(operator(clashing).select(*expected.column_names), expected)
+
+    run_each(spark, check, operators)
+
+
+def test_the_command_line_saves_a_result(spark, tiny, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    cli.main(["conversation_windows", tiny, "--save", str(tmp_path / "windows")], COMMANDS)
+    assert "<turn>" in spark.read.parquet(str(tmp_path / "windows")).first().formatted
+
+
 def test_no_turns_give_no_conversations(spark):
     assert not records(jobs.conversation_digests(table(spark, "conversations", [])))
 

@@ -2,14 +2,17 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with
 the corpus's other tables. All but the last return the columns that they were given.
+
+    python corpus_pipeline.py run <folder> --save <new folder>
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lodgemart.cli import main
 from lodgemart.llm import decontamination, jobs, line_dedup, mixing, quality_rules, simhash
 from lodgemart.llm.rows import pack, unpack
-from lodgemart.sources.scratch import stage
+from lodgemart.sources.scratch import scratch_folder, scratch_scope, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,12 +56,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a folder's ``documents`` and return the training mix.
 
     Each stage's result is written to the shared checkpoint folder and read back, so a lost
-    executor costs part of one stage at most. An empty table gives an empty mix.
+    executor costs part of one stage at most. All but the mix is released at the end. An empty
+    table gives an empty mix.
     """
-    docs = jobs.read_documents(spark, sf_dir)
-    for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
-    return docs
+    folder = scratch_folder(spark, "training-mix")
+    *filters, (_, draw) = STAGES
+    with scratch_scope(spark):
+        docs = jobs.read_documents(spark, sf_dir)
+        for name, apply in filters:
+            docs = stage(apply(spark, docs, sf_dir), name)
+        mix = draw(spark, docs, sf_dir)
+        mix.write.parquet(folder)
+    return spark.read.schema(mix.schema).parquet(folder)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -66,3 +75,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+if __name__ == "__main__":
+    main(jobs={"run": run})

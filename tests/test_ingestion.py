@@ -26,7 +26,16 @@ from lodgemart.sources.loader import store_rows
 from lodgemart.sources.raw import RawLayer
 from lodgemart.sources.splitting import BrokenExport, csv_parts
 from tests.brute_force import load_in_order
-from tests.support import assert_same_rows, deliver, march, raw_frame, read_rows, records, tuples
+from tests.support import (
+    assert_same_rows,
+    deliver,
+    march,
+    raw_frame,
+    read_rows,
+    records,
+    tuples,
+    write_tables,
+)
 
 # Deliberately corrupted files, made up for the test.
 BROKEN_FILES = [
@@ -216,6 +225,30 @@ def test_a_storage_error_retries_the_task_and_does_not_fail_the_file(spark, tmp_
     assert tuples(reconciled) == [(*load, 1, 0, 9000, 9000, 0, "OK")]
 
 
+def test_a_ledger_from_elsewhere_is_reconciled_load_by_load(spark, tmp_path):
+    entries = [
+        ("calendar", "a", 1, "success", 2),
+        ("calendar", "a", 1, "success", 1),
+        ("calendar", "a", 1, None, 5),
+        ("calendar", "A", 1, "success", None),
+        ("calendar", "a", 2, "SUCCESS", 1),
+        ("elsewhere", "a", 1, "success", 4),
+    ]
+    names = "target_table", "city", "ingested_at", "status", "row_count"
+    ledger = [dict(zip(names, entry, strict=True)) for entry in entries]
+    ledger = [e | {"ingested_at": march(e["ingested_at"]), "source_file": "f"} for e in ledger]
+    days = [{"city": "a", "source_file": "f", "ingested_at": march(day)} for day in (1, 1, 1, 2, 3)]
+    report = jobs.reconcile_ledger(spark, write_tables(tmp_path, load_ledger=ledger, calendar=days))
+    expected = [
+        ("calendar", "a", march(1), 2, 1, 3, 3, 0, "OK"),
+        ("calendar", "A", march(1), 1, 0, 0, 0, 0, "OK"),
+        ("calendar", "a", march(2), 0, 1, 0, 1, 1, "MISMATCH"),
+        ("calendar", "a", march(3), 0, 0, 0, 1, 1, "MISMATCH"),
+        ("elsewhere", "a", march(1), 1, 0, 4, 0, -4, "MISMATCH"),
+    ]
+    assert_same_rows(report.drop("source_file"), expected)
+
+
 def test_one_plain_folder_can_be_loaded_for_a_named_city(spark, tmp_path):
     (tmp_path / "my files").mkdir()
     (tmp_path / "my files" / "reviews.csv").write_text("listing_id\n1\n2\n")

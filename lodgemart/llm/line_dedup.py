@@ -29,6 +29,35 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     texts with one id are ordered by their hash. Rows that agree in id and text are one document
     and all get its result. Other columns are kept, unless a result has their name.
     """
+    cleaned = _cleaned(docs, max_edits, min_words)
+    return unpack(cleaned, **{name: F.col(name) for name in ("text", "n_lines", "n_removed")})
+
+
+def keep_new_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -> DataFrame:
+    """Do as ``remove_repeated_lines``, but add no columns and drop the rows that lose all lines."""
+    emptied = (F.size("kept") == 0) & has_word("row.text")
+    return unpack(_cleaned(docs, max_edits, min_words).where(~emptied), text=F.col("text"))
+
+
+def within_one_edit(one: Column, other: Column) -> Column:
+    """Tell whether two arrays differ by at most one added, dropped or replaced element."""
+
+    def rest_agrees(mismatch: Column) -> Column:
+        def rest(values: Column, skipped: int) -> Column:
+            return between(values, mismatch + skipped, F.size(values))
+
+        return F.when(mismatch < 0, True).otherwise(
+            (rest(one, 1) == rest(other, 1))
+            | (rest(one, 1) == rest(other, 0))
+            | (rest(one, 0) == rest(other, 1))
+        )
+
+    agreeing = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
+    return bind(F.array_position(agreeing, False).cast("int") - 1, rest_agrees)
+
+
+def _cleaned(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
+    """Return each packed ``row`` with its ``kept`` line numbers, its new ``text`` and counts."""
     if max_edits not in (0, 1) or min_words < 2:
         raise ValueError("max_edits must be 0 or 1, and min_words at least 2.")
     firsts = stage(_first_occurrences(docs, min_words), "first-lines")
@@ -47,31 +76,15 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 1, min_words: int =
     staying = F.sort_array(F.concat("kept", "blank"))
     text = F.array_join(F.transform(staying, lambda number: F.get("lines", number)), "\n")
     n_lines = (F.size("lines") - F.size("blank")).cast("bigint")
-    return unpack(
-        joined.withColumn("blank", F.array_compact(blank)),
-        text=F.when(F.col("row.text").isNotNull(), text),
-        n_lines=n_lines,
-        n_removed=n_lines - F.size("kept"),
+    return joined.withColumn("blank", F.array_compact(blank)).select(
+        "row",
+        "kept",
+        F.when(F.col("row.text").isNotNull(), text).alias("text"),
+        n_lines.alias("n_lines"),
+        (n_lines - F.size("kept")).alias("n_removed"),
     )
 
 
-def within_one_edit(one: Column, other: Column) -> Column:
-    """Tell whether two arrays differ by at most one added, dropped or replaced element."""
-
-    def rest_agrees(mismatch: Column) -> Column:
-        def rest(values: Column, skipped: int) -> Column:
-            return between(values, mismatch + skipped, F.size(values))
-
-        return F.when(mismatch < 0, True).otherwise(
-            (rest(one, 1) == rest(other, 1))
-            | (rest(one, 1) == rest(other, 0))
-            | (rest(one, 0) == rest(other, 1))
-        )
-
-    agreeing = F.zip_with(one, other, lambda left, right: left.eqNullSafe(right))
-    return bind(F.array_position(agreeing, False).cast("int") - 1, rest_agrees)
-
-
 def _place() -> Column:
     return F.struct(*DOCUMENT_KEY, "number").alias("place")
 

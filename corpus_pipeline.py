@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from lodgemart.cli import main
 from lodgemart.llm import decontamination, jobs, line_dedup, mixing, quality_rules, simhash
-from lodgemart.llm.rows import pack, unpack
 from lodgemart.sources.scratch import scratch_folder, scratch_scope, stage
 
 
@@ -22,9 +21,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines that repeat an earlier one, and the documents that this leaves without any."""
-    cleaned = line_dedup.remove_repeated_lines(pack(docs, "doc_id", "text"))
-    emptied = (F.col("n_removed") > 0) & (F.col("n_removed") == F.col("n_lines"))
-    return _recounted(unpack(cleaned.where(~emptied), text=F.col("text")))
+    return _recounted(line_dedup.keep_new_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from lodgemart.llm.text import ascii_lower, words
 from lodgemart.operators.joins import lookup_join
 from lodgemart.sources.scratch import stage
 
-# A run of ASCII letters and digits and of any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits and of any characters beyond ASCII. The separators are listed
+# one by one, because Java then looks them up in a table, whereas it tries ranges in turn.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 _SPANS = "array<struct<start: int, stop: int>>"
 

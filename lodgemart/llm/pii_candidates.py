@@ -86,6 +86,9 @@ GENERATORS = (
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
+# No match crosses a line break, and each holds one of these. Other lines need not be searched.
+_TELLTALE = r"[0-9@:)\]]"
+
 # Words that announce a value as personal, as a credential, or as the number of a thing.
 _CUES = (
     "call|phone|tel|tél|fax|mobil|handy|whatsapp|contact|reach",
@@ -116,20 +119,18 @@ def propose(text: Column | str) -> Column:
 
     A candidate has its ``generator``'s number and ``kind``, its ``start`` and exclusive ``end``
     in code points, its ``value``, the text ``before`` and ``after`` it, and whether it is
-    ``certain``. The context stops short of the same generator's next match. A generator with a
-    test proposes only the matches that pass it.
+    ``certain``. The context stops at the line's ends and at the same generator's next match. A
+    generator with a test proposes only the matches that pass it.
     """
-    text = or_empty(text)
 
-    def cut_by(pattern: str) -> Column:
-        def with_gaps(values: Column) -> Column:
-            gaps = F.when(F.size(values) > 0, F.split(text, pattern))
-            return F.struct(values.alias("values"), gaps.alias("gaps"))
+    def in_lines(lines: Column) -> Column:
+        def in_line(line: Column, end: Column) -> Column:
+            found = bind(end - F.length(line) - 1, lambda offset: _in_line(line, offset))
+            return F.when(line.rlike(_TELLTALE), found)
 
-        return bind(words(text, pattern), with_gaps)
+        return F.zip_with(lines, running(F.transform(lines, lambda at: F.length(at) + 1)), in_line)
 
-    cuts = F.array(*(cut_by(generator.pattern) for generator in GENERATORS))
-    return F.array_compact(F.flatten(F.transform(cuts, _located)))
+    return F.flatten(F.array_compact(bind(F.split(or_empty(text), "\n"), in_lines)))
 
 
 def features(candidate: Column) -> Column:
@@ -146,7 +147,20 @@ def features(candidate: Column) -> Column:
     return F.concat(F.array(*flags).cast("array<int>"), F.array(*counts))
 
 
-def _located(cut: Column, generator: Column) -> Column:
+def _in_line(line: Column, offset: Column) -> Column:
+    def cut_by(pattern: str) -> Column:
+        def with_gaps(values: Column) -> Column:
+            gaps = F.when(F.size(values) > 0, F.split(line, pattern))
+            return F.struct(values.alias("values"), gaps.alias("gaps"))
+
+        return bind(words(line, pattern), with_gaps)
+
+    cuts = F.array(*(cut_by(generator.pattern) for generator in GENERATORS))
+    located = F.transform(cuts, lambda cut, generator: _located(cut, generator, offset))
+    return F.array_compact(F.flatten(located))
+
+
+def _located(cut: Column, generator: Column, offset: Column) -> Column:
     """Place one generator's matches by adding up their lengths and those of the gaps between."""
     values, gaps = cut["values"], cut["gaps"]
     tests = {number: each.certain for number, each in enumerate(GENERATORS) if each.certain}
@@ -159,8 +173,8 @@ def _located(cut: Column, generator: Column) -> Column:
         candidate = F.struct(
             generator.alias("generator"),
             F.lit([each.kind for each in GENERATORS])[generator].alias("kind"),
-            (end - F.length(value)).alias("start"),
-            end.alias("end"),
+            (offset + end - F.length(value)).alias("start"),
+            (offset + end).alias("end"),
             value.alias("value"),
             F.right(gaps[index], F.lit(CONTEXT_CHARS)).alias("before"),
             F.left(gaps[index + 1], F.lit(CONTEXT_CHARS)).alias("after"),

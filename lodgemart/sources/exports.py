@@ -24,7 +24,6 @@ from lodgemart.functions.parsing import parse_integer, parse_number
 from lodgemart.functions.text import json_text
 from lodgemart.operators.joins import lookup_join
 from lodgemart.schemas import EXPORTS, LINEAGE, RAW_TABLES, ddl, quoted
-from lodgemart.session import run_each
 from lodgemart.settings import FILE_PART_BYTES, setting
 from lodgemart.sources.raw import BATCH, CONTENT_HASH
 from lodgemart.sources.scratch import Measured
@@ -79,21 +78,54 @@ def prepare_files(files: DataFrame, folder: str) -> DataFrame:
     return visit_rows(spread_files(files), prepare, {**dict(files.dtypes), **added})
 
 
-def read_prepared(files: Measured, folder: str) -> dict[str, DataFrame]:
-    """Read sound files, one for each content, into typed rows with their lineage, by raw table.
-
-    Columns are matched by header name. Declared ones that a file lacks are null, and others are
-    kept as text.
-    """
-    layouts = (
-        files.frame.where(F.col("row_count") > 0)
+def layouts(files: DataFrame) -> dict[str, tuple[list[int], list[str]]]:
+    """Return, for each table that sound files bring rows to, their field counts and all names."""
+    found = (
+        files.where(F.col("row_count") > 0)
         .withColumn("name", F.explode("columns"))
         .groupBy("target_table")
         .agg(F.collect_set(F.size("columns")), F.collect_set("name"))
-        .collect()
     )
-    tables = run_each(files.frame.sparkSession, lambda at: _table(files, folder, *at), layouts)
-    return {layout.target_table: table for layout, table in zip(layouts, tables, strict=True)}
+    return {table: (widths, names) for table, widths, names in found.collect()}
+
+
+def read_prepared(
+    files: Measured, folder: str, table: str, widths: Sequence[int], names: Sequence[str]
+) -> DataFrame:
+    """Read one table's sound files, one for each content, into typed rows with their lineage.
+
+    Records are parsed by position, and each file's header tells which field is which. Declared
+    columns that a file lacks are null, and undeclared ones are kept as text.
+    """
+    spark, declared = files.frame.sparkSession, EXPORTS[table]
+    kinds = {**declared, **dict.fromkeys(sorted(set(names) - set(declared)), "string")}
+    content = F.substring_index("_metadata.file_name", "-", 1).alias(CONTENT_HASH)
+
+    def scan(width: int) -> DataFrame:
+        path = f"{folder}/{table}/{width}"
+        if table == _BOUNDARIES:
+            reader = spark.read.schema("features array<string>").option("encoding", "UTF-8")
+            features = reader.json(path, multiLine=True).select(content, F.explode("features"))
+            members = F.array(*(_member(F.col("col"), name) for name in declared))
+            return features.select(CONTENT_HASH, members.alias("fields"))
+        reader = spark.read.schema(ddl({f"field_{place}": "string" for place in range(width)}))
+        records = reader.options(**_PART_DIALECT, maxColumns=width + 1).csv(path)
+        return records.select(content, F.expr("array(*)").alias("fields"))
+
+    places = F.transform(F.lit(list(kinds)), lambda name: F.array_position("columns", name) - 1)
+    own = files.frame.where(F.col("target_table") == table).select(
+        F.col("file_hash").alias(CONTENT_HASH),
+        places.cast("array<int>").alias("places"),
+        "city",
+        "source_file",
+        F.col("delivered_at").alias("ingested_at"),
+    )
+    rows = lookup_join(union_all(map(scan, widths)), files._replace(frame=own), [CONTENT_HASH])
+    picks = (f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(kinds))
+    texts = rows.selectExpr(*picks, *LINEAGE, CONTENT_HASH)
+    if table == _BOUNDARIES:
+        return texts
+    return texts.select(*(_typed(*column) for column in kinds.items()), *LINEAGE, CONTENT_HASH)
 
 
 def stored_names(header: Sequence[str], table: str) -> list[str]:
@@ -186,41 +218,6 @@ def _count_features(content: bytes) -> int:
     return document[0] if isinstance(document, tuple) else 0
 
 
-def _table(
-    files: Measured, folder: str, table: str, widths: Sequence[int], names: Sequence[str]
-) -> DataFrame:
-    """Parse one table's parts by position, and look up which field is which in each file."""
-    spark, declared = files.frame.sparkSession, EXPORTS[table]
-    kinds = {**declared, **dict.fromkeys(sorted(set(names) - set(declared)), "string")}
-    content = F.substring_index("_metadata.file_name", "-", 1).alias(CONTENT_HASH)
-
-    def scan(width: int) -> DataFrame:
-        path = f"{folder}/{table}/{width}"
-        if table == _BOUNDARIES:
-            reader = spark.read.schema("features array<string>").option("encoding", "UTF-8")
-            features = reader.json(path, multiLine=True).select(content, F.explode("features"))
-            members = F.array(*(_member(F.col("col"), name) for name in declared))
-            return features.select(CONTENT_HASH, members.alias("fields"))
-        reader = spark.read.schema(ddl({f"field_{place}": "string" for place in range(width)}))
-        records = reader.options(**_PART_DIALECT, maxColumns=width + 1).csv(path)
-        return records.select(content, F.expr("array(*)").alias("fields"))
-
-    places = F.transform(F.lit(list(kinds)), lambda name: F.array_position("columns", name) - 1)
-    own = files.frame.where(F.col("target_table") == table).select(
-        F.col("file_hash").alias(CONTENT_HASH),
-        places.cast("array<int>").alias("places"),
-        "city",
-        "source_file",
-        F.col("delivered_at").alias("ingested_at"),
-    )
-    rows = lookup_join(union_all(map(scan, widths)), files._replace(frame=own), [CONTENT_HASH])
-    picks = (f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(kinds))
-    texts = rows.selectExpr(*picks, *LINEAGE, CONTENT_HASH)
-    if table == _BOUNDARIES:
-        return texts
-    return texts.select(*(_typed(*column) for column in kinds.items()), *LINEAGE, CONTENT_HASH)
-
-
 def _member(feature: Column, name: str) -> Column:
     """Return a feature's member as JSON text, or ``{}`` if it has none."""
     as_string = F.to_json(json_text(feature, name).cast("variant"))

@@ -11,7 +11,7 @@ from lodgemart.operators.joins import lookup_join
 from lodgemart.schemas import RAW_TABLES
 from lodgemart.session import run_each
 from lodgemart.sources.deliveries import fingerprint, route
-from lodgemart.sources.exports import prepare_files, read_prepared
+from lodgemart.sources.exports import layouts, prepare_files, read_prepared
 from lodgemart.sources.raw import (
     FAILED,
     FILE_STAMP,
@@ -66,7 +66,7 @@ def store_rows(files: DataFrame, raw: RawLayer) -> OpenLoad:
     prepared = materialize(prepare_files(_triaged(route(files), raw), folder))
     firsts = measure(_first_deliveries(prepared, raw))
     new = firsts._replace(frame=firsts.frame.select(*CONTENT, "first.*").where("in_batch"))
-    arriving = read_prepared(new, folder)
+    arriving = layouts(new.frame)
 
     def append(table: str) -> None:
         if table == FINGERPRINTS:
@@ -75,7 +75,7 @@ def store_rows(files: DataFrame, raw: RawLayer) -> OpenLoad:
         elif table == UNLOADED:
             _report(_unloaded(prepared, firsts), raw, batch)
         elif table in arriving:
-            raw.append(table, batch, arriving[table])
+            raw.append(table, batch, read_prepared(new, folder, table, *arriving[table]))
         elif not raw.is_settled(table, batch):
             raw.append(table, batch, small_table(raw.spark, [], RAW_TABLES[table]))
 

@@ -6,7 +6,8 @@ import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
-from typing import Any
+from types import UnionType
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame
 
@@ -24,8 +25,6 @@ _READERS: dict[str, Callable[[str], Any]] = {
     "since": datetime.fromisoformat,
     "delivered_at": datetime.fromisoformat,
 }
-_PLACES = ("folder", "source", "output", "target", "store", "model", "model_folder", "selections")
-_TEXT_ARGUMENTS = (*_PLACES, "vocabulary", "sql", "city")
 
 
 def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
@@ -64,7 +63,9 @@ def _is_python_only(argument: inspect.Parameter) -> bool:
 
 
 def _add_argument(command: argparse.ArgumentParser, argument: inspect.Parameter) -> None:
-    reader = str if argument.name in _TEXT_ARGUMENTS else _READERS.get(argument.name, json.loads)
+    kind = argument.annotation
+    takes_text = kind is str or (isinstance(kind, UnionType) and str in get_args(kind))
+    reader = str if takes_text else _READERS.get(argument.name, json.loads)
     if argument.default is argument.empty:
         command.add_argument(argument.name, type=reader)
     else:

@@ -112,6 +112,11 @@ def test_the_command_line_saves_a_result(spark, tiny, tmp_path, monkeypatch):
     assert "<turn>" in spark.read.parquet(str(tmp_path / "windows")).first().formatted
 
 
+def test_the_pipeline_takes_its_folder_from_the_command_line():
+    parser = cli.build_parser({"run": corpus_pipeline.run})
+    assert parser.parse_args(["run", "my/corpus"]).sf_dir == "my/corpus"
+
+
 def test_no_turns_give_no_conversations(spark):
     assert not records(jobs.conversation_digests(table(spark, "conversations", [])))
 

@@ -20,8 +20,8 @@ from lodgemart.llm.arrays import bind
 from lodgemart.llm.bit_slices import BITS, close_pairs, pack_bits, unpack_bits
 from lodgemart.llm.rows import DOCUMENT_KEY, document_key, unpack, with_findings
 from lodgemart.llm.text import utf8
-from lodgemart.operators.graph import connected_components, least_linked, relabel
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.graph import connected_components, least_linked
+from lodgemart.operators.joins import lookup_join, salted_join
 from lodgemart.sources.scratch import measure, stage
 
 SEED = 42
@@ -57,10 +57,9 @@ def group_near_duplicates(
     fingerprint 0 and link like any other. Repeated rows are all returned, and null ids name a
     component only if it has no other. No other column is read.
     """
-    prints, groups = _grouped_prints(docs, shingle_words, max_distance)
-    names = groups.groupBy("group").agg(F.min("first.doc_id").alias("component_id"))
-    named = lookup_join(groups, names, ["group"]).select("fingerprint", "component_id")
-    return lookup_join(prints.select("doc_id", "fingerprint"), named, ["fingerprint"])
+    component_id = F.coalesce("first.doc_id", "doc_id").alias("component_id")
+    grouped = _with_first_of_group(docs, shingle_words, max_distance)
+    return grouped.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -71,15 +70,21 @@ def drop_near_duplicates(
     It is the row with the smallest id, null last. Ties go by the hash of the text and then of
     the whole row, so that of repeated rows, too, one stays.
     """
-    _, groups = _grouped_prints(docs, shingle_words, max_distance)
-    firsts = groups.groupBy("group").agg(F.min("first").alias("first")).select("first.*")
-    keepers = stage(firsts, "kept-documents")
-    kept = with_findings(docs, keepers, "inner")
-    if keepers.where("repeated").isEmpty():
+    stays = F.struct(*DOCUMENT_KEY) == F.struct("first.doc_id", "first.text_hash")
+    affected = stage(
+        _with_first_of_group(docs, shingle_words, max_distance)
+        .where(F.isnotnull("first") & (~stays | F.col("first.repeated")))
+        .select(*DOCUMENT_KEY, stays.alias("stays_once"))
+        .distinct(),
+        "duplicate-documents",
+    )
+    judged = with_findings(docs, affected)
+    kept = judged.where(F.isnull("stays_once")).select("row")
+    if affected.where("stays_once").isEmpty():
         return unpack(kept)
     one_copy = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    folded = kept.where("repeated").groupBy(*DOCUMENT_KEY).agg(one_copy)
-    return unpack(kept.where(~F.col("repeated")).select("row").union(folded.select("row")))
+    folded = judged.where("stays_once").groupBy(*DOCUMENT_KEY).agg(one_copy)
+    return unpack(kept.union(folded.select("row")))
 
 
 def link_fingerprints(
@@ -120,22 +125,29 @@ def _majority(text: bytes, shingle_words: int) -> np.ndarray:
     return 2 * ones > len(hashes)
 
 
-def _grouped_prints(
-    docs: DataFrame, shingle_words: int, max_distance: int
-) -> tuple[DataFrame, DataFrame]:
-    """Return each row's fingerprint, and each distinct one's ``group`` and ``first`` document."""
+def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """Return each row's key and ``fingerprint`` and, unless it is alone, its group's ``first``."""
     printed = docs.select(*document_key(), fingerprint("text", shingle_words).alias("fingerprint"))
     prints = stage(printed, "fingerprints")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, "repeated"))
+    repeated = (F.col("count") > 1).alias("repeated")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT_KEY, repeated))
     distinct = stage(
         prints.groupBy("fingerprint", *DOCUMENT_KEY)
-        .agg((F.count("*") > 1).alias("repeated"))
+        .count()
         .groupBy("fingerprint")
-        .agg(first.alias("first")),
+        .agg(first.alias("first"), F.sum("count").alias("rows")),
         "distinct-fingerprints",
     )
     components = connected_components(link_fingerprints(distinct, max_distance))
-    return prints, relabel(distinct.withColumn("group", F.col("fingerprint")), "group", components)
+    in_company = stage(
+        distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        .where(F.isnotnull("component") | (F.col("rows") > 1))
+        .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")),
+        "grouped-fingerprints",
+    )
+    firsts = in_company.groupBy("group").agg(F.min("first").alias("first"))
+    by_print = salted_join(in_company.drop("first"), firsts, ["group"]).drop("group")
+    return salted_join(prints, by_print, ["fingerprint"], "left")
 
 
 def _bounded_buckets(prints: DataFrame, parts: int, max_bucket: int) -> DataFrame:

@@ -8,6 +8,7 @@ from a broadcast, which also takes the skew out of the join that serves all othe
 
 import math
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -56,8 +57,7 @@ def score_texts(
     texts = docs.select(*document_key(), held_out, or_empty("text").alias("text"))
     counts = stage(_count_tokens(texts), "token-counts")
     trained = F.col("trained")
-    total, distinct = counts.select(F.sum(trained), F.count_if(trained > 0)).first()
-    total = total or 0
+    total, distinct, frequent_from = _totals(counts, broadcast_words)
     for _ in range(rounds):
         vocabulary = vocabulary.updated(_expected_counts(counts.where(trained > 0), vocabulary))
 
@@ -68,7 +68,7 @@ def score_texts(
         F.log10((trained + 0.5) / (total + 0.5 * (distinct + 1))).alias("base_score"),
         _log10_likelihood(F.col("token"), vocabulary).alias("score"),
     )
-    return _sum_by_document(texts, stage(scored, "token-scores"), broadcast_words).select(
+    return _sum_by_document(texts, stage(scored, "token-scores"), frequent_from).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -116,6 +116,25 @@ def _count_tokens(texts: DataFrame) -> DataFrame:
     )
 
 
+def _totals(counts: DataFrame, broadcast_words: int) -> tuple[int, int, float]:
+    """Return the number of training tokens, of distinct ones, and where frequent tokens begin.
+
+    At most ``broadcast_words`` tokens occur that often. The count comes from a histogram with
+    eight classes to each doubling, so that the vocabulary need not be sorted.
+    """
+    classes = counts.groupBy(F.floor(8 * F.log2("occurrences"))).agg(
+        F.min("occurrences").alias("fewest"),
+        F.count("*").alias("tokens"),
+        F.sum("trained").alias("trained"),
+        F.count_if(F.col("trained") > 0).alias("known"),
+    )
+    histogram = sorted(classes.collect(), reverse=True)
+    reached = zip(histogram, accumulate(row.tokens for row in histogram), strict=True)
+    affordable = (row.fewest for row, tokens in reached if tokens <= broadcast_words)
+    trained, known = (sum(row[name] for row in histogram) for name in ("trained", "known"))
+    return trained, known, min(affordable, default=math.inf)
+
+
 def _spelling(token: Column) -> Column:
     return F.when(token == END, token).otherwise(F.concat(F.lit(" "), token)).cast("binary")
 
@@ -154,7 +173,7 @@ def _log10_likelihood(token: Column, vocabulary: Vocabulary) -> Column:
     return lattice_likelihood(_spelling(token))
 
 
-def _sum_by_document(texts: DataFrame, scored: DataFrame, broadcast_words: int) -> DataFrame:
+def _sum_by_document(texts: DataFrame, scored: DataFrame, frequent_from: float) -> DataFrame:
     """Return each row's key, its ``n_tokens``, and the sums of its tokens' figures."""
     keys = [*DOCUMENT_KEY, "held_out"]
     # A document's first part carries the sums of its frequent tokens, each other one a rare token.
@@ -162,7 +181,7 @@ def _sum_by_document(texts: DataFrame, scored: DataFrame, broadcast_words: int)
     stand_in = F.concat_ws(" ", F.lit(""), *DOCUMENT_KEY)
     first = F.col("part") == 0
     parts = (
-        _sum_frequent(texts, scored, broadcast_words)
+        _sum_frequent(texts, scored.where(F.col("occurrences") >= frequent_from))
         .select("*", F.posexplode(F.array_prepend("rare", stand_in)).alias("part", "token"))
         .select(*keys, "token", F.when(first, F.struct("n_tokens", *_SUMS)).alias("frequent"))
     )
@@ -176,14 +195,10 @@ def _sum_by_document(texts: DataFrame, scored: DataFrame, broadcast_words: int)
     )
 
 
-def _sum_frequent(texts: DataFrame, scored: DataFrame, broadcast_words: int) -> DataFrame:
+def _sum_frequent(texts: DataFrame, frequent: DataFrame) -> DataFrame:
     """Sum the figures of each text's frequent tokens, and list the ``rare`` ones."""
-    frequent = (
-        scored.where(F.octet_length("token") <= _BROADCAST_WORD_BYTES)
-        .orderBy(F.desc("occurrences"), "token")
-        .limit(broadcast_words)
-    )
-    table = frequent.select("token", *_SUMS).toArrow().combine_chunks()
+    short = frequent.where(F.octet_length("token") <= _BROADCAST_WORD_BYTES)
+    table = short.select("token", *_SUMS).toArrow().combine_chunks()
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,15 +89,17 @@ def _sections(rows: DataFrame, budget: WindowBudget) -> DataFrame:
     """
     sizes = rows.groupBy("conv_id").count()
     long = measure(sizes.where(F.col("count") > budget.section_turns).select("conv_id"))
-    whole = {"section": F.lit(0).cast("bigint"), "carried": F.lit(False), "opening": F.lit(True)}
-    placed = rows.withColumns(whole)
-    if long.rows:
-        divided = _divided(lookup_join(rows, long, ["conv_id"], "semi"), budget)
-        placed = lookup_join(placed, long, ["conv_id"], "anti").unionByName(divided)
-    return placed.groupBy("conv_id", "section").agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"),
-        F.count_if("carried").cast("int").alias("carried"),
-        F.bool_or("opening").alias("opening"),
+    turns = F.sort_array(F.collect_list("turn")).alias("turns")
+    short = lookup_join(rows, long, ["conv_id"], "anti") if long.rows else rows
+    only = {"section": F.lit(0).cast("bigint"), "carried": F.lit(0), "opening": F.lit(True)}
+    whole = short.groupBy("conv_id").agg(turns).withColumns(only)
+    if not long.rows:
+        return whole
+    carried = F.count_if("carried").cast("int").alias("carried")
+    return whole.unionByName(
+        _divided(lookup_join(rows, long, ["conv_id"], "semi"), budget)
+        .groupBy("conv_id", "section")
+        .agg(turns, carried, F.bool_or("opening").alias("opening"))
     )
 
 

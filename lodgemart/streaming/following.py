@@ -1,5 +1,6 @@
 """Streaming a stored table from its own files."""
 
+import math
 from collections.abc import Mapping
 from typing import Protocol
 
@@ -11,8 +12,9 @@ from lodgemart.sources import paths
 from lodgemart.sources.raw import RawLayer
 from lodgemart.sources.stores import FolderStore
 
+# The most that one micro-batch takes, in bytes of files and as a share of a stored table.
 MAX_BATCH_BYTES = 64 * 1024**3
-MIN_BATCHES = 3
+MAX_BATCH_SHARE = 0.4
 
 _INPUTS = {**RAW_TABLES, **SUPPORT_TABLES}
 
@@ -60,11 +62,12 @@ def follow(raw: RawLayer, table: str, target: Follower, assumed: str = "") -> No
     columns = {name: _INPUTS[table][name] for name in target.reads}
     source = raw.path(table)
     if paths.is_file(spark, source):
-        # A micro-batch takes whole files, so a table that is one file is first dealt into a few.
+        # A micro-batch takes whole files, so a table that is one file is first dealt into more.
         rows, source = spark.read.schema(ddl(columns)).parquet(source), f"{home}/dealt"
         if not paths.is_committed(spark, source):
-            paths.committing_writer(rows.repartition(MIN_BATCHES)).parquet(source)
-    share = paths.total_bytes(spark, source) // MIN_BATCHES + 1
+            count = math.ceil(spark.sparkContext.defaultParallelism / MAX_BATCH_SHARE)
+            paths.committing_writer(rows.repartition(count)).parquet(source)
+    share = int(MAX_BATCH_SHARE * paths.total_bytes(spark, source)) + 1
     if (pattern := raw.committed_pattern(table)) is not None:
         files = stream_files(spark, source + pattern, columns, min(share, MAX_BATCH_BYTES))
         catch_up(target.writer(files))

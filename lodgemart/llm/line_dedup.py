@@ -191,9 +191,12 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
     added = lookup_join(shortened, whole, ["variant"])
     ends = F.greatest("place", "other").alias("place"), F.least("place", "other").alias("earlier")
     links = replaced.unionByName(added).where(F.col("place") != F.col("other"))
-    pairs = links.select(*ends).distinct().join(candidates, "place")
+    # A line may be a variant of countless longer ones, of which the earliest decides.
+    pairs = links.select("variant", *ends).groupBy("place", "variant")
+    pairs = stage(pairs.agg(F.min("earlier").alias("earlier")).drop("variant"), "line-pairs")
     return (
         lookup_join(pairs, candidates.toDF("earlier", "earlier_line"), ["earlier"])
+        .join(candidates, "place")
         .select("place", words("line").alias("one"), words("earlier_line").alias("other"))
         .where(within_one_edit(F.col("one"), F.col("other")))
         .select("place")

@@ -79,6 +79,13 @@ def test_odd_rows_long_texts_and_a_shared_template(spark):
     assert_clashes_kept(result)
 
 
+def test_a_line_that_many_longer_ones_contain(spark, large_data):
+    words = prose(1, 12).split()
+    longer = [" ".join([*words[: n % 13], f"extra{n}", *words[n % 13 :]]) for n in range(150)]
+    rows = list(enumerate([*longer[:100], " ".join(words), *longer[100:]]))
+    assert_same_rows(cleaned(spark, rows), brute_force(rows))
+
+
 def test_the_check_is_the_edit_distance(spark):
     sequences = [list(each) for size in range(5) for each in product("ab", repeat=size)]
     columns = {"one": "array<string>", "other": "array<string>"}

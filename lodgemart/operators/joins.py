@@ -13,10 +13,13 @@ from pyspark.sql.types import AtomicType
 
 from lodgemart.schemas import quoted
 from lodgemart.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
-from lodgemart.sources.scratch import Measured, materialize, measure
+from lodgemart.sources.scratch import Measured, materialize, measure, stage
 
 SALT = "_salt"
 
+# Most 64-bit words of a Bloom filter, which with their numbers make a table of 32 MiB.
+FILTER_WORDS = 2**21
+
 
 def equi_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -51,6 +54,41 @@ def lookup_join(
     return salted_join(rows, measured.frame, keys, how, history)
 
 
+def selective_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the ``rows`` whose key is in ``wanted``, where that is a small share of them.
+
+    Keys that are too many to broadcast still fit in a Bloom filter, so only the rows that pass it
+    go through the shuffle that decides exactly.
+    """
+    measured = measure(wanted.select(*keys))
+    if not fits_broadcast(measured):
+        rows = stage(bloom_screen(rows, measured, keys), "screened-rows")
+    return lookup_join(rows, measured, keys, "semi")
+
+
+def bloom_screen(
+    rows: DataFrame, wanted: Measured, keys: Sequence[str], max_words: int = FILTER_WORDS
+) -> DataFrame:
+    """Keep all ``rows`` whose key is in ``wanted``, and few others, without shuffling them.
+
+    Each key sets three bits in one word of a broadcast table (a blocked Bloom filter; Putze,
+    Sanders and Singler, 2007). The table never exceeds ``max_words``: the more keys share a word,
+    the more other rows pass, about a twentieth at eight keys to a word.
+    """
+    words = max(1, min(wanted.rows // 2, max_words))
+    types = dict(rows.dtypes)
+    hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), place.bitwiseAND(63).cast("int"))
+        for place in (hashed, F.shiftright(hashed, 6), F.shiftright(hashed, 12))
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    table = wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return rows.join(F.broadcast(table), passes, "semi")
+
+
 def fits_broadcast(table: Measured) -> bool:
     """Tell whether a table is small enough to be sent to every executor."""
     return table.size_bytes <= setting(table.frame.sparkSession, BROADCAST_BYTES)

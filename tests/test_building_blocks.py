@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lodgemart import settings
 from lodgemart.frames import small_table
 from lodgemart.operators import graph, joins, ordering, quantiles
+from lodgemart.sources.scratch import measure
 from tests import brute_force
 from tests.support import assert_same_rows, tuples
 
@@ -26,6 +27,24 @@ def test_lookup_join_equals_a_plain_null_safe_join(spark, each_strategy, how):
     assert_same_rows(joins.lookup_join(rows, lookup, ["key"], how), expected)
 
 
+@pytest.mark.parametrize("chosen", [[7, 7, None, 3, 99], []])
+def test_selective_join_keeps_exactly_the_wanted_rows(spark, each_strategy, chosen):
+    keys = [7] * 200 + [None] * 60 + list(range(30))
+    rows = small_table(spark, zip(keys), {"key": "bigint"})
+    wanted = small_table(spark, zip(chosen), {"key": "int"})
+    expected = [(key,) for key in keys if key in chosen]
+    assert_same_rows(joins.selective_join(rows, wanted, ["key"]), expected)
+
+
+@pytest.mark.parametrize("max_words, most_passed", [(10**6, 0.02), (125, 0.07), (1, 1.0)])
+def test_a_bloom_screen_loses_no_row_however_full_it_is(spark, max_words, most_passed):
+    rows = spark.range(100_000)
+    wanted = measure(rows.where("id % 100 = 0"))
+    passed = {key for (key,) in tuples(joins.bloom_screen(rows, wanted, ["id"], max_words))}
+    assert passed >= set(range(0, 100_000, 100))
+    assert len(passed) <= most_passed * 100_000
+
+
 def test_heavy_keys_beyond_the_broadcast_ones_are_split_too(spark):
     rows = spark.range(1_000).selectExpr("id", "id % 10 AS key")
     heavy = joins.HeavyKeys(rows, ["key"], 25, broadcast_keys=3)

@@ -5,6 +5,9 @@ emitted as hashed variants, one for each word left out. Two lines differ by a re
 they share the variant of one position, and by an added word if one is a variant of the other.
 The lines behind one such key all match each other, so each is compared with the earliest only,
 and the work stays linear however many lines share a template.
+
+Lines travel as hashes, and only the few that may have a partner travel as text. The documents
+themselves are shuffled once at most, to meet the numbers of the lines that they keep.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 from lodgemart.llm.arrays import between, bind, running
 from lodgemart.llm.rows import DOCUMENT_KEY, document_key, unpack, with_findings
 from lodgemart.llm.text import has_word, or_empty, words
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, selective_join
 from lodgemart.sources.scratch import stage
 
 
@@ -61,13 +64,13 @@ def _cleaned(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     if max_edits not in (0, 1) or min_words < 2:
         raise ValueError("max_edits must be 0 or 1, and min_words at least 2.")
     firsts = stage(_first_occurrences(docs, min_words), "first-lines")
-    kept = firsts.select("place")
+    repeats = firsts.limit(0)
     if max_edits:
-        candidates = stage(_line_texts(docs, _sharing_a_half(firsts)), "candidate-lines")
-        kept = lookup_join(kept, _near_repeats(candidates), ["place"], "anti")
+        candidates = selective_join(_lines(docs), _sharing_a_half(firsts), ["place"])
+        repeats = _near_repeats(stage(candidates.distinct(), "candidate-lines"))
 
     lines = F.split(or_empty("row.text"), "\n")
-    joined = with_findings(docs, _by_document(kept)).select(
+    joined = with_findings(docs, _kept_numbers(firsts, repeats)).select(
         "row",
         lines.alias("lines"),
         F.coalesce("numbers", F.array().cast("array<int>")).alias("kept"),
@@ -85,13 +88,28 @@ def _cleaned(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     )
 
 
-def _place() -> Column:
-    return F.struct(*DOCUMENT_KEY, "number").alias("place")
+def _lines(docs: DataFrame) -> DataFrame:
+    """Return every ``line`` and its ``place``, which orders it in the corpus."""
+    lines = docs.select(*document_key(), "text").select(
+        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line")
+    )
+    return lines.select(F.struct(*DOCUMENT_KEY, "number").alias("place"), "line")
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    numbers = F.collect_set("number").alias("numbers")
-    return places.select("place.*").groupBy(*DOCUMENT_KEY).agg(numbers)
+def _kept_numbers(firsts: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Return each document's line ``numbers`` that are among ``firsts`` but not ``repeats``."""
+    removed = repeats.select("place.*").withColumnRenamed("number", "removed")
+    return (
+        firsts.select("place.*")
+        .unionByName(removed, allowMissingColumns=True)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.array_except(F.collect_list("number"), F.collect_set("removed")).alias("numbers"))
+    )
+
+
+def _in_company(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose ``key`` occurs more than once."""
+    return selective_join(rows, rows.groupBy(key).count().where(F.col("count") > 1), [key])
 
 
 def _first_occurrences(docs: DataFrame, min_words: int) -> DataFrame:
@@ -100,9 +118,6 @@ def _first_occurrences(docs: DataFrame, min_words: int) -> DataFrame:
     A line is known by a 128-bit hash, so no text is shuffled. A partner may be one word shorter,
     and so the halves are taken for that length too.
     """
-    lines = docs.select(*document_key(), "text").select(
-        *DOCUMENT_KEY, F.posexplode(F.split("text", "\n")).alias("number", "line")
-    )
     count = F.size("words")
     halves = [
         F.xxhash64(F.lit(side), F.slice("words", start, half))
@@ -110,8 +125,9 @@ def _first_occurrences(docs: DataFrame, min_words: int) -> DataFrame:
         for side, start in (("head", F.lit(1)), ("tail", count - half + 1))
     ]
     return (
-        lines.where(has_word("line"))
-        .select(_place(), words("line").alias("words"))
+        _lines(docs)
+        .where(has_word("line"))
+        .select("place", words("line").alias("words"))
         .select(
             "place",
             F.xxhash64("words").alias("high"),
@@ -131,24 +147,7 @@ def _sharing_a_half(firsts: DataFrame) -> DataFrame:
     another line has no partner, and its variants need not be emitted.
     """
     halves = firsts.select("place", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").count().where(F.col("count") > 1).select("half")
-    return lookup_join(halves, shared, ["half"], "semi")
-
-
-def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """Return the ``line`` at each ``place``."""
-
-    def chosen(lines: Column) -> Column:
-        return F.transform(
-            "numbers", lambda at: F.struct(at.alias("number"), F.get(lines, at).alias("line"))
-        )
-
-    return (
-        with_findings(docs, _by_document(places), "inner")
-        .select(*DOCUMENT_KEY, F.inline(bind(F.split("row.text", "\n"), chosen)))
-        .select(_place(), "line")
-        .distinct()
-    )
+    return _in_company(halves, "half").select("place").distinct()
 
 
 def _variants(line: Column) -> Column:
@@ -176,9 +175,10 @@ def _variants(line: Column) -> Column:
 
 
 def _near_repeats(candidates: DataFrame) -> DataFrame:
-    """Return the ``place`` of each of these distinct lines that is one edit from an earlier one."""
+    """Return, once or more, the ``place`` of each line that is one edit from an earlier one."""
     keys = F.posexplode(_variants(F.col("line"))).alias("left_out", "variant")
     variants = stage(candidates.select("place", keys), "line-variants")
+    variants = stage(_in_company(variants, "variant"), "shared-variants")
     whole = variants.where(F.col("left_out") == 0).select("variant", F.col("place").alias("other"))
     shortened = variants.where(F.col("left_out") > 0)
     earliest = (
@@ -200,5 +200,4 @@ def _near_repeats(candidates: DataFrame) -> DataFrame:
         .select("place", words("line").alias("one"), words("earlier_line").alias("other"))
         .where(within_one_edit(F.col("one"), F.col("other")))
         .select("place")
-        .distinct()
     )

@@ -62,7 +62,7 @@ def test_without_edits_only_equal_lines_go(spark):
     assert_same_rows(cleaned(spark, rows, max_edits=0), brute_force(rows, max_edits=0))
 
 
-def test_odd_rows_long_texts_and_a_shared_template(spark):
+def test_odd_rows_long_texts_and_a_shared_template(spark, each_strategy):
     long_line, many_lines = prose(1, 60_000), "\n".join(map(str, range(50_000)))
     template = [(100 + n, f"Page {n} of this site was printed today") for n in range(2_000)]
     rows = [

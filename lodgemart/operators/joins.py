@@ -9,16 +9,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType, StructType
 
 from lodgemart.schemas import quoted
-from lodgemart.settings import BROADCAST_BYTES, ROWS_PER_TASK, setting
+from lodgemart.settings import BROADCAST_BYTES, FILTER_BYTES, ROWS_PER_TASK, setting
 from lodgemart.sources.scratch import Measured, materialize, measure, stage
 
 SALT = "_salt"
 
-# Most 64-bit words of a Bloom filter, which with their numbers make a table of 32 MiB.
-FILTER_WORDS = 2**21
+# A row of a Bloom filter's table holds a 64-bit word and its number.
+_FILTER_ROW_BYTES = 16
+# A filter this full lets a third of the unwanted rows pass.
+_MAX_KEYS_PER_WORD = 24
 
 
 def equi_join(
@@ -57,25 +59,25 @@ def lookup_join(
 def selective_join(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the ``rows`` whose key is in ``wanted``, where that is a small share of them.
 
-    Keys that are too many to broadcast still fit in a Bloom filter, so only the rows that pass it
+    If the keys are too many to broadcast but fit in a Bloom filter, only the rows that pass it
     go through the shuffle that decides exactly.
     """
     measured = measure(wanted.select(*keys))
-    if not fits_broadcast(measured):
+    if worth_screening(measured):
         rows = stage(bloom_screen(rows, measured, keys), "screened-rows")
     return lookup_join(rows, measured, keys, "semi")
 
 
 def bloom_screen(
-    rows: DataFrame, wanted: Measured, keys: Sequence[str], max_words: int = FILTER_WORDS
+    rows: DataFrame, wanted: Measured, keys: Sequence[str], how: str = "semi"
 ) -> DataFrame:
     """Keep all ``rows`` whose key is in ``wanted``, and few others, without shuffling them.
 
     Each key sets three bits in one word of a broadcast table (a blocked Bloom filter; Putze,
-    Sanders and Singler, 2007). The table never exceeds ``max_words``: the more keys share a word,
-    the more other rows pass, about a twentieth at eight keys to a word.
+    Sanders and Singler, 2007). The table never exceeds ``FILTER_BYTES``: the more keys share a
+    word, the more other rows pass. With ``how`` as ``anti``, the remaining rows are kept instead.
     """
-    words = max(1, min(wanted.rows // 2, max_words))
+    words = max(1, min(wanted.rows // 2, _filter_words(wanted)))
     types = dict(rows.dtypes)
     hashed = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
     word = F.pmod(F.shiftright(hashed, 18), F.lit(words))
@@ -86,7 +88,12 @@ def bloom_screen(
     bits = first.bitwiseOR(second).bitwiseOR(third)
     table = wanted.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
-    return rows.join(F.broadcast(table), passes, "semi")
+    return rows.join(F.broadcast(table), passes, how)
+
+
+def worth_screening(table: Measured) -> bool:
+    """Tell whether a table is too large to broadcast, yet its keys leave a filter selective."""
+    return not fits_broadcast(table) and table.rows <= _MAX_KEYS_PER_WORD * _filter_words(table)
 
 
 def fits_broadcast(table: Measured) -> bool:
@@ -108,7 +115,7 @@ def salted_join(
         return equi_join(rows, lookup, keys, how)
     # The values separate the rows of one partition, and the partition number identical rows.
     # Unlike a row's position, both are the same when a task is retried.
-    values = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    values = [quoted(field.name) for field in rows.schema if _is_plain(field.dataType)]
     split = heavy.split(rows, F.xxhash64(F.spark_partition_id(), *values))
     return equi_join(split, heavy.copy(lookup), [*keys, SALT], how).drop(SALT)
 
@@ -156,3 +163,14 @@ class HeavyKeys:
 
     def _with_parts(self, frame: DataFrame, parts: DataFrame) -> DataFrame:
         return frame.join(parts, self._fingerprint == F.col("_key"), "left").drop("_key")
+
+
+def _filter_words(table: Measured) -> int:
+    return setting(table.frame.sparkSession, FILTER_BYTES) // _FILTER_ROW_BYTES
+
+
+def _is_plain(kind: DataType) -> bool:
+    """Tell whether a type is a single value, or a struct of such."""
+    if isinstance(kind, StructType):
+        return all(_is_plain(field.dataType) for field in kind)
+    return isinstance(kind, AtomicType)

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.lodgemart.broadcastBytes"
+FILTER_BYTES = "spark.lodgemart.filterBytes"
 ROWS_PER_TASK = "spark.lodgemart.rowsPerTask"
 CROWDED_CELL = "spark.lodgemart.crowdedCell"
 FILE_PART_BYTES = "spark.lodgemart.filePartBytes"
@@ -13,6 +14,8 @@ MARKET_BOUNDS = "spark.lodgemart.marketBounds"
 DEFAULTS = {
     # Largest measured, uncompressed size of a table that is sent to every executor.
     BROADCAST_BYTES: 64 * 1024 * 1024,
+    # Largest Bloom filter that is sent to every executor in place of a larger table's keys.
+    FILTER_BYTES: 32 * 1024 * 1024,
     # Most rows of one key or one sort order that are left to a single task.
     ROWS_PER_TASK: 500_000,
     # Most points of one map cell that are compared with their surroundings in a single task.

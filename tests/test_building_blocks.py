@@ -36,13 +36,23 @@ def test_selective_join_keeps_exactly_the_wanted_rows(spark, each_strategy, chos
     assert_same_rows(joins.selective_join(rows, wanted, ["key"]), expected)
 
 
-@pytest.mark.parametrize("max_words, most_passed", [(10**6, 0.02), (125, 0.07), (1, 1.0)])
-def test_a_bloom_screen_loses_no_row_however_full_it_is(spark, max_words, most_passed):
+@pytest.mark.parametrize(("size", "most_passed"), [(10**6, 0.02), (2_000, 0.07), (16, 1.0)])
+def test_a_bloom_screen_loses_no_row_however_full_it_is(spark, configure, size, most_passed):
+    configure({settings.FILTER_BYTES: str(size), settings.BROADCAST_BYTES: "-1"})
     rows = spark.range(100_000)
     wanted = measure(rows.where("id % 100 = 0"))
-    passed = {key for (key,) in tuples(joins.bloom_screen(rows, wanted, ["id"], max_words))}
+    passed = {key for (key,) in tuples(joins.bloom_screen(rows, wanted, ["id"]))}
     assert passed >= set(range(0, 100_000, 100))
     assert len(passed) <= most_passed * 100_000
+    assert joins.bloom_screen(rows, wanted, ["id"], "anti").count() == 100_000 - len(passed)
+    assert joins.worth_screening(wanted) == (most_passed < 1)
+
+
+def test_rows_that_differ_only_inside_a_struct_are_spread(spark, large_data, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(2_000, numPartitions=1).selectExpr("id % 1 AS key", "struct(id) AS place")
+    joined = joins.salted_join(rows, spark.range(1).toDF("key"), ["key"])
+    assert max(Counter(tuples(joined.select(F.spark_partition_id()))).values()) < 1_000
 
 
 def test_heavy_keys_beyond_the_broadcast_ones_are_split_too(spark):

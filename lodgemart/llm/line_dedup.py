@@ -6,8 +6,8 @@ they share the variant of one position, and by an added word if one is a variant
 The lines behind one such key all match each other, so each is compared with the earliest only,
 and the work stays linear however many lines share a template.
 
-Lines travel as hashes, and only the few that may have a partner travel as text. The documents
-themselves are shuffled once at most, to meet the numbers of the lines that they keep.
+Lines travel as hashes. Texts are read again twice: to fetch the few lines that may have a
+partner, and to meet the numbers of the lines that each document keeps.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +70,7 @@ def _cleaned(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         repeats = _near_repeats(stage(candidates.distinct(), "candidate-lines"))
 
     lines = F.split(or_empty("row.text"), "\n")
-    joined = with_findings(docs, _kept_numbers(firsts, repeats)).select(
+    joined = with_findings(docs, _kept_numbers(firsts, repeats), rare=False).select(
         "row",
         lines.alias("lines"),
         F.coalesce("numbers", F.array().cast("array<int>")).alias("kept"),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.text import or_empty
-from lodgemart.operators.joins import equi_join, fits_broadcast
+from lodgemart.operators.joins import bloom_screen, equi_join, fits_broadcast, worth_screening
 from lodgemart.sources.scratch import measure
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -33,12 +33,21 @@ def unpack(packed: DataFrame, **columns: Column) -> DataFrame:
     return packed.select(row.alias("row")).select("row.*")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, how: str = "left", rare: bool = True
+) -> DataFrame:
     """Pack documents and join them to ``findings``, which has one row per ``DOCUMENT_KEY``.
 
     Findings that are measured to be small are broadcast, which spares the texts a shuffle. Else
-    both sides go straight into one, where adaptive execution splits any much-repeated row.
+    both sides go straight into one, where adaptive execution splits any much-repeated row. If
+    findings are ``rare``, the documents that a Bloom filter shows to have none stay out of that
+    shuffle, at the price of a second scan. ``how`` is ``left`` or ``anti``.
     """
-    measured = measure(findings)
+    rows, measured = pack(docs, *document_key()), measure(findings)
+    if rare and worth_screening(measured):
+        suspects = bloom_screen(rows, measured, DOCUMENT_KEY)
+        others = bloom_screen(rows, measured, DOCUMENT_KEY, "anti")
+        joined = equi_join(suspects, measured.frame, DOCUMENT_KEY, how)
+        return joined.unionByName(others, allowMissingColumns=True)
     lookup = F.broadcast(measured.frame) if fits_broadcast(measured) else measured.frame
-    return equi_join(pack(docs, *document_key()), lookup, DOCUMENT_KEY, how)
+    return equi_join(rows, lookup, DOCUMENT_KEY, how)

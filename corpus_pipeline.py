@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with
-the corpus's other tables. All but the last return the columns that they were given.
+the corpus's other tables. All but the last return the columns that they were given. Every stage
+reads texts whole, however long, passes extra columns on, and turns no rows into no rows.
 
     python corpus_pipeline.py run <folder> --save <new folder>
 """
@@ -15,28 +16,48 @@ from lodgemart.sources.scratch import scratch_folder, scratch_scope, stage
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible; null texts are short."""
+    """Drop documents that are too short, repetitive or incompressible.
+
+    Null and empty texts are too short. Only the text counts, so repeated rows share a verdict.
+    """
     return quality_rules.keep_good_quality(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier one, and the documents that this leaves without any."""
+    """Remove lines that repeat an earlier one, and the documents that this leaves without any.
+
+    Null and blank texts pass unchanged. A null id is the earliest, and texts with one id go by
+    their hash. Rows that agree in id and text do not remove each other's lines.
+    """
     return _recounted(line_dedup.keep_new_lines(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHashes are linked by at most two bits."""
+    """Keep the first document of each group whose SimHashes are linked by at most two bits.
+
+    First is the smallest id, null last, and then the smallest hash of the text. Of repeated rows
+    one stays, and null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that share ten words in a row, or a whole short item, with the benchmark."""
+    """Drop documents that share ten words in a row, or a whole short item, with the benchmark.
+
+    Null and empty texts stay, and such items match nothing. Repeated rows stay or go together,
+    and ids may be null or repeat.
+    """
     passages = decontamination.find_passages(docs, jobs.read_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, passages)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the mix: a row per document and ``epoch``, with the ``n_words`` that it gives."""
+    """Draw the mix: a row per document and ``epoch``, with the ``n_words`` that it gives.
+
+    Null is a source of its own, texts without words give no row, and repeated rows are drawn one
+    by one. Extra columns named ``epoch`` or ``n_words`` are replaced, and those named ``size``,
+    ``source_size``, ``target`` or ``taken`` are dropped.
+    """
     return _recounted(mixing.draw_mix(jobs.plan_training_mix(docs)))
 
 

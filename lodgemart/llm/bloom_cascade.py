@@ -50,7 +50,7 @@ class BloomCascade:
         """Encode which ``key`` values of ``universe`` are in ``listed``; both may repeat keys.
 
         Spark sets the bits, and only the finished filters are collected. A list that needs more
-        than ``max_bytes``, at about three bytes a key, is refused before that.
+        than ``max_bytes``, at about four bytes a key, is refused before that.
         """
         spark = listed.sparkSession
         included = measure(listed.select(_fingerprint(F.col("key")).alias("print")).distinct())
@@ -78,6 +78,11 @@ class BloomCascade:
         """Tell for each key of an array whether it is listed; exact for keys of the universe."""
         return self._contains(F.transform(keys, _fingerprint))
 
+    def release(self) -> None:
+        """Free the filters on all machines, once no result depends on them any more."""
+        for _, words in self.levels:
+            words.destroy()
+
     def _contains(self, fingerprints: Column) -> Column:
         levels = list(self.levels)
 

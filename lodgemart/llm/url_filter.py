@@ -4,13 +4,15 @@ Every address is turned into the keys under which a list could name it. These ke
 whole corpus, are the universe of a Bloom filter cascade, which then answers for them exactly.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lodgemart.llm.bloom_cascade import BloomCascade
 from lodgemart.llm.rows import pack, unpack
 from lodgemart.llm.text import ascii_lower, or_empty
-from lodgemart.sources.scratch import materialize
+from lodgemart.sources.scratch import measure, stage
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -28,7 +30,9 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(or_empty(url), _ADDRESS, 2)
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_sites: DataFrame) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocked_sites: DataFrame, max_entries: int = 16_000_000
+) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, its ``rule``, ``verdict`` and ``site_listed``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, allow or block. A rule fits its host
@@ -39,20 +43,18 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_sites: DataFrame) ->
     A null url, or one without ``://``, has an empty host and path and is allowed. List entries
     without a host or with another verdict are ignored, a null path fits every path, and repeats
     change nothing. Other columns are kept, unless a result has their name.
+
+    One cascade holds about ``max_entries`` entries, at some four bytes each. Longer lists are dealt
+    into several by hash, which the pages pass one after another with the same result.
     """
-    entries = materialize(_entries(rules, blocked_sites))
+    entries = measure(_entries(rules, blocked_sites))
     parsed = pack(pages, url_host("url").alias("host"), url_path("url").alias("path"))
-    named = parsed.withColumn("names", _possible_names(entries))
-    keys = F.transform("names", lambda name: _key(name["kind"], name["name"]))
-    cascade = BloomCascade.build(
-        entries.select(_key(F.col("kind"), F.concat("host", "path")).alias("key")),
-        named.select(F.explode(keys).alias("key")),
-    )
-    listed = F.zip_with(cascade.contains(keys), "names", lambda found, name: F.when(found, name))
-    rule = F.array_max(F.filter("fitting", lambda name: name["kind"] != _SITE))
-    site_listed = F.exists("fitting", lambda name: name["kind"] == _SITE)
+    named = parsed.withColumn("names", _possible_names(entries.frame))
+    listed = entries.frame.select(_key(F.col("kind"), F.concat("host", "path")).alias("key"))
+    rule = F.array_max(F.filter("names", lambda name: name["kind"] != _SITE))
+    site_listed = F.exists("names", lambda name: name["kind"] == _SITE)
     return unpack(
-        named.withColumn("fitting", F.array_compact(listed)),
+        _with_listed_names(named, listed, max(1, math.ceil(entries.rows / max_entries))),
         host=F.col("host"),
         path=F.col("path"),
         rule=rule["name"],
@@ -65,6 +67,37 @@ def _key(kind: Column, name: Column) -> Column:
     return F.concat_ws(" ", kind, name)
 
 
+def _with_listed_names(named: DataFrame, listed: DataFrame, shards: int) -> DataFrame:
+    """Keep those of each page's ``names`` that are listed, holding one cascade at a time."""
+    for shard in range(shards - 1):
+        sifted, cascade = _sifted(named, listed, shard, shards)
+        named = stage(sifted, "possible-names")
+        cascade.release()
+    return _sifted(named, listed, shards - 1, shards)[0]
+
+
+def _sifted(
+    named: DataFrame, listed: DataFrame, shard: int, shards: int
+) -> tuple[DataFrame, BloomCascade]:
+    """Strike one shard's unlisted keys from the ``names``, and return the cascade that does it."""
+
+    def key_of(name: Column) -> Column:
+        return _key(name["kind"], name["name"])
+
+    def in_shard(key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(shards)) == shard
+
+    keys, own = F.transform("names", key_of), in_shard(F.col("key"))
+    universe = named.select(F.explode(keys).alias("key"))
+    cascade = BloomCascade.build(listed.where(own), universe.where(own))
+
+    def unless_struck(found: Column, name: Column) -> Column:
+        return F.when(found | ~in_shard(key_of(name)), name)
+
+    left = F.zip_with(cascade.contains(keys), "names", unless_struck)
+    return named.withColumn("names", F.array_compact(left)), cascade
+
+
 def _entries(rules: DataFrame, blocked_sites: DataFrame) -> DataFrame:
     """Return both lists as one, less the entries that no address could fit."""
     host = ascii_lower("host").alias("host")

@@ -33,11 +33,12 @@ CASES = {
 }
 
 
-def judged(spark, rules, sites):
+def judged(spark, rules, sites, **limits):
     return judge_urls(
         with_clashes(table(spark, "pages", [(None, url) for url in [*CASES, *CASES]])),
         small_table(spark, rules, dict.fromkeys(("host", "path", "verdict"), "string")),
         small_table(spark, [(host,) for host in sites], {"host": "string"}),
+        **limits,
     )
 
 
@@ -62,6 +63,18 @@ def test_verdicts_worked_out_by_hand(spark):
     assert "Join" not in plan_text(verdicts) and "Exchange" not in plan_text(verdicts)
 
 
+def test_lists_beyond_one_cascade_give_the_same_verdicts(spark):
+    rules = [*URL_RULES, ("both.io", "", "allow"), ("both.io", "", "block")]
+    sites = ["junk.org", *(f"unused-{number}.org" for number in range(50))]
+    verdicts = judged(spark, rules, sites, max_entries=20)
+    result = records(verdicts)
+    assert len(result) == 2 * len(CASES)
+    for row in result:
+        assert (row["host"], row["path"], row["rule"], row["verdict"]) == CASES[row["url"]]
+    assert_clashes_kept(result)
+    assert "Join" not in plan_text(verdicts) and "Exchange" not in plan_text(verdicts)
+
+
 def test_empty_lists_allow_everything(spark):
     assert {(row["rule"], row["verdict"]) for row in records(judged(spark, [], []))} == {
         (None, "allow")

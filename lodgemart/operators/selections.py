@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from lodgemart.frames import small_table
 from lodgemart.functions.numeric import without_nan
 from lodgemart.operators.cleaning import valid_listings
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import equi_join, lookup_join
 from lodgemart.operators.ordering import number_rows
 from lodgemart.schemas import SUPPORT_TABLES
-from lodgemart.sources.scratch import materialize, measure
+from lodgemart.session import run_together
+from lodgemart.sources.scratch import Measured, materialize, measure
 
 SELECTION_COLUMNS = SUPPORT_TABLES["dashboard_filters"]
 
@@ -79,7 +80,7 @@ class Cohort:
     """
 
     listings: DataFrame
-    aliases: DataFrame | None = None
+    aliases: Measured | None = None
 
     @classmethod
     def of(cls, listings: DataFrame, selection: Selection | None = None) -> "Cohort":
@@ -93,10 +94,14 @@ class Cohort:
         valid = valid_listings(listings)
         effective = materialize(_effective(valid, selections))
         terms = effective.drop("filter_id").columns
-        different = measure(effective.groupBy(*terms).agg(F.min("filter_id").alias("filter_id")))
-        saved = lookup_join(effective.withColumnRenamed("filter_id", "saved_id"), different, terms)
-        aliases = materialize(saved.select("filter_id", "saved_id"))
-        return cls(_matches(valid, different.frame), aliases)
+        different = effective.groupBy(*terms).agg(F.min("filter_id").alias("filter_id"))
+        saved = equi_join(effective.withColumnRenamed("filter_id", "saved_id"), different, terms)
+        matched, aliases = run_together(
+            listings.sparkSession,
+            lambda: _matches(valid, different),
+            lambda: measure(saved.select("filter_id", "saved_id")),
+        )
+        return cls(matched, aliases)
 
     @property
     def keys(self) -> list[str]:
@@ -108,12 +113,12 @@ class Cohort:
         summary = self.listings.groupBy(*self.keys).agg(*aggregates)
         if self.aliases is None:
             return summary
-        sets = self.aliases.where(F.col("filter_id") == F.col("saved_id")).select("filter_id")
+        sets = self.aliases.frame.where(F.col("filter_id") == F.col("saved_id")).select("filter_id")
         return sets.join(summary, "filter_id", "left")
 
     def for_all_selections(self, panel: DataFrame) -> DataFrame:
         """Repeat the rows of a finished panel for every saved selection that shares their set."""
-        return panel.join(self.aliases, "filter_id").select(
+        return lookup_join(panel, self.aliases, ["filter_id"]).select(
             F.col("saved_id").alias("filter_id"), *panel.drop("filter_id").columns
         )
 

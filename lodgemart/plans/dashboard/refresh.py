@@ -9,7 +9,7 @@ from lodgemart.operators import panels
 from lodgemart.operators.selections import Cohort
 from lodgemart.plans.dashboard.filters import FILTERED_COLUMNS
 from lodgemart.schemas import REVIEW_ASPECTS
-from lodgemart.session import run_each
+from lodgemart.session import run_each, run_together
 from lodgemart.sources.scratch import stage
 from lodgemart.warehouse import Warehouse
 
@@ -30,19 +30,20 @@ PANEL_COLUMNS = (
     *[f"review_scores_{aspect}" for aspect in REVIEW_ASPECTS],
 )
 
+# Those that take several passes come first, so that none of them is left to run alone at the end.
 LISTING_PANELS = (
+    panels.price_box_by_room,
+    panels.price_histogram,
+    panels.availability_histogram,
+    panels.occupancy_histogram,
     panels.market_kpis,
     panels.room_type_mix,
     panels.map_points,
     panels.top_neighbourhoods,
-    panels.price_histogram,
     panels.region_summary,
     panels.neighbourhood_detail,
-    panels.price_box_by_room,
     panels.price_by_capacity,
     panels.price_rating_points,
-    panels.availability_histogram,
-    panels.occupancy_histogram,
     panels.review_subscores,
     panels.superhost_comparison,
     panels.top_hosts,
@@ -57,12 +58,17 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = Non
     selections as it reads and aggregates them; the pairs are never stored.
     """
     warehouse = Warehouse(spark, folder, output)
-    listings = stage(warehouse.listings(with_occupancy=True).select(*PANEL_COLUMNS), "listings")
-    cohort = Cohort.for_each(listings, warehouse.table("dashboard_filters"))
+    cohort, days, texts, reviews = run_together(
+        spark,
+        lambda: _saved_cohort(warehouse),
+        warehouse.calendar_days,
+        lambda: warehouse.table("reviews_text"),
+        lambda: warehouse.table("fact_reviews"),
+    )
     facts = {
-        panels.availability_trend: [warehouse.calendar_days()],
-        panels.recent_reviews: [warehouse.table("reviews_text")],
-        panels.review_volume_trend: [warehouse.table("fact_reviews")],
+        panels.availability_trend: [days],
+        panels.recent_reviews: [texts],
+        panels.review_volume_trend: [reviews],
     }
 
     def store(panel: Callable[..., DataFrame]) -> None:
@@ -73,6 +79,11 @@ def refresh_dashboard(spark: SparkSession, folder: str, output: str | None = Non
     return _headlines(warehouse)
 
 
+def _saved_cohort(warehouse: Warehouse) -> Cohort:
+    listings = stage(warehouse.listings(with_occupancy=True).select(*PANEL_COLUMNS), "listings")
+    return Cohort.for_each(listings, warehouse.table("dashboard_filters"))
+
+
 def _headlines(warehouse: Warehouse) -> DataFrame:
     def per_selection(panel: str, *aggregates: Column) -> DataFrame:
         return warehouse.table(f"panel_{panel}").groupBy("filter_id").agg(*aggregates)

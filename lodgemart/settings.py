@@ -20,7 +20,7 @@ DEFAULTS = {
     ROWS_PER_TASK: 500_000,
     # Most points of one map cell that are compared with their surroundings in a single task.
     CROWDED_CELL: 256,
-    # Unpacked size of the parts into which a delivered CSV file is cut for parsing.
+    # Largest unpacked size of the parts into which a delivered CSV file is cut for parsing.
     FILE_PART_BYTES: 64 * 1024 * 1024,
 }
 

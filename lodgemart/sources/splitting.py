@@ -14,6 +14,7 @@ from contextlib import AbstractContextManager
 from typing import BinaryIO, NamedTuple
 
 _BLOCK_BYTES = 4 * 1024 * 1024
+_FIRST_PART_BYTES = 2 * 1024 * 1024
 
 # A quote opens a quoted field only at the start of a field. Elsewhere it is an ordinary character.
 _OPENED = rb'"(?<![^,\r\n]")', rb'(?:[^"]++|"")*+'
@@ -47,10 +48,13 @@ Reopen = Callable[[], AbstractContextManager[BinaryIO]]
 def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Part]:
     """Cut CSV into at least one part, without header or blank lines and with ``\\n`` line ends.
 
+    The unpacked size is not known in advance. Parts therefore start small and grow with what has
+    been cut, up to ``part_bytes``, so that many tasks share a middling file too.
+
     ``reopen`` gives the content anew. It is called only if a record outgrows a part, to learn
     whether its quote is ever closed before the rest of the file is held in memory for it.
     """
-    header, text, records = [], bytearray(), 0
+    header, text, records, cut = [], bytearray(), 0, 0
     for block in _record_blocks(content, part_bytes, reopen):
         tidy, separators = _tidied(block)
         if tidy and not header:
@@ -62,9 +66,9 @@ def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Pa
             raise BrokenExport(f"a record has more fields than the header's {len(header)}")
         text += tidy
         records += separators.count(b"\n")
-        if len(text) >= part_bytes:
+        if len(text) >= min(part_bytes, max(_FIRST_PART_BYTES, cut // 16)):
             yield Part(header, bytes(text), records)
-            text, records = bytearray(), 0
+            text, records, cut = bytearray(), 0, cut + len(text)
     if not header:
         raise BrokenExport("the file is empty")
     yield Part(header, bytes(text), records)

@@ -311,6 +311,18 @@ def test_parts_hold_the_same_records_as_their_file(text, part_bytes, header):
     assert sum(found, [parts[-1].header]) == parse_csv(header + text)
 
 
+def test_a_file_below_the_largest_part_size_is_still_cut_for_many_tasks():
+    records = (b"x" * 999 + b"\n") * 40_000
+
+    def content():
+        return io.BytesIO(b"name\n" + records)
+
+    parts = list(csv_parts(content(), settings.DEFAULTS[settings.FILE_PART_BYTES], content))
+    assert b"".join(part.content for part in parts) == records
+    assert sum(part.records for part in parts) == 40_000
+    assert max(part.records for part in parts) < 40_000 / 8
+
+
 def test_spark_reads_awkward_fields_as_the_csv_module_does(spark, tmp_path):
     draw, expected = random.Random(1), []
     pieces = [*'a,,"""\r\n\\#\0\'', "\r\n", " x", "x ", '" "', "é🏔"]

@@ -18,9 +18,11 @@ from lodgemart.sources.scratch import scratch_folder, scratch_scope, stage
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible.
 
+    The lower compression limits are fitted to the documents that the folder's labels call good.
     Null and empty texts are too short. Only the text counts, so repeated rows share a verdict.
     """
-    return quality_rules.keep_good_quality(docs)
+    rules = quality_rules.QualityRules().fitted(docs, jobs.read_table(spark, sf_dir, "labels"))
+    return quality_rules.keep_good_quality(docs, rules)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -71,9 +71,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure each document, and tell whether the quality rules keep it."""
+    """Measure each document, and tell whether rules fitted to those labelled good keep it."""
     docs = read_documents(spark, folder).select("doc_id", "text")
-    return quality_rules.judge_quality(docs).drop("text")
+    rules = quality_rules.QualityRules().fitted(docs, read_table(spark, folder, "labels"))
+    return quality_rules.judge_quality(docs, rules).drop("text")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,15 @@
 Prose compresses to a ratio within a band that depends on its length. Repetition falls below the
 band and encoded data above it. A text is measured whole, which shows repeats that lie far apart,
 and in fixed chunks, which shows a bad part that the rest would average out.
+
+How well prose compresses depends on its language and kind, and lists or text strewn with symbols
+lie only a little below it. So the lower limits are fitted to a corpus's own good documents.
 """
 
 import math
-from collections import Counter
-from dataclasses import dataclass
+from collections import Counter, defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +23,7 @@ from pyspark.sql import functions as F
 from lodgemart.frames import arrow_schema
 from lodgemart.llm.rows import pack, unpack
 from lodgemart.llm.text import utf8
+from lodgemart.operators.joins import selective_join
 from lodgemart.schemas import ddl
 
 LEVEL = 3
@@ -29,6 +34,8 @@ _SYMBOLS = b"#*$%&|<>"
 # White space and UTF-8 continuation bytes: every other byte starts a character of a word.
 _UNCOUNTED = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 _MEASURES = {**dict.fromkeys((*COUNTS, "n_bytes", "packed"), "bigint"), "chunks": "array<int>"}
+# Where fitted bands start: four to each doubling of the length, from 128 bytes to 4 MiB.
+_FITTED_STARTS = tuple(round(128 * 2 ** (step / 4)) for step in range(61))
 
 
 class Band(NamedTuple):
@@ -39,6 +46,7 @@ class Band(NamedTuple):
     high: float
 
 
+# The lower limits are loose enough for any prose, and hold only until they are fitted.
 # Short texts barely compress, so they have no upper limit. Base64 stays above 0.75 at any length.
 PROSE_BANDS = (
     Band(0, 0.35, math.inf),
@@ -55,21 +63,43 @@ PROSE_BANDS = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a text must keep. ``bands`` ascend by length and start at 0."""
+    """The limits that a text must keep. Bands ascend by length and start at 0."""
 
     min_words: int = 10
     max_repeat_percent: int = 20
     bands: tuple[Band, ...] = PROSE_BANDS
     chunk_bytes: int = 1_024
     max_outlying_share: float = 0.3
-
-    def side(self, packed: Column, plain: Column) -> Column:
-        """Return -1 below the band for ``plain`` bytes, 1 above it, and 0 inside or if empty."""
-        side = F.when(plain == 0, 0)
-        for band in reversed(self.bands):
-            inside = F.when(packed < band.low * plain, -1).when(packed > band.high * plain, 1)
-            side = side.when(plain >= band.from_bytes, inside.otherwise(0))
-        return side
+    chunk_bands: tuple[Band, ...] = PROSE_BANDS
+
+    def fitted(
+        self,
+        docs: DataFrame,
+        labels: DataFrame,
+        quantile: float = 0.01,
+        margin: float = 0.02,
+        min_examples: int = 20,
+    ) -> "QualityRules":
+        """Set each length's lower limit a share of ``margin`` below a ``quantile`` of good text.
+
+        Whole texts and chunks get limits of their own, from all documents that pass the word
+        rules and have only ``labels`` with a ``quality`` of 1. Copies count once. A length with
+        fewer than ``min_examples`` takes a cautious limit from the nearest lengths that have
+        enough, and if none has, the limits stay as they are. Only a histogram is collected.
+        """
+        histograms = defaultdict(dict)
+        for whole, start, permille, count in _good_ratios(docs, labels, self).collect():
+            histograms[whole, start][permille / 1_000] = count
+        lows = {True: {}, False: {}}
+        for (whole, start), counts in histograms.items():
+            if sum(weights := list(counts.values())) >= min_examples:
+                low = np.quantile(list(counts), quantile, weights=weights, method="inverted_cdf")
+                lows[whole][start] = (1 - margin) * float(low)
+        return replace(
+            self,
+            bands=_with_lows(self.bands, lows[True]),
+            chunk_bands=_with_lows(self.chunk_bands, lows[False]),
+        )
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -95,23 +125,23 @@ def keep_good_quality(docs: DataFrame, rules: QualityRules = QualityRules()) ->
 
 
 def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    n_words, n_bytes = F.col("n_words"), F.col("n_bytes")
+    n_bytes = F.col("n_bytes")
+    chunk_bands = [band for band in rules.chunk_bands if band.from_bytes <= rules.chunk_bytes]
 
     def share(side: int) -> Column:
         def outlying_bytes(packed: Column, index: Column) -> Column:
-            plain = F.least(n_bytes - index * rules.chunk_bytes, F.lit(rules.chunk_bytes))
-            return F.when(rules.side(packed, plain) == side, plain).otherwise(0)
+            plain = _chunk_length(index, rules)
+            return F.when(_outside(chunk_bands, side, packed, plain), plain).otherwise(0)
 
         sizes = F.transform("chunks", outlying_bytes)
         total = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda so_far, size: so_far + size)
         return F.try_divide(total, n_bytes)
 
     def beyond(side: int, name: str) -> Column:
-        whole = rules.side(F.col("packed"), n_bytes) == side
+        whole = _outside(rules.bands, side, F.col("packed"), n_bytes)
         return whole | (F.col(name) > rules.max_outlying_share)
 
-    short = n_words < rules.min_words
-    repeating = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
+    short, repeating = _word_faults(rules)
     reason = (
         F.when(short, "too short")
         .when(repeating, "repeated words")
@@ -123,16 +153,86 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "repetitive_share": share(-1),
         "incompressible_share": share(1),
     }
-    # Unfolding the measures as a generator keeps a later filter from computing them again.
-    measures = F.inline(F.array(_measures(utf8("text"), rules.chunk_bytes)))
     return (
-        pack(docs, measures)
+        pack(docs, _measures(utf8("text"), rules.chunk_bytes))
         .withColumns(ratios)
         .withColumns({"base_failed": short | repeating, "reason": reason})
         .select("row", *COUNTS, "base_failed", F.isnull("reason").alias("kept"), "reason", *ratios)
     )
 
 
+def _word_faults(rules: QualityRules) -> tuple[Column, Column]:
+    """Tell whether a measured text has too few words, and whether too many repeated ones."""
+    n_words, repeated = F.col("n_words"), F.col("n_repeat_words")
+    return n_words < rules.min_words, 100 * repeated > rules.max_repeat_percent * n_words
+
+
+def _chunk_length(index: Column, rules: QualityRules) -> Column:
+    return F.least(F.col("n_bytes") - index * rules.chunk_bytes, F.lit(rules.chunk_bytes))
+
+
+def _reached(starts: Sequence[int], plain: Column) -> Column:
+    return F.filter(F.lit(list(starts)), lambda start: start <= plain)
+
+
+def _outside(bands: Sequence[Band], side: int, packed: Column, plain: Column) -> Column:
+    """Tell whether ``packed`` bytes are below (-1) or above (1) the band for ``plain`` bytes."""
+    starts, lows, highs = zip(*bands, strict=True)
+    limit = F.element_at(F.lit(list(lows if side < 0 else highs)), F.size(_reached(starts, plain)))
+    return (plain > 0) & (side * packed > side * limit * plain)
+
+
+def _good_ratios(docs: DataFrame, labels: DataFrame, rules: QualityRules) -> DataFrame:
+    """Count good ``whole`` texts and their chunks by band ``start`` and ratio in ``permille``."""
+
+    def piece(whole: bool, packed: Column, plain: Column) -> Column:
+        return F.struct(
+            F.lit(whole).alias("whole"),
+            F.array_max(_reached(_FITTED_STARTS, plain)).alias("start"),
+            F.floor(F.try_divide(1_000.0 * packed, plain)).alias("permille"),
+        )
+
+    good = (
+        labels.where(F.isnotnull("doc_id"))
+        .groupBy("doc_id")
+        .agg(F.min(F.col("quality").cast("int")).alias("quality"))
+        .where(F.col("quality") == 1)
+    )
+    short, repeating = _word_faults(rules)
+    chunks = F.transform("chunks", lambda size, at: piece(False, size, _chunk_length(at, rules)))
+    return (
+        selective_join(docs.select("doc_id", "text"), good, ["doc_id"])
+        .select(F.xxhash64("text").alias("content"), _measures(utf8("text"), rules.chunk_bytes))
+        .where(~short & ~repeating)
+        .distinct()
+        .select(F.inline(F.array_append(chunks, piece(True, F.col("packed"), F.col("n_bytes")))))
+        .where(F.isnotnull("start"))
+        .groupBy("whole", "start", "permille")
+        .count()
+    )
+
+
+def _with_lows(bands: tuple[Band, ...], lows: Mapping[int, float]) -> tuple[Band, ...]:
+    """Divide bands at the fitted starts, with ``lows`` where given and estimates elsewhere."""
+    if not lows:
+        return bands
+
+    def band_from(start: int) -> Band:
+        shorter = max((known for known in lows if known <= start), default=None)
+        longer = min((known for known in lows if known >= start), default=None)
+        carried = lows[shorter] * _decline(start) / _decline(shorter) if shorter else 0.0
+        high = next(band.high for band in reversed(bands) if band.from_bytes <= start)
+        # Longer prose compresses better, so its limit is safe for shorter prose too.
+        return Band(start, max(carried, lows.get(longer, 0.0)), high)
+
+    return tuple(map(band_from, sorted({*_FITTED_STARTS, *(band.from_bytes for band in bands)})))
+
+
+def _decline(length: int) -> float:
+    """Return a curve that falls with the length a little faster than the ratio of prose does."""
+    return (1 + 12 / math.sqrt(length)) * length**-0.03
+
+
 def _measures(text: Column, chunk_bytes: int) -> Column:
     result = pa.struct(arrow_schema(_MEASURES))
 
@@ -141,7 +241,8 @@ def _measures(text: Column, chunk_bytes: int) -> Column:
         compressor = zstandard.ZstdCompressor(level=LEVEL)
         return pa.array([_measure(data.as_py(), compressor, chunk_bytes) for data in texts], result)
 
-    return text_measures(text)
+    # Unfolding the measures as a generator keeps a later filter from computing them again.
+    return F.inline(F.array(text_measures(text)))
 
 
 def _measure(text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int) -> dict:

@@ -4,8 +4,9 @@ import base64
 import random
 from collections import Counter
 
+import corpus_pipeline
 from lodgemart.llm import jobs
-from lodgemart.llm.quality_rules import COUNTS, judge_quality, keep_good_quality
+from lodgemart.llm.quality_rules import COUNTS, QualityRules, judge_quality, keep_good_quality
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
     assert_clashes_kept,
@@ -13,6 +14,7 @@ from tests.llm.corpus import (
     plan_text,
     prose,
     split_words,
+    table,
 )
 from tests.support import read_rows, records
 
@@ -74,3 +76,33 @@ def test_good_documents_of_the_sample_are_kept(spark, sample):
     good = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
     for row in records(jobs.quality_verdicts(spark, sample)):
         assert row["kept"] or row["base_failed"] or row["doc_id"] not in good
+
+
+def test_most_bad_documents_that_pass_the_word_rules_are_rejected(spark, sample):
+    bad = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"] == 0}
+    verdicts = records(jobs.quality_verdicts(spark, sample))
+    kept = [row["kept"] for row in verdicts if row["doc_id"] in bad and not row["base_failed"]]
+    assert sum(kept) < len(kept) / 2
+    staged = corpus_pipeline.apply_quality_rules(spark, jobs.read_documents(spark, sample), sample)
+    expected = Counter(row["doc_id"] for row in verdicts if row["kept"])
+    assert Counter(row["doc_id"] for row in records(staged)) == expected
+
+
+def test_fitted_limits_hold_for_chunks_and_for_lengths_without_examples(spark):
+    def strewn(seed, count):
+        # Made up for the test: prose with symbols after every word.
+        return prose(seed, count).replace(" ", "### ")
+
+    examples = documents(spark, [(n, prose(n, 300 + 3 * n)) for n in range(200)])
+    rules = QualityRules().fitted(examples, table(spark, "labels", [(n, 1) for n in range(200)]))
+    good = [prose(-size, size) for size in (25, 150, 500, 8_000, 200_000)]
+    bad = [strewn(1, 500), strewn(2, 8_000), f"{prose(3, 8_000)} {strewn(4, 4_000)}"]
+    docs = documents(spark, enumerate(good + bad))
+    assert keep_good_quality(docs).count() == len(good + bad)
+    assert [row["text"] for row in records(keep_good_quality(docs, rules))] == good
+
+
+def test_copies_of_one_good_text_fit_no_limit(spark):
+    copies = documents(spark, [(n, prose(1, 300)) for n in range(50)])
+    labels = table(spark, "labels", [(n, 1) for n in range(50)])
+    assert QualityRules().fitted(copies, labels) == QualityRules()

@@ -51,8 +51,9 @@ class Band(NamedTuple):
 PROSE_BANDS = (
     Band(0, 0.35, math.inf),
     Band(128, 0.30, math.inf),
-    Band(256, 0.28, 1.00),
-    Band(512, 0.25, 0.90),
+    Band(256, 0.28, 0.85),
+    Band(384, 0.28, 0.80),
+    Band(512, 0.25, 0.76),
     Band(1_024, 0.22, 0.76),
     Band(2_048, 0.20, 0.73),
     Band(4_096, 0.18, 0.70),

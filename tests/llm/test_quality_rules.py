@@ -2,6 +2,7 @@
 
 import base64
 import random
+import string
 from collections import Counter
 
 import corpus_pipeline
@@ -72,6 +73,19 @@ def test_each_kind_of_junk_is_rejected_for_its_reason(spark):
     assert plan_text(kept).count("ArrowEvalPython") == 1
 
 
+def test_short_encoded_texts_are_rejected(spark):
+    draw, reasons = random.Random(1), {}
+    for size in (256, 383, 384, 511, 512, 811, 1_023):
+        # Made up for the test: Base64 and random characters, cut into enough words.
+        noise = "".join(draw.choices(string.printable.strip(), k=size))
+        for data in (base64.b64encode(draw.randbytes(size)).decode(), noise):
+            spaced = " ".join(data[at : at + 20] for at in range(0, size, 20))
+            reasons[spaced[:size]] = "incompressible"
+        reasons[prose(size, size)[:size]] = None
+    docs = documents(spark, enumerate(reasons))
+    assert {row["text"]: row["reason"] for row in records(judge_quality(docs))} == reasons
+
+
 def test_good_documents_of_the_sample_are_kept(spark, sample):
     good = {row["doc_id"] for row in read_rows(sample, "labels") if row["quality"]}
     for row in records(jobs.quality_verdicts(spark, sample)):

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lodgemart.llm.arrays import bind, running
+from lodgemart.llm.arrays import between, bind, running
 from lodgemart.llm.text import or_empty, words
 
 CONTEXT_CHARS = 32
@@ -86,7 +86,7 @@ GENERATORS = (
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
-# No match crosses a line break, and each holds one of these. Other lines need not be searched.
+# No match crosses a line break, and each holds one of these. Other lines are only context.
 _TELLTALE = r"[0-9@:)\]]"
 
 # Words that announce a value as personal, as a credential, or as the number of a thing.
@@ -119,16 +119,41 @@ def propose(text: Column | str) -> Column:
 
     A candidate has its ``generator``'s number and ``kind``, its ``start`` and exclusive ``end``
     in code points, its ``value``, the text ``before`` and ``after`` it, and whether it is
-    ``certain``. The context stops at the line's ends and at the same generator's next match. A
+    ``certain``. The context crosses line breaks and stops at the same generator's next match. A
     generator with a test proposes only the matches that pass it.
+
+    A line that cannot match and is long enough to fill a context is skipped. The passages between
+    such lines are searched, each with the adjoining ends of both.
     """
 
     def in_lines(lines: Column) -> Column:
-        def in_line(line: Column, end: Column) -> Column:
-            found = bind(end - F.length(line) - 1, lambda offset: _in_line(line, offset))
-            return F.when(line.rlike(_TELLTALE), found)
-
-        return F.zip_with(lines, running(F.transform(lines, lambda at: F.length(at) + 1)), in_line)
+        def border(number: Column, end: Column) -> Column:
+            return F.struct(number.alias("number"), end.alias("end"))
+
+        def skipped(end: Column, number: Column) -> Column:
+            line = lines[number]
+            quiet = (F.length(line) >= CONTEXT_CHARS) & ~line.rlike(_TELLTALE)
+            return F.when(quiet, border(number, end))
+
+        def in_between(above: Column, below: Column) -> Column:
+            first, stop = above["number"] + 1, F.coalesce(below["number"], F.size(lines))
+            passage = F.concat_ws(
+                "\n",
+                F.right(F.get(lines, first - 1), F.lit(CONTEXT_CHARS)),
+                between(lines, first, stop),
+                F.left(F.get(lines, stop), F.lit(CONTEXT_CHARS)),
+            )
+            offset = F.greatest(above["end"] - 1 - CONTEXT_CHARS, F.lit(0))
+            found = bind(passage, lambda at: F.when(at.rlike(_TELLTALE), _in_passage(at, offset)))
+            return F.when(first < stop, found)
+
+        ends = running(F.transform(lines, lambda at: F.length(at) + 1))
+        return bind(
+            F.array_compact(F.transform(ends, skipped)),
+            lambda borders: F.zip_with(
+                F.concat(F.array(border(F.lit(-1), F.lit(0))), borders), borders, in_between
+            ),
+        )
 
     return F.flatten(F.array_compact(bind(F.split(or_empty(text), "\n"), in_lines)))
 
@@ -147,13 +172,13 @@ def features(candidate: Column) -> Column:
     return F.concat(F.array(*flags).cast("array<int>"), F.array(*counts))
 
 
-def _in_line(line: Column, offset: Column) -> Column:
+def _in_passage(passage: Column, offset: Column) -> Column:
     def cut_by(pattern: str) -> Column:
         def with_gaps(values: Column) -> Column:
-            gaps = F.when(F.size(values) > 0, F.split(line, pattern))
+            gaps = F.when(F.size(values) > 0, F.split(passage, pattern))
             return F.struct(values.alias("values"), gaps.alias("gaps"))
 
-        return bind(words(line, pattern), with_gaps)
+        return bind(words(passage, pattern), with_gaps)
 
     cuts = F.array(*(cut_by(generator.pattern) for generator in GENERATORS))
     located = F.transform(cuts, lambda cut, generator: _located(cut, generator, offset))

@@ -9,12 +9,14 @@ import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from lodgemart.frames import small_table
 from lodgemart.llm import jobs
 from lodgemart.llm.boosting import BoostedTrees
 from lodgemart.llm.pii import PiiDetector
+from lodgemart.llm.pii_candidates import CONTEXT_CHARS, GENERATORS, propose
 from lodgemart.llm.pii_examples import made_up_examples
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -104,6 +106,36 @@ def test_format_and_context_decide(spark, detector):
     assert not re.search("Exchange|Python|Arrow", plan_text(result))
 
 
+def test_a_cue_on_the_line_above_counts(spark, detector):
+    redacted = {
+        f"token:\n{HEX}": "token:\n[SECRET]",
+        f"{prose(1, 30)} token:\r\n\r\n{HEX}": f"{prose(1, 30)} token:\r\n\r\n[SECRET]",
+        "SSN\n123456789": "SSN\n[NATIONAL_ID]",
+        f"commit\n{HEX}": f"commit\n{HEX}",
+    }
+    result = records(detector.redact(documents(spark, enumerate(redacted))))
+    assert [row["text"] for row in result] == list(redacted.values())
+
+
+def test_skipping_lines_changes_no_candidate_or_context(spark):
+    def in_whole(text):
+        for number, generator in enumerate(GENERATORS):
+            spans = [match.span() for match in regex.finditer(generator.pattern, text)]
+            spans = [(0, 0), *spans, (len(text), None)]
+            for at, (start, end) in enumerate(spans[1:-1]):
+                before, after = text[spans[at][1] : start], text[end : spans[at + 2][0]]
+                if not generator.certain or is_valid(generator.kind, text[start:end]):
+                    yield number, start, end, before[-CONTEXT_CHARS:], after[:CONTEXT_CHARS]
+
+    draw = random.Random(1)
+    pieces = ["\n"] * 6 + [" ", "token:", HEX, "123456789", "a@b.c", "\N{GRINNING FACE}"]
+    pieces += ["x" * size for size in (5, 31, 32, 33, 80)]
+    rows = [(n, "".join(draw.choices(pieces, k=n % 30))) for n in range(300)]
+    for text, found in tuples(documents(spark, rows).select("text", propose("text"))):
+        names = ("generator", "start", "end", "before", "after")
+        assert sorted(tuple(each[name] for name in names) for each in found) == [*in_whole(text)]
+
+
 def test_accuracy_on_unseen_examples(spark, detector):
     unseen = made_up_examples(spark, 1_700, seed=1).withColumnRenamed("spans", "truth")
     caught, false_alarms = [], []

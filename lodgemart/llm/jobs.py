@@ -4,12 +4,18 @@ The folder holds ``documents``, ``labels``, ``benchmark``, ``pages`` and ``conve
 ``<name>.parquet``. Each job returns one row per document, page, conversation or window.
 """
 
+import hashlib
 import os
+from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.frames import small_table
+from lodgemart.frames import arrow_schema, small_table
 from lodgemart.llm import chat_windows, decontamination, mixing, quality_rules, simhash, url_filter
 from lodgemart.llm.lattice import Vocabulary
 from lodgemart.llm.line_dedup import remove_repeated_lines
@@ -18,7 +24,10 @@ from lodgemart.llm.pii import PiiDetector
 from lodgemart.llm.pii_candidates import KINDS
 from lodgemart.llm.pii_examples import made_up_examples
 from lodgemart.llm.quality_classifier import QualityClassifier
+from lodgemart.operators.joins import lookup_join
+from lodgemart.schemas import ddl
 from lodgemart.sources.paths import use_all_cores
+from lodgemart.sources.scratch import measure
 from lodgemart.sources.stores import FolderStore
 
 # Host, path and verdict.
@@ -37,6 +46,18 @@ MAX_EPOCHS = 2
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 
+# The largest conversation that is gathered into one row, and what a turn takes beside its text.
+MAX_ROW_BYTES = 4 * 1024 * 1024
+_TURN_BYTES = 16
+_DIGESTS = {
+    "n_turns": "bigint",
+    "turns_sha256": "string",
+    "loss_chars": "bigint",
+    "loss_sha256": "string",
+    "formatted_chars": "bigint",
+    "n_windows": "bigint",
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a corpus folder."""
@@ -151,30 +172,47 @@ def conversation_windows(spark: SparkSession, folder: str) -> DataFrame:
     return chat_windows.format_conversations(read_table(spark, folder, "conversations"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
+def conversation_digests(turns: DataFrame, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and loss texts that the windows read back to.
 
-    Equal digests of the source rows prove that formatting lost, changed and doubled nothing. A
-    SHA-256 cannot be computed in parts, so this audit, unlike the formatting, needs each
-    conversation to fit in one row.
+    Equal digests of the source rows prove that formatting lost, changed and doubled nothing.
+    Spark's SHA-256 needs its input in one row, so it serves conversations of up to
+    ``max_row_bytes``. The windows of longer ones are sorted and hashed batch by batch in Python.
     """
+    size = F.sum(F.octet_length(F.concat_ws("", "role", "text")) + _TURN_BYTES).alias("bytes")
+    sizes = turns.groupBy("conv_id").agg(size)
+    long = measure(sizes.where(F.col("bytes") > max_row_bytes).select("conv_id"))
+    if not long.rows:
+        return _gathered_digests(_read_back(turns))
+    short_windows, long_windows = (
+        _read_back(lookup_join(turns, long, ["conv_id"], how)) for how in ("anti", "semi")
+    )
+    return _gathered_digests(short_windows).unionByName(_streamed_digests(long_windows))
+
+
+def _read_back(turns: DataFrame) -> DataFrame:
+    """Format conversations, and read each window's new ``turns`` and its ``loss`` text back."""
 
     def spelled(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
     formatted = F.col("formatted")
     fresh = chat_windows.new_turns(formatted, F.col("n_repeated"))
-    window = F.struct(
+    return chat_windows.format_conversations(turns).select(
+        "conv_id",
         "first_turn",
         F.transform(fresh, spelled).alias("turns"),
         F.array_join(chat_windows.loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
+        F.length(formatted).alias("formatted_chars"),
     )
+
+
+def _gathered_digests(windows: DataFrame) -> DataFrame:
     return (
-        chat_windows.format_conversations(turns)
-        .groupBy("conv_id")
+        windows.groupBy("conv_id")
         .agg(
-            F.sort_array(F.collect_list(window)).alias("windows"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
+            F.sort_array(F.collect_list(F.struct("first_turn", "turns", "loss"))).alias("windows"),
+            F.sum("formatted_chars").alias("formatted_chars"),
         )
         .select(
             "conv_id",
@@ -188,6 +226,31 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def _streamed_digests(windows: DataFrame) -> DataFrame:
+    """Do as ``_gathered_digests``, holding one batch of windows at a time. The sort can spill."""
+    columns = {"conv_id": dict(windows.dtypes)["conv_id"], **_DIGESTS}
+    schema = arrow_schema(columns)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            turns, loss, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+            for window in own:
+                turns.update("".join(window["turns"]).encode())
+                loss.update(window["loss"].encode())
+                counts.update(
+                    n_turns=len(window["turns"]),
+                    loss_chars=len(window["loss"]),
+                    formatted_chars=window["formatted_chars"],
+                    n_windows=1,
+                )
+            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **counts, **digests}], schema)
+
+    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(digest, ddl(columns))
+
+
 def _held_out(folds: int) -> Column:
     """Tell whether a document is in the one of ``folds`` parts that is never learnt from."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)

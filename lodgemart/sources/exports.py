@@ -1,8 +1,9 @@
 """Reading CSV, gzip CSV and GeoJSON exports into raw rows.
 
 A file is loaded whole or not at all, and Spark's readers cannot tell whether one is sound. So
-``prepare_files`` streams each file's bytes once, to hash and check them and to lay them out as
-unpacked parts of bounded size. ``read_prepared`` then parses the parts with Spark's own readers.
+``prepare_files`` streams each file's bytes once, to hash them and to lay them out as unpacked
+parts of bounded size, and then checks the parts in parallel. ``read_prepared`` parses them with
+Spark's own readers.
 """
 
 import gzip
@@ -16,7 +17,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
@@ -26,8 +27,8 @@ from lodgemart.operators.joins import lookup_join
 from lodgemart.schemas import EXPORTS, LINEAGE, RAW_TABLES, ddl, quoted
 from lodgemart.settings import FILE_PART_BYTES, setting
 from lodgemart.sources.raw import BATCH, CONTENT_HASH
-from lodgemart.sources.scratch import Measured
-from lodgemart.sources.splitting import BrokenExport, Part, csv_parts
+from lodgemart.sources.scratch import Measured, materialize
+from lodgemart.sources.splitting import BrokenExport, Part, checked, csv_parts
 from lodgemart.sources.task_files import (
     open_file,
     rename_file,
@@ -67,7 +68,8 @@ def prepare_files(files: DataFrame, folder: str) -> DataFrame:
     """Add each ``wanted`` file's ``file_hash``, ``row_count``, and ``columns`` or ``failure``.
 
     A sound file's parts are left as ``<folder>/<table>/<fields>/<hash>-<number>``, so copies of a
-    content share them. Until the file has proved sound they have names that readers pass over.
+    content share them. Until a part has proved sound it has a name that readers pass over, and
+    one broken part fails its whole file. The result is materialized.
     """
     part_bytes = setting(files.sparkSession, FILE_PART_BYTES)
 
@@ -75,7 +77,11 @@ def prepare_files(files: DataFrame, folder: str) -> DataFrame:
         yield {**file, **_prepared(file, folder, part_bytes)} if file["wanted"] else file
 
     added = {"row_count": "bigint", "columns": "array<string>", "failure": "string"}
-    return visit_rows(spread_files(files), prepare, {**dict(files.dtypes), **added})
+    waiting = "array<struct<draft: string, name: string, size_bytes: bigint>>"
+    columns, tally = {**dict(files.dtypes), **added, "waiting": waiting}, Observation()
+    cut = visit_rows(spread_files(files), prepare, columns)
+    cut = materialize(cut.observe(tally, F.count_if(F.size("waiting") > 0).alias("files")))
+    return (_with_parts_checked(cut) if tally.get["files"] else cut).drop("waiting")
 
 
 def layouts(files: DataFrame) -> dict[str, tuple[list[int], list[str]]]:
@@ -166,23 +172,75 @@ class _Hashing:
 
 
 def _prepared(file: dict, folder: str, part_bytes: int) -> dict:
+    """Cut a file, and check its last part, often the only one. The others are left ``waiting``."""
     path, table = file["path"], file["target_table"]
-    drafts, records = [], 0
+    drafts = []
     with open_file(path) as stream:
         stored = _Hashing(stream)
         try:
-            for part in _parts(stored, path, part_bytes):
-                if part.records:
-                    drafts.append(f"{folder}/{table}/{len(part.header)}/_{uuid.uuid4().hex}")
-                    write_file(drafts[-1], part.content)
-                    records += part.records
+            parts = _parts(stored, path, part_bytes)
+            last = next(parts)
+            target = f"{folder}/{table}/{len(last.header)}"
+            for part in parts:
+                drafts.append({"draft": _drafted(last, target), "size_bytes": len(last.content)})
+                last = part
+            last = checked(last)
         except CONTENT_ERRORS as error:
-            failure = f"{type(error).__name__}: {error}"
-            return {"file_hash": stored.finish(), "row_count": 0, "failure": failure}
+            return {"file_hash": stored.finish(), "row_count": 0, "failure": _failure(error)}
         digest = stored.finish()
-    for number, draft in enumerate(drafts):
-        rename_file(draft, f"{digest}-{number}")
-    return {"file_hash": digest, "row_count": records, "columns": stored_names(part.header, table)}
+    _publish(last, target, f"{digest}-{len(drafts)}")
+    return {
+        "file_hash": digest,
+        "row_count": last.records,
+        "columns": stored_names(last.header, table),
+        "waiting": [{**draft, "name": f"{digest}-{at}"} for at, draft in enumerate(drafts)],
+    }
+
+
+def _with_parts_checked(files: DataFrame) -> DataFrame:
+    """Check the ``waiting`` parts in parallel, and add their outcomes to those of their files."""
+
+    def check(row: dict) -> Iterator[dict]:
+        with open_file(row["draft"]) as stream:
+            content = stream.read()
+        try:
+            part = checked(Part(row["columns"], content))
+        except CONTENT_ERRORS as error:
+            yield {"file": row["file"], "fault": _failure(error)}
+        else:
+            _publish(part, row["draft"].rpartition("/")[0], row["name"])
+            yield {"file": row["file"], "records": part.records}
+
+    keyed = files.withColumn("file", F.get("waiting.draft", 0))
+    parts = spread_files(keyed.select("file", "columns", F.inline("waiting")))
+    outcomes = (
+        visit_rows(parts, check, {"file": "string", "records": "bigint", "fault": "string"})
+        .groupBy("file")
+        .agg(F.sum("records").alias("records"), F.min("fault").alias("fault"))
+    )
+    sound, total = F.isnull("fault"), F.col("row_count") + F.coalesce("records", F.lit(0))
+    settled = {
+        "row_count": F.when(sound, total).otherwise(0),
+        "columns": F.when(sound, F.col("columns")),
+        "failure": F.coalesce("failure", "fault"),
+    }
+    joined = lookup_join(keyed, outcomes, ["file"], "left")
+    return materialize(joined.withColumns(settled).drop("file", "records", "fault"))
+
+
+def _drafted(part: Part, folder: str) -> str:
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    write_file(draft, part.content)
+    return draft
+
+
+def _publish(part: Part, folder: str, name: str) -> None:
+    if part.records:
+        rename_file(_drafted(part, folder), name)
+
+
+def _failure(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
 
 
 def _parts(stored: BinaryIO, path: str, part_bytes: int) -> Iterator[Part]:

@@ -21,7 +21,7 @@ from lodgemart.sources.raw import (
     UNLOADED,
     RawLayer,
 )
-from lodgemart.sources.scratch import Measured, materialize, measure, scratch_folder, scratch_scope
+from lodgemart.sources.scratch import Measured, measure, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def load_files(files: DataFrame, raw: RawLayer) -> None:
 def store_rows(files: DataFrame, raw: RawLayer) -> OpenLoad:
     """Do the first half of ``load_files``: write the rows, but not yet the ledger."""
     batch, folder = raw.next_batch(), scratch_folder(raw.spark, "parts")
-    prepared = materialize(prepare_files(_triaged(route(files), raw), folder))
+    prepared = prepare_files(_triaged(route(files), raw), folder)
     firsts = measure(_first_deliveries(prepared, raw))
     new = firsts._replace(frame=firsts.frame.select(*CONTENT, "first.*").where("in_batch"))
     arriving = layouts(new.frame)

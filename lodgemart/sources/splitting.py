@@ -1,11 +1,12 @@
 """Checking a CSV export and cutting it into parts that Spark's reader takes exactly as meant.
 
 Neither gzip nor CSV with quoted line breaks can be entered in the middle, so one task has to
-stream such a file. That task splits no record into fields. It works on whole blocks of bytes:
-it finds where records end, gives them one kind of line end, and counts their separators.
+stream such a file. That task splits no record into fields. It reads the header and finds where
+records end. Checking and tidying the records is left to whichever task takes their part.
 """
 
 import csv
+import io
 import re
 import sys
 from codecs import BOM_UTF8
@@ -24,6 +25,7 @@ _WHOLE_RECORDS = re.compile(rb"(?:%s)*+" % _RECORD)
 _QUOTED_AND_REST = re.compile(rb'%s(%s)"([^,\r\n]*+)' % _OPENED)
 _QUOTED_OR_OPEN = re.compile(rb'%s(%s)("?)' % _OPENED)
 _BLANK_LINES = re.compile(rb"\n[ \t\f\v\n]*\n")
+_LEADING_BLANKS = re.compile(rb"(?:[ \t\f\v]*+[\r\n])*+")
 _ALL_BUT_SEPARATORS = bytes(set(range(256)) - set(b",\n"))
 
 # Stands in for the content of a quoted field. UTF-8 never uses this byte.
@@ -35,18 +37,18 @@ class BrokenExport(ValueError):
 
 
 class Part(NamedTuple):
-    """Some whole records of an export, and the names of their fields."""
+    """Some whole records of an export, and the names of their fields; counted once checked."""
 
     header: list[str]
     content: bytes
-    records: int
+    records: int | None = None
 
 
 Reopen = Callable[[], AbstractContextManager[BinaryIO]]
 
 
 def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Part]:
-    """Cut CSV into at least one part, without header or blank lines and with ``\\n`` line ends.
+    """Cut CSV into at least one part of whole records, without header and not yet checked.
 
     The unpacked size is not known in advance. Parts therefore start small and grow with what has
     been cut, up to ``part_bytes``, so that many tasks share a middling file too.
@@ -54,24 +56,45 @@ def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Pa
     ``reopen`` gives the content anew. It is called only if a record outgrows a part, to learn
     whether its quote is ever closed before the rest of the file is held in memory for it.
     """
-    header, text, records, cut = [], bytearray(), 0, 0
+    header, text, cut = [], bytearray(), 0
     for block in _record_blocks(content, part_bytes, reopen):
-        tidy, separators = _tidied(block)
-        if tidy and not header:
-            first = _ONE_RECORD.match(tidy)[0]
+        if not header:
+            first = _ONE_RECORD.match(block, _LEADING_BLANKS.match(block).end())
+            if first is None:
+                continue
             csv.field_size_limit(sys.maxsize)
-            header = next(csv.reader([first.decode()]))
-            tidy, separators = tidy[len(first) :], separators.partition(b"\n")[2]
-        if header and b"," * len(header) in separators:
-            raise BrokenExport(f"a record has more fields than the header's {len(header)}")
-        text += tidy
-        records += separators.count(b"\n")
+            header = next(csv.reader([first[0].decode()]))
+            block = block[first.end() :]
+        text += block
         if len(text) >= min(part_bytes, max(_FIRST_PART_BYTES, cut // 16)):
-            yield Part(header, bytes(text), records)
-            text, records, cut = bytearray(), 0, cut + len(text)
+            yield Part(header, bytes(text))
+            text, cut = bytearray(), cut + len(text)
     if not header:
         raise BrokenExport("the file is empty")
-    yield Part(header, bytes(text), records)
+    yield Part(header, bytes(text))
+
+
+def checked(part: Part) -> Part:
+    """Count a part's records, and give them without blank lines and with ``\\n`` line ends.
+
+    Surplus fields and bytes that are not UTF-8 are errors. A checked part is returned as it is.
+    """
+    if part.records is not None:
+        return part
+
+    def content() -> BinaryIO:
+        # The blank line keeps the start of a record from being taken for a byte order mark.
+        return io.BytesIO(b"\n" + part.content)
+
+    small = len(part.content) <= _BLOCK_BYTES
+    text, records = bytearray(), 0
+    for block in [part.content] if small else _record_blocks(content(), sys.maxsize, content):
+        tidy, separators = _tidied(block)
+        if b"," * len(part.header) in separators:
+            raise BrokenExport(f"a record has more fields than the header's {len(part.header)}")
+        text += tidy
+        records += separators.count(b"\n")
+    return Part(part.header, bytes(text), records)
 
 
 def _record_blocks(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[bytes]:

@@ -24,7 +24,7 @@ from lodgemart.sources.deliveries import find_files, unpack_archive
 from lodgemart.sources.exports import MISSING_MARKS, stored_names
 from lodgemart.sources.loader import store_rows
 from lodgemart.sources.raw import RawLayer
-from lodgemart.sources.splitting import BrokenExport, csv_parts
+from lodgemart.sources.splitting import BrokenExport, checked, csv_parts
 from tests.brute_force import load_in_order
 from tests.support import (
     assert_same_rows,
@@ -302,7 +302,7 @@ def test_parts_hold_the_same_records_as_their_file(text, part_bytes, header):
         return io.BytesIO((header + text).encode())
 
     try:
-        parts = list(csv_parts(content(), part_bytes, content))
+        parts = list(map(checked, csv_parts(content(), part_bytes, content)))
     except BrokenExport:
         assert parse_csv(header + text) is None
         return
@@ -317,12 +317,40 @@ def test_a_file_below_the_largest_part_size_is_still_cut_for_many_tasks():
     def content():
         return io.BytesIO(b"name\n" + records)
 
-    parts = list(csv_parts(content(), settings.DEFAULTS[settings.FILE_PART_BYTES], content))
+    part_bytes = settings.DEFAULTS[settings.FILE_PART_BYTES]
+    parts = list(map(checked, csv_parts(content(), part_bytes, content)))
     assert b"".join(part.content for part in parts) == records
     assert sum(part.records for part in parts) == 40_000
     assert max(part.records for part in parts) < 40_000 / 8
 
 
+def test_cutting_leaves_checking_and_tidying_to_the_parts():
+    # Deliberately corrupted, made up for the test: the last record has a surplus field.
+    body = b'1,"x"y\r\n\r\n1,2,3\n'
+
+    def content():
+        return io.BytesIO(b"a,b\n" + body)
+
+    (part,) = csv_parts(content(), 1_000, content)
+    assert part.content.startswith(body)
+    with pytest.raises(BrokenExport, match="more fields"):
+        checked(part)
+
+
+def test_one_broken_part_among_sound_ones_fails_its_file(spark, tmp_path, configure):
+    configure({settings.FILE_PART_BYTES: "2000"})
+    half = b"1,2024-01-01\r\n" * 500
+    # Two of the files are deliberately corrupted, made up for the test.
+    for city, middle in {"sound": b"2,x\n", "wide": b"1,2,3\n", "latin": b"2,caf\xe9\n"}.items():
+        content = b"listing_id,date\n" + half + middle + half
+        source = deliver(tmp_path / "in", city, 1, {"reviews.csv": content})
+    ledger = jobs.ingest_folder(spark, source, str(tmp_path / "out"))
+    expected = [("sound", "success", 1_001), ("wide", "failed", 0), ("latin", "failed", 0)]
+    assert_same_rows(ledger.select("city", "status", "row_count"), expected)
+    stored = RawLayer(spark, str(tmp_path / "out")).declared("reviews_summary")
+    assert tuples(stored.groupBy("city").count()) == [("sound", 1_001)]
+
+
 def test_spark_reads_awkward_fields_as_the_csv_module_does(spark, tmp_path):
     draw, expected = random.Random(1), []
     pieces = [*'a,,"""\r\n\\#\0\'', "\r\n", " x", "x ", '" "', "é🏔"]

@@ -64,7 +64,8 @@ def meet(visits: DataFrame, homes: DataFrame) -> DataFrame:
     """Join the visitors of each cell to its residents. Their columns end in ``_1`` and ``_2``.
 
     The residents of a crowded cell are dealt out over several tasks, and its visitors are sent to
-    each of them.
+    each of them. The join is always a shuffle: the planner sizes both sides by the compressed files
+    that they came from, and would broadcast millions of visits.
     """
     spark = homes.sparkSession
     crowded = HeavyKeys(homes, CELL, setting(spark, CROWDED_CELL))
@@ -75,7 +76,7 @@ def meet(visits: DataFrame, homes: DataFrame) -> DataFrame:
         names = {name: name + suffix for name in frame.columns if name not in keys}
         return frame.withColumnsRenamed(names).repartition(task_count(spark), *keys)
 
-    return side(visits, "_1").join(side(homes, "_2"), keys).drop(*keys)
+    return side(visits, "_1").join(side(homes, "_2").hint("merge"), keys).drop(*keys)
 
 
 def gap(axis: str) -> Column:

@@ -17,8 +17,9 @@ _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 def parse_number(text: Column) -> Column:
     """Parse a finite decimal number, with optional sign, exponent and outer ASCII white space."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
+    # A cast that fails builds a costly exception, so marks such as "NA" must never reach it.
+    number = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(is_finite(number), number)
 
 
 def parse_integer(text: Column) -> Column:

@@ -10,6 +10,7 @@ number of files is not limited by any one machine.
 """
 
 import hashlib
+import time
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from urllib.parse import quote, unquote
@@ -22,6 +23,7 @@ from lodgemart.frames import small_table
 from lodgemart.sources.paths import create_folder, qualified, use_all_cores
 from lodgemart.sources.scratch import materialize
 from lodgemart.sources.task_files import (
+    Packs,
     file_info,
     list_folder,
     open_file,
@@ -90,24 +92,29 @@ def unpack_archive(archive: DataFrame, source: str, apart: bool = False) -> Data
     """Lay a table of archived files out as delivery folders, and list them like ``find_files``.
 
     The table has ``city``, ``delivered_at``, ``file_path`` and ``file_bytes``. A path that would
-    lead out of its delivery's folder is not written. With ``apart``, each content gets a source
-    folder of its own below ``source``, so that files alike in city, time and path all survive.
+    lead out of its delivery's folder is not written. With ``apart``, each listed file gets a place
+    of its own in a pack below ``source``, so that files alike in city, time and path all survive.
     """
     root = qualified(archive.sparkSession, source)
     create_folder(archive.sparkSession, root)
+    packs = Packs()
 
     def unpack(file: dict) -> Iterator[dict]:
         name, content = file["file_path"], file["file_bytes"]
         if {"", ".", ".."} & set(name.split("/")):
             return
+        if apart:
+            if "/" not in name:
+                packed = FileInfo(name, FileType.File, size=len(content), mtime_ns=time.time_ns())
+                yield _listed(file, packs.add(root, content, name), packed)
+            return
         moment = _in_utc(file["delivered_at"]).strftime("%Y%m%dT%H%M%S.%fZ")
-        top = f"{root}/{hashlib.sha256(content).hexdigest()}" if apart else root
-        path = f"{top}/city={quote(file['city'], safe='')}/delivered_at={moment}/{name}"
+        path = f"{root}/city={quote(file['city'], safe='')}/delivered_at={moment}/{name}"
         write_file(path, content)
         if "/" not in name:
             yield _listed(file, path, file_info(path))
 
-    return materialize(visit_rows(use_all_cores(archive), unpack, FILE_COLUMNS))
+    return materialize(visit_rows(use_all_cores(archive), unpack, FILE_COLUMNS, packs.flush))
 
 
 def _cities(root: dict) -> Iterator[dict]:

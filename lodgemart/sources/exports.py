@@ -3,12 +3,13 @@
 A file is loaded whole or not at all, and Spark's readers cannot tell whether one is sound. So
 ``prepare_files`` streams each file's bytes once, to hash them and to lay them out as unpacked
 parts of bounded size, and then checks the parts in parallel. ``read_prepared`` parses them with
-Spark's own readers.
+Spark's own readers. Small files share packs, in which each record starts with its file's label.
 """
 
 import gzip
 import hashlib
 import json
+import secrets
 import uuid
 import zlib
 from codecs import BOM_UTF8
@@ -23,13 +24,14 @@ from pyspark.sql import functions as F
 from lodgemart.frames import union_all
 from lodgemart.functions.parsing import parse_integer, parse_number
 from lodgemart.functions.text import json_text
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import fits_broadcast, lookup_join
 from lodgemart.schemas import EXPORTS, LINEAGE, RAW_TABLES, ddl, quoted
 from lodgemart.settings import FILE_PART_BYTES, setting
 from lodgemart.sources.raw import BATCH, CONTENT_HASH
 from lodgemart.sources.scratch import Measured, materialize
 from lodgemart.sources.splitting import BrokenExport, Part, checked, csv_parts
 from lodgemart.sources.task_files import (
+    Packs,
     open_file,
     rename_file,
     spread_files,
@@ -43,6 +45,11 @@ MISSING_MARKS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 # Its fields are JSON texts, in which ``null`` is a value and not a missing mark.
 _BOUNDARIES = "neighbourhoods_geo"
 
+_FEATURES = "features array<string>"
+
+# Largest unpacked size of a file that goes into a pack.
+_SMALL_FILE_BYTES = 256 * 1024
+
 _PART_DIALECT = {
     "multiLine": True,
     "lineSep": "\n",
@@ -69,34 +76,43 @@ def prepare_files(files: DataFrame, folder: str) -> DataFrame:
 
     A sound file's parts are left as ``<folder>/<table>/<fields>/<hash>-<number>``, so copies of a
     content share them. Until a part has proved sound it has a name that readers pass over, and
-    one broken part fails its whole file. The result is materialized.
+    one broken part fails its whole file. A small file goes into a pack under a new ``label``, which
+    tells its records from those of its copies and of failed tasks. The result is materialized.
     """
-    part_bytes = setting(files.sparkSession, FILE_PART_BYTES)
+    part_bytes, packs = setting(files.sparkSession, FILE_PART_BYTES), Packs()
 
     def prepare(file: dict) -> Iterator[dict]:
-        yield {**file, **_prepared(file, folder, part_bytes)} if file["wanted"] else file
+        yield {**file, **_prepared(file, folder, part_bytes, packs)} if file["wanted"] else file
 
     added = {"row_count": "bigint", "columns": "array<string>", "failure": "string"}
     waiting = "array<struct<draft: string, name: string, size_bytes: bigint>>"
-    columns, tally = {**dict(files.dtypes), **added, "waiting": waiting}, Observation()
-    cut = visit_rows(spread_files(files), prepare, columns)
+    columns = {**dict(files.dtypes), **added, "label": "string", "waiting": waiting}
+    cut, tally = visit_rows(spread_files(files), prepare, columns, packs.flush), Observation()
     cut = materialize(cut.observe(tally, F.count_if(F.size("waiting") > 0).alias("files")))
     return (_with_parts_checked(cut) if tally.get["files"] else cut).drop("waiting")
 
 
-def layouts(files: DataFrame) -> dict[str, tuple[list[int], list[str]]]:
-    """Return, for each table that sound files bring rows to, their field counts and all names."""
+def layouts(files: DataFrame) -> dict[str, tuple[list[tuple[int, bool]], list[str]]]:
+    """Return, for each table that sound files bring rows to, their shapes and all column names.
+
+    A file's shape is its number of fields and whether it is in a pack.
+    """
+    shape = F.struct(F.size("columns"), F.isnotnull("label"))
     found = (
         files.where(F.col("row_count") > 0)
         .withColumn("name", F.explode("columns"))
         .groupBy("target_table")
-        .agg(F.collect_set(F.size("columns")), F.collect_set("name"))
+        .agg(F.collect_set(shape), F.collect_set("name"))
     )
-    return {table: (widths, names) for table, widths, names in found.collect()}
+    return {table: (shapes, names) for table, shapes, names in found.collect()}
 
 
 def read_prepared(
-    files: Measured, folder: str, table: str, widths: Sequence[int], names: Sequence[str]
+    files: Measured,
+    folder: str,
+    table: str,
+    shapes: Sequence[tuple[int, bool]],
+    names: Sequence[str],
 ) -> DataFrame:
     """Read one table's sound files, one for each content, into typed rows with their lineage.
 
@@ -105,28 +121,40 @@ def read_prepared(
     """
     spark, declared = files.frame.sparkSession, EXPORTS[table]
     kinds = {**declared, **dict.fromkeys(sorted(set(names) - set(declared)), "string")}
-    content = F.substring_index("_metadata.file_name", "-", 1).alias(CONTENT_HASH)
-
-    def scan(width: int) -> DataFrame:
-        path = f"{folder}/{table}/{width}"
-        if table == _BOUNDARIES:
-            reader = spark.read.schema("features array<string>").option("encoding", "UTF-8")
-            features = reader.json(path, multiLine=True).select(content, F.explode("features"))
-            members = F.array(*(_member(F.col("col"), name) for name in declared))
-            return features.select(CONTENT_HASH, members.alias("fields"))
-        reader = spark.read.schema(ddl({f"field_{place}": "string" for place in range(width)}))
-        records = reader.options(**_PART_DIALECT, maxColumns=width + 1).csv(path)
-        return records.select(content, F.expr("array(*)").alias("fields"))
+
+    def scan(width: int, packed: bool) -> DataFrame:
+        path = _parts_folder(folder, table, width, packed)
+        owner = F.col("label") if packed else F.substring_index("_metadata.file_name", "-", 1)
+        if table != _BOUNDARIES:
+            fields = [f"field_{place}" for place in range(width)]
+            found = records(path, ["label", *fields] if packed else fields)
+            return found.select(owner, F.expr(f"array({', '.join(fields)})"))
+        if packed:
+            documents = records(path, ["label", "document"])
+            features = F.from_json("document", _FEATURES)["features"]
+        else:
+            documents = spark.read.json(path, _FEATURES, multiLine=True, encoding="UTF-8")
+            features = F.col("features")
+        members = F.array(*(_member(F.col("col"), name) for name in declared))
+        return documents.select(owner.alias("owner"), F.explode(features)).select("owner", members)
+
+    def records(path: str, fields: Sequence[str]) -> DataFrame:
+        reader = spark.read.schema(ddl(dict.fromkeys(fields, "string")))
+        return reader.options(**_PART_DIALECT, maxColumns=len(fields) + 1).csv(path)
 
     places = F.transform(F.lit(list(kinds)), lambda name: F.array_position("columns", name) - 1)
     own = files.frame.where(F.col("target_table") == table).select(
+        F.coalesce("label", "file_hash").alias("owner"),
         F.col("file_hash").alias(CONTENT_HASH),
         places.cast("array<int>").alias("places"),
         "city",
         "source_file",
         F.col("delivered_at").alias("ingested_at"),
     )
-    rows = lookup_join(union_all(map(scan, widths)), files._replace(frame=own), [CONTENT_HASH])
+    parsed = union_all(scan(*shape).toDF("owner", "fields") for shape in shapes)
+    # One table's files may fit in a broadcast where those of all tables do not.
+    lookup = files._replace(frame=own) if fits_broadcast(files) else own
+    rows = lookup_join(parsed, lookup, ["owner"])
     picks = (f"get(fields, places[{at}]) AS {quoted(name)}" for at, name in enumerate(kinds))
     texts = rows.selectExpr(*picks, *LINEAGE, CONTENT_HASH)
     if table == _BOUNDARIES:
@@ -171,7 +199,7 @@ class _Hashing:
         return self._digest.hexdigest()
 
 
-def _prepared(file: dict, folder: str, part_bytes: int) -> dict:
+def _prepared(file: dict, folder: str, part_bytes: int, packs: Packs) -> dict:
     """Cut a file, and check its last part, often the only one. The others are left ``waiting``."""
     path, table = file["path"], file["target_table"]
     drafts = []
@@ -180,23 +208,41 @@ def _prepared(file: dict, folder: str, part_bytes: int) -> dict:
         try:
             parts = _parts(stored, path, part_bytes)
             last = next(parts)
-            target = f"{folder}/{table}/{len(last.header)}"
+            target = _parts_folder(folder, table, len(last.header), packed=False)
             for part in parts:
                 drafts.append({"draft": _drafted(last, target), "size_bytes": len(last.content)})
                 last = part
-            last = checked(last)
+            small = not drafts and len(last.content) <= min(part_bytes, _SMALL_FILE_BYTES)
+            label = secrets.token_urlsafe(12) if small else None
+            last = _labelled(last, label, table) if small else checked(last)
         except CONTENT_ERRORS as error:
             return {"file_hash": stored.finish(), "row_count": 0, "failure": _failure(error)}
         digest = stored.finish()
-    _publish(last, target, f"{digest}-{len(drafts)}")
+    if not small:
+        _publish(last, target, f"{digest}-{len(drafts)}")
+    elif last.records:
+        packs.add(_parts_folder(folder, table, len(last.header), packed=True), last.content)
     return {
         "file_hash": digest,
+        "label": label,
         "row_count": last.records,
         "columns": stored_names(last.header, table),
         "waiting": [{**draft, "name": f"{digest}-{at}"} for at, draft in enumerate(drafts)],
     }
 
 
+def _parts_folder(folder: str, table: str, width: int, packed: bool) -> str:
+    return f"{folder}/{table}/{width}{'-packed' if packed else ''}"
+
+
+def _labelled(part: Part, label: str, table: str) -> Part:
+    """Check a part and give it as CSV with the label in front. GeoJSON becomes a single field."""
+    prefix = f"{label},".encode()
+    if table == _BOUNDARIES:
+        return part._replace(content=b'%s"%s"\n' % (prefix, part.content.replace(b'"', b'""')))
+    return checked(part, prefix)
+
+
 def _with_parts_checked(files: DataFrame) -> DataFrame:
     """Check the ``waiting`` parts in parallel, and add their outcomes to those of their files."""
 

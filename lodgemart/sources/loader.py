@@ -112,7 +112,8 @@ def _first_deliveries(prepared: DataFrame, raw: RawLayer) -> DataFrame:
         *CONTENT, "city", F.col("ingested_at").alias("delivered_at"), F.lit(False).alias("in_batch")
     )
     sound = prepared.dropna(subset="columns").withColumn("in_batch", F.lit(True))
-    first = F.struct("in_batch", "delivered_at", "city", "target_table", "row_count", "columns")
+    described = "target_table", "row_count", "columns", "label"
+    first = F.struct("in_batch", "delivered_at", "city", *described)
     both = sound.unionByName(earlier, allowMissingColumns=True)
     return both.groupBy(*CONTENT).agg(F.min(first).alias("first"))
 

@@ -74,10 +74,11 @@ def csv_parts(content: BinaryIO, part_bytes: int, reopen: Reopen) -> Iterator[Pa
     yield Part(header, bytes(text))
 
 
-def checked(part: Part) -> Part:
+def checked(part: Part, prefix: bytes = b"") -> Part:
     """Count a part's records, and give them without blank lines and with ``\\n`` line ends.
 
     Surplus fields and bytes that are not UTF-8 are errors. A checked part is returned as it is.
+    In any other, ``prefix`` is put before each record.
     """
     if part.records is not None:
         return part
@@ -89,7 +90,7 @@ def checked(part: Part) -> Part:
     small = len(part.content) <= _BLOCK_BYTES
     text, records = bytearray(), 0
     for block in [part.content] if small else _record_blocks(content(), sys.maxsize, content):
-        tidy, separators = _tidied(block)
+        tidy, separators = _tidied(block, prefix)
         if b"," * len(part.header) in separators:
             raise BrokenExport(f"a record has more fields than the header's {len(part.header)}")
         text += tidy
@@ -132,7 +133,7 @@ def _ends_inside_quotes(content: BinaryIO, block_bytes: int) -> bool:
     return state == b'"'
 
 
-def _tidied(records: bytes) -> tuple[bytes, bytes]:
+def _tidied(records: bytes, prefix: bytes) -> tuple[bytes, bytes]:
     """Return whole records in their plainest spelling, and their commas and line ends alone.
 
     What follows a closing quote within its field is moved inside the quotes.
@@ -141,7 +142,8 @@ def _tidied(records: bytes) -> tuple[bytes, bytes]:
     pieces = _QUOTED_AND_REST.split(records)
     outline = (b'"%s"' % _HIDDEN).join(pieces[::3]).replace(b"\r\n", b"\n").replace(b"\r", b"\n")
     outline = _BLANK_LINES.sub(b"\n", b"\n" + outline)[1:]
-    pieces[::3] = outline.split(_HIDDEN)
+    prefixed = prefix + outline.replace(b"\n", b"\n" + prefix) if prefix else outline
+    pieces[::3] = prefixed.removesuffix(prefix).split(_HIDDEN)
     if any(pieces[2::3]):
         pieces[2::3] = _HIDDEN.join(pieces[2::3]).replace(b'"', b'""').split(_HIDDEN)
     return b"".join(pieces), outline.translate(None, _ALL_BUT_SEPARATORS)

@@ -23,9 +23,11 @@ from lodgemart.settings import FILE_PART_BYTES, setting
 from lodgemart.sources.scratch import materialize
 
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9]*):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
+_PACKED = re.compile(r"(?P<pack>.*/[0-9a-f]{32}\.pack)/(?P<at>\d+)\+(?P<size>\d+)/[^/]*", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _OBJECT_STORES = ("s3", "gcs", "abfs")
 _ROWS_PER_BATCH = 1_000
+_PACK_BYTES = 16 * 1024 * 1024
 
 _connections: dict[str, tuple[fs.FileSystem, str]] = {}
 
@@ -56,7 +58,11 @@ def file_info(uri: str) -> fs.FileInfo:
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """Open a file as a stream of its stored bytes."""
+    """Open a file, or a content within a pack, as a stream of its stored bytes."""
+    if packed := _PACKED.fullmatch(uri):
+        system, path = locate(packed["pack"])
+        with system.open_input_file(path) as pack:
+            return pa.BufferReader(pack.read_at(int(packed["size"]), int(packed["at"])))
     system, path = locate(uri)
     return system.open_input_stream(path, compression=None)
 
@@ -82,6 +88,36 @@ def rename_file(uri: str, name: str) -> None:
     system.move(path, f"{path.rpartition('/')[0]}/{name}")
 
 
+class Packs:
+    """A task's contents, stored end to end in a few files.
+
+    Creating, listing, opening and deleting a small file costs far more than its bytes do.
+    """
+
+    def __init__(self):
+        self._waiting: dict[str, tuple[str, bytearray]] = {}
+        self._size = 0
+
+    def add(self, folder: str, content: bytes, name: str = "") -> str:
+        """Add a content to a folder's pack. ``open_file`` takes the result after a ``flush``."""
+        if folder not in self._waiting:
+            self._waiting[folder] = f"{uuid.uuid4().hex}.pack", bytearray()
+        pack, held = self._waiting[folder]
+        uri = f"{folder}/{pack}/{len(held)}+{len(content)}/{name}"
+        held += content
+        self._size += len(content)
+        if self._size >= _PACK_BYTES:
+            self.flush()
+        return uri
+
+    def flush(self) -> None:
+        """Store all that was added. Until a pack is whole it has a name that readers pass over."""
+        for folder, (pack, held) in self._waiting.items():
+            write_file(f"{folder}/_{pack}", held)
+            rename_file(f"{folder}/_{pack}", pack)
+        self._waiting, self._size = {}, 0
+
+
 def spread_files(files: DataFrame) -> DataFrame:
     """Deal listed files out over tasks by their ``size_bytes``, and over all cores at least.
 
@@ -97,14 +133,21 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 def visit_rows(
-    frame: DataFrame, visit: Callable[[dict], Iterable[dict]], columns: Mapping[str, str]
+    frame: DataFrame,
+    visit: Callable[[dict], Iterable[dict]],
+    columns: Mapping[str, str],
+    finish: Callable[[], None] = lambda: None,
 ) -> DataFrame:
-    """Replace each row by the rows, with the given columns, that ``visit`` yields for it."""
+    """Replace each row by the rows, with the given columns, that ``visit`` yields for it.
+
+    Each task calls ``finish`` after its last row.
+    """
     schema = arrow_schema(columns)
 
     def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (result for batch in batches for row in batch.to_pylist() for result in visit(row))
         for rows in batched(found, _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
+        finish()
 
     return frame.mapInArrow(visit_all, ddl(columns))

@@ -20,9 +20,9 @@ from lodgemart.plans.dashboard.panels import availability_trend, market_kpis
 from lodgemart.plans.ingestion import jobs
 from lodgemart.schemas import EXPORTS, RAW_TABLES
 from lodgemart.sources import exports
-from lodgemart.sources.deliveries import find_files, unpack_archive
+from lodgemart.sources.deliveries import find_files, route, unpack_archive
 from lodgemart.sources.exports import MISSING_MARKS, stored_names
-from lodgemart.sources.loader import store_rows
+from lodgemart.sources.loader import load_files, store_rows
 from lodgemart.sources.raw import RawLayer
 from lodgemart.sources.splitting import BrokenExport, checked, csv_parts
 from tests.brute_force import load_in_order
@@ -225,6 +225,27 @@ def test_a_storage_error_retries_the_task_and_does_not_fail_the_file(spark, tmp_
     assert tuples(reconciled) == [(*load, 1, 0, 9000, 9000, 0, "OK")]
 
 
+def test_small_files_share_their_scratch_files(spark, tmp_path):
+    alike = {"delivered_at": march(1), "file_path": "reviews.csv"}
+    contents = [b'listing_id,date\r\n%d,"a\n,b"\r\n\r\nNA,\r\n' % (n % 100) for n in range(200)]
+    archive = [{**alike, "city": f"{n:03}", "file_bytes": text} for n, text in enumerate(contents)]
+    arrivals = raw_frame(spark, "export_files", archive).coalesce(2)
+    files = unpack_archive(arrivals, str(tmp_path / "in"), apart=True)
+    exports.prepare_files(
+        route(files).selectExpr("*", "true AS wanted", "'' AS file_hash"), f"file:{tmp_path}/parts"
+    )
+
+    def stored_files(folder):
+        return sum(path.is_file() for path in (tmp_path / folder).rglob("*"))
+
+    assert stored_files("in") <= 2
+    assert stored_files("parts") <= spark.sparkContext.defaultParallelism
+    raw = RawLayer(spark, str(tmp_path / "out"))
+    load_files(files, raw)
+    expected = [(f"{n:03}", *row) for n in range(100) for row in [(n, "a\n,b"), (None, None)]]
+    assert_same_rows(raw.declared("reviews_summary").select("city", "listing_id", "date"), expected)
+
+
 def test_a_ledger_from_elsewhere_is_reconciled_load_by_load(spark, tmp_path):
     entries = [
         ("calendar", "a", 1, "success", 2),

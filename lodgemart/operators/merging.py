@@ -5,11 +5,15 @@ result for any order and any repetition of their input. Loads can therefore be m
 stored table one by one, out of order or twice.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lodgemart.operators.ordering import greatest_row
 from lodgemart.schemas import quoted
+from lodgemart.settings import task_count
+
+MONTH = "month"
+_LISTING_DAY = (MONTH, "listing_id", "date")
 
 # What decides between several rows of one listing in one load: the least wins, nulls last.
 LISTING_TIE_BREAK = (
@@ -69,24 +73,31 @@ def listing_history(sightings: DataFrame) -> DataFrame:
     return versions.withColumn("valid_to", following)
 
 
-def calendar_versions(calendar: DataFrame) -> DataFrame:
+def calendar_month() -> Column:
+    """Return the month of a calendar row as the number ``yyyyMM``."""
+    return F.year("date") * 100 + F.month("date")
+
+
+def calendar_versions(calendar: DataFrame, tasks: int | None = None) -> DataFrame:
     """Reduce a clean calendar to one row per listing, day and load, leaving out undated rows.
 
     Several units may share one listing id. Their day is free if any of them is, and allows the
     shortest and the longest stay that any of them does.
+
+    Rows are dealt into ``tasks`` equal ranges of ``month``, listing and day. That splits a large
+    listing by day, keeps the days of any other together, where they compress well, and leaves
+    ``current_calendar`` nothing to shuffle.
     """
-    return (
-        calendar.groupBy("listing_id", "date", "ingested_at")
-        .agg(
-            F.max("available").alias("is_available"),
-            F.min("minimum_nights").alias("minimum_nights"),
-            F.max("maximum_nights").alias("maximum_nights"),
-            F.count("date").alias("source_rows"),
-        )
-        .where(F.col("source_rows") > 0)
+    dated = calendar.where(F.isnotnull("date")).withColumn(MONTH, calendar_month())
+    ranges = dated.repartitionByRange(tasks or task_count(calendar.sparkSession), *_LISTING_DAY)
+    return ranges.groupBy(*_LISTING_DAY, "ingested_at").agg(
+        F.max("available").alias("is_available"),
+        F.min("minimum_nights").alias("minimum_nights"),
+        F.max("maximum_nights").alias("maximum_nights"),
+        F.count("*").alias("source_rows"),
     )
 
 
 def current_calendar(versions: DataFrame) -> DataFrame:
     """Keep each listing day as its latest load describes it."""
-    return greatest_row(versions, ["listing_id", "date"], ["ingested_at", "source_rows"])
+    return greatest_row(versions, _LISTING_DAY, ["ingested_at", "source_rows"])

@@ -5,6 +5,7 @@ that hold each state just once. Give ``since`` to apply just the loads from that
 """
 
 import logging
+import math
 from collections.abc import Callable
 from datetime import datetime
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.operators import merging
 from lodgemart.operators.loads import loaded_before, loaded_since, newest_day
+from lodgemart.settings import ROWS_PER_TASK, setting
 from lodgemart.sources.merged import PartitionedTable, UpsertTable
 from lodgemart.warehouse import CALENDAR, LISTINGS, Warehouse
 
@@ -28,6 +30,9 @@ CURRENT_CALENDAR_COLUMNS = {
     "ingested_at": "timestamp",
 }
 
+# Calendar rows are narrow, so a task holds this many times the usual number without spilling.
+_NARROW = 4
+
 
 def upsert_current_listings(
     spark: SparkSession, folder: str, output: str | None = None, since: datetime | None = None
@@ -77,16 +82,19 @@ def merge_calendar_loads(calendar: DataFrame, path: str) -> PartitionedTable:
     """Merge whole loads of a clean calendar into the table at ``path`` and return that table.
 
     The table is partitioned by month. A load looks a year ahead, so the months that have passed
-    are never read or written again.
+    are never read or written again. Of the others, only the reloaded listings are shuffled.
     """
-    month = F.year("date") * 100 + F.month("date")
-    rows_by_month = dict(calendar.groupBy(month).count().collect())
+    spark = calendar.sparkSession
+    rows_by_month = dict(calendar.groupBy(merging.calendar_month()).count().collect())
     if undated := rows_by_month.pop(None, 0):
         logger.warning("Left out %d calendar rows without a usable date.", undated)
     table = PartitionedTable(
-        calendar.sparkSession, path, CURRENT_CALENDAR_COLUMNS, month, merging.current_calendar
+        spark, path, CURRENT_CALENDAR_COLUMNS, merging.MONTH, merging.current_calendar
     )
-    table.merge(merging.calendar_versions(calendar), rows_by_month)
+    by_size = math.ceil(sum(rows_by_month.values()) / (_NARROW * setting(spark, ROWS_PER_TASK)))
+    tasks = max(by_size, spark.sparkContext.defaultParallelism)
+    versions = merging.calendar_versions(calendar, tasks)
+    table.merge(versions, rows_by_month, calendar.select("listing_id"))
     return table
 
 

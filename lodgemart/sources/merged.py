@@ -8,18 +8,23 @@ expect one writer at a time, and name the folders that a retention job may expir
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lodgemart.frames import small_table
+from lodgemart.frames import small_table, union_all
+from lodgemart.operators.joins import bloom_screen
 from lodgemart.operators.ordering import greatest_row
 from lodgemart.schemas import ddl, quoted
+from lodgemart.session import run_each
 from lodgemart.sources.paths import (
     committing_writer,
+    drafting_writer,
     is_committed,
     last_committed,
+    mark_committed,
     numbered_folders,
 )
+from lodgemart.sources.scratch import measure
 
 VERSION = "version"
 _PART = "part"
@@ -51,24 +56,41 @@ class _NumberedFolders:
 class PartitionedTable(_NumberedFolders):
     """A table for large, occasional merges: a merge rewrites only the partitions it touches.
 
-    ``partition`` maps the key to a whole number from 0. ``combine`` reduces rows to one per key,
-    and must not depend on their order or on repeats.
+    ``partition`` names a column of the changes that follows from the key and holds whole numbers
+    from 0. ``combine`` reduces rows to one per key, and must not depend on their order or on
+    repeats.
     """
 
-    partition: Column
+    partition: str
     combine: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
         """Return the current rows."""
         return self._read([folders[0] for folders in self._history().values()], self.columns)
 
-    def merge(self, changes: DataFrame, touched: Collection[int]) -> None:
-        """Combine ``changes`` with the stored rows. ``touched`` must name all their partitions."""
-        history = self._history()
-        stored = self._read([history[part][0] for part in touched if part in history], self.columns)
-        merged = self.combine(stored.unionByName(changes)).withColumn(_PART, self.partition)
-        version = max(self._finished(VERSION), default=0) + 1
-        committing_writer(merged).partitionBy(_PART).parquet(self._folder(VERSION, version))
+    def merge(self, changes: DataFrame, touched: Collection[int], groups: DataFrame) -> None:
+        """Combine ``changes`` with the stored rows. ``touched`` must name all their partitions.
+
+        ``groups`` has some of the key's columns, with all their values among the changes. Stored
+        rows of other groups are copied in their order, without being shuffled or sorted.
+        """
+        history, keys = self._history(), groups.columns
+        stored = {n: self._read(history[n][:1], self.columns) for n in touched if n in history}
+        folder = self._folder(VERSION, max(self._finished(VERSION), default=0) + 1)
+        if stored:
+            changed = measure(groups.distinct())
+            parts = (rows.withColumn(self.partition, F.lit(n)) for n, rows in stored.items())
+            affected = bloom_screen(union_all(parts), changed, keys)
+            changes = affected.unionByName(changes).repartitionByRange(self.partition, *keys)
+        merged = self.combine(changes).withColumnRenamed(self.partition, _PART)
+        drafting_writer(merged.select(*self.columns, _PART)).partitionBy(_PART).parquet(folder)
+
+        def copy_the_rest(part: int) -> None:
+            rest = bloom_screen(stored[part], changed, keys, "anti")
+            rest.write.mode("append").parquet(f"{folder}/{_PART}={part}")
+
+        run_each(self.spark, copy_the_rest, stored)
+        mark_committed(self.spark, folder)
 
     def superseded(self) -> list[str]:
         """Return the partition folders that a later version has replaced."""

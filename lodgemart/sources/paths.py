@@ -106,6 +106,12 @@ def committing_writer(frame: DataFrame) -> DataFrameWriter:
     return frame.write.mode("overwrite").option(_WRITE_COMMIT_MARKER, "true")
 
 
+def drafting_writer(frame: DataFrame) -> DataFrameWriter:
+    """Return a writer that replaces its whole folder and leaves it to ``mark_committed``."""
+    options = {_WRITE_COMMIT_MARKER: "false", "partitionOverwriteMode": "static"}
+    return frame.write.mode("overwrite").options(**options)
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Mark a folder that was filled in several steps as complete."""
     write_lines(spark, f"{folder}/{_COMMIT_MARKER}", [])

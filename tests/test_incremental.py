@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lodgemart.operators import merging
 from lodgemart.operators.merging import LISTING_TIE_BREAK
 from lodgemart.plans.incremental import master_refresh, merges
 from lodgemart.sources import paths
@@ -87,6 +88,35 @@ def test_a_calendar_merge_rewrites_only_its_own_months(spark, odd, tmp_path):
     assert table.superseded() == [f"{tmp_path}/version=1/part=202412"]
 
 
+def nights(listings, load, available):
+    stated = {"available": available, "ingested_at": march(load)}
+    return [{"listing_id": n, "date": f"2025-04-0{d}", **stated} for n in listings for d in (1, 2)]
+
+
+def test_calendar_loads_are_reduced_in_one_shuffle(spark, tmp_path, capsys):
+    folder = write_tables(tmp_path, calendar=nights([1], 1, "t"))
+    calendar = Warehouse(spark, folder).table(CALENDAR)
+    merging.current_calendar(merging.calendar_versions(calendar)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_calendar_merge_combines_only_reloaded_listings(spark, tmp_path, monkeypatch):
+    rows = nights(range(20), 1, "t") + nights([7], 8, "f")[:1]
+    calendar = Warehouse(spark, write_tables(tmp_path, calendar=rows)).table(CALENDAR)
+    combine, combined = merging.current_calendar, []
+
+    def counted(versions):
+        combined.append(versions.count())
+        return combine(versions)
+
+    monkeypatch.setattr(merging, "current_calendar", counted)
+    for day in (1, 8):
+        current = merges.merge_calendar_loads(week(calendar, day), str(tmp_path / "out")).read()
+    assert combined == [40, 3]
+    expected = [(n, day, (n, day) != (7, 1)) for n in range(20) for day in (1, 2)]
+    assert_same_rows(current.select("listing_id", F.day("date"), "is_available"), expected)
+
+
 def test_master_refresh_needs_no_older_fact_rows(spark, odd, tmp_path):
     tables, output = odd_tables(), str(tmp_path / "out")
     facts = ("calendar", "reviews_detailed")

@@ -37,7 +37,8 @@ def parse_price(text: Column) -> Column:
 
 def parse_day(text: Column) -> Column:
     """Parse a real calendar day that is written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(_DAY), text.try_cast("date"))
+    # Unlike ``try_cast``, this builds no exception for a day that does not exist.
+    return F.when(text.rlike(_DAY), F.try_to_date(text))
 
 
 def parse_flag(text: Column) -> Column:

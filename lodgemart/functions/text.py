@@ -4,6 +4,7 @@ import html
 import re
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -15,6 +16,7 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 _SPACE = r"\p{IsWhite_Space}"
+_ONLY_LETTERS = re.sub(rb"[^A-Za-z\x80-\xff]", b" ", bytes(range(256)))
 
 
 def strip(text: Column) -> Column:
@@ -46,16 +48,10 @@ def excerpt(comment: Column, length: int) -> Column:
 def plain_text(markup: Column) -> Column:
     """Decode HTML entities once, replace tags by spaces and collapse white space.
 
-    Spark has no HTML5 entity decoder, so texts that may hold an entity, and only those, are
-    handed to Python.
+    Spark has no HTML5 entity decoder, so this works on Arrow batches, whose regular expressions
+    also take linear time. Only the texts that may hold an entity become Python objects.
     """
-    with_entities = F.when(markup.rlike("&[#A-Za-z]"), markup)
-    decoded = F.coalesce(_decode_entities(with_entities), markup)
-    # A "<" that is never closed is matched with the rest of the text and put back. Otherwise each
-    # further one would scan to the end again.
-    untagged = F.regexp_replace(decoded, r"<[^>]++>|(<[^>]*+\z)", "$1 ")
-    # A lone plain space needs no replacing, and not matching it halves the cost.
-    return F.trim(F.regexp_replace(untagged, f"{_SPACE}(?:{_SPACE}++|(?<! ))", " "))
+    return _plain_text(F.make_valid_utf8(markup))
 
 
 def words(text: Column) -> Column:
@@ -63,6 +59,19 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
 
 
+def word_text(text: Column) -> Column:
+    """Lower-case text for ``split_words``, and leave only letters of what lies beyond ASCII."""
+    return F.regexp_replace(F.lower(text), r"[\P{ASCII}&&\P{L}]", " ")
+
+
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Split a batch of ``word_text`` into its ``words``. A text without any gives one empty."""
+    validity, offsets, content = texts.buffers()
+    buffers = [validity, offsets, pa.py_buffer(content.to_pybytes().translate(_ONLY_LETTERS))]
+    spaced = pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset)
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced.fill_null("")))
+
+
 def json_text(document: Column, member: str) -> Column:
     """Return the text under a top-level key; null for any other value and for broken JSON."""
     value = F.try_variant_get(F.try_parse_json(document), f"$.{member}", "variant")
@@ -83,5 +92,14 @@ def _unescape_all(texts: pa.Array) -> pa.Array:
     return decoded.take(distinct.indices)
 
 
+def _plain_texts(texts: pa.Array) -> pa.Array:
+    with_entities = pc.if_else(pc.match_substring_regex(texts, "&[#A-Za-z]"), texts, None)
+    decoded = pc.coalesce(_unescape_all(with_entities), texts.cast(pa.string()))
+    untagged = pc.replace_substring_regex(decoded, "<[^>]+>", " ")
+    # A lone plain space needs no replacing, and not matching it saves most of the cost.
+    gaps = f"[{WHITE_SPACE}]{{2,}}|[{WHITE_SPACE.replace(' ', '')}]"
+    return pc.ascii_trim(pc.replace_substring_regex(untagged, gaps, " "), " ")
+
+
 # Declared nondeterministic only so that a filter on the result does not run the decoder twice.
-_decode_entities = F.arrow_udf(_unescape_all, StringType()).asNondeterministic()
+_plain_text = F.arrow_udf(_plain_texts, StringType()).asNondeterministic()

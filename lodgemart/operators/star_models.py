@@ -1,23 +1,25 @@
 """Models that give a review text one to five stars.
 
-``WordWeights`` is linear in the words and runs as a join. ``BatchModel`` plugs in any model that
-scores lists of texts, such as a pretrained transformer.
+``WordWeights`` is linear in the words, which it looks up within tasks or by a join. ``BatchModel``
+plugs in any model that scores lists of texts, such as a pretrained transformer.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from lodgemart.functions.text import words
-from lodgemart.operators.joins import lookup_join
+from lodgemart.functions.text import split_words, word_text, words
+from lodgemart.operators.joins import fits_broadcast, lookup_join
 from lodgemart.settings import task_count
-from lodgemart.sources.scratch import materialize, stage
+from lodgemart.sources.scratch import Measured, materialize, measure, stage
 
 TEXT = "comments_clean"
 STARS = (1, 2, 3, 4, 5)
@@ -27,6 +29,9 @@ MODEL_INPUT_TOKENS = 512
 # Word weights are log-odds in hundredths. Whole numbers add up the same in any order.
 WEIGHT_SCALE = 100
 
+# Most words of a model that each task holds, and indexes anew for each batch of texts.
+SMALL_VOCABULARY = 100_000
+
 # Takes texts and returns their stars and confidences.
 Scorer = Callable[[list[str]], tuple[Sequence[int], Sequence[float]]]
 
@@ -52,7 +57,51 @@ class WordWeights:
     input_limit: int | None = MODEL_INPUT_TOKENS
 
     def predict(self, texts: DataFrame) -> DataFrame:
-        """Score texts inside the JVM. One narrow row per review is shuffled, never its words."""
+        """Score texts. With a small vocabulary they stay where they are, without any shuffle."""
+        weights = measure(self.weights)
+        small = weights.rows <= SMALL_VOCABULARY and fits_broadcast(weights)
+        sums = (self._sum_in_batches if small else self._sum_by_join)(texts, weights)
+        evidence = {
+            star: F.col(f"_sum_{star}")
+            for star in sorted(STARS, key=lambda star: (abs(star - NEUTRAL_STARS), -star))
+        }
+        best = F.col("_best")
+        winner = F.coalesce(*[F.when(total == best, star) for star, total in evidence.items()])
+        odds = sum(F.exp((total - best) / WEIGHT_SCALE) for total in evidence.values())
+        return sums.withColumn("_best", F.greatest(*evidence.values())).select(
+            *texts.drop(TEXT).columns,
+            winner.alias("sentiment_stars"),
+            (1 / odds).alias("sentiment_confidence"),
+        )
+
+    def _sum_in_batches(self, texts: DataFrame, weights: Measured) -> DataFrame:
+        """Add up each text's evidence with Arrow, which makes no row or object for a word."""
+        model, limit = weights.frame.fillna(0).toArrow(), self.input_limit
+        values = np.array([model[f"weight_{star}"].to_numpy() for star in STARS], dtype=float)
+        priors = values[:, model["token"].is_null().to_numpy()].sum(axis=1)
+        vocabulary = pa.array([token or None for token in model["token"].to_pylist()], pa.string())
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                tokens = split_words(batch[TEXT])
+                entries = pc.index_in(tokens.flatten(), vocabulary).fill_null(-1).to_numpy()
+                known = np.flatnonzero(entries >= 0)
+                rows = pc.list_parent_indices(tokens).to_numpy()
+                if limit is not None:
+                    known = known[known - tokens.offsets.to_numpy()[rows[known]] < limit]
+                rows, entries, scored = rows[known], entries[known], batch
+                for star, value, prior in zip(STARS, values, priors, strict=True):
+                    total = np.bincount(rows, value[entries], len(batch)) + prior
+                    scored = scored.append_column(f"_sum_{star}", pa.array(total))
+                yield scored.drop_columns([TEXT])
+
+        sums = [StructField(f"_sum_{star}", DoubleType()) for star in STARS]
+        result = StructType([*texts.drop(TEXT).schema, *sums])
+        lowered = texts.dropna(subset=TEXT).withColumn(TEXT, word_text(F.col(TEXT)))
+        return lowered.mapInArrow(add_up, result)
+
+    def _sum_by_join(self, texts: DataFrame, weights: Measured) -> DataFrame:
+        """Add up each text's evidence by a join on its words, for a vocabulary of any size."""
         carried = [name for name in texts.columns if name != TEXT]
         tokens = words(F.col(TEXT))
         if self.input_limit is not None:
@@ -65,26 +114,16 @@ class WordWeights:
             {"_partition": F.spark_partition_id(), "_text": F.xxhash64(TEXT)}
         ).select(*identity, F.explode(F.array_prepend(tokens, None)).alias("token"))
         sums = (
-            lookup_join(occurrences, self.weights, ["token"], "left")
+            lookup_join(occurrences, weights, ["token"], "left")
             .groupBy(*identity)
             .agg(
                 F.count_if(F.col("token").isNull()).cast("int").alias("_copies"),
                 *[F.sum(f"weight_{star}").alias(f"_sum_{star}") for star in STARS],
             )
         )
-
-        evidence = {
-            star: F.coalesce(f"_sum_{star}", F.lit(0)) / F.col("_copies")
-            for star in sorted(STARS, key=lambda star: (abs(star - NEUTRAL_STARS), -star))
-        }
-        best = F.col("_best")
-        winner = F.coalesce(*[F.when(total == best, star) for star, total in evidence.items()])
-        odds = sum(F.exp((total - best) / WEIGHT_SCALE) for total in evidence.values())
-        return (
-            sums.withColumn("_best", F.greatest(*evidence.values()))
-            .withColumn("sentiment_stars", F.explode(F.array_repeat(winner, F.col("_copies"))))
-            .select(*carried, "sentiment_stars", (1 / odds).alias("sentiment_confidence"))
-        )
+        names = [f"_sum_{star}" for star in STARS]
+        each = sums.withColumns({n: F.coalesce(n, F.lit(0)) / F.col("_copies") for n in names})
+        return each.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from lodgemart.frames import small_table
-from lodgemart.operators import sentiment, transformer
-from lodgemart.operators.star_models import BatchModel
+from lodgemart.operators import sentiment, star_models, transformer
+from lodgemart.operators.star_models import TEXT, BatchModel, WordWeights
 from lodgemart.plans.sentiment import reports, scoring
 from lodgemart.specifications import with_views
 from tests import brute_force
@@ -39,6 +39,22 @@ def fields(rows, *names):
     return [tuple(row[name] for name in names) for row in rows]
 
 
+@pytest.mark.parametrize("limit", [3, None])
+def test_a_small_vocabulary_scores_alike_without_a_shuffle(spark, monkeypatch, capsys, limit):
+    columns = {"token": "string", **{f"weight_{star}": "int" for star in range(1, 6)}}
+    weights = [("été", 0, 0, 0, 9, 80), ("bad", 70, None, 0, 0, -5), ("", 99, 0, 0, 0, 0)]
+    model = WordWeights(small_table(spark, [*weights, (None, 1, 2, 3, 4, 0)], columns), limit)
+    # Reviews made up for the test.
+    reviews = ["ÉTÉ—été🏔bad", "1 x, y; z bad", "!bad2bad_", "badé", "", "…", None, "bad", "bad"]
+    rows = [(review, review) for review in reviews]
+    texts = small_table(spark, rows, {"review": "string", TEXT: "string"})
+    in_place = model.predict(texts)
+    in_place.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    monkeypatch.setattr(star_models, "SMALL_VOCABULARY", 0)
+    assert_same_rows(in_place, tuples(model.predict(texts)))
+
+
 def test_clean_texts_and_their_scores(spark, market, scored):
     keys = "id", "listing_id", "day"
     assert_same_rows(scoring.clean_review_text(spark, market), fields(scored, *keys, "text"))

@@ -5,6 +5,7 @@ a few *scouts* are compared with everything around them, and the other points on
 change the answer, which therefore stays exact. Outside crowded cells every point is a scout.
 
 A point has a unique, ordered ``point`` number, an ``id``, a signed ``name`` and coordinates.
+Only tables with a row per crowded cell are broadcast; points, names and matches are shuffled.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.frames import union_all
 from lodgemart.operators.graph import connected_components, followers, relabel
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, shuffle_join
 from lodgemart.operators.matching import MatchRule
 from lodgemart.operators.ordering import first_rows
 from lodgemart.operators.proximity import CELL, Grid, meet
@@ -37,22 +38,23 @@ def earliest_leaders(points: DataFrame, rule: MatchRule) -> DataFrame:
     in_order = F.col("point_1") < F.col("point_2")
     scouts, rest = _split_crowds(points, grid)
     edges = stage(_ordered_matches(grid.pairs(scouts), rule), "matches")
+    nearby = None if rest is None else _within_reach(scouts, rest, grid)
     quota = SCOUTS_PER_CELL
     while True:
         following = followers(edges, ["district"]).withColumnRenamed("node", "point")
-        led = lookup_join(edges, following.toDF("earlier"), ["earlier"], "anti")
+        led = shuffle_join(edges, following.toDF("earlier"), ["earlier"], "anti")
         if rest is None:
             return _first_claims(led)
-        reached = grid.near(_without(scouts, following), rest).where(in_order)
+        reached = grid.near(_without(nearby, following), rest).where(in_order)
         claims = stage(_first_claims(led.unionByName(_ordered_matches(reached, rule))), "claims")
         quota *= SCOUT_GROWTH
         unclaimed = _without(rest, claims)
         recruits = stage(_first_per_cell(unclaimed, grid, F.col("point"), quota), "scouts")
         if recruits.isEmpty():
             return claims
-        fresh = grid.near(recruits, scouts).unionByName(grid.pairs(recruits))
+        fresh = grid.near(recruits, nearby).unionByName(grid.pairs(recruits))
         edges = stage(edges.unionByName(_ordered_matches(fresh, rule)), "matches")
-        scouts, rest = scouts.unionByName(recruits), stage(_without(rest, recruits), "crowd")
+        nearby, rest = nearby.unionByName(recruits), stage(_without(rest, recruits), "crowd")
 
 
 def spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
@@ -91,12 +93,20 @@ def _split_crowds(points: DataFrame, grid: Grid) -> tuple[DataFrame, DataFrame |
     return materialize(_without(points, rest)), rest
 
 
+def _within_reach(scouts: DataFrame, rest: DataFrame, grid: Grid) -> DataFrame:
+    """Keep the scouts that visit a cell of the ``rest``; no others can be near one of those."""
+    cells = grid.homes(rest).select(*CELL).distinct()
+    visiting = lookup_join(grid.visits(scouts), cells, CELL, "semi")
+    return materialize(visiting.select(*scouts.columns).distinct())
+
+
 def _first_per_cell(points: DataFrame, grid: Grid, order: Column, count: int) -> DataFrame:
     return first_rows(grid.homes(points), CELL, [order], count).select(*points.columns)
 
 
 def _without(points: DataFrame, others: DataFrame) -> DataFrame:
-    return points.join(others.select("point"), "point", "anti").select(*points.columns)
+    unwanted = others.select("point").hint("merge")
+    return points.join(unwanted, "point", "anti").select(*points.columns)
 
 
 def _ordered_matches(near_pairs: DataFrame, rule: MatchRule) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.operators.crowds import earliest_leaders, spanning_links
 from lodgemart.operators.families import with_families
 from lodgemart.operators.graph import connected_components
-from lodgemart.operators.joins import lookup_join, salted_join
+from lodgemart.operators.joins import lookup_join, shuffle_join
 from lodgemart.operators.matching import DEFAULT_RULE, MatchRule, signed
 from lodgemart.operators.proximity import gap, located
 from lodgemart.sources.scratch import materialize
@@ -56,21 +56,21 @@ def fuzzy_duplicates(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> Dat
     rows = _numbered(_candidates(listings), "row")
     points = _points(rows)
     claims = earliest_leaders(with_families(points, rule), rule)
-    # Any point may lead, so this table is as long as the market and is never broadcast.
     leaders = points.select(
         F.col("point").alias("leader"), F.col("id").alias("id_1"), F.col("name").alias("name_1")
     )
     # A leading point claims its own further copies.
     leads = F.col("leader").isNull()
-    involved = points.join(claims, "point", "left").where(~leads | (F.col("copies") > 1))
+    judged = points.join(claims.hint("merge"), "point", "left")
+    involved = judged.where(~leads | (F.col("copies") > 1))
     assigned = involved.select(
         *_PLACE,
         F.coalesce("leader", "point").alias("leader"),
         F.coalesce("similarity_score", F.lit(100)).alias("similarity_score"),
         F.when(leads, F.col("first_row")).alias("leading_row"),
     )
-    named = salted_join(materialize(assigned), leaders.hint("merge"), ["leader"])
-    claimed = lookup_join(rows, named, _PLACE)
+    named = shuffle_join(materialize(assigned), leaders, ["leader"])
+    claimed = shuffle_join(rows, named, _PLACE)
     return claimed.where(~F.col("row").eqNullSafe(F.col("leading_row"))).select(
         "id_1",
         F.col("id").alias("id_2"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lodgemart.functions.similarity import blocking_keys
 from lodgemart.operators.graph import connected_components, relabel
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import lookup_join, shuffle_join
 from lodgemart.operators.matching import MatchRule
 from lodgemart.operators.ordering import first_rows
 from lodgemart.operators.proximity import CELL, FAMILY, meet
@@ -58,13 +58,13 @@ def name_candidates(points: DataFrame, rule: MatchRule) -> tuple[DataFrame, Data
         keys = F.when(F.isnotnull("count"), blocking_keys(F.col("name"), rule.min_score))
         return named.withColumn(FAMILY, F.explode(F.coalesce(keys, F.array(FAMILY)))).drop("count")
 
-    homes, visits = names(grid.homes(points)), names(grid.visits(points))
+    homes = names(grid.homes(points))
     scouts = first_rows(homes.dropna(subset="count"), CELL, [F.xxhash64("name")], SCOUT_NAMES)
     liked = rule.alike(meet(scouts, homes).where(F.col("name_1") != F.col("name_2")))
     both = F.explode(F.array("name_1", "name_2")).alias("name")
     gathered = stage(liked.select(both).distinct(), "gathered-names")
-    strays = lookup_join(visits, gathered, ["name"], "anti")
-    homes = lookup_join(homes, gathered.withColumn("gathered", F.lit(True)), ["name"], "left")
+    strays = names(grid.visits(shuffle_join(points, gathered, ["name"], "anti")))
+    homes = shuffle_join(homes, gathered.withColumn("gathered", F.lit(True)), ["name"], "left")
     # Two strays visit each other, and one of their meetings is enough.
     needed = F.col("gathered_2") | (F.col("name_1") < F.col("name_2"))
     return gathered, meet(blocked(strays), blocked(homes)).where(needed).drop("gathered_2")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import shuffle_join
 from lodgemart.settings import ROWS_PER_TASK, setting
 from lodgemart.sources.scratch import stage
 
@@ -31,7 +31,7 @@ def followers(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
     edges = edges.select("earlier", "later", *locality)
     while remaining := edges.count():
         waiting = edges.select(F.col("later").alias("earlier"), F.lit(True).alias("waits"))
-        marked = lookup_join(edges, waiting.distinct(), ["earlier"], "left")
+        marked = shuffle_join(edges, waiting.distinct(), ["earlier"], "left")
         # A node's edges stay in one task, because it can be known to lead only after all of them.
         shares = marked.repartitionByRange(_tasks_for(edges, remaining), *locality, "later")
         swept = shares.sortWithinPartitions("later").mapInArrow(_sweep, "node bigint")
@@ -39,7 +39,7 @@ def followers(edges: DataFrame, locality: Sequence[str] = ()) -> DataFrame:
         if _tasks_for(edges, remaining) == 1:
             break
         for end in ("earlier", "later"):
-            edges = lookup_join(edges, found.withColumnRenamed("node", end), [end], "anti")
+            edges = shuffle_join(edges, found.withColumnRenamed("node", end), [end], "anti")
         edges = stage(edges, "open-edges")
     return found
 
@@ -74,7 +74,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their ``component``, if they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    labelled = lookup_join(frame, lookup, [column], "left")
+    labelled = shuffle_join(frame, lookup, [column], "left")
     return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

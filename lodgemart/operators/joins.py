@@ -108,16 +108,22 @@ def salted_join(
     how: str = "inner",
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Join like ``lookup_join``, but always by a shuffle in which the heavy keys are salted."""
-    rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
-    heavy = HeavyKeys(rows if history is None else history, keys, rows_per_task)
-    if not heavy.count:
-        return equi_join(rows, lookup, keys, how)
-    # The values separate the rows of one partition, and the partition number identical rows.
-    # Unlike a row's position, both are the same when a task is retried.
-    values = [quoted(field.name) for field in rows.schema if _is_plain(field.dataType)]
-    split = heavy.split(rows, F.xxhash64(F.spark_partition_id(), *values))
-    return equi_join(split, heavy.copy(lookup), [*keys, SALT], how).drop(SALT)
+    """Join like ``lookup_join``, but always salt the heavy keys; Spark picks the kind of join."""
+    rows, lookup, keys = _salted_sides(rows, lookup, keys, history)
+    return equi_join(rows, lookup, keys, how).drop(SALT)
+
+
+def shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join like ``salted_join``, but broadcast neither side, however small Spark takes it to be.
+
+    This is for lookups that grow with the input. A broadcast is first gathered in one process,
+    and a job with many passes would gather such tables there again and again.
+    """
+    rows, lookup, keys = _salted_sides(rows, lookup, keys)
+    # A hint holds only for the nearest join, so it must follow the one that adds the salt.
+    return equi_join(rows, lookup.hint("merge"), keys, how).drop(SALT)
 
 
 class HeavyKeys:
@@ -165,6 +171,21 @@ class HeavyKeys:
         return frame.join(parts, self._fingerprint == F.col("_key"), "left").drop("_key")
 
 
+def _salted_sides(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], history: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame, Sequence[str]]:
+    """Return both sides of a join and its keys, with a ``SALT`` if any key is heavy."""
+    rows_per_task = setting(rows.sparkSession, ROWS_PER_TASK)
+    heavy = HeavyKeys(rows if history is None else history, keys, rows_per_task)
+    if not heavy.count:
+        return rows, lookup, keys
+    # The values separate the rows of one partition, and the partition number identical rows.
+    # Unlike a row's position, both are the same when a task is retried.
+    values = [quoted(field.name) for field in rows.schema if _is_plain(field.dataType)]
+    split = heavy.split(rows, F.xxhash64(F.spark_partition_id(), *values))
+    return split, heavy.copy(lookup), [*keys, SALT]
+
+
 def _filter_words(table: Measured) -> int:
     return setting(table.frame.sparkSession, FILTER_BYTES) // _FILTER_ROW_BYTES
 

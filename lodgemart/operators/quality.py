@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lodgemart.frames import small_table
 from lodgemart.functions.numeric import round_half_even, without_nan
 from lodgemart.operators.cleaning import DEFAULT_BOUNDS, MarketBounds
-from lodgemart.operators.joins import lookup_join
+from lodgemart.operators.joins import shuffle_join
 from lodgemart.operators.quantiles import box_statistics
 
 OUTLIER_COLUMNS = ("price", "availability_365", "number_of_reviews")
@@ -18,7 +18,7 @@ def exact_duplicates(listings: DataFrame) -> DataFrame:
     """List every row whose id occurs more than once, the first occurrence included."""
     repeated = listings.groupBy("id").count().where(F.col("count") > 1).select("id")
     rows = listings.select("id", "name", "latitude", "longitude")
-    return lookup_join(rows, repeated, ["id"], "semi").withColumn("duplicate_type", F.lit("exact"))
+    return shuffle_join(rows, repeated, ["id"], "semi").withColumn("duplicate_type", F.lit("exact"))
 
 
 def iqr_outliers(table: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS) -> DataFrame:

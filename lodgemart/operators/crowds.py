@@ -69,7 +69,8 @@ def spanning_links(points: DataFrame, rule: MatchRule) -> DataFrame:
     if rest is None:
         return links(grid.pairs(scouts))
 
-    known = stage(links(grid.pairs(scouts).unionByName(grid.near(scouts, rest))), "links")
+    reached = grid.near(_within_reach(scouts, rest, grid), rest)
+    known = stage(links(grid.pairs(scouts).unionByName(reached)), "links")
     alone = rest.withColumn("component", F.col("id"))
     crowd = stage(relabel(alone, "component", connected_components(known)), "crowd")
     return known.unionByName(links(_across_components(grid.near(_bridges(crowd, rule), crowd))))
@@ -151,7 +152,7 @@ def _bridges(crowd: DataFrame, rule: MatchRule) -> DataFrame:
         grid.homes(crowd).select(*CELL, *kind, "signature").distinct(),
     )
     promising = rule.alike(_across_components(names)).select("name_1", "component_1").toDF(*kind)
-    return lookup_join(outsiders, promising.distinct(), kind, "semi")
+    return shuffle_join(outsiders, promising.distinct(), kind, "semi")
 
 
 def _across_components(pairs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lodgemart.operators.crowds import earliest_leaders, spanning_links
 from lodgemart.operators.families import with_families
 from lodgemart.operators.graph import connected_components
-from lodgemart.operators.joins import lookup_join, shuffle_join
+from lodgemart.operators.joins import shuffle_join
 from lodgemart.operators.matching import DEFAULT_RULE, MatchRule, signed
 from lodgemart.operators.proximity import gap, located
 from lodgemart.sources.scratch import materialize
@@ -86,13 +86,13 @@ def duplicate_clusters(listings: DataFrame, rule: MatchRule = DEFAULT_RULE) -> D
     rows = _numbered(_candidates(listings), "row")
     points = _points(rows)
     first_ids = points.where(F.col("copies") > 1).select(*_PLACE, F.col("id").alias("one"))
-    copies = lookup_join(rows, first_ids, _PLACE).select("one", F.col("id").alias("other"))
+    copies = shuffle_join(rows, first_ids, _PLACE).select("one", F.col("id").alias("other"))
     links = copies.unionByName(spanning_links(with_families(points, rule), rule))
     members = connected_components(links.where(F.col("one") != F.col("other")))
     clusters = members.groupBy("component").agg(
         F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")
     )
-    return lookup_join(members, clusters, ["component"]).select(
+    return shuffle_join(members, clusters, ["component"]).select(
         F.col("node").alias("id"), "cluster_id", "cluster_size"
     )
 
